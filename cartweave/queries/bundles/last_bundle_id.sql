@@ -1,0 +1,2 @@
+SELECT greatest(0, (SELECT max(bundle_id) FROM bundles), (SELECT max(bundle_id) FROM bundle_items),
+                (SELECT max(bundle_id) FROM bundle_orders)) AS last_id

@@ -1,0 +1,7 @@
+SELECT (SELECT greatest(0, max(id)) FROM order_items) + row_number() OVER (
+           ORDER BY unique_order_id, product_id NULLS FIRST, product_name NULLS FIRST,
+                    product_price NULLS FIRST, product_url NULLS FIRST, product_sku NULLS FIRST,
+                    product_type NULLS FIRST, quantity NULLS FIRST
+       ) AS id,
+       unique_order_id, i.* EXCLUDE (client_id, client_order_id)
+FROM (SELECT DISTINCT * FROM staged_items) i JOIN sale_orders USING (client_id, client_order_id)

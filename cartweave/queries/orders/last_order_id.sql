@@ -1,0 +1,2 @@
+SELECT greatest(0, (SELECT max(unique_order_id) FROM sale_orders),
+                (SELECT max(unique_order_id) FROM order_items)) AS last_id
