@@ -36,9 +36,10 @@ def customer_segments(
 ) -> DataFrame:
     """The customer profiles with a ``segment``, by k-means over their standardised logarithms."""
     profiles = materialize(customer_profiles(sale_orders, as_of))
-    if profiles.isEmpty():
-        return profiles.withColumn("segment", F.lit(0))
     logs = {f"log_{name}": log_scale(name) for name in MEASURES}
+    # K-means needs at least two different points.
+    if len(profiles.select(*logs.values()).distinct().take(2)) < 2:
+        return profiles.withColumn("segment", F.lit(0))
     stages = [
         VectorAssembler(inputCols=list(logs), outputCol="logs"),
         StandardScaler(inputCol="logs", outputCol="features", withMean=True),

@@ -6,6 +6,7 @@ its viewed lines and the bundled lines of all visitors. The arms are therefore n
 an order can be in both; :mod:`.experiment_statistics` compares them on equal terms.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -57,7 +58,7 @@ _LINE_FACTS = ["line_id", "product_id", "product_name", "product_price", "quanti
 
 
 def exposure_requests(
-    requests: DataFrame, control_suffixes: tuple[str, ...] = CONTROL_SUFFIXES
+    requests: DataFrame, control_suffixes: Sequence[str] = CONTROL_SUFFIXES
 ) -> DataFrame:
     """The product page requests that showed bundles to treatment or none to control.
 

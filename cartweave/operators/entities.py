@@ -1,6 +1,6 @@
 """Cleaned and linked views of the base tables that many jobs start from."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartweave.functions.catalog import is_active
@@ -29,6 +29,11 @@ def in_scope(tables: Tables, scope: Scope) -> Tables:
     return tables.replacing(configs=configs)
 
 
+def given_config(spark: SparkSession, **ids: int) -> DataFrame:
+    """A stand-in for ``configs``, for a caller who names every id that a job needs."""
+    return spark.range(1).select([F.lit(id_).cast("long").alias(name) for name, id_ in ids.items()])
+
+
 def last_used_id(tables: Tables, table: str) -> int:
     """The highest id of a table that it or any of its child rows holds.
 

@@ -1,5 +1,7 @@
 """Like-for-like comparisons of the experiment's cohorts, with tests of significance."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -128,7 +130,7 @@ def conversion_test(requests: DataFrame, sale_orders: DataFrame, experiment: Exp
 
 
 def cohort_split_check(
-    requests: DataFrame, control_suffixes: tuple[str, ...] = CONTROL_SUFFIXES
+    requests: DataFrame, control_suffixes: Sequence[str] = CONTROL_SUFFIXES
 ) -> DataFrame:
     """Per shop and day, whether control has its share of the visitors and was shown no bundles."""
     day = ["client_id", "request_date"]
@@ -157,7 +159,7 @@ def cohort_split_check(
 def purchase_funnel(
     requests: DataFrame,
     sale_orders: DataFrame,
-    control_suffixes: tuple[str, ...] = CONTROL_SUFFIXES,
+    control_suffixes: Sequence[str] = CONTROL_SUFFIXES,
 ) -> DataFrame:
     """Per shop and cohort, how many visitors ``viewed`` a product, then ``carted``, then ``ordered``."""
     viewers = materialize(_first_visits(requests, PRODUCT_PAGE))

@@ -1,12 +1,15 @@
 """Chains of links: products tied together by bundles, and visitors tied together by customers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartweave.functions.shoppers import CONTROL, cohort_of, has_customer
 from cartweave.operators.entities import PRODUCT, VISITOR, active_members, visitor_orders
-from cartweave.operators.relational.graphs import connected_components, neighbour_counts, pagerank
+from cartweave.operators.relational.graphs import connected_components, neighbour_counts
 from cartweave.operators.relational.joins import skew_join
+from cartweave.operators.relational.pagerank import pagerank
 from cartweave.settings import CONTROL_SUFFIXES
 from cartweave.sources.scratch import materialize
 
@@ -34,7 +37,7 @@ def product_pagerank(
 
 
 def shopper_identities(
-    sale_orders: DataFrame, control_suffixes: tuple[str, ...] = CONTROL_SUFFIXES
+    sale_orders: DataFrame, control_suffixes: Sequence[str] = CONTROL_SUFFIXES
 ) -> DataFrame:
     """Per shop, each visitor's shopper: all customers and visitors that chains of orders connect.
 

@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 from cartweave.operators.relational.joins import skew_join, tiled_join
 from cartweave.sources.scratch import materialize
 
-_NODE = ["scope", "node"]
-_GROUP = ["scope", "group"]
+NODE = ["scope", "node"]
+GROUP = ["scope", "group"]
 # Arrow batches that a task merges at a time: a million edges at the default batch size.
 _BATCHES_PER_CHUNK = 100
-_ITERATIONS_PER_CHECKPOINT = 5
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
@@ -30,8 +29,8 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     loops. Leaders are picked by a fresh hash, which makes the number of passes logarithmic even
     for long chains (Bögeholz et al., "In-database connected component analysis").
     """
-    hubs = memberships.groupBy(_GROUP).agg(F.min("node").alias("other"))
-    edges = _simple_edges(skew_join(memberships, hubs, _GROUP))
+    hubs = memberships.groupBy(GROUP).agg(F.min("node").alias("other"))
+    edges = _simple_edges(skew_join(memberships, hubs, GROUP))
     passes: list[DataFrame] = []
     while not edges.isEmpty():
         leaders = materialize(_elect_leaders(edges, seed=len(passes)))
@@ -42,7 +41,7 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     while len(passes) > 1:
         later = passes.pop()
         passes[-1] = materialize(_follow(passes[-1], later, "leader"))
-    labelled = memberships.select(*_NODE, F.col("node").alias("leader")).distinct()
+    labelled = memberships.select(*NODE, F.col("node").alias("leader")).distinct()
     if passes:
         labelled = _follow(labelled, passes[0], "leader")
     components = labelled.groupBy("scope", "leader").agg(
@@ -51,65 +50,30 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     return skew_join(labelled, components, ["scope", "leader"]).drop("leader")
 
 
-def pagerank(memberships: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """The ``pagerank`` of each node that has a neighbour. A link weighs one per shared group.
-
-    Rank flows from the nodes into one pool per group and back out to all its members. That would
-    also hand each node its own contribution, which a private pool of negative weight cancels.
-    """
-    sizes = memberships.groupBy(_GROUP).agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    linked = skew_join(memberships, sizes, _GROUP)
-    nodes = linked.groupBy(_NODE).agg(
-        F.sum(F.col("size") - 1).alias("weight"), F.count("*").alias("groups")
-    )
-    scopes = nodes.groupBy("scope").agg((1 / F.count("*")).alias("start"))
-    nodes = skew_join(nodes, scopes, "scope")
-    shared_pools = skew_join(linked, nodes, _NODE).withColumns(
-        {"pool": F.col("group"), "is_private": F.lit(False), "gain": F.lit(1)}
-    )
-    private_pools = nodes.withColumns(
-        {"pool": F.col("node"), "is_private": F.lit(True), "gain": -F.col("groups")}
-    )
-    pool = ["scope", "pool", "is_private"]
-    columns = [*pool, "node", "weight", "gain", "start"]
-    links = materialize(shared_pools.select(columns).unionByName(private_pools.select(columns)))
-
-    ranks = links.where("is_private").select(*_NODE, F.col("start").alias("pagerank"))
-    inflow = F.sum(F.col("pagerank") / F.col("weight")).alias("level")
-    outflow = F.sum(F.col("level") * F.col("gain"))
-    next_rank = ((1 - damping) * F.max("start") + damping * outflow).alias("pagerank")
-    for iteration in range(iterations):
-        if iteration and iteration % _ITERATIONS_PER_CHECKPOINT == 0:
-            ranks = materialize(ranks)
-        levels = skew_join(links, ranks, _NODE).groupBy(pool).agg(inflow)
-        ranks = skew_join(links, levels, pool).groupBy(_NODE).agg(next_rank)
-    return ranks
-
-
 def neighbour_counts(memberships: DataFrame) -> DataFrame:
     """Each node with the exact number of its distinct ``neighbours``.
 
     A node's largest group is counted by its size. Only the members of its other groups are listed,
     and they count if the largest group lacks them.
     """
-    sizes = memberships.groupBy(_GROUP).agg(F.count("*").alias("size"))
+    sizes = memberships.groupBy(GROUP).agg(F.count("*").alias("size"))
     homes = (
-        skew_join(memberships, sizes, _GROUP)
-        .groupBy(_NODE)
+        skew_join(memberships, sizes, GROUP)
+        .groupBy(NODE)
         .agg(F.max(F.struct("size", F.col("group").alias("home"))).alias("largest"))
-        .select(*_NODE, "largest.*")
+        .select(*NODE, "largest.*")
     )
-    seats = materialize(skew_join(memberships, homes, _NODE))
+    seats = materialize(skew_join(memberships, homes, NODE))
     at_home = F.col("group") == F.col("home")
     others = memberships.withColumnRenamed("node", "other")
     beyond_home = (
-        tiled_join(seats.where(~at_home), others, _GROUP, spread_by="node")
+        tiled_join(seats.where(~at_home), others, GROUP, spread_by="node")
         .join(others.withColumnRenamed("group", "home"), ["scope", "home", "other"], "left_anti")
-        .groupBy(_NODE)
+        .groupBy(NODE)
         .agg(F.count_distinct("other").alias("beyond"))
     )
     neighbours = (F.col("size") - 1 + F.zeroifnull("beyond")).alias("neighbours")
-    return seats.where(at_home).join(beyond_home, _NODE, "left").select(*_NODE, neighbours)
+    return seats.where(at_home).join(beyond_home, NODE, "left").select(*NODE, neighbours)
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
@@ -156,6 +120,6 @@ def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return (
         edges.withColumns(tickets)
         .mapInPandas(merge_chunks, "ticket long, scope long, node long, leader long")
-        .groupBy(_NODE)
+        .groupBy(NODE)
         .agg(F.min_by("leader", "ticket").alias("leader"))
     )

@@ -33,7 +33,7 @@ def skew_join(rows: DataFrame, other: DataFrame, on: Keys, how: str = "inner") -
     In left, semi and anti joins only ``rows`` can be split, so pre-aggregate ``other``.
     """
     keys = key_list(on)
-    key_hash = F.hash(*keys)
+    key_hash = F.hash(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     left, right = rows.withColumn("_key_hash", key_hash), other.withColumn("_key_hash", key_hash)
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 

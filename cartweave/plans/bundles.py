@@ -10,7 +10,7 @@ from cartweave.functions.catalog import INACTIVE
 from cartweave.functions.ownership import of_config
 from cartweave.functions.times import audit_time
 from cartweave.operators import basket_mining, bundle_generation, bundle_upkeep, itemsets
-from cartweave.operators.entities import in_scope, last_used_id
+from cartweave.operators.entities import given_config, in_scope, last_used_id
 from cartweave.operators.relational.changes import delete_where, stack, update_rows
 from cartweave.operators.relational.joins import not_matching
 from cartweave.operators.relational.ordering import assign_keys
@@ -84,6 +84,7 @@ def generate_bundles(
 def refresh_bundle_catalog(
     warehouse: Warehouse,
     run_id: str,
+    /,
     run_time: datetime | None = None,
     config_id: int | None = None,
     limits: ItemsetLimits = ItemsetLimits(),
@@ -132,15 +133,18 @@ def clone_bundles(
 ) -> None:
     """Copy the active bundles of a source config to a target config, in the target's feed.
 
-    By default every config that names a source is a target. For one ``config_id``, the source and
-    the feed can be given instead. ``cloned_bundles`` records the source of each copy.
+    Without arguments, every config that names a source is a target; ``config_id`` selects one. If
+    the source and the feed are given too, ``configs`` is not consulted. ``cloned_bundles`` records
+    the source of each copy.
     """
     tables = run.tables
-    given = {"source_config_id": source_config_id, "feed_id": feed_id}
-    overrides = {name: F.lit(id_).cast("long") for name, id_ in given.items() if id_ is not None}
-    if overrides and config_id is None:
-        raise ValueError("a source config or a feed needs the target's config_id")
-    targets = tables.configs.where(of_config(config_id)).withColumns(overrides)
+    ids = {"config_id": config_id, "source_config_id": source_config_id, "feed_id": feed_id}
+    if source_config_id is None and feed_id is None:
+        targets = tables.configs.where(of_config(config_id))
+    elif None in ids.values():
+        raise ValueError("give config_id, source_config_id and feed_id together")
+    else:
+        targets = given_config(tables.spark, **ids)
     copies = bundle_generation.cloned_bundles(tables.bundles, targets, last_used_id(tables, "bundles"))
     copies = run.replace("cloned_bundles", copies)
     run.append("bundles", copies)

@@ -1,5 +1,6 @@
 """Jobs that publish reports and serving tables, and change no base table."""
 
+from dataclasses import asdict
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from cartweave.operators import (
     recommendations,
     sketches,
 )
-from cartweave.operators.entities import in_scope
+from cartweave.operators.entities import given_config, in_scope
 from cartweave.settings import CrossSell, Experiment, Scope
 from cartweave.sources.warehouse import Run
 
@@ -38,12 +39,18 @@ def publish_name_report(run: Run, scope: Scope = Scope(), rules: CrossSell = Cro
 def publish_cross_sell_reports(
     run: Run, scope: Scope = Scope(), rules: CrossSell = CrossSell()
 ) -> None:
-    """Write the recommendations, and from them the URL, name and revenue coverage reports."""
+    """Write the recommendations, and from them the URL, name and revenue coverage reports.
+
+    With client, config and feed all given, revenue is reported even if the config is not set up.
+    """
     publish_recommendations(run, scope, rules)
     best = run.tables.top_recommendations
     _write_url_report(run, best)
     _write_name_report(run, best)
-    revenue = recommendation_reports.product_revenue(in_scope(run.tables, scope))
+    tables, ids = in_scope(run.tables, scope), asdict(scope)
+    if None not in ids.values():
+        tables = tables.replacing(configs=given_config(tables.spark, **ids))
+    revenue = recommendation_reports.product_revenue(tables)
     report = recommendation_reports.revenue_coverage_report(revenue, best)
     run.replace("revenue_coverage_report", report)
 

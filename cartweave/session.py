@@ -10,6 +10,8 @@ TUNING = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every expression slows the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job has more generated classes than the default cache holds, and iterations reuse them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

@@ -1,6 +1,6 @@
 """Business parameters of the jobs, with their standard values."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
@@ -43,8 +43,8 @@ class Experiment:
     requests_until: datetime
     orders_from: datetime
     orders_until: datetime
-    statuses: tuple[str, ...] = ACCEPTED_STATUSES
-    control_suffixes: tuple[str, ...] = CONTROL_SUFFIXES
+    statuses: Sequence[str] = ACCEPTED_STATUSES
+    control_suffixes: Sequence[str] = CONTROL_SUFFIXES
     day_offset: timedelta = DAY_OFFSET
 
 

@@ -1,0 +1,67 @@
+"""The numbered lists that say which Parquet folders make up each table of a warehouse."""
+
+import json
+from bisect import bisect_left
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from cartweave.sources import files
+
+
+@dataclass(frozen=True)
+class StoredTable:
+    """Where a table's rows lie, and its schema in Spark's JSON form."""
+
+    paths: Sequence[str]
+    schema: dict
+    partitioned: bool = False
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All rows, with the columns in the declared order."""
+        schema = StructType.fromJson(self.schema)
+        first, *appended = self.paths
+        # Spark discovers partition columns under one root at a time. The first path may be an
+        # input with a layout of its own; plain appended folders can share one scan.
+        scans = [[path] for path in self.paths] if self.partitioned else [[first], appended]
+        parts = (spark.read.schema(schema).parquet(*paths) for paths in scans if paths)
+        return reduce(DataFrame.unionByName, parts).to(schema)
+
+
+@dataclass(frozen=True)
+class Manifest:
+    """The tables of a warehouse at one version, and each job's published run ids."""
+
+    version: int = 0
+    tables: dict[str, StoredTable] = field(default_factory=dict)
+    runs: dict[str, list[str]] = field(default_factory=dict)
+
+
+def latest_manifest(spark: SparkSession, root: str) -> Manifest:
+    """The last manifest under a folder; an empty one if there is none."""
+
+    def is_free(version: int) -> bool:
+        return not files.exists(spark, _path(root, version))
+
+    # Versions have no gaps, so the last one is found without listing them all.
+    beyond = 1
+    while not is_free(beyond):
+        beyond *= 2
+    version = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
+    if version == 0:
+        return Manifest()
+    stored = json.loads(files.read_text(spark, _path(root, version)))
+    tables = {name: StoredTable(**table) for name, table in stored["tables"].items()}
+    return Manifest(version, tables, stored["runs"])
+
+
+def add_manifest(spark: SparkSession, root: str, manifest: Manifest) -> bool:
+    """Store a manifest. False if someone else has stored this version first."""
+    return files.create_text(spark, _path(root, manifest.version), json.dumps(asdict(manifest)))
+
+
+def _path(root: str, version: int) -> str:
+    return f"{root}/_manifests/{version:010d}.json"

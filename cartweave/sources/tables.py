@@ -2,45 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from cartweave.sources import files
+from cartweave.sources.manifests import StoredTable, latest_manifest
 from cartweave.sources.schemas import SCHEMAS
 
 
-@dataclass(frozen=True)
-class StoredTable:
-    """Where a table's rows lie, and its schema in Spark's JSON form."""
-
-    paths: Sequence[str]
-    schema: dict
-    partitioned: bool = False
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All rows, with the columns in the declared order."""
-        schema = StructType.fromJson(self.schema)
-        first, *appended = self.paths
-        # Spark discovers partition columns under one root at a time. The first path may be an
-        # input with a layout of its own; plain appended folders can share one scan.
-        scans = [[path] for path in self.paths] if self.partitioned else [[first], appended]
-        parts = (spark.read.schema(schema).parquet(*paths) for paths in scans if paths)
-        return reduce(DataFrame.unionByName, parts).to(schema)
-
-
 def find_tables(spark: SparkSession, folder: str) -> dict[str, StoredTable]:
-    """The base tables in a folder, each a file or subfolder called ``<table>.parquet``."""
+    """The base tables called ``<table>.parquet`` in a folder or, in a warehouse, the published ones."""
     folder = files.absolute(spark, folder)
     present = set(files.list_names(spark, folder))
-    return {
+    plain = {
         name: StoredTable([f"{folder}/{name}.parquet"], schema.jsonValue())
         for name, schema in SCHEMAS.items()
         if f"{name}.parquet" in present
     }
+    return plain | latest_manifest(spark, folder).tables
 
 
 class Tables:
@@ -56,7 +36,7 @@ class Tables:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Tables:
-        """The base tables in a folder. Each is opened when it is first used."""
+        """The tables in a folder or warehouse. Each is opened when it is first used."""
         return cls(spark, find_tables(spark, folder))
 
     def replacing(self, **sources: StoredTable | DataFrame) -> Tables:

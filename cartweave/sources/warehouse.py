@@ -8,21 +8,20 @@ published is not repeated. Nothing is ever overwritten or deleted.
 
 from __future__ import annotations
 
-import json
 import logging
 import threading
-from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartweave.operators.relational.changes import conform
 from cartweave.sources import files
+from cartweave.sources.manifests import Manifest, StoredTable, add_manifest, latest_manifest
 from cartweave.sources.schemas import SCHEMAS
 from cartweave.sources.scratch import scratch_path
-from cartweave.sources.tables import StoredTable, Tables, find_tables
+from cartweave.sources.tables import Tables, find_tables
 
 # How many of each job's latest run ids are recognised when they are submitted again.
 REMEMBERED_RUNS = 1000
@@ -66,15 +65,11 @@ class Run:
         return StoredTable([path], schema, partitioned).read(self.tables.spark)
 
 
-@dataclass(frozen=True)
-class _Manifest:
-    version: int
-    tables: dict[str, StoredTable]
-    runs: dict[str, list[str]]
-
-
 class Warehouse:
-    """Tables under ``root`` that jobs change, starting from the read-only tables in ``inputs``."""
+    """The tables under ``root`` that jobs read and change.
+
+    Tables that the warehouse does not know yet are adopted from ``inputs``, which is only read.
+    """
 
     def __init__(self, spark: SparkSession, root: str, inputs: str | None = None):
         self.spark = spark
@@ -114,7 +109,7 @@ class Warehouse:
         _log.info("run %s of %s published %s", run_id, job_name, ", ".join(run.written))
         return True
 
-    def _publish(self, run: Run, start: _Manifest, job_name: str, run_id: str) -> None:
+    def _publish(self, run: Run, start: Manifest, job_name: str, run_id: str) -> None:
         used = run.tables.used | set(run.written)
         with _publishing:
             while True:
@@ -123,36 +118,17 @@ class Warehouse:
                 if changed:
                     raise ConflictError(f"{', '.join(changed)} changed while {job_name} ran")
                 run_ids = [*latest.runs.get(job_name, ()), run_id][-REMEMBERED_RUNS:]
-                manifest = _Manifest(
+                manifest = Manifest(
                     version=latest.version + 1,
                     tables=latest.tables | run.written,
                     runs=latest.runs | {job_name: run_ids},
                 )
-                path = self._manifest_path(manifest.version)
-                if files.create_text(self.spark, path, json.dumps(asdict(manifest))):
+                if add_manifest(self.spark, self.root, manifest):
                     return
 
-    def _latest(self) -> _Manifest:
-        version = self._latest_version()
-        if version == 0:
-            return _Manifest(version, self._inputs, runs={})
-        stored = json.loads(files.read_text(self.spark, self._manifest_path(version)))
-        tables = {name: StoredTable(**table) for name, table in stored["tables"].items()}
-        return _Manifest(version, self._inputs | tables, stored["runs"])
-
-    def _latest_version(self) -> int:
-        """Versions have no gaps, so the last one is found without listing them all."""
-
-        def is_free(version: int) -> bool:
-            return not files.exists(self.spark, self._manifest_path(version))
-
-        beyond = 1
-        while not is_free(beyond):
-            beyond *= 2
-        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
-
-    def _manifest_path(self, version: int) -> str:
-        return f"{self.root}/_manifests/{version:010d}.json"
+    def _latest(self) -> Manifest:
+        stored = latest_manifest(self.spark, self.root)
+        return replace(stored, tables=self._inputs | stored.tables)
 
 
 def rehearse(spark: SparkSession, inputs: str, job: Callable[..., object], **parameters) -> Tables:

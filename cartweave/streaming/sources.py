@@ -24,14 +24,15 @@ def read_landing_folder(
 def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> DataFrame:
     """A stored table as a stream of several batches, to backfill or rehearse a streaming job.
 
-    The table is streamed in place, unless it has too few files and must be split first.
+    The table is streamed in place, unless it is not one folder of enough files.
     """
     stored = find_tables(spark, data_dir)[table]
-    rows, (folder,) = stored.read(spark), stored.paths
+    rows, (folder, *appended) = stored.read(spark), stored.paths
     file_count = len(rows.inputFiles())
-    if file_count < batches:
-        folder, file_count = scratch_path(spark, table), batches
-        rows.repartition(batches).write.parquet(folder)
+    if appended or file_count < max(batches, 2):
+        folder = scratch_path(spark, table)
+        rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(folder)
+        file_count = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
     return read_landing_folder(spark, table, folder, ceil(file_count / batches))
 
 
