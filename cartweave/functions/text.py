@@ -3,8 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Up to 18 digits always fit a bigint.
-_ID_PATTERN = r"\A[0-9]{1,18}\z"
+# A list entry without the spaces around it.
+_TOKEN = r"[^, ](?:[^,]*[^, ])?"
+# A list entry of nothing but digits. Up to 18 of them always fit a bigint.
+_ID = r"(?<![^,]) *([0-9]{1,18}) *(?![^,])"
+_WORD = r"[\p{L}\p{N}]+"
 
 
 def has_text(name: str) -> Column:
@@ -22,15 +25,21 @@ def halve_spaces(name: str) -> Column:
     return F.replace(name, F.lit("  "), F.lit(" "))
 
 
+def digest(*names: str) -> Column:
+    """128 bits that are equal for rows with the same values in these columns, nulls included."""
+    # The hash skips nulls, so it has to be told where they are.
+    values = [value for name in names for value in (F.isnull(name), F.col(name))]
+    return F.struct([F.xxhash64(F.lit(half), *values).alias(half) for half in ("high", "low")])
+
+
 def tokens(name: str) -> Column:
     """The non-empty entries of a comma-separated list, trimmed of spaces, repeats kept."""
-    trimmed = F.transform(F.split(name, ","), lambda token: F.trim(token))
-    return F.array_remove(trimmed, "")
+    return F.regexp_extract_all(name, F.lit(_TOKEN), 0)
 
 
 def listed_ids(name: str) -> Column:
     """The entries of a comma-separated list that are ids, in text order. Junk is dropped."""
-    return F.filter(tokens(name), lambda token: token.rlike(_ID_PATTERN)).cast("array<bigint>")
+    return F.regexp_extract_all(name, F.lit(_ID), 1).cast("array<bigint>")
 
 
 def id_list(ids: Column) -> Column:
@@ -46,5 +55,4 @@ def comma_list(name: str, *order: str) -> Column:
 
 def words(name: str) -> Column:
     """The distinct lower-cased words and numbers of a text."""
-    found = F.regexp_extract_all(F.lower(name), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
-    return F.array_distinct(found)
+    return F.array_distinct(F.regexp_extract_all(F.lower(name), F.lit(_WORD), 0))

@@ -14,6 +14,7 @@ from cartweave.functions.times import duration, moment
 from cartweave.learning.features import log_scale
 from cartweave.operators.entities import VISITOR, visitor_orders, visitor_requests
 from cartweave.operators.relational.joins import skew_join
+from cartweave.sources.schemas import SHOP_ORDER
 from cartweave.sources.scratch import materialize
 from cartweave.sources.tables import Tables
 
@@ -21,40 +22,39 @@ from cartweave.sources.tables import Tables
 DECISION_TIME = timedelta(hours=24)
 
 _OFFER = [*VISITOR, "bundle_id"]
+_BUNDLE_TRAITS = ["bundle_type_id", "product_count", "purchase_count"]
 
 
-def offer_outcomes(tables: Tables) -> DataFrame:
-    """Each visitor's first offer of each bundle, where it stood in the list, and if it was ``bought``."""
+def first_offers(tables: Tables) -> DataFrame:
+    """When each visitor was first offered each bundle, and at which ``position`` in the list."""
     requests = tables.bundle_requests.where(bundles_shown() & F.isnotnull("search_date"))
     listed = F.posexplode(tokens("bundle_id_list")).alias("position", "token")
-    bundles = tables.bundles.select(
-        F.col("bundle_id").cast("string").alias("token"),
-        "bundle_id",
-        "bundle_type_id",
-        "product_count",
-        "purchase_count",
-    )
-    first_offers = (
+    as_token = F.col("bundle_id").cast("string").alias("token")
+    offers = (
         visitor_requests(requests)
         .select(*VISITOR, F.col("search_date").alias("offered_at"), listed)
         .groupBy(*VISITOR, "token")
         .agg(F.min(F.struct("offered_at", "position")).alias("first"))
         .select(*VISITOR, "token", "first.*")
     )
-    offers = materialize(skew_join(first_offers, bundles, "token").drop("token"))
+    bundles = tables.bundles.select(as_token, "bundle_id", *_BUNDLE_TRAITS)
+    return skew_join(offers, bundles, "token").drop("token")
+
 
+def taken_offers(offers: DataFrame, tables: Tables) -> DataFrame:
+    """The offers that were ``bought``: the visitor's order within a day was tracked for the bundle."""
     orders = visitor_orders(tables.sale_orders).select(*VISITOR, "client_order_id", "order_time")
-    # Order numbers recur across shops, so checkouts are first tied to the shops that made the offer.
+    # Order numbers recur across shops, so checkouts are first tied to the shops that made offers.
     shops = offers.select("client_id", "bundle_id").distinct()
-    checkouts = skew_join(tables.bundle_orders.drop("discount_amount").distinct(), shops, "bundle_id")
-    purchases = skew_join(orders, checkouts, ["client_id", "client_order_id"])
+    checkouts = tables.bundle_orders.select("bundle_id", "client_order_id").distinct()
+    purchases = skew_join(orders, skew_join(checkouts, shops, "bundle_id"), SHOP_ORDER)
     offered = F.col("offered_at")
-    taken = (
+    return (
         skew_join(purchases, offers, _OFFER)
         .where(F.col("order_time").between(offered, offered + duration(DECISION_TIME)))
         .select(*_OFFER, F.lit(True).alias("bought"))
+        .distinct()
     )
-    return offers.join(taken.distinct(), _OFFER, "left").fillna({"bought": False})
 
 
 def bundle_uptake(tables: Tables, predict_from: datetime) -> DataFrame:
@@ -63,6 +63,25 @@ def bundle_uptake(tables: Tables, predict_from: datetime) -> DataFrame:
     The model learns from the offers that were decided by then. It sees the bundle's size, type and
     purchase count and its position in the list, and nothing that happened after the offer.
     """
+    offers = materialize(first_offers(tables))
+    taken = materialize(taken_offers(offers, tables))
+    outcomes = offers.join(taken, _OFFER, "left").fillna({"bought": False})
+    decided = outcomes.where(F.col("offered_at") < moment(predict_from - DECISION_TIME))
+    upcoming = outcomes.where(F.col("offered_at") >= moment(predict_from))
+
+    # Offers with equal traits make one weighted example, so fitting does not grow with the log.
+    examples = materialize(decided.groupBy(*_BUNDLE_TRAITS, "position", "bought").count())
+    if examples.isEmpty():
+        scored = upcoming.withColumn("probability", F.lit(0.0))
+    else:
+        learner = LogisticRegression(family="binomial", weightCol="count", regParam=1e-4, tol=1e-4)
+        labelled = examples.withColumn("label", F.col("bought").cast("double"))
+        predicted = learner.fit(_with_features(labelled)).transform(_with_features(upcoming))
+        scored = predicted.withColumn("probability", vector_to_array(F.col("probability"))[1])
+    return scored.select(*_OFFER, "offered_at", "bought", "probability")
+
+
+def _with_features(offers: DataFrame) -> DataFrame:
     numbers = {
         "log_purchases": log_scale("purchase_count"),
         "log_size": log_scale("product_count"),
@@ -76,16 +95,4 @@ def bundle_uptake(tables: Tables, predict_from: datetime) -> DataFrame:
         outputCol="type_flags",
     )
     assembler = VectorAssembler(inputCols=[*numbers, "type_flags"], outputCol="features")
-    outcomes = materialize(offer_outcomes(tables))
-    offers = assembler.transform(one_hot.transform(outcomes.withColumns(numbers)))
-
-    decided = offers.where(F.col("offered_at") < moment(predict_from - DECISION_TIME))
-    upcoming = offers.where(F.col("offered_at") >= moment(predict_from))
-    if decided.isEmpty():
-        scored = upcoming.withColumn("probability", F.lit(0.0))
-    else:
-        learner = LogisticRegression(family="binomial", regParam=1e-4, tol=1e-4, maxIter=30)
-        model = learner.fit(decided.withColumn("label", F.col("bought").cast("double")))
-        chance = vector_to_array(F.col("probability"))[1]
-        scored = model.transform(upcoming).withColumn("probability", chance)
-    return scored.select(*_OFFER, "offered_at", "bought", "probability")
+    return assembler.transform(one_hot.transform(offers.withColumns(numbers)))

@@ -20,6 +20,7 @@ from cartweave.functions.money import (
     order_discount,
     percent_of,
     percentage,
+    prorate,
     total,
     total_or_zero,
 )
@@ -308,6 +309,22 @@ def daily_treatment_report(tables: Tables, experiment: Experiment) -> DataFrame:
     )
 
 
+def daily_order_values(treatment_report: DataFrame, control_report: DataFrame) -> DataFrame:
+    """Both daily reports side by side, as the average value of a transaction net of discounts."""
+    day = ["config_id", "order_date"]
+
+    def averages(report: DataFrame, cohort: str, discounts: Column) -> DataFrame:
+        transactions = F.col("no_of_transactions")
+        average = prorate(F.col("total_order_amount") - discounts, F.lit(1), transactions)
+        return report.select(
+            *day, transactions.alias(f"{cohort}_transactions"), average.alias(f"{cohort}_net_aov")
+        )
+
+    other, on_bundles = F.col("other_discount_amount"), F.col("bundle_discount_amount")
+    treatment = averages(treatment_report, TREATMENT, other + on_bundles)
+    return treatment.join(averages(control_report, CONTROL, other), day, "full")
+
+
 def last_view_attribution(tables: Tables, lookback: timedelta = timedelta(days=7)) -> DataFrame:
     """Each order line with the buyer's last view of its product up to ``lookback`` before."""
     orders = tables.sale_orders.withColumn("visitor_id", visitor_key("visitor_id"))

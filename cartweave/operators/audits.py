@@ -5,9 +5,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartweave.functions.catalog import is_active
 from cartweave.functions.money import TOTAL, or_zero, order_discount
-from cartweave.functions.text import has_text
-from cartweave.operators.entities import ORDER, basket_totals
+from cartweave.functions.text import has_text, tokens
+from cartweave.operators.entities import ORDER, basket_totals, config_columns
 from cartweave.operators.ingestion import with_email_key
 from cartweave.operators.relational.changes import delete_where, stack
 from cartweave.operators.relational.joins import flag_matches, skew_join, strictly_absent
@@ -84,6 +85,32 @@ def unbalanced_orders(
     return delete_where(balances, F.abs("difference") <= tolerance)
 
 
+def offer_validity(tables: Tables) -> DataFrame:
+    """How many of the bundle ids that each shop was served have each ``state`` today.
+
+    All but ``active`` point to a stale cache or a mix-up in the serving path.
+    """
+    owners = config_columns(tables.configs, "client_id").withColumnRenamed("client_id", "owner")
+    bundles = tables.bundles.join(owners, "config_id", "left")
+    served = (
+        tables.bundle_requests.where(F.isnotnull("client_id"))
+        .select("client_id", F.explode(F.array_distinct(tokens("bundle_id_list"))).alias("token"))
+        .groupBy("client_id", "token")
+        .count()
+    )
+    state = (
+        F.when(F.isnull("bundle_id"), "unknown")
+        .when(~F.col("owner").eqNullSafe(F.col("client_id")), "foreign")
+        .when(is_active(), "active")
+        .otherwise("inactive")
+    )
+    return (
+        served.join(bundles, F.col("token") == F.col("bundle_id").cast("string"), "left")
+        .groupBy("client_id", state.alias("state"))
+        .agg(F.count("*").alias("bundle_ids"), F.sum("count").alias("offers"))
+    )
+
+
 def referential_integrity(tables: Tables) -> DataFrame:
     """For each ``link`` between two tables, how many child rows are unset or point to nothing."""
     audits = {f"{link.child}.{link.column}": _audit_link(tables, link) for link in LINKS}

@@ -6,18 +6,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartweave.functions.catalog import has_type, is_enabled
-from cartweave.functions.text import has_text
+from cartweave.functions.shoppers import CART_PAGE, is_accepted, on_page
+from cartweave.functions.text import has_text, tokens
 from cartweave.functions.times import moment, week_start
 from cartweave.operators.entities import (
     PRODUCT,
     VISITOR,
     bundled_products,
     config_columns,
+    last_orders,
     product_views,
     visitor_requests,
 )
 from cartweave.operators.relational.joins import skew_join
-from cartweave.operators.relational.ordering import top_k_per_group
+from cartweave.operators.relational.ordering import latest_per_key, top_k_per_group
 from cartweave.operators.relational.temporal import with_predecessors
 from cartweave.settings import VISIT_GAP
 from cartweave.sources.schemas import SHOP_PRODUCT
@@ -90,6 +92,26 @@ def trending_products(requests: DataFrame, limit: int = 20) -> DataFrame:
     return best.select(*shop_week, "rank", "product_id", "view_count", "previous_count", "gain")
 
 
+def abandoned_products(requests: DataFrame, sale_orders: DataFrame) -> DataFrame:
+    """For each shop product, the visitors whose last cart held it, and those who never ordered then.
+
+    A product that is often left behind is a candidate for a bundle discount.
+    """
+    carts = visitor_requests(requests.where(on_page(CART_PAGE) & F.isnotnull("search_date")))
+    last_carts = latest_per_key(
+        carts.select(*VISITOR, "id", "search_date", "product_ids"),
+        VISITOR,
+        F.struct("search_date", "id"),
+    )
+    was_ordered = (F.col("last_order") >= F.col("search_date")).eqNullSafe(True)
+    return (
+        last_carts.join(last_orders(sale_orders.where(is_accepted())), VISITOR, "left")
+        .withColumn("product_id", F.explode(F.array_distinct(tokens("product_ids"))))
+        .groupBy(SHOP_PRODUCT)
+        .agg(F.count("*").alias("carts"), F.count_if(~was_ordered).alias("abandoned"))
+    )
+
+
 def identified_views(requests: DataFrame) -> DataFrame:
     """The product views whose shop, visitor, product and time are all known."""
     views = visitor_requests(product_views(requests))

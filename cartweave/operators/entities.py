@@ -107,3 +107,8 @@ def visitor_orders(sale_orders: DataFrame) -> DataFrame:
     """The orders of a known visitor, with the ``visitor_id`` lower-cased."""
     known = sale_orders.where(has_text("visitor_id"))
     return known.withColumn("visitor_id", visitor_key("visitor_id"))
+
+
+def last_orders(sale_orders: DataFrame) -> DataFrame:
+    """The time of each known visitor's ``last_order``."""
+    return visitor_orders(sale_orders).groupBy(VISITOR).agg(F.max("order_time").alias("last_order"))

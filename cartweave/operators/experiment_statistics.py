@@ -21,7 +21,7 @@ from cartweave.functions.shoppers import (
 )
 from cartweave.functions.times import within
 from cartweave.operators.attribution import experiment_orders
-from cartweave.operators.entities import VISITOR, visitor_orders, visitor_requests
+from cartweave.operators.entities import VISITOR, last_orders, visitor_requests
 from cartweave.operators.relational.joins import skew_join
 from cartweave.settings import CONTROL_SUFFIXES, Experiment
 from cartweave.sources.scratch import materialize
@@ -108,7 +108,7 @@ def conversion_test(requests: DataFrame, sale_orders: DataFrame, experiment: Exp
     """Per shop, how many of each cohort's visitors ordered after a product view, with a z score."""
     in_period = within("search_date", experiment.requests_from, experiment.requests_until)
     visitors = _first_visits(requests.where(in_period), PRODUCT_PAGE).join(
-        _last_orders(experiment_orders(sale_orders, experiment)), VISITOR, "left"
+        last_orders(experiment_orders(sale_orders, experiment)), VISITOR, "left"
     )
     bought = F.col("last_order") >= F.col("first_visit")
     shops = (
@@ -171,7 +171,7 @@ def purchase_funnel(
     )
     return (
         viewers.join(first_carts, VISITOR, "left")
-        .join(_last_orders(sale_orders.where(is_accepted())), VISITOR, "left")
+        .join(last_orders(sale_orders.where(is_accepted())), VISITOR, "left")
         .groupBy("client_id", cohort_of("visitor_id", control_suffixes).alias("cohort"))
         .agg(
             F.count("*").alias("viewed"),
@@ -188,7 +188,3 @@ def _valued_orders(sale_orders: DataFrame, experiment: Experiment) -> DataFrame:
 def _first_visits(requests: DataFrame, page_type: str) -> DataFrame:
     visits = visitor_requests(requests.where(on_page(page_type) & F.isnotnull("search_date")))
     return visits.groupBy(VISITOR).agg(F.min("search_date").alias("first_visit"))
-
-
-def _last_orders(sale_orders: DataFrame) -> DataFrame:
-    return visitor_orders(sale_orders).groupBy(VISITOR).agg(F.max("order_time").alias("last_order"))

@@ -133,6 +133,17 @@ def unseen_orders(
     return assign_keys(orders, ORDER, last_id, ["staged_id"])
 
 
+def duplicate_customers(customers: DataFrame) -> DataFrame:
+    """Each ``customer_id`` whose email an older customer has too, with that ``survivor_id``.
+
+    Loading gives an order to every customer with its email, so each duplicate doubles orders.
+    """
+    emails = with_email_key(customers).select("email_key", F.col("id").alias("customer_id"))
+    survivors = emails.groupBy("email_key").agg(F.min("customer_id").alias("survivor_id"))
+    paired = skew_join(emails, survivors, "email_key").drop("email_key")
+    return paired.where(F.col("customer_id") != F.col("survivor_id"))
+
+
 def reloaded_orders(sale_orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """The later copies of each shop order, with the copy to keep and what their lines are worth."""
     numbered = sale_orders.where(has_text("client_order_id"))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartweave.functions.catalog import effective_price, is_active, is_sellable, price_ceiling
+from cartweave.functions.text import digest
 from cartweave.operators.entities import PRODUCT, config_columns, members
 from cartweave.operators.relational.joins import matching, not_matching, skew_join, tiled_join
 from cartweave.operators.relational.ordering import top_k_per_group
@@ -33,8 +34,7 @@ def sellable_members(tables: Tables, rules: CrossSell = CrossSell()) -> DataFram
     bundles = tables.bundles.where(is_active()).join(configs, "config_id")
     bundles = bundles.withColumnRenamed("feed_id", "own_feed_id")
     # A digest stands in for the URL and name, which are too long to repeat in every pair.
-    listing = F.unhex(F.sha2(F.to_json(F.struct("product_url", "product_name")), 256))
-    products = tables.products.withColumn("listing", listing)
+    products = tables.products.withColumn("listing", digest("product_url", "product_name"))
     is_small = F.col("product_count") <= rules.max_bundle_size
     return (
         skew_join(skew_join(members(tables.bundle_items), bundles, "bundle_id"), products, PRODUCT)

@@ -12,9 +12,13 @@ from cartweave.operators.relational.joins import Keys, key_list, not_matching, s
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The rows in a table's columns and types. Missing columns are null, extra ones dropped."""
-    present = set(rows.columns)
-    values = {name: F.col(name) if name in present else F.lit(None) for name in schema.names}
-    return rows.select([values[f.name].cast(f.dataType).alias(f.name) for f in schema])
+    types = {field.name: field.dataType for field in rows.schema}
+    adapted = {
+        field.name: (F.col(field.name) if field.name in types else F.lit(None)).cast(field.dataType)
+        for field in schema
+        if types.get(field.name) != field.dataType
+    }
+    return rows.withColumns(adapted).select(schema.names)
 
 
 def insert_rows(table: DataFrame, rows: DataFrame) -> DataFrame:

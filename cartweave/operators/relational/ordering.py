@@ -1,33 +1,57 @@
-"""Ranks, running totals and fresh ids, without sorting a whole group in one task."""
+"""Ranks, running values and fresh ids, without sorting a large group in one task."""
 
 from collections.abc import Sequence
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cartweave.operators.relational.joins import Keys, key_list, skew_join
 from cartweave.sources.scratch import materialize
 
+# A slice is a run of a group's rows that are consecutive in some order. One task sorts it.
 SLICE = "_slice"
+ROWS_PER_SLICE = 50_000
 
 Order = Sequence[Column | str]
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+# For a larger k, the map tasks' shortlists are merged in this many shares before the final merge.
+_DIRECT_TOP_K = 100
+_MERGE_SHARES = 64
+_HASH_BUCKETS = 16_384
+
+
+def has_hot_group(rows: DataFrame, keys: Sequence[Column | str], max_rows: int) -> bool:
+    """Whether some group stands out from the others by more than ``max_rows`` rows.
+
+    Groups are counted by hash bucket, so the check reads the keys but shuffles next to nothing.
+    """
+    buckets = rows.groupBy(F.pmod(F.hash(*keys), _HASH_BUCKETS)).count()
+    excess = F.max("count") - 2 * F.sum("count") / _HASH_BUCKETS
+    return bool(buckets.agg(excess > max_rows).first()[0])
 
 
 def top_k_per_group(rows: DataFrame, keys: Keys, order: Order, k: int) -> DataFrame:
-    """The first ``k`` rows of each group, with their ``rank`` from 1. ``order`` must break all ties.
+    """The first ``k`` rows of each group, with their ``rank`` from 1. ``order`` must have no ties.
 
     Spark trims each map task's rows to ``k`` per group before the shuffle, so a hot group costs
     little. It does so only up to a configured ``k``; beyond that the rows are ranked in slices.
     """
-    if k <= int(rows.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
-        in_order = Window.partitionBy(*key_list(keys)).orderBy(*order)
-        ranked = rows.withColumn("rank", F.row_number().over(in_order))
-    else:
-        ranked = rank_within(rows, keys, order, "rank")
-    return ranked.where(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("int"))
+    is_kept = F.col("rank") <= k
+    if k > int(rows.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
+        ranked = rank_within(rows, keys, order, "rank").where(is_kept)
+        return ranked.withColumn("rank", F.col("rank").cast("int"))
+
+    def trim(candidates: DataFrame, *shares: str) -> DataFrame:
+        in_order = Window.partitionBy(*key_list(keys), *shares).orderBy(*order)
+        return candidates.withColumn("rank", F.row_number().over(in_order)).where(is_kept)
+
+    if k > _DIRECT_TOP_K:
+        shared = rows.withColumn("_share", F.spark_partition_id() % _MERGE_SHARES)
+        rows = trim(shared, "_share").drop("_share")
+    return trim(rows)
 
 
 def latest_per_key(rows: DataFrame, keys: Keys, version: Column | str) -> DataFrame:
@@ -38,31 +62,15 @@ def latest_per_key(rows: DataFrame, keys: Keys, version: Column | str) -> DataFr
     return latest.select(*keys, "_latest.*").select(rows.columns)
 
 
-def sort_into_slices(rows: DataFrame, keys: Keys, order: Order) -> DataFrame:
-    """Sort the rows by group and ``order`` across tasks, numbering each task's share in ``SLICE``.
-
-    ``_position`` counts on within a slice. Slice bounds come from a sample and differ between
-    evaluations, so the result is written before anything reads it.
-    """
-    sort_order = [*key_list(keys), *order]
-    ordered = rows.repartitionByRange(*sort_order).sortWithinPartitions(*sort_order)
-    placed = {SLICE: F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-    return materialize(ordered.withColumns(placed))
-
-
 def rank_within(rows: DataFrame, keys: Keys, order: Order, name: str) -> DataFrame:
-    """Number the rows of each group from 1 in a new column; no keys make one group of all rows.
+    """Number the rows of each group from 1, in a new column.
 
     A row's rank is its position in its slice plus the size of the group's earlier slices.
     """
-    keys = key_list(keys)
     # As a struct, a key with nulls in it still finds itself in the join below.
-    group = F.struct(*keys) if keys else F.lit(0)
-    sliced = sort_into_slices(rows, keys, order).withColumn("_group", group)
-    pieces = sliced.groupBy("_group", SLICE).agg(
-        F.min("_position").alias("_first"), F.count("*").alias("_rows")
-    )
-    rows_before = F.sum("_rows").over(Window.partitionBy("_group").orderBy(SLICE)) - F.col("_rows")
+    sliced = _sort_into_slices(rows, keys, order).withColumn("_group", F.struct(*key_list(keys)))
+    pieces = _measure_slices(sliced, "_group")
+    rows_before = F.zeroifnull(F.sum("_rows").over(_earlier_slices(["_group"])))
     shifts = pieces.select("_group", SLICE, (rows_before + 1 - F.col("_first")).alias("_shift"))
     rank = F.col("_position") + F.col("_shift")
     return skew_join(sliced, shifts, ["_group", SLICE]).select(*rows.columns, rank.alias(name))
@@ -77,52 +85,81 @@ def highest_id(*id_columns: DataFrame) -> int:
 def assign_keys(rows: DataFrame, name: str, after: int, order: Order) -> DataFrame:
     """Give the rows the ids ``after + 1``, ``after + 2``, ... in ``order``, as the first column.
 
-    If the order breaks all ties, the same rows always get the same ids.
+    If the order has no ties, the same rows always get the same ids. Only one count per shuffle
+    partition is collected.
     """
-    numbered = rank_within(rows, [], order, name)
-    return numbered.select((F.col(name) + after).alias(name), *rows.columns)
-
-
-def running_total(sliced: DataFrame, keys: Keys, order: Order, value: str) -> DataFrame:
-    """Add the ``running_total`` of ``value`` up to each row and its ``group_total``.
-
-    ``SLICE`` must cut each group into runs that are consecutive in ``order``; only one such run
-    is ever sorted by one task. Keys and values must not be null.
+    sliced = _sort_into_slices(rows, [], order)
+    slices = sorted(_measure_slices(sliced).collect())
+    shifts, next_id = np.zeros(slices[-1][SLICE] + 1 if slices else 1, np.int64), after + 1
+    for number, first_position, row_count in slices:
+        shifts[number] = next_id - first_position
+        next_id += row_count
+    shift = F.lit(shifts)[F.col(SLICE)]
+    return sliced.select((F.col("_position") + shift).alias(name), *rows.columns)
+
+
+def running_total(
+    rows: DataFrame, keys: Keys, number: str, value: str, rows_per_slice: int = ROWS_PER_SLICE
+) -> DataFrame:
+    """Add the ``running_total`` of ``value`` in the order of ``number``, and the ``group_total``.
+
+    ``number`` is an integer that is unique within the group, so its ranges make bounded slices.
+    Keys and values must not be null.
     """
-    keys = key_list(keys)
-    group = Window.partitionBy(keys)
+    keys, kind = key_list(keys), rows.schema[value].dataType
+    sliced = rows.withColumn(SLICE, F.floor(F.col(number) / rows_per_slice))
     pieces = sliced.groupBy(*keys, SLICE).agg(F.sum(value).alias("_sum"))
     carried = pieces.select(
         *keys,
         SLICE,
-        F.sum("_sum").over(_earlier_slices(keys)).alias("_carry"),
-        F.sum("_sum").over(group).alias("group_total"),
+        F.zeroifnull(F.sum("_sum").over(_earlier_slices(keys))).cast(kind).alias("_carry"),
+        F.sum("_sum").over(Window.partitionBy(keys)).cast(kind).alias("group_total"),
     )
-    kind = sliced.schema[value].dataType
-    in_slice = F.sum(value).over(_slice_so_far(keys, order)).cast(kind)
-    totals = {
-        "running_total": (F.zeroifnull("_carry").cast(kind) + in_slice).cast(kind),
-        "group_total": F.col("group_total").cast(kind),
-    }
-    return sliced.join(carried, [*keys, SLICE]).withColumns(totals).drop("_carry")
+    so_far = F.col("_carry") + F.sum(value).over(_rows_so_far([*keys, SLICE], [number]))
+    totalled = sliced.join(carried, [*keys, SLICE]).withColumn("running_total", so_far.cast(kind))
+    return totalled.drop(SLICE, "_carry")
 
 
-def running_max(sliced: DataFrame, keys: Keys, order: Order, value: str) -> DataFrame:
-    """Add ``running_max``, the highest non-null ``value`` of the group up to each row.
+def running_max(
+    rows: DataFrame, keys: Keys, order: Order, value: str, rows_per_slice: int = ROWS_PER_SLICE
+) -> DataFrame:
+    """Add ``running_max``, the group's highest non-null ``value`` up to each row.
 
-    ``SLICE`` must cut each group into runs that are consecutive in ``order``. Keys must not be null.
+    One window does it unless a group is hot. Then the rows are sorted into slices, and each slice
+    starts from the highest value of those before it.
     """
     keys = key_list(keys)
-    pieces = sliced.groupBy(*keys, SLICE).agg(F.max(value).alias("_max"))
-    carried = pieces.select(*keys, SLICE, F.max("_max").over(_earlier_slices(keys)).alias("_carry"))
-    highest = F.greatest("_carry", F.max(value).over(_slice_so_far(keys, order)))
-    return sliced.join(carried, [*keys, SLICE]).withColumn("running_max", highest).drop("_carry")
+    if not has_hot_group(rows, keys, rows_per_slice):
+        return rows.withColumn("running_max", F.max(value).over(_rows_so_far(keys, order)))
+    piece = ["_group", SLICE]
+    sliced = _sort_into_slices(rows, keys, order).withColumn("_group", F.struct(*keys))
+    pieces = sliced.groupBy(piece).agg(F.max(value).alias("_max"))
+    carried = pieces.select(*piece, F.max("_max").over(_earlier_slices(["_group"])).alias("_carry"))
+    highest = F.greatest("_carry", F.max(value).over(_rows_so_far(piece, order)))
+    return sliced.join(carried, piece).select(*rows.columns, highest.alias("running_max"))
+
+
+def _sort_into_slices(rows: DataFrame, keys: Keys, order: Order) -> DataFrame:
+    """Sort the rows across tasks, making each task's share a slice in which ``_position`` counts on.
+
+    The bounds of the shares differ between evaluations, so they are written before anything reads
+    them.
+    """
+    sort_order = [*key_list(keys), *order]
+    ordered = rows.repartitionByRange(*sort_order).sortWithinPartitions(*sort_order)
+    placed = {SLICE: F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    return materialize(ordered.withColumns(placed))
+
+
+def _measure_slices(sliced: DataFrame, *keys: str) -> DataFrame:
+    slices = sliced.groupBy(*keys, SLICE)
+    return slices.agg(F.min("_position").alias("_first"), F.count("*").alias("_rows"))
 
 
 def _earlier_slices(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _slice_so_far(keys: Sequence[str], order: Order) -> WindowSpec:
-    in_order = Window.partitionBy(*keys, SLICE).orderBy(*order)
+def _rows_so_far(keys: Sequence[str], order: Order) -> WindowSpec:
+    in_order = Window.partitionBy(*keys).orderBy(*order)
     return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -1,20 +1,32 @@
-"""Looking back in time from each row. A busy key is cut into time slots that run in parallel."""
+"""Looking back in time from each row, however busy its key is."""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartweave.functions.times import duration, time_slot
-from cartweave.operators.relational.joins import Keys, key_list, matching
-from cartweave.operators.relational.ordering import SLICE, running_max
-from cartweave.sources.scratch import materialize
+from cartweave.operators.relational.joins import Keys, key_list
+from cartweave.operators.relational.ordering import (
+    ROWS_PER_SLICE,
+    SLICE,
+    has_hot_group,
+    rank_within,
+    running_max,
+)
 
-_AS_OF_SLOT = timedelta(hours=1)
+# Longer time slots copy fewer events, and shorter ones spread a busy key more widely.
+_GAPS_PER_SLOT = 8
 
 
 def as_of_join(
-    rows: DataFrame, events: DataFrame, on: Keys, row_time: str, event_time: str, max_age: timedelta
+    rows: DataFrame,
+    events: DataFrame,
+    on: Keys,
+    row_time: str,
+    event_time: str,
+    max_age: timedelta,
+    rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """Add to every row, as the struct ``event``, its key's last event up to ``max_age`` before it.
 
@@ -23,22 +35,21 @@ def as_of_join(
     """
     keys = key_list(on)
     details = [name for name in events.columns if name not in (*keys, event_time)]
-    relevant = matching(events.dropna(subset=[*keys, event_time]), rows, keys).select(
+    packed = events.dropna(subset=[*keys, event_time]).select(
         *keys, F.col(event_time).alias(row_time), F.struct(event_time, *details).alias("event")
     )
-    timeline = materialize(rows.unionByName(relevant, allowMissingColumns=True))
-    is_row = F.col("event").isNull()
-    is_placed = F.least(*(F.col(name).isNotNull() for name in (*keys, row_time)))
+    # Rows with a null key match nothing, so they need not gather in one task.
+    has_null_key = F.array_contains(F.array([F.isnull(key) for key in keys]), True)
+    scattered = rows.withColumn("_scatter", F.when(has_null_key, F.hash(*rows.columns)))
+    timeline = scattered.unionByName(packed, allowMissingColumns=True)
 
-    placed = timeline.where(is_placed).withColumn(SLICE, time_slot(F.col(row_time), _AS_OF_SLOT))
-    last = F.col("running_max")
+    is_row, last = F.isnull("event"), F.col("running_max")
     is_recent = last[event_time] >= F.col(row_time) - duration(max_age)
-    answered = (
-        running_max(placed, keys, [row_time, is_row], "event")
+    return (
+        running_max(timeline, [*keys, "_scatter"], [row_time, is_row], "event", rows_per_slice)
         .where(is_row)
         .select(*rows.columns, F.when(is_recent, last).alias("event"))
     )
-    return answered.unionByName(timeline.where(~is_placed))
 
 
 def with_predecessors(
@@ -49,27 +60,36 @@ def with_predecessors(
     value: str,
     max_gap: timedelta,
     depth: int = 1,
+    rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """Pair each event with the ``previous`` value of each of the ``depth`` events before it.
 
-    Events more than ``max_gap`` apart are not paired. Those near the end of a time slot are copied
-    into the next one, which is all that a slot needs to know about the past.
+    Events more than ``max_gap`` apart are not paired. A key's events are cut into slices by time
+    or, if they come in bursts, by count. Those near the end of a slice are copied into the next.
     """
-    slot_length, gap = 4 * max_gap, duration(max_gap)
-    own_slot = time_slot(F.col(time), slot_length)
-    reached_slots = F.sequence("_own_slot", time_slot(F.col(time) + gap, slot_length))
-    copies = events.withColumn("_own_slot", own_slot).withColumn(SLICE, F.explode(reached_slots))
-    in_order = Window.partitionBy(*key_list(keys), SLICE).orderBy(time, tie_break)
-    earlier_values = [
-        F.when(
-            F.lag(time, steps).over(in_order) >= F.col(time) - gap,
-            F.lag(value, steps).over(in_order),
-        )
-        for steps in range(1, depth + 1)
-    ]
+    keys, gap = key_list(keys), duration(max_gap)
+    slot = time_slot(F.col(time), _GAPS_PER_SLOT * max_gap)
+    if has_hot_group(events, [*keys, slot], rows_per_slice):
+        numbered = rank_within(events, keys, [time, tie_break], "_number")
+        own, last = (F.floor((F.col("_number") + ahead) / rows_per_slice) for ahead in (0, depth))
+        copies = _copy_into_slices(numbered, own, last)
+    else:
+        last = time_slot(F.col(time) + gap, _GAPS_PER_SLOT * max_gap)
+        copies = _copy_into_slices(events, slot, last)
+
+    def earlier_value(steps: int) -> Column:
+        in_order = Window.partitionBy(*keys, SLICE).orderBy(time, tie_break)
+        is_close = F.lag(time, steps).over(in_order) >= F.col(time) - gap
+        return F.when(is_close, F.lag(value, steps).over(in_order))
+
     return (
-        copies.withColumn("_earlier", F.array(earlier_values))
-        .where(F.col(SLICE) == F.col("_own_slot"))
+        copies.withColumn("_earlier", F.array([earlier_value(n + 1) for n in range(depth)]))
+        .where(F.col(SLICE) == F.col("_own_slice"))
         .select(*events.columns, F.explode("_earlier").alias("previous"))
-        .where(F.col("previous").isNotNull())
+        .where(F.isnotnull("previous"))
     )
+
+
+def _copy_into_slices(events: DataFrame, own: Column, last: Column) -> DataFrame:
+    placed = events.withColumn("_own_slice", own)
+    return placed.withColumn(SLICE, F.explode(F.sequence("_own_slice", last)))

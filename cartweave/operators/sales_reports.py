@@ -26,8 +26,9 @@ from cartweave.operators.entities import (
     visitor_orders,
 )
 from cartweave.operators.recommendation_reports import shop_product_revenue
+from cartweave.operators.relational.changes import stack
 from cartweave.operators.relational.joins import flag_matches, skew_join
-from cartweave.operators.relational.ordering import SLICE, rank_within, running_total
+from cartweave.operators.relational.ordering import rank_within, running_total
 from cartweave.sources.schemas import SHOP_ORDER
 from cartweave.sources.tables import Tables
 
@@ -35,8 +36,6 @@ from cartweave.sources.tables import Tables
 CLASS_A_PERCENT = 80
 CLASS_B_PERCENT = 95
 
-_ROWS_PER_SLICE = 1 << 16
-
 
 def bundle_conversion(tables: Tables) -> DataFrame:
     """For each bundle, its ``offers``, the ``visitors`` who saw it and the ``buyers`` among them."""
@@ -83,25 +82,23 @@ def bundle_conversion(tables: Tables) -> DataFrame:
 def bundle_attach_rate(tables: Tables) -> DataFrame:
     """The share of orders and revenue with a bundle, per shop and week, per shop, and overall."""
     orders = tables.sale_orders.where(is_accepted() & F.isnotnull("order_time"))
-    level = (
-        F.when(F.grouping("client_id") == 1, "all")
-        .when(F.grouping("week_start") == 1, "client")
-        .otherwise("week")
-    )
-    measures = {
-        "order_count": F.count("*"),
-        "bundle_order_count": F.count_if("has_bundle"),
-        "revenue": total_or_zero("order_amount"),
-        "bundle_revenue": total_or_zero(F.when(F.col("has_bundle"), F.col("order_amount"))),
-    }
-    return (
+    has_bundle = F.col("has_bundle")
+    weeks = (
         flag_matches(orders, tracked_bundles(tables), SHOP_ORDER, "has_bundle")
-        .withColumn("week_start", week_start(business_date("order_time")))
-        .rollup("client_id", "week_start")
-        .agg(level.alias("level"), *(value.alias(name) for name, value in measures.items()))
-        .select("level", "client_id", "week_start", *measures)
-        .withColumn("attach_rate", ratio(F.col("bundle_order_count"), F.col("order_count")))
+        .groupBy("client_id", week_start(business_date("order_time")).alias("week_start"))
+        .agg(
+            F.count("*").alias("order_count"),
+            F.count_if(has_bundle).alias("bundle_order_count"),
+            total_or_zero("order_amount").alias("revenue"),
+            total_or_zero(F.when(has_bundle, F.col("order_amount"))).alias("bundle_revenue"),
+        )
     )
+    sums = [or_zero(F.sum(name)).cast(kind).alias(name) for name, kind in weeks.dtypes[2:]]
+    # Unlike a rollup, this gives the overall row even if there are no orders.
+    clients, overall = weeks.groupBy("client_id").agg(*sums), weeks.agg(*sums)
+    attach_rate = ratio(F.col("bundle_order_count"), F.col("order_count")).alias("attach_rate")
+    levels = stack({"week": weeks, "client": clients, "all": overall}, "level")
+    return levels.select("level", *weeks.columns, attach_rate)
 
 
 def coupon_discount_report(tables: Tables) -> DataFrame:
@@ -129,9 +126,7 @@ def coupon_discount_report(tables: Tables) -> DataFrame:
     )
 
 
-def line_discount_allocation(
-    sale_orders: DataFrame, order_items: DataFrame, rows_per_slice: int = _ROWS_PER_SLICE
-) -> DataFrame:
+def line_discount_allocation(sale_orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """Each line's share of its order's discount, and its total net of that share.
 
     The running share is rounded rather than each line's own, so that the shares add up exactly.
@@ -141,7 +136,6 @@ def line_discount_allocation(
         ORDER,
         or_zero(line_total()).alias("line_total"),
         F.greatest(line_total(), F.lit(0)).alias("weight"),
-        F.floor(F.col("id") / rows_per_slice).alias(SLICE),
     )
     discounts = sale_orders.select(ORDER, order_discount().alias("discount"))
     so_far, whole = F.col("running_total"), F.col("group_total")
@@ -151,20 +145,17 @@ def line_discount_allocation(
     }
     line_discount = or_zero(F.col("share_after") - F.col("share_before")).cast(TOTAL)
     return (
-        skew_join(running_total(lines, ORDER, ["line_id"], "weight"), discounts, ORDER)
+        skew_join(running_total(lines, ORDER, "line_id", "weight"), discounts, ORDER)
         .withColumns(shares)
         .select("line_id", ORDER, "line_total", line_discount.alias("line_discount"))
         .withColumn("net_total", (F.col("line_total") - F.col("line_discount")).cast(TOTAL))
     )
 
 
-def revenue_concentration(
-    sale_orders: DataFrame, order_items: DataFrame, rows_per_slice: int = _ROWS_PER_SLICE
-) -> DataFrame:
+def revenue_concentration(sale_orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """Each shop's products by falling revenue, classed A, B or C by the share of those before."""
     earning = shop_product_revenue(sale_orders, order_items).where(F.col("revenue") > 0)
     ranked = rank_within(earning, "client_id", [F.desc("revenue"), "product_id"], "revenue_rank")
-    sliced = ranked.withColumn(SLICE, F.floor(F.col("revenue_rank") / rows_per_slice))
     so_far, whole = F.col("running_total"), F.col("group_total")
     before = (so_far - F.col("revenue")) * 100
     revenue_class = (
@@ -172,7 +163,7 @@ def revenue_concentration(
         .when(before < whole * CLASS_B_PERCENT, "B")
         .otherwise("C")
     )
-    return running_total(sliced, "client_id", ["revenue_rank"], "revenue").select(
+    return running_total(ranked, "client_id", "revenue_rank", "revenue").select(
         *ranked.columns,
         ratio(so_far, whole).alias("cumulative_share"),
         revenue_class.alias("revenue_class"),

@@ -72,6 +72,11 @@ def seed_colors(run: Run, names: Sequence[str] = STANDARD_COLORS) -> None:
     run.append("colors", rows)
 
 
+def compact_table(run: Run, table: str, partition_by: Sequence[str] = ()) -> None:
+    """Rewrite a table that many appends have scattered as one folder of evenly sized files."""
+    run.replace(table, run.tables[table].hint("rebalance", *partition_by), partition_by)
+
+
 def clear_staging(run: Run) -> None:
     """Discard the uploaded orders and lines of all clients."""
     for staging in STAGING_TABLES:

@@ -7,7 +7,7 @@ from cartweave.functions.ownership import of_client
 from cartweave.operators import audits, ingestion
 from cartweave.operators.entities import ORDER, last_used_id
 from cartweave.operators.relational.changes import delete_where, stack, update_rows
-from cartweave.operators.relational.joins import not_matching
+from cartweave.operators.relational.joins import not_matching, skew_join
 from cartweave.operators.relational.ordering import highest_id
 from cartweave.sources import uploads
 from cartweave.sources.schemas import ORDER_COLUMNS, SCHEMAS, STAGING_TABLES
@@ -93,6 +93,17 @@ def merge_staged_orders(run: Run) -> None:
     run.append("sale_orders", changes.where(~is_update))
 
 
+def merge_duplicate_customers(run: Run) -> None:
+    """Keep each email's oldest customer and give it all orders, as recorded in ``merged_customers``."""
+    customers = run.tables.shop_customers
+    merged = run.replace("merged_customers", ingestion.duplicate_customers(customers))
+    orders = skew_join(run.tables.sale_orders, merged, "customer_id", "left")
+    owner = F.coalesce("survivor_id", "customer_id")
+    run.replace("sale_orders", orders.withColumn("customer_id", owner))
+    duplicates = merged.withColumnRenamed("customer_id", "id")
+    run.replace("shop_customers", not_matching(customers, duplicates, "id"))
+
+
 def remove_reloaded_orders(run: Run) -> None:
     """Delete the later copies of each order with their lines, as recorded in ``removed_orders``."""
     tables = run.tables

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartweave.operators import bundle_generation, bundle_upkeep, itemsets
+from cartweave.operators import audits, bundle_generation, bundle_upkeep, itemsets
 from cartweave.operators.entities import PRODUCT, last_used_id
 from cartweave.operators.relational.changes import update_rows
 from cartweave.operators.relational.joins import flag_matches
@@ -143,6 +143,11 @@ def similar_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     return bundle_upkeep.similar_bundles(tables.bundles, tables.bundle_items)
 
 
+def offer_validity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each shop was served bundles that are inactive, unknown or another shop's."""
+    return audits.offer_validity(Tables.from_folder(spark, data_dir))
+
+
 def _generated_catalog(after: Tables) -> DataFrame:
     changes = after.generated_bundles.select("bundle_id", "action", "fbp_id")
     return _with_members(after.bundles.join(changes, "bundle_id", "left"), after.bundle_items).select(

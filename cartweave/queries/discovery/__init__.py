@@ -26,6 +26,12 @@ def trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return discovery.trending_products(Tables.from_folder(spark, data_dir).bundle_requests)
 
 
+def abandoned_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each product was in a visitor's last cart, and how often no order followed."""
+    tables = Tables.from_folder(spark, data_dir)
+    return discovery.abandoned_products(tables.bundle_requests, tables.sale_orders)
+
+
 def next_viewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five products that visitors most often open after each product."""
     return discovery.next_viewed_products(Tables.from_folder(spark, data_dir).bundle_requests)

@@ -105,6 +105,12 @@ def daily_control_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return after.daily_control_report
 
 
+def daily_order_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's attributed order value per transaction, net of discounts, for both cohorts."""
+    treatment = daily_treatment_report(spark, data_dir)
+    return attribution.daily_order_values(treatment, daily_control_report(spark, data_dir))
+
+
 def last_view_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order line with the buyer's last view of the product in the week before."""
     return attribution.last_view_attribution(Tables.from_folder(spark, data_dir))

@@ -67,6 +67,17 @@ def remove_reloaded_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return rehearse(spark, data_dir, jobs.remove_reloaded_orders).removed_orders
 
 
+def merge_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer that absorbed duplicates of its email, with all the orders that it has now."""
+    after = rehearse(spark, data_dir, jobs.merge_duplicate_customers)
+    survivors = after.merged_customers.groupBy(F.col("survivor_id").alias("customer_id"))
+    return (
+        survivors.agg(F.count("*").alias("duplicates"))
+        .join(after.sale_orders.groupBy("customer_id").count(), "customer_id", "left")
+        .select("customer_id", "duplicates", F.zeroifnull("count").alias("order_count"))
+    )
+
+
 def reconcile_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose charge disagrees with their lines, discount, tax and shipping."""
     tables = Tables.from_folder(spark, data_dir)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 import threading
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from uuid import uuid4
 
@@ -26,6 +26,8 @@ from cartweave.sources.tables import Tables, find_tables
 # How many of each job's latest run ids are recognised when they are submitted again.
 REMEMBERED_RUNS = 1000
 
+_DATA = "data"
+
 _log = logging.getLogger(__name__)
 _publishing = threading.Lock()
 
@@ -35,13 +37,17 @@ class ConflictError(RuntimeError):
 
 
 class Run:
-    """One attempt at a job. Its ``tables`` include its own writes, which nobody else sees yet."""
+    """One attempt at a job. Its ``tables`` include its own writes, which nobody else sees yet.
+
+    ``version`` is higher than that of every run whose writes this one can see.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, found: Mapping[str, StoredTable]):
-        self.tables = Tables(spark, found)
+    def __init__(self, spark: SparkSession, root: str, start: Manifest):
+        self.tables = Tables(spark, start.tables)
+        self.version = start.version + 1
         self.written: dict[str, StoredTable] = {}
         self._root = root
-        self._found = found
+        self._found = start.tables
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write the next state of a table, and return it as written."""
@@ -57,7 +63,7 @@ class Run:
     ) -> DataFrame:
         if name in SCHEMAS:
             rows = conform(rows, SCHEMAS[name])
-        path = f"{self._root}/{name}/{uuid4().hex}"
+        path = f"{self._root}/{_DATA}/{name}-{uuid4().hex}"
         rows.write.partitionBy(*partition_by).parquet(path)
         schema, partitioned = rows.schema.toNullable().jsonValue(), bool(partition_by)
         self.written[name] = StoredTable([*kept_paths, path], schema, partitioned)
@@ -85,6 +91,12 @@ class Warehouse:
         """The tables as last published."""
         return Tables(self.spark, self._latest().tables)
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced tables and failed runs, which can go once no job is running."""
+        in_use = {path for table in self._latest().tables.values() for path in table.paths}
+        data = f"{self.root}/{_DATA}"
+        return sorted({f"{data}/{name}" for name in files.list_names(self.spark, data)} - in_use)
+
     def execute(self, job: Callable[..., object], run_id: str, **parameters) -> Tables:
         """Call ``job(run, **parameters)`` unless it has succeeded under this run id before.
 
@@ -99,7 +111,7 @@ class Warehouse:
         if run_id in start.runs.get(job_name, ()):
             _log.info("run %s of %s is published already", run_id, job_name)
             return False
-        run = Run(self.spark, self.root, start.tables)
+        run = Run(self.spark, self.root, start)
         try:
             steps(run)
             self._publish(run, start, job_name, run_id)

@@ -78,14 +78,14 @@ def start_bundle_sales(
     """
     bundles = warehouse.tables().bundles.select("bundle_id", "config_id")
 
-    def update_totals(run: Run, changed_sales: DataFrame, batch_id: int) -> None:
-        changed = SALES.upsert(run, matching(changed_sales, bundles, "bundle_id"), batch_id)
+    def update_totals(run: Run, changed_sales: DataFrame) -> None:
+        changed = SALES.upsert(run, matching(changed_sales, bundles, "bundle_id"))
         totals = (
             SALES.resolve(matching(run.tables[SALES.name], changed, "bundle_id"))
             .groupBy("bundle_id")
             .agg(F.count("*").alias("sale_count"), total_or_zero("discount").alias("discount_total"))
         )
-        BUNDLE_TOTALS.upsert(run, bundles.join(totals, "bundle_id"), batch_id)
+        BUNDLE_TOTALS.upsert(run, bundles.join(totals, "bundle_id"))
 
     messages = bundle_orders.dropna(subset=SALES.keys)
     sales = messages.groupBy(*SALES.keys).agg(F.max("discount_amount").alias("discount"))

@@ -30,13 +30,13 @@ def start_visitor_sessions(
 ) -> list[StreamingQuery]:
     """Keep each visit, with its requests and how many were served bundles, in ``live_sessions``."""
 
-    def merge_batch(run: Run, batch: DataFrame, batch_id: int) -> None:
+    def merge_batch(run: Run, batch: DataFrame) -> None:
         spans = _activity_spans(batch, gap).withColumn("is_new", F.lit(True))
         if SESSIONS.name in run.tables:
             spans = materialize(spans)
             stored = _sessions_near(run.tables[SESSIONS.name], spans, gap)
             spans = stored.withColumn("is_new", F.lit(False)).unionByName(spans)
-        SESSIONS.upsert(run, _session_changes(spans, gap), batch_id)
+        SESSIONS.upsert(run, _session_changes(spans, gap))
 
     dated = visitor_requests(bundle_requests.where(F.isnotnull("search_date")))
     requests = dated.select(*VISITOR, "search_date", bundles_shown().alias("was_served"))

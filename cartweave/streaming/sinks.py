@@ -15,7 +15,8 @@ from cartweave.sources.warehouse import Run, Warehouse
 # A change with this column set removes its key from a keyed table.
 REMOVED = "_removed"
 
-_BATCH = "_batch"
+_VERSION = "_version"
+_QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
 
 @dataclass(frozen=True)
@@ -30,14 +31,14 @@ class KeyedTable:
     keys: Sequence[str]
     compact_every: int = 50
 
-    def upsert(self, run: Run, rows: DataFrame, batch_id: int) -> DataFrame:
+    def upsert(self, run: Run, rows: DataFrame) -> DataFrame:
         """Store the new state of some keys, each given once, and return it as written."""
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
-        written = run.append(self.name, rows.withColumn(_BATCH, F.lit(batch_id).cast("long")))
-        if (batch_id + 1) % self.compact_every == 0:
+        written = run.append(self.name, rows.withColumn(_VERSION, F.lit(run.version).cast("long")))
+        if len(run.written[self.name].paths) >= self.compact_every:
             run.replace(self.name, self._last_changes(run.tables[self.name]))
-        return written.drop(REMOVED, _BATCH)
+        return written.drop(REMOVED, _VERSION)
 
     def read(self, tables: Tables) -> DataFrame:
         """The current rows."""
@@ -45,27 +46,30 @@ class KeyedTable:
 
     def resolve(self, changes: DataFrame) -> DataFrame:
         """The current rows among some of the stored changes."""
-        return self._last_changes(changes).drop(REMOVED, _BATCH)
+        return self._last_changes(changes).drop(REMOVED, _VERSION)
 
     def _last_changes(self, changes: DataFrame) -> DataFrame:
-        return latest_per_key(changes, self.keys, _BATCH).where(~F.col(REMOVED))
+        return latest_per_key(changes, self.keys, _VERSION).where(~F.col(REMOVED))
 
 
 def start_writing(
     rows: DataFrame,
     warehouse: Warehouse,
     name: str,
-    write: Callable[[Run, DataFrame, int], object],
+    write: Callable[[Run, DataFrame], object],
     every: timedelta | None = None,
     mode: str = "update",
 ) -> StreamingQuery:
-    """Publish each batch through ``write(run, batch, batch_id)`` as one warehouse run.
+    """Publish each batch through ``write(run, batch)`` as one warehouse run.
 
     The query polls ``every`` so often or, by default, stops when it has caught up.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if not warehouse.execute_once(name, str(batch_id), lambda run: write(run, batch, batch_id)):
+        # Batch ids start again with a new checkpoint, and so does the query id.
+        query_id = warehouse.spark.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
+        run_id = f"{query_id}/{batch_id}"
+        if not warehouse.execute_once(name, run_id, lambda run: write(run, batch)):
             # The batch was published just before a stop. Spark still has to save its own state.
             batch.write.format("noop").mode("append").save()
 
@@ -89,7 +93,7 @@ def start_appending(
 ) -> StreamingQuery:
     """Append a stream to a table."""
 
-    def append(run: Run, batch: DataFrame, _: int) -> None:
+    def append(run: Run, batch: DataFrame) -> None:
         run.append(name, batch)
 
     return start_writing(rows, warehouse, name, append, every, mode="append")

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartweave.operators.relational import ordering
-from tests.support.results import column, frame, rows
+from tests.support.results import frame, rows
 
 ORDER = ["value", "id"]
 
@@ -34,11 +34,17 @@ def test_ranks_run_on_across_slices_in_hot_and_null_groups(table, records):
     assert rows(ordering.rank_within(table, "g", ORDER, "n"), "id", "n") == expected_ranks(records)
 
 
-@pytest.mark.parametrize("group_limit", ["1000", "2"])
-def test_top_k_is_the_same_below_and_beyond_sparks_own_limit(table, records, configure, group_limit):
-    configure({"spark.sql.optimizer.windowGroupLimitThreshold": group_limit})
-    best = rows(ordering.top_k_per_group(table, "g", ORDER, 3), "id", "rank")
-    assert best == [(id_, rank) for id_, rank in expected_ranks(records) if rank <= 3]
+@pytest.mark.parametrize("k", [3, 150, 5000])
+def test_top_k_is_exact_for_small_and_large_k(table, records, k):
+    best = rows(ordering.top_k_per_group(table, "g", ORDER, k), "id", "rank")
+    assert best == [(id_, rank) for id_, rank in expected_ranks(records) if rank <= k]
+
+
+def test_a_group_is_hot_only_if_it_stands_out_by_enough_rows(table):
+    assert ordering.has_hot_group(table, ["g"], max_rows=200)
+    assert not ordering.has_hot_group(table, ["g"], max_rows=300)
+    assert not ordering.has_hot_group(table, ["id"], max_rows=10)
+    assert not ordering.has_hot_group(table.where("id < 0"), ["g"], max_rows=0)
 
 
 @pytest.mark.parametrize("partitions", [1, 5])
@@ -56,8 +62,7 @@ def test_no_rows_get_no_keys_and_have_no_highest_id(table):
 
 
 def test_running_totals_carry_over_from_slice_to_slice(table, records):
-    sliced = table.dropna().withColumn(ordering.SLICE, F.floor(F.col("id") / 7))
-    totals = ordering.running_total(sliced, "g", ["id"], "value")
+    totals = ordering.running_total(table.dropna(), "g", "id", "value", rows_per_slice=7)
     so_far, expected = defaultdict(int), []
     for id_, group, value in records:
         so_far[group] += value
@@ -71,4 +76,3 @@ def test_latest_per_key_keeps_the_whole_row_with_its_nulls(spark):
     versions = frame(spark, [(1, "a", "old"), (2, "a", None), (3, None, "x")], "id long, k string, v string")
     latest = ordering.latest_per_key(versions, "k", "id")
     assert rows(latest) == [(2, "a", None), (3, None, "x")]
-    assert column(latest, "id") == [2, 3]

@@ -19,7 +19,8 @@ def random_events(seed, count):
     ]
 
 
-def test_as_of_join_finds_the_last_recent_event_across_slots(spark):
+@pytest.mark.parametrize("rows_per_slice", [1000, 7])
+def test_as_of_join_finds_the_last_recent_event(spark, rows_per_slice):
     odd = [(900, None, at()), (901, "hot", None)]
     probes, events = random_events(1, 150) + odd + [(902, "new", at())], random_events(2, 60) + odd
     max_age = timedelta(hours=3)
@@ -33,12 +34,12 @@ def test_as_of_join_finds_the_last_recent_event_across_slots(spark):
         return max(recent, default=(None, None))[1]
 
     left, right = frame(spark, probes, DDL), frame(spark, events, DDL).toDF("id", "k", "seen")
-    joined = temporal.as_of_join(left, right, "k", "t", "seen", max_age)
+    joined = temporal.as_of_join(left, right, "k", "t", "seen", max_age, rows_per_slice)
     assert rows(joined, "id", "event.id") == [(id_, last_event(k, t)) for id_, k, t in probes]
 
 
-@pytest.mark.parametrize("depth", [1, 3])
-def test_predecessors_are_found_across_slots(spark, depth):
+@pytest.mark.parametrize(("depth", "rows_per_slice"), [(1, 1000), (3, 1000), (3, 7), (3, 2)])
+def test_predecessors_are_found_across_slices(spark, depth, rows_per_slice):
     events, max_gap = random_events(3, 250), timedelta(minutes=30)
     timeline = sorted((key, time, id_) for id_, key, time in events)
     expected = in_order(
@@ -47,5 +48,7 @@ def test_predecessors_are_found_across_slots(spark, depth):
         for earlier_key, earlier_time, earlier_id in timeline[max(0, index - depth) : index]
         if earlier_key == key and time - earlier_time <= max_gap
     )
-    paired = temporal.with_predecessors(frame(spark, events, DDL), "k", "t", "id", "id", max_gap, depth)
+    paired = temporal.with_predecessors(
+        frame(spark, events, DDL), "k", "t", "id", "id", max_gap, depth, rows_per_slice
+    )
     assert rows(paired, "id", "previous") == expected

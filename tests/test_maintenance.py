@@ -40,7 +40,7 @@ def test_archiving_twice_moves_each_row_once_and_unchanged(shop):
     assert rows(after.archived_requests, *log.columns) == rows(log)[:2]
     assert rows(after.bundle_requests) == rows(log)[2:]
     root = Path(urlparse(warehouse.root).path)
-    assert list(root.glob("archived_requests/*/client_id=1/request_month=2016-11-01/*.parquet"))
+    assert list(root.glob("data/archived_requests-*/client_id=1/request_month=2016-11-01/*.parquet"))
 
 
 def test_seeding_again_appends_the_colours_again(shop):

@@ -117,6 +117,16 @@ def test_a_warehouse_reads_like_a_folder_of_tables_at_every_version(spark, busy_
     assert Tables.from_folder(spark, warehouse.root).products.count() == 3
 
 
+def test_compacting_keeps_the_rows_and_frees_the_appended_folders(busy_shop):
+    warehouse = busy_shop.warehouse()
+    for name in ("Teal", "Umber"):
+        warehouse.execute(maintenance.seed_colors, name, names=[name])
+    assert warehouse.unused_folders() == []
+    colors = warehouse.execute(maintenance.compact_table, "test", table="colors").colors
+    assert (column(colors, "option_text"), len(colors.inputFiles())) == (["Teal", "Umber"], 1)
+    assert len(warehouse.unused_folders()) == 2
+
+
 def test_intermediate_results_go_to_the_configured_checkpoint_folder(spark):
     (written,) = materialize(spark.range(1).coalesce(1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in written
