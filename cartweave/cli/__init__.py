@@ -8,7 +8,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,33 +33,39 @@ def build_parser() -> argparse.ArgumentParser:
         "cartweave", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
     )
     kinds = parser.add_subparsers(required=True, metavar="KIND")
+    jobs = kinds.add_parser("job", help="change tables or publish a report")
+    streams = kinds.add_parser("stream", help="keep a table current")
+    queries = kinds.add_parser("query", help="answer a question without changing anything")
 
-    def subcommands(kind: str, purpose: str, functions: Sequence[Callable], launch: Callable):
-        names = kinds.add_parser(kind, help=purpose).add_subparsers(required=True, metavar="NAME")
-        for function in functions:
-            name = function.__name__.removeprefix("start_").replace("_", "-")
-            description = inspect.getdoc(function).replace("``", "")
-            summary = description.splitlines()[0].replace("%", "%%")
-            command = names.add_parser(name, help=summary, description=description)
-            command.set_defaults(function=function, launch=launch)
-            yield function, command
-
-    for job, command in subcommands("job", "change or publish tables", commands.JOBS, _run_job):
+    for job, command in _subcommands(jobs, commands.JOBS, _run_job):
         _add_warehouse_options(command)
         command.add_argument("--run-id", required=True, help="a run id is applied only once")
         options.add_parameters(command, job)
-    for start, command in subcommands("stream", "keep a table current", commands.STREAMS, _run_stream):
+    for start, command in _subcommands(streams, commands.STREAMS, _run_stream):
         _add_warehouse_options(command)
         for table in _streamed_tables(start):
             command.add_argument(options.flag(table), required=True, metavar="LANDING_FOLDER")
-        command.add_argument("--files-per-batch", type=int)
+        command.add_argument("--files-per-batch", type=int, metavar="N")
         options.add_parameters(command, start)
-    for _, command in subcommands("query", "report on tables", commands.QUERIES, _run_query):
-        command.add_argument("--inputs", required=True, help="folder of base tables, or a warehouse")
+    for _, command in _subcommands(queries, commands.QUERIES, _run_query):
+        command.add_argument("--inputs", required=True, help="folder of tables, or a warehouse")
         command.add_argument("--output", help="new folder for the result; without it, a preview")
     return parser
 
 
+def _subcommands(
+    parser: argparse.ArgumentParser, functions: Sequence[Callable], launch: Callable
+) -> Iterator[tuple[Callable, argparse.ArgumentParser]]:
+    names = parser.add_subparsers(required=True, metavar="NAME")
+    for function in functions:
+        name = function.__name__.removeprefix("start_").replace("_", "-")
+        description = inspect.getdoc(function).replace("``", "")
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = names.add_parser(name, help=summary, description=description)
+        command.set_defaults(function=function, launch=launch)
+        yield function, command
+
+
 def _add_warehouse_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--warehouse", required=True, help="folder that results are published to")
     command.add_argument("--inputs", help="folder of base tables to start from; never changed")
@@ -81,8 +87,9 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _run_stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     start, warehouse = arguments.function, Warehouse(spark, arguments.warehouse, arguments.inputs)
+    batch_size = arguments.files_per_batch
     streams = {
-        table: read_landing_folder(spark, table, getattr(arguments, table), arguments.files_per_batch)
+        table: read_landing_folder(spark, table, getattr(arguments, table), batch_size)
         for table in _streamed_tables(start)
     }
     await_all(start(warehouse, **streams, **options.read_parameters(arguments, start)))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cartweave.functions.logic import holds
 from cartweave.functions.money import or_zero
 
 # Status codes of bundles and products.
@@ -10,6 +11,8 @@ ACTIVE = 1
 INACTIVE = 0
 # The visibility of a product that has no page of its own.
 HIDDEN_VISIBILITY = "Not Visible Individually"
+# The column of ``configs`` that says how many percent dearer than its anchor a suggestion may be.
+PRICE_LIMIT = "affordability_upsell_price_limit"
 
 
 def is_active() -> Column:
@@ -29,7 +32,7 @@ def is_priced() -> Column:
 
 def is_excluded() -> Column:
     """Whether the row's config bans the product; never null."""
-    return F.array_contains("excluded_config_ids", F.col("config_id")).eqNullSafe(True)
+    return holds(F.array_contains("excluded_config_ids", F.col("config_id")))
 
 
 def is_sellable() -> Column:

@@ -19,7 +19,12 @@ def or_zero(value: Column | str) -> Column:
 
 def line_total() -> Column:
     """Unit price times quantity of an order line; null if either is."""
-    return (F.col("product_price") * F.col("quantity")).cast(TOTAL)
+    return repeated(F.col("product_price"), F.col("quantity"))
+
+
+def repeated(amount: Column, count: Column) -> Column:
+    """The total of an amount that is counted several times."""
+    return (amount * count).cast(TOTAL)
 
 
 def total(amount: Column | str) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cartweave.functions.text import has_text
+from cartweave.functions.text import exact_ids, has_text
 from cartweave.settings import ACCEPTED_STATUSES, CONTROL_SUFFIXES
 
 CONTROL = "control"
@@ -25,6 +25,11 @@ def bundles_shown() -> Column:
     return has_text("bundle_id_list")
 
 
+def offered_bundles() -> Column:
+    """The ids of the bundles that a request was answered with, in order and each once."""
+    return F.array_distinct(exact_ids("bundle_id_list"))
+
+
 def visitor_key(name: str) -> Column:
     """A visitor id as it is compared: lower-cased, and null if the visitor is anonymous."""
     return F.when(has_text(name), F.lower(name))

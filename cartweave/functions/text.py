@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 _TOKEN = r"[^, ](?:[^,]*[^, ])?"
 # A list entry of nothing but digits. Up to 18 of them always fit a bigint.
 _ID = r"(?<![^,]) *([0-9]{1,18}) *(?![^,])"
+# A list entry that is spelled the way a number is printed.
+_EXACT_ID = r"(?<![^,]) *(0|-?[1-9][0-9]{0,18}) *(?![^,])"
 _WORD = r"[\p{L}\p{N}]+"
 
 
@@ -42,13 +44,18 @@ def listed_ids(name: str) -> Column:
     return F.regexp_extract_all(name, F.lit(_ID), 1).cast("array<bigint>")
 
 
+def exact_ids(name: str) -> Column:
+    """Like :func:`listed_ids` for a list that a program wrote, in which ``007`` is not the id 7."""
+    return F.regexp_extract_all(name, F.lit(_EXACT_ID), 1).try_cast("array<bigint>")
+
+
 def id_list(ids: Column) -> Column:
     """An array of ids as comma-separated text, in ascending numeric order."""
     return F.array_join(F.sort_array(ids).cast("array<string>"), ",")
 
 
 def comma_list(name: str, *order: str) -> Column:
-    """Aggregate: the non-null values joined by commas in the given order; null if there are none."""
+    """Aggregate: the non-null values in the given order, joined by commas; null for none."""
     ordering = ", ".join(f"`{column}`" for column in order)
     return F.expr(f"listagg(`{name}`, ',') WITHIN GROUP (ORDER BY {ordering})")
 

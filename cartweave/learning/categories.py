@@ -19,7 +19,7 @@ _ANY_NAME = ""
 
 
 def fit_word_weights(examples: DataFrame) -> DataFrame:
-    """The model: for each ``word`` and ``category`` seen together, its ``weight`` and log ``prior``.
+    """The model: a ``weight`` and log ``prior`` for each ``word`` and ``category`` seen together.
 
     A word adds the same to every category it was never seen with, so those pairs are not stored.
     """

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartweave.functions.catalog import effective_price, is_sellable, price_ceiling
+from cartweave.functions.catalog import PRICE_LIMIT, effective_price, is_sellable, price_ceiling
 from cartweave.functions.text import words
 from cartweave.functions.times import moment
 from cartweave.learning.features import main_category
@@ -39,7 +39,8 @@ def cold_start_bundles(tables: Tables, created_since: datetime, count: int = 3)
     in price, so the best partners are among the ``count`` next cheaper and next dearer members.
     """
     products = materialize(_profiles(tables, created_since))
-    model = materialize(_fit_kinships(products, active_members(tables.bundles, tables.bundle_items)))
+    members = active_members(tables.bundles, tables.bundle_items)
+    model = _fit_kinships(products, members)
 
     circles = F.inline(F.array([_circle(name, traits) for name, traits in KINSHIPS.items()]))
     seats = products.select("*", circles).where(F.isnotnull("traits"))
@@ -70,7 +71,7 @@ def cold_start_bundles(tables: Tables, created_since: datetime, count: int = 3)
 
 def _profiles(tables: Tables, created_since: datetime) -> DataFrame:
     """The sellable products of each config's feed, with their traits and price."""
-    configs = config_columns(tables.configs, "feed_id", "affordability_upsell_price_limit")
+    configs = config_columns(tables.configs, "feed_id", PRICE_LIMIT)
     sellable = tables.products.join(configs, "feed_id").where(is_sellable())
     bundled = bundled_products(tables.bundles, tables.bundle_items)
     is_new = F.col("created_date") >= moment(created_since)
@@ -80,13 +81,13 @@ def _profiles(tables: Tables, created_since: datetime) -> DataFrame:
         F.get(words("product_name"), 0).alias("brand"),
         main_category().cast("string").alias("category"),
         effective_price().alias("price"),
-        price_ceiling(effective_price(), F.col("affordability_upsell_price_limit")).alias("ceiling"),
+        price_ceiling(effective_price(), F.col(PRICE_LIMIT)).alias("ceiling"),
         (is_new & ~F.col("is_bundled")).alias("needs_bundle"),
     )
 
 
 def _fit_kinships(products: DataFrame, members: DataFrame) -> DataFrame:
-    """Each kinship's ``share`` and ``price_spread`` among members and their bundle's first member."""
+    """Each kinship's ``share`` and ``price_spread``, pairing members with their bundle's first."""
     described = skew_join(members, products, ["config_id", PRODUCT])
     profile = F.struct(PRODUCT, "brand", "category", "price")
     firsts = described.groupBy("bundle_id").agg(F.min(profile).alias("first"))

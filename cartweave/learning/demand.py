@@ -19,7 +19,7 @@ _WEEK = timedelta(weeks=1)
 
 
 def forecast_demand(sale_orders: DataFrame, order_items: DataFrame, week: datetime) -> DataFrame:
-    """A ``forecast`` of the orders in the week that starts at ``week``, for each product sold before.
+    """For each product sold before the ``week`` starts, a ``forecast`` of its orders in that week.
 
     One regression on logarithms serves all products. It is fitted to the same question a week
     earlier. ``actual_orders`` is returned for backtests and plays no part in the forecast.
@@ -30,7 +30,8 @@ def forecast_demand(sale_orders: DataFrame, order_items: DataFrame, week: dateti
 
     def history(start: datetime) -> Column:
         ever = F.count_if(F.col("order_time") < moment(start))
-        return F.array(ever, *(orders_in(start - age * _WEEK) for age in range(1, RECENT_WEEKS + 1)))
+        recent = (orders_in(start - age * _WEEK) for age in range(1, RECENT_WEEKS + 1))
+        return F.array(ever, *recent)
 
     def known(counts: str) -> DataFrame:
         features = array_to_vector(F.transform(counts, log_scale))

@@ -8,13 +8,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartweave.functions.shoppers import bundles_shown
-from cartweave.functions.text import tokens
+from cartweave.functions.shoppers import bundles_shown, offered_bundles
 from cartweave.functions.times import duration, moment
 from cartweave.learning.features import log_scale
-from cartweave.operators.entities import VISITOR, visitor_orders, visitor_requests
+from cartweave.operators.entities import VISITOR, offers_with_orders, visitor_requests
 from cartweave.operators.relational.joins import skew_join
-from cartweave.sources.schemas import SHOP_ORDER
 from cartweave.sources.scratch import materialize
 from cartweave.sources.tables import Tables
 
@@ -28,29 +26,26 @@ _BUNDLE_TRAITS = ["bundle_type_id", "product_count", "purchase_count"]
 def first_offers(tables: Tables) -> DataFrame:
     """When each visitor was first offered each bundle, and at which ``position`` in the list."""
     requests = tables.bundle_requests.where(bundles_shown() & F.isnotnull("search_date"))
-    listed = F.posexplode(tokens("bundle_id_list")).alias("position", "token")
-    as_token = F.col("bundle_id").cast("string").alias("token")
+    listed = F.posexplode(offered_bundles()).alias("position", "bundle_id")
     offers = (
         visitor_requests(requests)
         .select(*VISITOR, F.col("search_date").alias("offered_at"), listed)
-        .groupBy(*VISITOR, "token")
+        .groupBy(_OFFER)
         .agg(F.min(F.struct("offered_at", "position")).alias("first"))
-        .select(*VISITOR, "token", "first.*")
+        .select(*_OFFER, "first.*")
     )
-    bundles = tables.bundles.select(as_token, "bundle_id", *_BUNDLE_TRAITS)
-    return skew_join(offers, bundles, "token").drop("token")
+    return skew_join(offers, tables.bundles.select("bundle_id", *_BUNDLE_TRAITS), "bundle_id")
 
 
 def taken_offers(offers: DataFrame, tables: Tables) -> DataFrame:
-    """The offers that were ``bought``: the visitor's order within a day was tracked for the bundle."""
-    orders = visitor_orders(tables.sale_orders).select(*VISITOR, "client_order_id", "order_time")
+    """The offers that were ``bought``: an order within a day was tracked for the bundle."""
     # Order numbers recur across shops, so checkouts are first tied to the shops that made offers.
     shops = offers.select("client_id", "bundle_id").distinct()
-    checkouts = tables.bundle_orders.select("bundle_id", "client_order_id").distinct()
-    purchases = skew_join(orders, skew_join(checkouts, shops, "bundle_id"), SHOP_ORDER)
+    checkouts = tables.bundle_orders.select("bundle_id", "client_order_id").dropna().distinct()
+    tracked = materialize(skew_join(checkouts, shops, "bundle_id"))
     offered = F.col("offered_at")
     return (
-        skew_join(purchases, offers, _OFFER)
+        offers_with_orders(offers, tables.sale_orders, tracked)
         .where(F.col("order_time").between(offered, offered + duration(DECISION_TIME)))
         .select(*_OFFER, F.lit(True).alias("bought"))
         .distinct()

@@ -9,21 +9,11 @@ an order can be in both; :mod:`.experiment_statistics` compares them on equal te
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartweave.functions.catalog import has_type
-from cartweave.functions.money import (
-    TOTAL,
-    line_total,
-    or_zero,
-    order_discount,
-    percent_of,
-    percentage,
-    prorate,
-    total,
-    total_or_zero,
-)
+from cartweave.functions.money import line_total, or_zero, order_discount, repeated
 from cartweave.functions.shoppers import (
     CONTROL,
     PRODUCT_PAGE,
@@ -36,25 +26,25 @@ from cartweave.functions.shoppers import (
     visitor_key,
 )
 from cartweave.functions.text import mentions
-from cartweave.functions.times import business_date, day_label, within
+from cartweave.functions.times import within
 from cartweave.operators.entities import (
     ORDER,
     PRODUCT,
     VISITOR,
-    basket_totals,
     bundled_products,
+    checkouts,
     config_columns,
     product_views,
     visitor_requests,
 )
-from cartweave.operators.relational.joins import matching, skew_join
+from cartweave.operators.relational.joins import matching, skew_join, triangle_join
 from cartweave.operators.relational.temporal import as_of_join
 from cartweave.settings import CONTROL_SUFFIXES, Experiment
 from cartweave.sources.schemas import SHOP_ORDER, SHOP_PRODUCT
 from cartweave.sources.scratch import materialize
 from cartweave.sources.tables import Tables
 
-_ORDER_FACTS = [ORDER, "client_order_id", "order_time", "total_discount"]
+ORDER_FACTS = [ORDER, "client_order_id", "order_time", "total_discount"]
 _LINE_FACTS = ["line_id", "product_id", "product_name", "product_price", "quantity"]
 
 
@@ -98,7 +88,7 @@ def qualifying_lines(tables: Tables, experiment: Experiment) -> DataFrame:
     return (
         of_brand.withColumnRenamed("id", "line_id")
         .join(orders.withColumn("total_discount", order_discount()), ORDER)
-        .select(*VISITOR, "cohort", *_ORDER_FACTS, *_LINE_FACTS)
+        .select(*VISITOR, "cohort", *ORDER_FACTS, *_LINE_FACTS)
     )
 
 
@@ -122,7 +112,7 @@ def view_attributed_lines(lines: DataFrame, tables: Tables, experiment: Experime
     return (
         skew_join(viewed, eligible, SHOP_PRODUCT)
         .where(in_cohort(TREATMENT) | F.col("in_own_feed"))
-        .select("config_id", "cohort", *_ORDER_FACTS, *_LINE_FACTS)
+        .select("config_id", "cohort", *ORDER_FACTS, *_LINE_FACTS)
         .withColumn("total_price", line_total())
     )
 
@@ -134,19 +124,17 @@ def bundle_purchase_lines(lines: DataFrame, tables: Tables) -> DataFrame:
     """
     catalog = ["client_id", "feed_id"]
     owners = tables.bundles.join(config_columns(tables.configs, *catalog), "config_id")
-    checkouts = tables.bundle_orders.select("bundle_id", "client_order_id").distinct()
-    bought_items = matching(tables.bundle_items, checkouts, "bundle_id")
-    contents = (
-        skew_join(skew_join(bought_items, owners, "bundle_id"), tables.products, [PRODUCT, *catalog])
-        .select("config_id", "bundle_id", *SHOP_PRODUCT)
-        .distinct()
-    )
-    expected = skew_join(checkouts, contents, "bundle_id")
-    bundled = materialize(
-        skew_join(lines, expected, [*SHOP_ORDER, "product_id"]).select(
-            "config_id", "bundle_id", *_ORDER_FACTS, *_LINE_FACTS
-        )
-    )
+    listed = skew_join(tables.bundle_items, owners, "bundle_id")
+    contents = skew_join(listed, tables.products, [PRODUCT, *catalog])
+    matched = triangle_join(
+        lines,
+        checkouts(tables),
+        contents.select("config_id", "bundle_id", *SHOP_PRODUCT).distinct(),
+        to_links=SHOP_ORDER,
+        to_targets=SHOP_PRODUCT,
+        between="bundle_id",
+    )
+    bundled = materialize(matched.select("config_id", "bundle_id", *ORDER_FACTS, *_LINE_FACTS))
     return (
         skew_join(bundled, core_bundle_lines(bundled), ["config_id", ORDER, "bundle_id"])
         .withColumn("is_core", F.col("line_id") == F.col("core_line_id"))
@@ -171,7 +159,7 @@ def treatment_lines(view_lines: DataFrame, bundle_lines: DataFrame) -> DataFrame
     was_viewed, price = F.col("viewed"), F.col("product_price")
     return (
         viewed.unionByName(bundle_lines, allowMissingColumns=True)
-        .groupBy("config_id", *_ORDER_FACTS, *_LINE_FACTS)
+        .groupBy("config_id", *ORDER_FACTS, *_LINE_FACTS)
         .agg(
             F.bool_or(F.isnull("bundle_id")).alias("viewed"),
             F.count("bundle_id").alias("bundles"),
@@ -180,9 +168,9 @@ def treatment_lines(view_lines: DataFrame, bundle_lines: DataFrame) -> DataFrame
         .withColumn("cohort", F.lit(TREATMENT))
         .withColumn("copies", F.when(was_viewed, 1).otherwise(F.col("bundles")))
         .withColumn("quantity", F.when(was_viewed, F.col("quantity")).otherwise(1))
-        .withColumn("total_price", _times(line_total(), F.col("copies")))
-        .withColumn("bundle_amount", _times(price, F.col("bundles")))
-        .withColumn("core_amount", _times(price, F.col("copies") * F.col("cores")))
+        .withColumn("total_price", repeated(line_total(), F.col("copies")))
+        .withColumn("bundle_amount", repeated(price, F.col("bundles")))
+        .withColumn("core_amount", repeated(price, F.col("copies") * F.col("cores")))
     )
 
 
@@ -210,121 +198,6 @@ def label_core_items(lines: DataFrame, bundle_lines: DataFrame) -> DataFrame:
     )
 
 
-def attributed_orders(lines: DataFrame, *summed: str) -> DataFrame:
-    """Per config, cohort and order, the ``order_amount`` of its attributed lines.
-
-    The columns named in ``summed`` are added up as well.
-    """
-    return lines.groupBy("config_id", "cohort", *_ORDER_FACTS).agg(
-        total("total_price").alias("order_amount"), *(F.sum(name).alias(name) for name in summed)
-    )
-
-
-def bundle_discounts(bundle_orders: DataFrame, bundles: DataFrame) -> DataFrame:
-    """Per config and order number, the ``bundle_discount`` given on the config's bundles."""
-    tracked = bundle_orders.join(bundles, "bundle_id").groupBy("config_id", "client_order_id")
-    return tracked.agg(total("discount_amount").alias("bundle_discount"))
-
-
-def discount_split(
-    orders: DataFrame, order_items: DataFrame, discounts: DataFrame | None = None
-) -> DataFrame:
-    """Split each attributed order's discount into ``bundle_discount`` and the rest.
-
-    ``other_pct`` is the rest as a percentage of the whole basket, whatever its brands. Control is
-    shown no bundles, so the :func:`bundle_discounts` apply to treatment only.
-    """
-    baskets = basket_totals(matching(order_items, orders, ORDER)).drop("line_count")
-    given = F.lit(None)
-    if discounts is not None:
-        orders = skew_join(orders, discounts, ["config_id", "client_order_id"], "left")
-        given = F.when(in_cohort(TREATMENT), F.col("bundle_discount"))
-    rest = F.col("total_discount") - F.col("bundle_discount")
-    return (
-        orders.join(baskets, ORDER)
-        .withColumn("bundle_discount", or_zero(given).cast(TOTAL))
-        .withColumn("other_pct", percentage(rest, F.col("basket_total")))
-    )
-
-
-def prorate_discounts(split: DataFrame) -> DataFrame:
-    """Add the ``other_discount`` that falls on the attributed lines, at the rounded percentage."""
-    share = percent_of(F.col("order_amount"), F.col("other_pct"))
-    return split.withColumn("other_discount", F.when(F.col("other_pct") > 0, share).otherwise(0))
-
-
-def attributed_order_amounts(tables: Tables, experiment: Experiment) -> DataFrame:
-    """The attributed orders of both cohorts, with their discounts split and prorated."""
-    view_lines, bundle_lines = treatment_sources(tables, experiment)
-    view_lines = materialize(view_lines)
-    treatment = treatment_lines(view_lines, bundle_lines).select(view_lines.columns)
-    orders = attributed_orders(view_lines.where(in_cohort(CONTROL)).unionByName(treatment))
-    discounts = bundle_discounts(tables.bundle_orders, tables.bundles)
-    return prorate_discounts(discount_split(materialize(orders), tables.order_items, discounts))
-
-
-def daily_control_report(tables: Tables, experiment: Experiment) -> DataFrame:
-    """Per config and business day, control's attributed revenue, transactions and discounts."""
-    lines = qualifying_lines(tables, experiment).where(in_cohort(CONTROL))
-    orders = materialize(attributed_orders(view_attributed_lines(lines, tables, experiment)))
-    return _per_day(
-        prorate_discounts(discount_split(orders, tables.order_items)),
-        experiment.day_offset,
-        total_order_amount=total("order_amount"),
-        no_of_transactions=F.count("client_order_id"),
-        other_discount_amount=total_or_zero("other_discount"),
-    )
-
-
-def daily_treatment_report(tables: Tables, experiment: Experiment) -> DataFrame:
-    """Per config and business day, treatment's revenue, bundle revenue, transactions and discounts.
-
-    The report knows an order by its time and number. Each load of an order that was loaded several
-    times is entered once for every load that has bundled lines, with the core price of them all.
-    Those entries are counted by multiplying, so they never have to be listed.
-    """
-    lines = treatment_lines(*treatment_sources(tables, experiment))
-    orders = materialize(attributed_orders(lines, "bundles", "bundle_amount", "core_amount"))
-    discounts = bundle_discounts(tables.bundle_orders, tables.bundles)
-    amounts = ["order_amount", "bundle_amount", "core_amount", "bundle_discount", "other_discount"]
-    shop_orders = (
-        prorate_discounts(discount_split(orders, tables.order_items, discounts))
-        .groupBy("config_id", "order_time", "client_order_id")
-        .agg(
-            F.count("client_order_id").alias("loads"),
-            F.greatest(F.count_if(F.col("bundles") > 0), F.lit(1)).alias("entries_per_load"),
-            *(total(name).alias(name) for name in amounts),
-        )
-    )
-    loads, per_load = F.col("loads"), F.col("entries_per_load")
-    return _per_day(
-        shop_orders,
-        experiment.day_offset,
-        total_order_amount=total(_times(F.col("order_amount"), per_load)),
-        bundle_order_amount=total_or_zero(_times(F.col("bundle_amount"), loads)),
-        core_product_price=total_or_zero(_times(F.col("core_amount"), loads * per_load)),
-        no_of_transactions=F.sum(loads * per_load),
-        bundle_discount_amount=total_or_zero(_times(F.col("bundle_discount"), per_load)),
-        other_discount_amount=total_or_zero(_times(F.col("other_discount"), per_load)),
-    )
-
-
-def daily_order_values(treatment_report: DataFrame, control_report: DataFrame) -> DataFrame:
-    """Both daily reports side by side, as the average value of a transaction net of discounts."""
-    day = ["config_id", "order_date"]
-
-    def averages(report: DataFrame, cohort: str, discounts: Column) -> DataFrame:
-        transactions = F.col("no_of_transactions")
-        average = prorate(F.col("total_order_amount") - discounts, F.lit(1), transactions)
-        return report.select(
-            *day, transactions.alias(f"{cohort}_transactions"), average.alias(f"{cohort}_net_aov")
-        )
-
-    other, on_bundles = F.col("other_discount_amount"), F.col("bundle_discount_amount")
-    treatment = averages(treatment_report, TREATMENT, other + on_bundles)
-    return treatment.join(averages(control_report, CONTROL, other), day, "full")
-
-
 def last_view_attribution(tables: Tables, lookback: timedelta = timedelta(days=7)) -> DataFrame:
     """Each order line with the buyer's last view of its product up to ``lookback`` before."""
     orders = tables.sale_orders.withColumn("visitor_id", visitor_key("visitor_id"))
@@ -342,14 +215,3 @@ def last_view_attribution(tables: Tables, lookback: timedelta = timedelta(days=7
         F.col("event.search_date").alias("viewed_at"),
         "event.bundles_shown",
     )
-
-
-def _times(amount: Column, count: Column) -> Column:
-    return (amount * count).cast(TOTAL)
-
-
-def _per_day(orders: DataFrame, offset: timedelta, **measures: Column) -> DataFrame:
-    daily = orders.groupBy("config_id", business_date("order_time", offset).alias("order_date"))
-    return daily.agg(*(value.alias(name) for name, value in measures.items())).select(
-        "config_id", "order_date", day_label("order_date").alias("day_label"), *measures
-    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartweave.functions.catalog import is_active
+from cartweave.functions.logic import holds
 from cartweave.functions.money import TOTAL, or_zero, order_discount
 from cartweave.functions.text import has_text, tokens
 from cartweave.operators.entities import ORDER, basket_totals, config_columns
@@ -24,7 +25,7 @@ def upload_verdicts(tables: Tables) -> DataFrame:
     sources = {
         "staged": tables.staged_orders.select(*SHOP_ORDER, "id"),
         "loaded": tables.sale_orders.select(SHOP_ORDER),
-        "line": tables.staged_items.select(*SHOP_ORDER, is_sound.eqNullSafe(True).alias("sound")),
+        "line": tables.staged_items.select(*SHOP_ORDER, holds(is_sound).alias("sound")),
     }
     shop_orders = (
         stack(sources, label="source")
@@ -71,7 +72,7 @@ def unknown_emails(staged_orders: DataFrame, customers: DataFrame) -> DataFrame:
 def unbalanced_orders(
     sale_orders: DataFrame, order_items: DataFrame, tolerance: Decimal = Decimal("0.01")
 ) -> DataFrame:
-    """The orders whose charge is missing or is not their lines less discount plus tax and shipping."""
+    """The orders whose charge is not their lines less discount plus tax and shipping."""
     charges = or_zero("tax_amount") + or_zero("shipping_amount")
     expected = or_zero("basket_total") - order_discount() + charges
     balances = sale_orders.join(basket_totals(order_items), ORDER, "left").select(

@@ -50,7 +50,7 @@ def mine_itemsets(
 def association_rules(
     sale_orders: DataFrame, order_items: DataFrame, min_support: int = 2
 ) -> DataFrame:
-    """Per shop, the rules "who buys the antecedent also buys the consequent", in both directions."""
+    """Per shop, the rules "who buys the antecedent also buys the consequent", in either order."""
     sold = sold_products(sale_orders, order_items).select("client_id", ORDER, "product_id")
     baskets = materialize(sold.toDF("client_id", "basket", "item"))
     directions = [
@@ -72,10 +72,11 @@ def category_affinity(tables: Tables) -> DataFrame:
     categories = tables.products.select(*SHOP_PRODUCT, category).distinct()
     sold = sold_products(tables.sale_orders, tables.order_items).withColumnRenamed(ORDER, "basket")
     baskets = skew_join(sold, categories, SHOP_PRODUCT).select("client_id", "basket", "item")
+    order_counts = ["orders_both", "orders_a", "orders_b"]
     return (
         pair_statistics(materialize(baskets.distinct()), "client_id", min_support=1)
         .select("client_id", "item_a", "item_b", "support", "support_a", "support_b", "lift")
-        .toDF("client_id", "category_a", "category_b", "orders_both", "orders_a", "orders_b", "lift")
+        .toDF("client_id", "category_a", "category_b", *order_counts, "lift")
     )
 
 
@@ -110,7 +111,7 @@ def missed_bundle_orders(tables: Tables) -> DataFrame:
 
 
 def _shop_product_sets(tables: Tables) -> tuple[DataFrame, DataFrame]:
-    """The active bundles with the ``set_id`` of their shop product ids, and the items of each set."""
+    """The active bundles with the ``set_id`` of their shop product ids, and each set's items."""
     clients = config_columns(tables.configs, "client_id")
     active = tables.bundles.where(is_active()).join(clients, "config_id")
     shop_ids = tables.products.select(PRODUCT, "product_id").dropna()

@@ -15,7 +15,7 @@ from cartweave.operators.relational.ordering import assign_keys, latest_per_key
 from cartweave.operators.relational.sets import array_fingerprint, fingerprint
 
 
-def bundle_refreshes(scored: DataFrame, bundle_type: int, run_time: datetime | None = None) -> DataFrame:
+def bundle_refreshes(scored: DataFrame, bundle_type: int, run_time: datetime | None) -> DataFrame:
     """The new values of each bundle that matched itemsets refresh, by bundle and config.
 
     A bundle gets the highest score of its own itemsets, and is switched back on.
@@ -51,7 +51,7 @@ def itemset_members(created: DataFrame) -> DataFrame:
 
 
 def match_mined_sets(mined: DataFrame, bundles: DataFrame, bundle_items: DataFrame) -> DataFrame:
-    """Add the ``bundle_id`` of the config's oldest bundle with the same distinct members, if any."""
+    """Add the ``bundle_id`` of the config's oldest bundle with the same member set, if any."""
     oldest = (
         bundle_contents(bundles, bundle_items)
         .groupBy("config_id", "content")
@@ -68,7 +68,7 @@ def mined_bundle_values(matched: DataFrame, bundle_type: int) -> DataFrame:
 
 
 def bundle_contents(bundles: DataFrame, bundle_items: DataFrame) -> DataFrame:
-    """The bundles that have members, with the ``size`` and a ``content`` key of their member set."""
+    """The bundles that have members, with the ``size`` and ``content`` key of their member set."""
     contents = (
         members(bundle_items)
         .groupBy("bundle_id")
@@ -97,7 +97,7 @@ def cloned_bundles(bundles: DataFrame, targets: DataFrame, last_bundle_id: int)
 
 
 def cloned_members(copies: DataFrame, bundle_items: DataFrame, products: DataFrame) -> DataFrame:
-    """The members of the copies: the target feed's products with the originals' shop product ids."""
+    """The copies' members: the target feed's products with the originals' shop product ids."""
     originals = bundle_items.withColumnRenamed("bundle_id", "source_bundle_id")
     copied = skew_join(originals, copies, "source_bundle_id")
     wanted = skew_join(copied, products.select(PRODUCT, "product_id"), PRODUCT)
@@ -115,7 +115,8 @@ def feed_catalog_diff(configs: DataFrame, products: DataFrame) -> DataFrame:
         "feed_id", "product_id", PRODUCT, effective_price().alias("price")
     )
     source_feeds = configs.select("config_id", "feed_id").toDF("source_config_id", "source_feed")
-    feeds = configs.withColumnRenamed("feed_id", "target_feed").join(source_feeds, "source_config_id")
+    targets = configs.withColumnRenamed("feed_id", "target_feed")
+    feeds = targets.join(source_feeds, "source_config_id")
     key = ["config_id", "product_id"]
 
     def catalog(side: str) -> DataFrame:
@@ -132,7 +133,8 @@ def feed_catalog_diff(configs: DataFrame, products: DataFrame) -> DataFrame:
     return (
         catalog("source")
         .join(catalog("target"), key, "full")
-        .select(*key, "source_id", "target_id", "source_price", "target_price", state.alias("state"))
+        .select(*key, "source_id", "target_id", "source_price", "target_price")
+        .withColumn("state", state)
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartweave.functions.catalog import ACTIVE, INACTIVE, is_active, is_sellable
 from cartweave.functions.shoppers import is_accepted
 from cartweave.operators.bundle_generation import bundle_contents
-from cartweave.operators.entities import PRODUCT, active_members, members, tracked_bundles
+from cartweave.operators.entities import PRODUCT, active_members, checkouts, members
 from cartweave.operators.relational.joins import skew_join, tiled_join
 from cartweave.operators.relational.sets import containment_join, similarity_join
 from cartweave.sources.schemas import SHOP_ORDER
@@ -51,7 +51,7 @@ def twin_merges(bundles: DataFrame, bundle_items: DataFrame) -> DataFrame:
 
 
 def subsumed_bundles(bundles: DataFrame, bundle_items: DataFrame) -> DataFrame:
-    """The active bundles that lie inside larger ones, with their number and the best selling one."""
+    """The active bundles that lie inside larger ones, with their number and the most bought."""
     twins, sets = _distinct_member_sets(bundles, bundle_items)
     merit = F.struct("purchase_count", (-F.col("bundle_id")).alias("age"), "bundle_id")
     containers = twins.groupBy(F.col("set_id").alias("container_id")).agg(
@@ -74,7 +74,7 @@ def subsumed_bundles(bundles: DataFrame, bundle_items: DataFrame) -> DataFrame:
 def similar_bundles(
     bundles: DataFrame, bundle_items: DataFrame, threshold: Fraction = Fraction(3, 5)
 ) -> DataFrame:
-    """Every pair of a config's active bundles whose ``jaccard`` similarity reaches the threshold."""
+    """All pairs of a config's active bundles whose ``jaccard`` index reaches the threshold."""
     twins, sets = _distinct_member_sets(bundles, bundle_items)
     same_set = twins.where((F.col("twins") > 1) & (F.col("bundle_id") == F.col("set_id"))).select(
         "set_id", F.col("set_id").alias("other_id"), F.lit(1.0).alias("jaccard")
@@ -96,11 +96,10 @@ def similar_bundles(
 
 
 def purchase_recounts(tables: Tables) -> DataFrame:
-    """For each bundle tracked on accepted orders, their number and its next ``last_action_date``."""
+    """For each bundle tracked on accepted orders, their number and its ``last_action_date``."""
     orders = tables.sale_orders.where(is_accepted()).groupBy(SHOP_ORDER)
-    checkouts = tracked_bundles(tables).select("bundle_id", *SHOP_ORDER).distinct()
     counts = (
-        skew_join(checkouts, orders.agg(F.max("order_time").alias("bought_at")), SHOP_ORDER)
+        skew_join(checkouts(tables), orders.agg(F.max("order_time").alias("bought_at")), SHOP_ORDER)
         .groupBy("bundle_id")
         .agg(F.count("*").alias("purchase_count"), F.max("bought_at").alias("bought_at"))
     )
@@ -109,7 +108,9 @@ def purchase_recounts(tables: Tables) -> DataFrame:
     return counts.join(dates, "bundle_id").select("bundle_id", "purchase_count", latest)
 
 
-def unsellable_bundles(bundles: DataFrame, bundle_items: DataFrame, products: DataFrame) -> DataFrame:
+def unsellable_bundles(
+    bundles: DataFrame, bundle_items: DataFrame, products: DataFrame
+) -> DataFrame:
     """The active bundles that no longer hold two different sellable products."""
     counts = (
         skew_join(active_members(bundles, bundle_items), products, PRODUCT, "left")
@@ -121,9 +122,12 @@ def unsellable_bundles(bundles: DataFrame, bundle_items: DataFrame, products: Da
     return counted.where(F.col("sellable_count") < MIN_BUNDLE_SIZE)
 
 
-def _distinct_member_sets(bundles: DataFrame, bundle_items: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The twin groups of real bundles, and each group's members once, so that twins cost nothing."""
+def _distinct_member_sets(
+    bundles: DataFrame, bundle_items: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The twin groups of two or more members, and those members once per group."""
     twins = materialize(twin_groups(bundles, bundle_items).where(F.col("size") >= MIN_BUNDLE_SIZE))
     oldest = twins.where(F.col("bundle_id") == F.col("set_id"))
-    sets = skew_join(members(bundle_items), oldest, "bundle_id").select("config_id", "set_id", PRODUCT)
+    listed = skew_join(members(bundle_items), oldest, "bundle_id")
+    sets = listed.select("config_id", "set_id", PRODUCT)
     return twins, materialize(sets.toDF("scope", "set_id", "item"))

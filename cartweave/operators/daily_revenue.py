@@ -40,7 +40,7 @@ def _versions(orders: DataFrame, id_column: str, is_upload: bool) -> DataFrame:
     """Each version of an order with the ``order_date`` that it counts on, null if on none."""
     return orders.dropna(subset=SHOP_ORDER).select(
         *SHOP_ORDER,
-        F.struct(F.lit(is_upload).alias("is_upload"), F.col(id_column).alias("id")).alias("version"),
+        F.array(F.lit(int(is_upload)), id_column).alias("version"),
         F.when(is_accepted(), business_date("order_time")).alias("order_date"),
         "order_amount",
     )

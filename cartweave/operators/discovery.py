@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartweave.functions.catalog import has_type, is_enabled
+from cartweave.functions.logic import holds
 from cartweave.functions.shoppers import CART_PAGE, is_accepted, on_page
 from cartweave.functions.text import has_text, tokens
 from cartweave.functions.times import moment, week_start
@@ -93,7 +94,7 @@ def trending_products(requests: DataFrame, limit: int = 20) -> DataFrame:
 
 
 def abandoned_products(requests: DataFrame, sale_orders: DataFrame) -> DataFrame:
-    """For each shop product, the visitors whose last cart held it, and those who never ordered then.
+    """Per shop product, the visitors' last ``carts`` that held it, and the ``abandoned`` ones.
 
     A product that is often left behind is a candidate for a bundle discount.
     """
@@ -103,7 +104,7 @@ def abandoned_products(requests: DataFrame, sale_orders: DataFrame) -> DataFrame
         VISITOR,
         F.struct("search_date", "id"),
     )
-    was_ordered = (F.col("last_order") >= F.col("search_date")).eqNullSafe(True)
+    was_ordered = holds(F.col("last_order") >= F.col("search_date"))
     return (
         last_carts.join(last_orders(sale_orders.where(is_accepted())), VISITOR, "left")
         .withColumn("product_id", F.explode(F.array_distinct(tokens("product_ids"))))

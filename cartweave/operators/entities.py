@@ -7,10 +7,10 @@ from cartweave.functions.catalog import is_active
 from cartweave.functions.money import line_total, total
 from cartweave.functions.shoppers import PRODUCT_PAGE, is_accepted, on_page, visitor_key
 from cartweave.functions.text import has_text
-from cartweave.operators.relational.joins import broadcast_if_small, skew_join
+from cartweave.operators.relational.joins import broadcast_if_small, skew_join, triangle_join
 from cartweave.operators.relational.ordering import highest_id
 from cartweave.settings import Scope
-from cartweave.sources.schemas import LINKS, primary_key
+from cartweave.sources.schemas import LINKS, SHOP_ORDER, primary_key
 from cartweave.sources.tables import Tables
 
 PRODUCT = "internal_product_id"
@@ -76,6 +76,11 @@ def tracked_bundles(tables: Tables) -> DataFrame:
     return skew_join(tables.bundle_orders, owners, "bundle_id")
 
 
+def checkouts(tables: Tables) -> DataFrame:
+    """Each shop order with each bundle that was tracked on it, once."""
+    return tracked_bundles(tables).select(*SHOP_ORDER, "bundle_id").dropna().distinct()
+
+
 def basket_totals(order_items: DataFrame) -> DataFrame:
     """Each order's ``line_count`` and ``basket_total``, which is null if no line has a value."""
     return order_items.groupBy(ORDER).agg(
@@ -112,3 +117,11 @@ def visitor_orders(sale_orders: DataFrame) -> DataFrame:
 def last_orders(sale_orders: DataFrame) -> DataFrame:
     """The time of each known visitor's ``last_order``."""
     return visitor_orders(sale_orders).groupBy(VISITOR).agg(F.max("order_time").alias("last_order"))
+
+
+def offers_with_orders(offers: DataFrame, sale_orders: DataFrame, tracked: DataFrame) -> DataFrame:
+    """Each offer of a bundle to a visitor, with the time of each order in which they bought it."""
+    orders = visitor_orders(sale_orders).select(*VISITOR, "client_order_id", "order_time")
+    return triangle_join(
+        orders, tracked, offers, to_links=SHOP_ORDER, to_targets=VISITOR, between="bundle_id"
+    )

@@ -104,7 +104,9 @@ def order_value_interval(
     )
 
 
-def conversion_test(requests: DataFrame, sale_orders: DataFrame, experiment: Experiment) -> DataFrame:
+def conversion_test(
+    requests: DataFrame, sale_orders: DataFrame, experiment: Experiment
+) -> DataFrame:
     """Per shop, how many of each cohort's visitors ordered after a product view, with a z score."""
     in_period = within("search_date", experiment.requests_from, experiment.requests_until)
     visitors = _first_visits(requests.where(in_period), PRODUCT_PAGE).join(
@@ -161,7 +163,7 @@ def purchase_funnel(
     sale_orders: DataFrame,
     control_suffixes: Sequence[str] = CONTROL_SUFFIXES,
 ) -> DataFrame:
-    """Per shop and cohort, how many visitors ``viewed`` a product, then ``carted``, then ``ordered``."""
+    """Per shop and cohort, the visitors who ``viewed``, then ``carted``, then ``ordered``."""
     viewers = materialize(_first_visits(requests, PRODUCT_PAGE))
     first_carts = (
         skew_join(visitor_requests(requests.where(on_page(CART_PAGE))), viewers, VISITOR)

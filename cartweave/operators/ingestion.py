@@ -69,7 +69,8 @@ def orphan_lines(
     staged_items: DataFrame, sale_orders: DataFrame, client_id: int | None = None
 ) -> DataFrame:
     """The distinct staged lines that have no order to go to."""
-    return not_matching(staged_items.where(of_client(client_id)), sale_orders, SHOP_ORDER).distinct()
+    lines = staged_items.where(of_client(client_id))
+    return not_matching(lines, sale_orders, SHOP_ORDER).distinct()
 
 
 def load_summary(
@@ -122,7 +123,7 @@ def changed_orders(uploads: DataFrame, sale_orders: DataFrame) -> DataFrame:
 def unseen_orders(
     uploads: DataFrame, sale_orders: DataFrame, customers: DataFrame, last_id: int
 ) -> DataFrame:
-    """The latest uploads that were never loaded, as orders of the first customer with their email."""
+    """The uploads that were never loaded, as orders of the oldest customer with their email."""
     buyers = with_email_key(customers).groupBy("email_key").agg(F.min("id").alias("customer_id"))
     unseen = with_email_key(not_matching(uploads, sale_orders, SHOP_ORDER))
     orders = (

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartweave.functions.catalog import is_sellable
+from cartweave.functions.logic import holds
 from cartweave.functions.text import comma_list, id_list, listed_ids
 from cartweave.operators.entities import PRODUCT
 from cartweave.operators.relational.changes import delete_where, insert_rows
@@ -33,7 +34,7 @@ def prune_itemsets(itemsets: DataFrame, limits: ItemsetLimits = ItemsetLimits())
 
 
 def bundle_signatures(bundle_items: DataFrame) -> DataFrame:
-    """Each bundle's ``signature``, its member ids as ascending text, and their number with repeats."""
+    """Each bundle's member ids as an ascending ``signature``, and their number. Repeats count."""
     listed = bundle_items.where(F.col(PRODUCT).isNotNull())
     return listed.groupBy("bundle_id").agg(
         comma_list(PRODUCT, PRODUCT).alias("signature"), F.count("*").alias("member_count")
@@ -81,7 +82,7 @@ def sellable_members_rule(products: DataFrame) -> Rule:
             skew_join(explode_itemsets(itemsets), products, PRODUCT, "left")
             .groupBy("fbp_id")
             .agg(
-                F.bool_and(is_sellable().eqNullSafe(True)).alias("all_sellable"),
+                F.bool_and(holds(is_sellable())).alias("all_sellable"),
                 (F.min(PRODUCT) < F.max(PRODUCT)).alias("has_two"),
             )
             .where(F.col("all_sellable") & F.col("has_two"))

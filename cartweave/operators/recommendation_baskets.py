@@ -1,30 +1,15 @@
-"""How far the cross-sell suggestions reach, how well they do, and how they extend to carts."""
+"""Cross-sell suggestions applied to whole carts, and backtested on past orders."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartweave.functions.catalog import (
-    effective_price,
-    is_enabled,
-    is_excluded,
-    is_priced,
-    price_ceiling,
-)
+from cartweave.functions.logic import holds
 from cartweave.functions.money import or_zero, ratio
 from cartweave.functions.shoppers import CART_PAGE, is_accepted, on_page
 from cartweave.functions.text import tokens
 from cartweave.operators.entities import ORDER, PRODUCT, config_columns
-from cartweave.operators.recommendations import (
-    ANCHOR,
-    anchor_seats,
-    is_affordable_pair,
-    partner_seats,
-    ranked_partners,
-    sellable_members,
-)
-from cartweave.operators.relational.joins import skew_join, tiled_join
+from cartweave.operators.recommendations import ranked_partners
+from cartweave.operators.relational.joins import skew_join
 from cartweave.operators.relational.ordering import top_k_per_group
 from cartweave.settings import CrossSell
 from cartweave.sources.schemas import SHOP_PRODUCT
@@ -32,78 +17,6 @@ from cartweave.sources.scratch import materialize
 from cartweave.sources.tables import Tables
 
 
-def catalog_coverage(tables: Tables, rules: CrossSell = CrossSell()) -> DataFrame:
-    """For each product of a config's feed, the first ``reason`` why it has no suggestions.
-
-    The reason is ``covered`` if it has some. A bundle's two cheapest members decide the matter
-    for all its anchors, so no other pairs are formed.
-    """
-    sellable = materialize(sellable_members(tables, rules))
-    by_price = ["partner_price", "partner_id"]
-    cheapest = top_k_per_group(partner_seats(sellable), "bundle_id", by_price, 2)
-    anchors = (
-        skew_join(anchor_seats(sellable), cheapest, "bundle_id")
-        .groupBy("config_id", F.col("anchor_id").alias(PRODUCT))
-        .agg(
-            F.bool_or(F.col("partner_id") != F.col("anchor_id")).alias("has_partner"),
-            F.bool_or(is_affordable_pair()).alias("can_afford"),
-        )
-    )
-    reason = (
-        F.when(_fails(is_enabled()), "inactive")
-        .when(_fails(is_priced()), "unpriced")
-        .when(is_excluded(), "excluded")
-        .when(F.col("has_partner").isNull(), "unbundled")
-        .when(~F.col("has_partner"), "no_partner")
-        .when(~F.col("can_afford"), "unaffordable")
-        .otherwise("covered")
-    )
-    return (
-        tables.products.join(config_columns(tables.configs, "feed_id"), "feed_id")
-        .join(anchors, ["config_id", PRODUCT], "left")
-        .select(
-            "config_id", PRODUCT, effective_price().alias("effective_price"), reason.alias("reason")
-        )
-    )
-
-
-def price_limit_sweep(
-    tables: Tables, limits: Sequence[int], rules: CrossSell = CrossSell()
-) -> DataFrame:
-    """Per config and trial ``price_limit``, how many anchors would get some or all suggestions.
-
-    Each pair is formed once and tested against all limits.
-    """
-    sellable = materialize(sellable_members(tables, rules))
-    pairs = (
-        tiled_join(partner_seats(sellable), anchor_seats(sellable), "bundle_id", "partner_id")
-        .select(*ANCHOR, "partner_id", "anchor_price", "partner_price")
-        .distinct()
-    )
-
-    def partners_within(limit: int) -> Column:
-        ceiling = price_ceiling(F.col("anchor_price"), F.lit(limit))
-        is_other = F.col("partner_id") != F.col("anchor_id")
-        count = F.count_if(is_other & (F.col("partner_price") <= ceiling))
-        return F.struct(F.lit(limit).alias("price_limit"), count.alias("partners"))
-
-    # Every anchor is paired with itself, which keeps those without partners in the counts.
-    coverage = (
-        pairs.groupBy(ANCHOR)
-        .agg(F.array([partners_within(limit) for limit in limits]).alias("trials"))
-        .select("config_id", F.inline("trials"))
-        .groupBy("config_id", "price_limit")
-        .agg(
-            F.count("*").alias("anchors"),
-            F.count_if(F.col("partners") > 0).alias("covered_anchors"),
-            F.count_if(F.col("partners") >= rules.partners).alias("full_anchors"),
-            F.sum("partners").alias("pairs"),
-        )
-    )
-    trials = tables.configs.select("config_id", F.explode(F.lit(list(limits))).alias("price_limit"))
-    return trials.join(coverage, trials.columns, "left").fillna(0)
-
-
 def cart_recommendations(tables: Tables, rules: CrossSell = CrossSell()) -> DataFrame:
     """The best add-ons for each cart: the partners that most of its products vote for."""
     suggestions = (
@@ -119,7 +32,7 @@ def cart_recommendations(tables: Tables, rules: CrossSell = CrossSell()) -> Data
     cart = ["config_id", "request_id"]
     candidates = (
         skew_join(carts.withColumn("product_id", F.explode("cart")), suggestions, SHOP_PRODUCT)
-        .where(_fails(F.array_contains("cart", F.col("partner_product_id"))))
+        .where(~holds(F.array_contains("cart", F.col("partner_product_id"))))
         .groupBy(*cart, "partner_id")
         .agg(F.sum("votes").alias("votes"), F.max("score").alias("score"))
     )
@@ -181,7 +94,3 @@ def _suggestions_by_shop_id(tables: Tables, rules: CrossSell) -> DataFrame:
     ranked = ranked_partners(tables, rules).join(anchors, "anchor_id")
     clients = config_columns(tables.configs, "client_id")
     return skew_join(ranked, partners, "partner_id").join(clients, "config_id")
-
-
-def _fails(condition: Column) -> Column:
-    return ~condition.eqNullSafe(True)

@@ -25,7 +25,7 @@ def shop_product_revenue(sale_orders: DataFrame, order_items: DataFrame) -> Data
 
 
 def product_revenue(tables: Tables) -> DataFrame:
-    """The sellable, visible products of each config's catalog that were ordered, with ``revenue``."""
+    """The ``revenue`` of each ordered product that a config can sell and shoppers can see."""
     catalogs = config_columns(tables.configs, "client_id", "feed_id")
     offered = tables.products.join(catalogs, ["client_id", "feed_id"])
     revenue = shop_product_revenue(tables.sale_orders, tables.order_items)

@@ -8,18 +8,28 @@ URL and name look alike to a shopper and make one *listing*.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartweave.functions.catalog import effective_price, is_active, is_sellable, price_ceiling
+from cartweave.functions.catalog import (
+    PRICE_LIMIT,
+    effective_price,
+    is_active,
+    is_sellable,
+    price_ceiling,
+)
 from cartweave.functions.text import digest
 from cartweave.operators.entities import PRODUCT, config_columns, members
-from cartweave.operators.relational.joins import matching, not_matching, skew_join, tiled_join
+from cartweave.operators.relational.joins import (
+    PAIRWISE_LIMIT,
+    matching,
+    not_matching,
+    skew_join,
+    tiled_join,
+)
 from cartweave.operators.relational.ordering import top_k_per_group
 from cartweave.settings import CrossSell
 from cartweave.sources.scratch import materialize
 from cartweave.sources.tables import Tables
 
 ANCHOR = ["config_id", "anchor_id"]
-# Up to this many members, a bundle's anchors are simply compared with each of its members.
-PAIRWISE_LIMIT = 64
 
 # Above every decimal(12,4) price, in ten-thousandths.
 _TOP_PRICE = 2**40 - 1
@@ -30,7 +40,7 @@ def sellable_members(tables: Tables, rules: CrossSell = CrossSell()) -> DataFram
 
     ``makes_anchor`` marks members of the config's own feed in a bundle that is small enough.
     """
-    configs = config_columns(tables.configs, "feed_id", "affordability_upsell_price_limit")
+    configs = config_columns(tables.configs, "feed_id", PRICE_LIMIT)
     bundles = tables.bundles.where(is_active()).join(configs, "config_id")
     bundles = bundles.withColumnRenamed("feed_id", "own_feed_id")
     # A digest stands in for the URL and name, which are too long to repeat in every pair.
@@ -46,7 +56,7 @@ def sellable_members(tables: Tables, rules: CrossSell = CrossSell()) -> DataFram
             PRODUCT,
             "listing",
             effective_price().alias("price"),
-            F.col("affordability_upsell_price_limit").alias("price_limit"),
+            F.col(PRICE_LIMIT).alias("price_limit"),
             (is_small & (F.col("feed_id") == F.col("own_feed_id"))).alias("makes_anchor"),
         )
     )
@@ -80,10 +90,15 @@ def partner_seats(sellable: DataFrame) -> DataFrame:
     )
 
 
-def is_affordable_pair() -> Column:
+def large_bundles(sellable: DataFrame) -> DataFrame:
+    """The bundles whose ``count`` of members is too high to pair each with every other."""
+    return sellable.groupBy("bundle_id").count().where(F.col("count") > PAIRWISE_LIMIT)
+
+
+def is_affordable_pair(ceiling: Column) -> Column:
     """Whether a joined anchor seat and partner seat make a valid suggestion."""
     is_other = F.col("partner_id") != F.col("anchor_id")
-    return is_other & (F.col("partner_price") <= F.col("ceiling"))
+    return is_other & (F.col("partner_price") <= ceiling)
 
 
 def affordable_partners(sellable: DataFrame) -> DataFrame:
@@ -93,7 +108,7 @@ def affordable_partners(sellable: DataFrame) -> DataFrame:
     """
     return (
         tiled_join(partner_seats(sellable), anchor_seats(sellable), "bundle_id", "partner_id")
-        .where(is_affordable_pair())
+        .where(is_affordable_pair(F.col("ceiling")))
         .groupBy(*ANCHOR, "partner_id", "anchor_price", "partner_price")
         .agg(
             F.count("*").alias("shared_bundles"),
@@ -102,24 +117,22 @@ def affordable_partners(sellable: DataFrame) -> DataFrame:
     )
 
 
-def ranked_partners(
-    tables: Tables, rules: CrossSell = CrossSell(), pairwise_limit: int = PAIRWISE_LIMIT
-) -> DataFrame:
+def ranked_partners(tables: Tables, rules: CrossSell = CrossSell()) -> DataFrame:
     """Each anchor's best listings, as ``rank``, ``partner_id`` and ``score``.
 
     A listing's score is the highest purchase count of a bundle that it shares with the anchor.
-    Its lowest partner id stands for it and breaks ties. ``pairwise_limit`` changes no result.
+    Its lowest partner id stands for it and breaks ties.
     """
     sellable = materialize(sellable_members(tables, rules))
     anchors, partners = anchor_seats(sellable), partner_seats(sellable)
-    large = sellable.groupBy("bundle_id").count().where(F.col("count") > pairwise_limit)
+    large = large_bundles(sellable)
     if large.isEmpty():
         pairs = anchors.join(partners, "bundle_id")
     else:
         pairs = anchors.join(not_matching(partners, large, "bundle_id"), "bundle_id")
         pairs = pairs.unionByName(_shortlisted_pairs(anchors, partners, large, rules.partners))
     listings = (
-        pairs.where(is_affordable_pair())
+        pairs.where(is_affordable_pair(F.col("ceiling")))
         .groupBy(*ANCHOR, "listing")
         .agg(F.min("partner_id").alias("partner_id"), F.max("purchase_count").alias("score"))
     )
@@ -146,7 +159,8 @@ def _shortlisted_pairs(
     from another bundle, so they compete only with their own listing.
     """
     has_look_alike = F.min("partner_id") != F.max("partner_id")
-    contests = partners.groupBy("listing").agg(F.when(has_look_alike, F.col("listing")).alias("contest"))
+    own_contest = F.when(has_look_alike, F.col("listing")).alias("contest")
+    contests = partners.groupBy("listing").agg(own_contest)
     entrants = skew_join(matching(partners, large, "bundle_id"), contests, "listing")
     band = ["bundle_id", "bit", "band"]
     shortlist = top_k_per_group(

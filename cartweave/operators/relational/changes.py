@@ -5,20 +5,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from cartweave.functions.logic import holds
 from cartweave.operators.relational.joins import Keys, key_list, not_matching, skew_join
-
-
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """The rows in a table's columns and types. Missing columns are null, extra ones dropped."""
-    types = {field.name: field.dataType for field in rows.schema}
-    adapted = {
-        field.name: (F.col(field.name) if field.name in types else F.lit(None)).cast(field.dataType)
-        for field in schema
-        if types.get(field.name) != field.dataType
-    }
-    return rows.withColumns(adapted).select(schema.names)
+from cartweave.sources.schemas import conform
 
 
 def insert_rows(table: DataFrame, rows: DataFrame) -> DataFrame:
@@ -27,14 +17,14 @@ def insert_rows(table: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def stack(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """The rows of all parts, with the part's name in ``label`` and null in columns that it lacks."""
+    """The rows of all parts, with their part's name in ``label``. Missing columns are null."""
     labelled = (rows.withColumn(label, F.lit(name)) for name, rows in parts.items())
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), labelled)
 
 
 def delete_where(table: DataFrame, condition: Column) -> DataFrame:
     """The table without the rows where the condition is true. A null condition keeps its row."""
-    return table.where(~condition.eqNullSafe(True))
+    return table.where(~holds(condition))
 
 
 def truncate(table: DataFrame) -> DataFrame:

@@ -99,7 +99,8 @@ def _set_aside_largest(baskets: DataFrame, large: DataFrame, scope: list[str]) -
     A set that occurs twice also occurs outside the largest basket. So that basket never has to
     be combined with itself: it adds one to the support of each set whose items it all holds.
     """
-    largest = large.groupBy(scope).agg(F.max_by("basket", F.struct("size", "basket")).alias("basket"))
+    by_size = F.struct("size", "basket")
+    largest = large.groupBy(scope).agg(F.max_by("basket", by_size).alias("basket"))
     marked = materialize(flag_matches(baskets, largest, [*scope, "basket"], "is_largest"))
     others = marked.where(~F.col("is_largest")).drop("is_largest")
     return flag_matches(others, marked.where("is_largest"), [*scope, "item"], "aside")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 # A group that is paired with itself is cut into tiles of about this many rows.
 TILE_ROWS = 256
+# Up to this many partners, a row is simply paired with each. Beyond it, operators take another way.
+PAIRWISE_LIMIT = 64
 
 Keys = str | Sequence[str]
 
@@ -89,3 +91,37 @@ def tiled_join(
     left = skew_join(rows, large, keys, "left").withColumn("_tile", own_tile)
     right = skew_join(other, large, keys, "left").withColumn("_tile", every_tile)
     return left.join(right, [*keys, "_tile"]).drop("_tile", "_tiles")
+
+
+def triangle_join(
+    rows: DataFrame,
+    links: DataFrame,
+    targets: DataFrame,
+    *,
+    to_links: Keys,
+    to_targets: Keys,
+    between: Keys,
+    max_fan_out: int = PAIRWISE_LIMIT,
+) -> DataFrame:
+    """Each row with the ``targets`` that it matches both directly and by way of a link.
+
+    ``links`` holds distinct values of the keys ``to_links`` and ``between``. Rows take that way,
+    unless they have more than ``max_fan_out`` links and fewer direct matches. So a key that is hot
+    on one side of the triangle never multiplies the rows that share it.
+    """
+    to_links, to_targets, between = key_list(to_links), key_list(to_targets), key_list(between)
+
+    def links_first(part: DataFrame) -> DataFrame:
+        return skew_join(skew_join(part, links, to_links), targets, to_targets + between)
+
+    link_counts = links.groupBy(to_links).agg(F.count("*").alias("_links"))
+    crowded = link_counts.where(F.col("_links") > max_fan_out)
+    if crowded.isEmpty():
+        return links_first(rows)
+    target_counts = targets.groupBy(to_targets).agg(F.count("*").alias("_targets"))
+    costed = skew_join(skew_join(rows, crowded, to_links, "left"), target_counts, to_targets)
+    goes_directly = F.col("_targets") < F.zeroifnull("_links")
+    direct = skew_join(costed.where(goes_directly), targets, to_targets)
+    confirmed = skew_join(direct, links, to_links + between, "left_semi")
+    linked = links_first(costed.where(~goes_directly))
+    return linked.unionByName(confirmed).drop("_links", "_targets")

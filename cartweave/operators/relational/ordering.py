@@ -140,7 +140,7 @@ def running_max(
 
 
 def _sort_into_slices(rows: DataFrame, keys: Keys, order: Order) -> DataFrame:
-    """Sort the rows across tasks, making each task's share a slice in which ``_position`` counts on.
+    """Sort the rows across tasks. Each task's share is a slice, in which ``_position`` counts on.
 
     The bounds of the shares differ between evaluations, so they are written before anything reads
     them.

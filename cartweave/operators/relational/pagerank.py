@@ -4,12 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartweave.operators.relational.graphs import GROUP, NODE
-from cartweave.operators.relational.joins import skew_join
+from cartweave.operators.relational.joins import PAIRWISE_LIMIT, skew_join
 from cartweave.sources.scratch import materialize
 
-# Links between members are listed only if no group is larger than this.
-PAIRWISE_LIMIT = 64
-
 _ITERATIONS_PER_CHECKPOINT = 5
 _SHARD = ["scope", "source", "shard"]
 
@@ -42,7 +39,8 @@ def pagerank(
         hops = _pooled_links(seats, nodes)
 
     # Ranks are kept at N times their value, so that the iterations need not know N.
-    ranks = nodes.select(*NODE, "node_shards", F.lit(1.0)).toDF("scope", "source", "shards", "value")
+    start = nodes.select(*NODE, "node_shards", F.lit(1.0))
+    ranks = start.toDF("scope", "source", "shards", "value")
     try:
         for iteration in range(1, iterations + 1):
             for links in hops:
@@ -59,7 +57,7 @@ def pagerank(
 
 
 def _direct_links(seats: DataFrame) -> list[DataFrame]:
-    """One hop from each node to its neighbours."""
+    """One hop from each node to its neighbours, for when all groups are small."""
     others = seats.select(*GROUP, "node", "node_shards").toDF(*GROUP, "other", "other_shards")
     pairs = (
         seats.join(others, GROUP)
@@ -91,7 +89,7 @@ def _pooled_links(seats: DataFrame, nodes: DataFrame) -> list[DataFrame]:
 
 
 def _pinned(links: DataFrame, source: str, target: str, factor: Column) -> DataFrame:
-    """The links cached by shard of their source. A lost partition is rebuilt from written inputs."""
+    """The links, cached by shard of their source. Lost partitions are rebuilt from their inputs."""
     sharded = links.select(
         "scope",
         F.col(source).alias("source"),

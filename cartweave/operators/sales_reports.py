@@ -14,22 +14,29 @@ from cartweave.functions.money import (
     total,
     total_or_zero,
 )
-from cartweave.functions.shoppers import bundles_shown, has_customer, is_accepted, visitor_key
-from cartweave.functions.text import tokens
+from cartweave.functions.shoppers import (
+    bundles_shown,
+    has_customer,
+    is_accepted,
+    offered_bundles,
+    visitor_key,
+)
 from cartweave.functions.times import business_date, week_start
 from cartweave.operators.entities import (
     ORDER,
     VISITOR,
     basket_totals,
+    checkouts,
     config_columns,
+    offers_with_orders,
     tracked_bundles,
-    visitor_orders,
 )
 from cartweave.operators.recommendation_reports import shop_product_revenue
 from cartweave.operators.relational.changes import stack
 from cartweave.operators.relational.joins import flag_matches, skew_join
 from cartweave.operators.relational.ordering import rank_within, running_total
 from cartweave.sources.schemas import SHOP_ORDER
+from cartweave.sources.scratch import materialize
 from cartweave.sources.tables import Tables
 
 # The shares of revenue, in percent, at which classes A and B end.
@@ -38,41 +45,30 @@ CLASS_B_PERCENT = 95
 
 
 def bundle_conversion(tables: Tables) -> DataFrame:
-    """For each bundle, its ``offers``, the ``visitors`` who saw it and the ``buyers`` among them."""
-    offer = [*VISITOR, "bundle_token"]
-    as_token = F.col("bundle_id").cast("string")
-    offered = (
+    """Each bundle's ``offers``, the ``visitors`` who saw it and the ``buyers`` among them."""
+    shop_bundle = ["client_id", "bundle_id"]
+    offered = materialize(
         tables.bundle_requests.where(bundles_shown())
         .withColumn("visitor_id", visitor_key("client_visitor_id"))
-        .withColumn("bundle_token", F.explode(F.array_distinct(tokens("bundle_id_list"))))
-        .groupBy(offer)
+        .withColumn("bundle_id", F.explode(offered_bundles()))
+        .groupBy(*VISITOR, "bundle_id")
         .agg(F.count("*").alias("offers"), F.min("search_date").alias("first_offer"))
     )
-    orders = (
-        visitor_orders(tables.sale_orders.where(is_accepted()))
-        .groupBy(*SHOP_ORDER, "visitor_id")
-        .agg(F.max("order_time").alias("order_time"))
-    )
-    checkouts = tracked_bundles(tables).select(*SHOP_ORDER, as_token.alias("bundle_token"))
-    bought = (
-        skew_join(orders, checkouts.distinct(), SHOP_ORDER)
-        .groupBy(offer)
-        .agg(F.max("order_time").alias("last_order"))
+    reach = offered.groupBy(shop_bundle).agg(
+        F.sum("offers").alias("offers"), F.count("visitor_id").alias("visitors")
     )
-    counts = (
-        offered.join(bought, offer, "left")
-        .groupBy("client_id", "bundle_token")
-        .agg(
-            F.sum("offers").alias("offers"),
-            F.count("visitor_id").alias("visitors"),
-            F.count_if(F.col("last_order") >= F.col("first_offer")).alias("buyers"),
-        )
+    orders = tables.sale_orders.where(is_accepted())
+    buyers = (
+        offers_with_orders(offered, orders, checkouts(tables))
+        .where(F.col("order_time") >= F.col("first_offer"))
+        .groupBy(shop_bundle)
+        .agg(F.count_distinct("visitor_id").alias("buyers"))
     )
     measures = ["offers", "visitors", "buyers"]
     return (
         tables.bundles.join(config_columns(tables.configs, "client_id"), "config_id", "left")
-        .withColumn("bundle_token", as_token)
-        .join(counts, ["client_id", "bundle_token"], "left")
+        .join(reach, shop_bundle, "left")
+        .join(buyers, shop_bundle, "left")
         .select("bundle_id", "config_id", *measures)
         .fillna(0, measures)
         .withColumn("conversion", ratio(F.col("buyers"), F.col("visitors")))
@@ -171,7 +167,7 @@ def revenue_concentration(sale_orders: DataFrame, order_items: DataFrame) -> Dat
 
 
 def repeat_purchase_cohorts(tables: Tables) -> DataFrame:
-    """Weekly retention of customers, by the week of their first order and whether it had a bundle."""
+    """Weekly retention, by the week of a customer's first order and whether it had a bundle."""
     customer = ["client_id", "customer_id"]
     orders = tables.sale_orders.where(has_customer() & is_accepted() & F.isnotnull("order_time"))
     # After this step a customer has at most one row per week, however many orders they placed.

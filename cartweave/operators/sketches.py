@@ -50,7 +50,8 @@ def rolling_visitors(sketches: DataFrame) -> DataFrame:
 
     return (
         sketches.withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(6))))
-        .groupBy("client_id", "cohort", F.date_add("request_date", "days_later").alias("request_date"))
+        .withColumn("request_date", F.date_add("request_date", "days_later"))
+        .groupBy("client_id", "cohort", "request_date")
         .agg(
             visitors(F.when(is_same_day, F.col("sketch"))).alias("day_visitors"),
             visitors(F.col("sketch")).alias("week_visitors"),

@@ -25,7 +25,7 @@ _MINED_SET = ["config_id", "frequent_item_set"]
 def mine_frequent_itemsets(
     run: Run, config_id: int | None = None, limits: ItemsetLimits = ItemsetLimits()
 ) -> None:
-    """Mine the orders and stage the result in ``itemsets``, in place of the configs' earlier sets."""
+    """Mine the orders and stage the result in ``itemsets``, replacing the configs' earlier sets."""
     tables = in_scope(run.tables, Scope(config_id=config_id))
     has_staged = "itemsets" in tables
     last_id = last_used_id(tables, "itemsets") if has_staged else 0
@@ -41,7 +41,7 @@ def match_staged_itemsets(
     limits: ItemsetLimits = ItemsetLimits(),
     rules: Mapping[int, itemsets.Rule] | None = None,
 ) -> None:
-    """Prune all staged itemsets, then tag those that are bundles already and apply the shops' rules.
+    """Prune the staged itemsets, tag those that are bundles already, and apply the shops' rules.
 
     If a rule raises, the error is passed on and the staged itemsets stay as they were.
     """
@@ -75,7 +75,8 @@ def generate_bundles(
     created = bundle_generation.bundles_from_itemsets(scored, bundle_type, last_id)
 
     own_bundle = ["bundle_id", "config_id"]
-    actions = {"refreshed": refreshes.join(tables.bundles, own_bundle, "left_semi"), "created": created}
+    refreshed = refreshes.join(tables.bundles, own_bundle, "left_semi")
+    actions = {"refreshed": refreshed, "created": created}
     changes = run.replace("generated_bundles", stack(actions, label="action"))
     _publish_bundles(run, changes, refreshed_columns=refreshes.columns)
     run.replace("itemsets", delete_where(tables.itemsets, of_config(config_id)))
@@ -95,7 +96,9 @@ def refresh_bundle_catalog(
 
     Submitted again under the same run id, it goes on with the stage that did not finish.
     """
-    warehouse.execute(match_staged_itemsets, run_id, config_id=config_id, limits=limits, rules=rules)
+    warehouse.execute(
+        match_staged_itemsets, run_id, config_id=config_id, limits=limits, rules=rules
+    )
     return warehouse.execute(
         generate_bundles, run_id, run_time=run_time, config_id=config_id, generation=generation
     )
@@ -115,11 +118,11 @@ def mine_and_publish_bundles(
     mined = basket_mining.mine_itemsets(tables, limits)
     matched = bundle_generation.match_mined_sets(mined, tables.bundles, tables.bundle_items)
     sets = materialize(bundle_generation.mined_bundle_values(matched, bundle_type))
-    is_new = F.isnull("bundle_id")
+    unmatched = sets.where(F.isnull("bundle_id")).drop("bundle_id")
     last_id = last_used_id(tables, "bundles")
     actions = {
-        "refreshed": sets.where(~is_new),
-        "created": assign_keys(sets.where(is_new).drop("bundle_id"), "bundle_id", last_id, _MINED_SET),
+        "refreshed": sets.where(F.isnotnull("bundle_id")),
+        "created": assign_keys(unmatched, "bundle_id", last_id, _MINED_SET),
     }
     changes = run.replace("mined_bundles", stack(actions, label="action"))
     _publish_bundles(run, changes, refreshed_columns=sets.drop("frequent_item_set").columns)
@@ -145,7 +148,8 @@ def clone_bundles(
         raise ValueError("give config_id, source_config_id and feed_id together")
     else:
         targets = given_config(tables.spark, **ids)
-    copies = bundle_generation.cloned_bundles(tables.bundles, targets, last_used_id(tables, "bundles"))
+    last_id = last_used_id(tables, "bundles")
+    copies = bundle_generation.cloned_bundles(tables.bundles, targets, last_id)
     copies = run.replace("cloned_bundles", copies)
     run.append("bundles", copies)
     members = bundle_generation.cloned_members(copies, tables.bundle_items, tables.products)

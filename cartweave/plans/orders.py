@@ -27,7 +27,7 @@ def load_upload_files(run: Run, folder: str, table: str = "staged_items") -> Non
 
 
 def validate_staged_uploads(run: Run) -> None:
-    """Sort the staged orders into ``clean_orders`` and, with their verdict, ``quarantined_orders``."""
+    """Sort the staged orders into ``clean_orders`` and, with a verdict, ``quarantined_orders``."""
     judged = materialize(audits.upload_verdicts(run.tables))
     is_ok = F.col("verdict") == audits.OK
     run.replace("clean_orders", judged.where(is_ok).drop("verdict"))
@@ -50,7 +50,7 @@ def ingest_orders(run: Run, client_id: int | None = None) -> DataFrame:
 
 
 def ingest_order_items(run: Run, client_id: int | None = None) -> DataFrame:
-    """Append the staged lines to their loaded orders, and return the new lines with their client."""
+    """Append the staged lines to their loaded orders, and return them with their client."""
     tables = run.tables
     last_id = last_used_id(tables, "order_items")
     lines = ingestion.new_order_items(tables.staged_items, tables.sale_orders, last_id, client_id)
@@ -94,7 +94,7 @@ def merge_staged_orders(run: Run) -> None:
 
 
 def merge_duplicate_customers(run: Run) -> None:
-    """Keep each email's oldest customer and give it all orders, as recorded in ``merged_customers``."""
+    """Merge the customers of each email into the oldest, as recorded in ``merged_customers``."""
     customers = run.tables.shop_customers
     merged = run.replace("merged_customers", ingestion.duplicate_customers(customers))
     orders = skew_join(run.tables.sale_orders, merged, "customer_id", "left")

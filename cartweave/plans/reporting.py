@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from cartweave.operators import (
-    attribution,
+    attribution_reports,
     daily_revenue,
     discovery,
     recommendation_reports,
@@ -65,13 +65,13 @@ def publish_new_products(
 
 def publish_treatment_report(run: Run, experiment: Experiment, scope: Scope = Scope()) -> None:
     """Write ``daily_treatment_report``, the sales credited to the visitors who see bundles."""
-    report = attribution.daily_treatment_report(in_scope(run.tables, scope), experiment)
+    report = attribution_reports.daily_treatment_report(in_scope(run.tables, scope), experiment)
     run.replace("daily_treatment_report", report)
 
 
 def publish_control_report(run: Run, experiment: Experiment, scope: Scope = Scope()) -> None:
     """Write ``daily_control_report``, the sales credited to the visitors who see no bundles."""
-    report = attribution.daily_control_report(in_scope(run.tables, scope), experiment)
+    report = attribution_reports.daily_control_report(in_scope(run.tables, scope), experiment)
     run.replace("daily_control_report", report)
 
 

@@ -1,7 +1,9 @@
 -- uses: sold_products
 WITH items AS (
     SELECT c.config_id, s.unique_order_id, min(p.internal_product_id) AS item
-    FROM configs c JOIN sold_products s USING (client_id) JOIN products p USING (feed_id, product_id)
+    FROM configs c
+    JOIN sold_products s USING (client_id)
+    JOIN products p USING (feed_id, product_id)
     GROUP BY c.config_id, s.unique_order_id, s.product_id
 ), pairs AS (
     SELECT config_id, unique_order_id, a.item AS a, b.item AS b

@@ -1,6 +1,7 @@
 -- uses: sold_products
 WITH wanted AS (
-    SELECT c.client_id, config_id, bundle_id, product_id, count(*) OVER (PARTITION BY bundle_id) AS size
+    SELECT c.client_id, config_id, bundle_id, product_id,
+           count(*) OVER (PARTITION BY bundle_id) AS size
     FROM bundles
     JOIN configs c USING (config_id)
     JOIN bundle_items USING (bundle_id)

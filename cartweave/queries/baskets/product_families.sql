@@ -3,7 +3,8 @@ WITH RECURSIVE seats AS (
     FROM bundles JOIN bundle_items USING (bundle_id)
     WHERE status_code = 1 AND internal_product_id IS NOT NULL
 ), links AS (
-    SELECT DISTINCT a.config_id, a.node, b.node AS neighbour FROM seats a JOIN seats b USING (bundle_id)
+    SELECT DISTINCT a.config_id, a.node, b.node AS neighbour
+    FROM seats a JOIN seats b USING (bundle_id)
 ), lowest(config_id, node, family_id) USING KEY (config_id, node) AS (
     SELECT DISTINCT config_id, node, node FROM seats
     UNION ALL

@@ -18,6 +18,7 @@ WITH RECURSIVE seats AS (
 SELECT DISTINCT client_id, visitor_id, shopper_id,
        count(DISTINCT customer_id) OVER shopper AS customers,
        count(DISTINCT visitor_id) OVER shopper AS visitors,
-       count(DISTINCT right(visitor_id, 1) IN ('7', '8', '9', 'f')) OVER shopper = 2 AS in_both_cohorts
+       count(DISTINCT right(visitor_id, 1) IN ('7', '8', '9', 'f')) OVER shopper = 2
+           AS in_both_cohorts
 FROM seats JOIN lowest USING (client_id, customer_id)
 WINDOW shopper AS (PARTITION BY client_id, shopper_id)

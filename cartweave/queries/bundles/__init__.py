@@ -26,7 +26,8 @@ def bundle_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text that an itemset must have to be recognised as each bundle."""
     tables = Tables.from_folder(spark, data_dir)
     signatures = itemsets.bundle_signatures(tables.bundle_items)
-    return tables.bundles.join(signatures, "bundle_id").select("bundle_id", "config_id", "signature")
+    signed = tables.bundles.join(signatures, "bundle_id")
+    return signed.select("bundle_id", "config_id", "signature")
 
 
 def match_existing_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,7 @@ def create_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generate_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every bundle after the staged itemsets were upserted as they are, with what happened to it."""
+    """Every bundle after the itemsets were upserted as staged, with what happened to it."""
     return _generated_catalog(rehearse(spark, data_dir, jobs.generate_bundles, run_time=AS_OF))
 
 
@@ -150,7 +151,8 @@ def offer_validity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _generated_catalog(after: Tables) -> DataFrame:
     changes = after.generated_bundles.select("bundle_id", "action", "fbp_id")
-    return _with_members(after.bundles.join(changes, "bundle_id", "left"), after.bundle_items).select(
+    catalog = after.bundles.join(changes, "bundle_id", "left")
+    return _with_members(catalog, after.bundle_items).select(
         F.coalesce("action", F.lit("kept")).alias("action"),
         F.coalesce("fbp_id", "bundle_id").alias("origin_id"),
         *after.bundles.columns,

@@ -24,7 +24,8 @@ LEFT JOIN refreshed USING (source, config_id, bundle_id)
 LEFT JOIN bundle_signatures USING (config_id, bundle_id)
 UNION ALL
 SELECT source, 'created', fbp_id,
-       (SELECT last_id FROM last_bundle_id) + row_number() OVER (PARTITION BY source ORDER BY fbp_id),
+       (SELECT last_id FROM last_bundle_id)
+           + row_number() OVER (PARTITION BY source ORDER BY fbp_id),
        config_id, 5, item_count, score, 1, NULL,
        (SELECT coalesce(string_agg(internal_product_id, ',' ORDER BY internal_product_id), '')
         FROM explode_itemsets e WHERE e.fbp_id = s.fbp_id)

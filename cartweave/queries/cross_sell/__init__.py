@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartweave.functions import catalog
-from cartweave.operators import recommendation_analysis, recommendation_reports, recommendations
+from cartweave.operators import (
+    recommendation_baskets,
+    recommendation_coverage,
+    recommendation_reports,
+    recommendations,
+)
 from cartweave.operators.entities import PRODUCT
 from cartweave.plans import reporting
 from cartweave.sources.scratch import materialize
@@ -60,20 +65,20 @@ def revenue_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each catalog product gets no suggestions, or that it does."""
-    return recommendation_analysis.catalog_coverage(Tables.from_folder(spark, data_dir))
+    return recommendation_coverage.catalog_coverage(Tables.from_folder(spark, data_dir))
 
 
 def price_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How coverage would change under other affordability limits."""
     tables = Tables.from_folder(spark, data_dir)
-    return recommendation_analysis.price_limit_sweep(tables, TRIAL_LIMITS)
+    return recommendation_coverage.price_limit_sweep(tables, TRIAL_LIMITS)
 
 
 def cart_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five add-ons for each logged cart."""
-    return recommendation_analysis.cart_recommendations(Tables.from_folder(spark, data_dir))
+    return recommendation_baskets.cart_recommendations(Tables.from_folder(spark, data_dir))
 
 
 def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often an order held a product that is suggested for its first line."""
-    return recommendation_analysis.recommendation_hit_rate(Tables.from_folder(spark, data_dir))
+    return recommendation_baskets.recommendation_hit_rate(Tables.from_folder(spark, data_dir))

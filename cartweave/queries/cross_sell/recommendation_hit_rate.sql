@@ -16,7 +16,8 @@ SELECT c.config_id, k,
        count(DISTINCT unique_order_id) AS order_count,
        count(DISTINCT unique_order_id) FILTER (rank IS NOT NULL) AS covered_orders,
        count(DISTINCT unique_order_id)
-           FILTER (rank <= k AND partner <> anchor AND list_contains(bought, partner)) AS hit_orders,
+           FILTER (rank <= k AND partner <> anchor AND list_contains(bought, partner))
+               AS hit_orders,
        hit_orders / nullif(covered_orders, 0) AS hit_rate
 FROM (SELECT config_id, client_id, unnest([1, 2, 3, 4, 5]) AS k FROM configs) c
 LEFT JOIN baskets b USING (client_id)

@@ -9,7 +9,8 @@ WITH weekly AS (
     SELECT w.*, coalesce(p.view_count, 0) AS previous_count, w.view_count - previous_count AS gain
     FROM weekly w
     LEFT JOIN weekly p
-      ON p.client_id = w.client_id AND p.product_id = w.product_id AND p.week_start = w.week_start - 7
+      ON p.client_id = w.client_id AND p.product_id = w.product_id
+     AND p.week_start = w.week_start - 7
 )
 SELECT client_id, week_start,
        CAST(row_number() OVER (PARTITION BY client_id, week_start ORDER BY gain DESC, product_id)

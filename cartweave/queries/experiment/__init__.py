@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartweave.functions.money import TOTAL, total
 from cartweave.functions.shoppers import cohort_of
-from cartweave.operators import attribution, entities, experiment_statistics
+from cartweave.operators import attribution, attribution_reports, entities, experiment_statistics
 from cartweave.operators.entities import ORDER, VISITOR
 from cartweave.plans import reporting
 from cartweave.queries.season import EXPERIMENT
@@ -79,7 +79,8 @@ def basket_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discount_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each attributed order's whole discount, split into the bundles' part and the rest."""
-    orders = attribution.attributed_order_amounts(Tables.from_folder(spark, data_dir), EXPERIMENT)
+    tables = Tables.from_folder(spark, data_dir)
+    orders = attribution_reports.attributed_order_amounts(tables, EXPERIMENT)
     rest = (F.col("total_discount") - F.col("bundle_discount")).cast(TOTAL)
     return orders.select(
         *_ATTRIBUTED_ORDER, "total_discount", "bundle_discount", rest.alias("rest"), "other_pct"
@@ -88,7 +89,8 @@ def discount_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attributed_order_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each attributed order's amount, with its discount split and prorated to that amount."""
-    orders = attribution.attributed_order_amounts(Tables.from_folder(spark, data_dir), EXPERIMENT)
+    tables = Tables.from_folder(spark, data_dir)
+    orders = attribution_reports.attributed_order_amounts(tables, EXPERIMENT)
     discounts = ["bundle_discount", "other_pct", "other_discount"]
     return orders.select(*_ATTRIBUTED_ORDER, "order_amount", "basket_total", *discounts)
 
@@ -108,7 +110,7 @@ def daily_control_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_order_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's attributed order value per transaction, net of discounts, for both cohorts."""
     treatment = daily_treatment_report(spark, data_dir)
-    return attribution.daily_order_values(treatment, daily_control_report(spark, data_dir))
+    return attribution_reports.daily_order_values(treatment, daily_control_report(spark, data_dir))
 
 
 def last_view_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

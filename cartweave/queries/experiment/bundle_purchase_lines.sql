@@ -12,5 +12,6 @@ WITH bought AS (
                    AND p.feed_id = c.feed_id AND p.client_id = c.client_id
     WHERE lower(i.product_name) LIKE '%zelquora%'
 )
-SELECT *, line_id = min(line_id) OVER (PARTITION BY config_id, unique_order_id, bundle_id) AS is_core
+SELECT *, line_id = min(line_id) OVER (PARTITION BY config_id, unique_order_id, bundle_id)
+    AS is_core
 FROM bought

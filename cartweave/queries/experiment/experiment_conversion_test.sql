@@ -18,7 +18,8 @@ SELECT client_id,
        count(*) FILTER (cohort = 'control' AND bought) AS control_buyers,
        CASE WHEN treatment_visitors > 0 AND control_visitors > 0 AND count(DISTINCT bought) = 2 THEN
            (treatment_buyers / treatment_visitors - control_buyers / control_visitors)
-           / sqrt(var_pop(CAST(bought AS INTEGER)) * (1 / treatment_visitors + 1 / control_visitors))
+           / sqrt(var_pop(CAST(bought AS INTEGER))
+               * (1 / treatment_visitors + 1 / control_visitors))
        END AS z_score
 FROM outcomes
 GROUP BY client_id

@@ -7,7 +7,8 @@ WITH viewers AS (
 ), carts AS (
     SELECT *, (SELECT min(r.search_date) FROM cohort_requests r
                WHERE r.client_id = v.client_id AND r.visitor_id = v.visitor_id
-                 AND lower(r.page_type) = 'checkout_cart' AND r.search_date >= v.viewed_at) AS carted_at
+                 AND lower(r.page_type) = 'checkout_cart'
+                 AND r.search_date >= v.viewed_at) AS carted_at
     FROM viewers v
 ), journeys AS (
     SELECT *, EXISTS (SELECT 1 FROM sale_orders o

@@ -1 +1 @@
-"""Short answers to everyday questions from support and merchandising, by the table they are about."""
+"""Short answers to everyday questions from support and merchandising."""

@@ -1,6 +1,7 @@
 WITH baskets AS (
     SELECT client_id, unique_order_id,
-           CAST(sum(CAST(product_price AS DECIMAL(20, 4)) * quantity) AS DECIMAL(28, 4)) AS basket_total
+           CAST(sum(CAST(product_price AS DECIMAL(20, 4)) * quantity) AS DECIMAL(28, 4))
+               AS basket_total
     FROM sale_orders JOIN order_items USING (unique_order_id)
     GROUP BY ALL
 )

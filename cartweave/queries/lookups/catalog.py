@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartweave.functions.catalog import effective_price, has_type, is_active, is_enabled, is_priced
+from cartweave.functions.catalog import (
+    PRICE_LIMIT,
+    effective_price,
+    has_type,
+    is_active,
+    is_enabled,
+    is_priced,
+)
 from cartweave.functions.money import or_zero, percentage
 from cartweave.functions.text import comma_list
 from cartweave.functions.times import audit_time
@@ -43,13 +50,13 @@ def bundle_idle_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bundle_price_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The affordability limit in force for each bundle; 0 if its config is unknown or sets none."""
-    tables, limit = Tables.from_folder(spark, data_dir), "affordability_upsell_price_limit"
-    bundles = tables.bundles.join(config_columns(tables.configs, limit), "config_id", "left")
-    return bundles.select("bundle_id", or_zero(limit).alias("price_limit"))
+    tables = Tables.from_folder(spark, data_dir)
+    bundles = tables.bundles.join(config_columns(tables.configs, PRICE_LIMIT), "config_id", "left")
+    return bundles.select("bundle_id", or_zero(PRICE_LIMIT).alias("price_limit"))
 
 
 def corrected_bundle_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bundles with their declared size set to the number of distinct members, if they have any."""
+    """The bundles, those with members having their declared size set to the real one."""
     tables = Tables.from_folder(spark, data_dir)
     sizes = members(tables.bundle_items).groupBy("bundle_id").count()
     return update_rows(tables.bundles, sizes.toDF("bundle_id", "product_count"), "bundle_id")
@@ -110,11 +117,12 @@ def never_ordered_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def shop_product_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """One SKU for each shop product id, and how many catalog rows have that id."""
     shop_products = Tables.from_folder(spark, data_dir).products.groupBy(SHOP_PRODUCT)
-    return shop_products.agg(F.min("product_sku").alias("product_sku"), F.count("*").alias("listings"))
+    any_sku = F.min("product_sku").alias("product_sku")
+    return shop_products.agg(any_sku, F.count("*").alias("listings"))
 
 
 def numeric_product_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shop product ids that are all digits, and whether a system that stores numbers keeps them."""
+    """The shop product ids that are all digits, and whether each survives storing as a number."""
     number = F.col("product_id").try_cast("long")
     survives = number.cast("string").eqNullSafe(F.col("product_id"))
     products = Tables.from_folder(spark, data_dir).products

@@ -72,7 +72,8 @@ def order_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with its customer's email, if it has a known customer."""
     tables = Tables.from_folder(spark, data_dir)
     emails = tables.shop_customers.select(F.col("id").alias("customer_id"), "email")
-    return tables.sale_orders.join(emails, "customer_id", "left").select(ORDER, "customer_id", "email")
+    orders = tables.sale_orders.join(emails, "customer_id", "left")
+    return orders.select(ORDER, "customer_id", "email")
 
 
 def customer_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +99,8 @@ def mailing_list(spark: SparkSession, data_dir: str) -> DataFrame:
         return latest_per_key(named, "email", "id").drop("id")
 
     tables = Tables.from_folder(spark, data_dir)
-    return upsert_rows(latest_names(tables.shop_customers), latest_names(tables.staged_orders), "email")
+    stored, uploaded = latest_names(tables.shop_customers), latest_names(tables.staged_orders)
+    return upsert_rows(stored, uploaded, "email")
 
 
 def order_line_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +118,8 @@ def order_line_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def brand_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All order lines that the experiment would take for its brand's."""
     lines = Tables.from_folder(spark, data_dir).order_items
-    return lines.where(mentions("product_name", EXPERIMENT.brand)).select("id", ORDER, "product_name")
+    of_brand = lines.where(mentions("product_name", EXPERIMENT.brand))
+    return of_brand.select("id", ORDER, "product_name")
 
 
 def above_average_baskets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 WITH marked AS (
     SELECT internal_product_id, price - special_price AS markdown,
-           CAST(markdown * 10000 AS HUGEINT) AS part, nullif(CAST(price * 10000 AS HUGEINT), 0) AS whole
+           CAST(markdown * 10000 AS HUGEINT) AS part,
+           nullif(CAST(price * 10000 AS HUGEINT), 0) AS whole
     FROM products
     WHERE special_price > 0
 )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartweave.functions.logic import holds
 from cartweave.functions.shoppers import bundles_shown
 from cartweave.functions.text import has_text
 from cartweave.functions.times import within
@@ -21,7 +22,7 @@ def experiment_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def unidentified_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests without a visitor, and whether each is anonymous rather than just unrecorded."""
     unidentified = _requests(spark, data_dir).where(~has_text("client_visitor_id"))
-    return unidentified.select("id", "client_id", is_anonymous().eqNullSafe(True).alias("anonymous"))
+    return unidentified.select("id", "client_id", holds(is_anonymous()).alias("anonymous"))
 
 
 def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,8 @@ def request_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each shop's requests carry each field, to spot a broken integration."""
     fields = ("search_date", "client_visitor_id", "product_ids", "page_type")
     filled = (F.count(name).alias(f"with_{name}") for name in fields)
-    return _requests(spark, data_dir).groupBy("client_id").agg(F.count("*").alias("requests"), *filled)
+    shops = _requests(spark, data_dir).groupBy("client_id")
+    return shops.agg(F.count("*").alias("requests"), *filled)
 
 
 def visitor_suffixes(spark: SparkSession, data_dir: str) -> DataFrame:

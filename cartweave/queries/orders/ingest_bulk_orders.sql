@@ -11,7 +11,8 @@ WITH customers AS (
     SELECT client_id, client_order_id, TRUE FROM added_orders
 ), lines AS (
     SELECT client_id, attached, CAST(product_price AS DECIMAL(20, 4)) * quantity AS total
-    FROM (SELECT DISTINCT * FROM staged_items) LEFT JOIN all_orders USING (client_id, client_order_id)
+    FROM (SELECT DISTINCT * FROM staged_items)
+    LEFT JOIN all_orders USING (client_id, client_order_id)
 )
 SELECT client_id,
        (SELECT count(*) FROM new_customers WHERE client_id = c.client_id) AS customers_added,
@@ -21,6 +22,7 @@ SELECT client_id,
        (SELECT count(attached) FROM lines WHERE client_id = c.client_id) AS lines_added,
        (SELECT CAST(coalesce(sum(total), 0) AS DECIMAL(28, 4))
         FROM lines WHERE client_id = c.client_id AND attached) AS line_value,
-       (SELECT count(*) FROM lines WHERE client_id = c.client_id AND attached IS NULL) AS orphan_lines
+       (SELECT count(*) FROM lines WHERE client_id = c.client_id
+       AND attached IS NULL) AS orphan_lines
 FROM (SELECT client_id FROM staged_orders UNION SELECT client_id FROM staged_items) c
 WHERE client_id IS NOT NULL

@@ -13,8 +13,10 @@ WITH uploads AS (
     UNION ALL
     SELECT 'kept', unique_order_id, * FROM sale_orders ANTI JOIN updated USING (unique_order_id)
     UNION ALL
-    SELECT 'inserted', u.id, (SELECT last_id FROM last_order_id) + row_number() OVER (ORDER BY u.id),
-           (SELECT coalesce(min(c.id), 0) FROM shop_customers c WHERE lower(c.email) = lower(u.email)),
+    SELECT 'inserted', u.id, (SELECT last_id FROM last_order_id)
+               + row_number() OVER (ORDER BY u.id),
+           (SELECT coalesce(min(c.id), 0) FROM shop_customers c
+            WHERE lower(c.email) = lower(u.email)),
            u.* EXCLUDE (id, email, name, first_name, last_name)
     FROM uploads u ANTI JOIN sale_orders USING (client_id, client_order_id)
 )

@@ -9,7 +9,8 @@ SELECT id, client_id, client_order_id,
                         WHERE o.client_id = s.client_id AND o.client_order_id = s.client_order_id)
                THEN 'loaded_before'
            WHEN NOT EXISTS (SELECT 1 FROM staged_items i
-                            WHERE i.client_id = s.client_id AND i.client_order_id = s.client_order_id)
+                            WHERE i.client_id = s.client_id
+                              AND i.client_order_id = s.client_order_id)
                THEN 'no_lines'
            WHEN EXISTS (SELECT 1 FROM staged_items i
                         WHERE i.client_id = s.client_id AND i.client_order_id = s.client_order_id

@@ -14,7 +14,7 @@ def refresh_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, data_dir)
     before = warehouse.execute(reporting.build_daily_revenue, "rehearsal").daily_revenue
     after = warehouse.execute(reporting.refresh_daily_revenue, "rehearsal").daily_revenue
-    before = before.withColumnsRenamed({"order_count": "orders_before", "revenue": "revenue_before"})
+    before = before.toDF(*SHOP_DAY, "orders_before", "revenue_before")
     return before.join(after, SHOP_DAY, "full").fillna(0)
 
 

@@ -7,7 +7,8 @@ WITH offered AS (
     SELECT client_id, bundle_id, lower(visitor_id) AS visitor, order_time
     FROM accepted_orders JOIN bundle_orders USING (client_order_id)
 )
-SELECT b.bundle_id, config_id, count(DISTINCT o.id) AS offers, count(DISTINCT o.visitor) AS visitors,
+SELECT b.bundle_id, config_id, count(DISTINCT o.id) AS offers,
+       count(DISTINCT o.visitor) AS visitors,
        count(DISTINCT p.visitor) AS buyers, buyers / nullif(visitors, 0) AS conversion
 FROM bundles b
 LEFT JOIN configs c USING (config_id)

@@ -17,6 +17,7 @@ WITH per_order AS (
     GROUP BY client_id, coupon
 )
 SELECT * EXCLUDE (part, whole),
-       CAST(CAST(sign(whole) * ((2000000 * part + abs(whole)) // (2 * abs(whole))) AS DECIMAL(28, 0))
+       CAST(CAST(sign(whole) * ((2000000 * part + abs(whole)) // (2 * abs(whole)))
+           AS DECIMAL(28, 0))
             * 0.0001 AS DECIMAL(28, 4)) AS other_pct
 FROM per_coupon

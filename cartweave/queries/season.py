@@ -4,10 +4,10 @@ from datetime import datetime, timedelta
 
 from cartweave.settings import Experiment
 
-# The moment at which the season is reviewed and its jobs are taken to run.
+# The end of the season, when its jobs are taken to run.
 AS_OF = datetime(2017, 1, 15)
 LAST_WEEK = AS_OF - timedelta(weeks=1)
-# Models learn from what happened before this moment and are judged on the rest.
+# Models learn from what happened before this moment and are measured on the rest.
 HOLDOUT_FROM = datetime(2017, 1, 1)
 
 EXPERIMENT = Experiment(

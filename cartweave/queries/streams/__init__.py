@@ -50,7 +50,8 @@ def stream_upload_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_offer_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with the bundle offers that its visitor saw in the day before."""
-    after = _replay(spark, data_dir, sales.start_offer_attribution, "bundle_requests", "sale_orders")
+    streamed = "bundle_requests", "sale_orders"
+    after = _replay(spark, data_dir, sales.start_offer_attribution, *streamed)
     return after[sales.OFFER_MATCHES]
 
 

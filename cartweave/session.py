@@ -8,6 +8,11 @@ TUNING = {
     # Adaptive execution sizes shuffle partitions and splits the hot keys of joins.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The streaming jobs keep state for every key ever seen, which is too much for the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every expression slows the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job has more generated classes than the default cache holds, and iterations reuse them.

@@ -1,12 +1,19 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartweave.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_own_copies: ContextVar[list[str]] = ContextVar("own_copies")
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing uses yet, in the cluster's checkpoint folder."""
@@ -22,9 +29,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
     rows.write.parquet(path)
+    _own_copies.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_copies(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the copies that :func:`materialize` made in it."""
+    token = _own_copies.set([])
+    try:
+        yield
+    finally:
+        made_here = _own_copies.get()
+        _own_copies.reset(token)
+        for copy in made_here:
+            file_system, location = files.resolve(spark, copy)
+            file_system.delete(location, True)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)

@@ -12,7 +12,7 @@ from cartweave.sources.schemas import SCHEMAS
 
 
 def find_tables(spark: SparkSession, folder: str) -> dict[str, StoredTable]:
-    """The base tables called ``<table>.parquet`` in a folder or, in a warehouse, the published ones."""
+    """The base tables called ``<table>.parquet`` in a folder, or a warehouse's published tables."""
     folder = files.absolute(spark, folder)
     present = set(files.list_names(spark, folder))
     plain = {

@@ -33,10 +33,13 @@ def read_uploads(spark: SparkSession, folder: str, schema: StructType) -> DataFr
     An unreadable value is null. A file whose header does not match the schema fails the read,
     since its values would land in the wrong columns.
     """
-    as_text = StructType([StructField(name, StringType()) for name in (*schema.names, WHOLE_RECORD)])
+    names = [*schema.names, WHOLE_RECORD]
+    as_text = StructType([StructField(name, StringType()) for name in names])
     # Spark reads quoted empty fields as null too, unless null is given a spelling of its own.
     reader = spark.read.options(**_DIALECT, nullValue=uuid4().hex, multiLine=True)
-    records = reader.csv(folder, as_text, enforceSchema=False, columnNameOfCorruptRecord=WHOLE_RECORD)
+    records = reader.csv(
+        folder, as_text, enforceSchema=False, columnNameOfCorruptRecord=WHOLE_RECORD
+    )
 
     values = {field.name: F.col(field.name).try_cast(field.dataType) for field in schema}
     lost = {name: F.when(value.isNull(), F.col(name)) for name, value in values.items()}

@@ -3,7 +3,7 @@
 Parquet has no transactions, and the jobs change several tables that refer to each other. So a run
 writes only new folders, and then publishes one small manifest that lists the folders of every
 table. A run that stops early has changed nothing that readers can see, and a run that was
-published is not repeated. Nothing is ever overwritten or deleted.
+published is not repeated. No table is ever overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -16,11 +16,10 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartweave.operators.relational.changes import conform
 from cartweave.sources import files
 from cartweave.sources.manifests import Manifest, StoredTable, add_manifest, latest_manifest
-from cartweave.sources.schemas import SCHEMAS
-from cartweave.sources.scratch import scratch_path
+from cartweave.sources.schemas import SCHEMAS, conform
+from cartweave.sources.scratch import scratch_path, temporary_copies
 from cartweave.sources.tables import Tables, find_tables
 
 # How many of each job's latest run ids are recognised when they are submitted again.
@@ -113,7 +112,8 @@ class Warehouse:
             return False
         run = Run(self.spark, self.root, start)
         try:
-            steps(run)
+            with temporary_copies(self.spark):
+                steps(run)
             self._publish(run, start, job_name, run_id)
         except Exception:
             _log.error("run %s of %s failed; it is safe to submit it again", run_id, job_name)

@@ -83,7 +83,9 @@ def start_bundle_sales(
         totals = (
             SALES.resolve(matching(run.tables[SALES.name], changed, "bundle_id"))
             .groupBy("bundle_id")
-            .agg(F.count("*").alias("sale_count"), total_or_zero("discount").alias("discount_total"))
+            .agg(
+                F.count("*").alias("sale_count"), total_or_zero("discount").alias("discount_total")
+            )
         )
         BUNDLE_TOTALS.upsert(run, bundles.join(totals, "bundle_id"))
 

@@ -67,7 +67,7 @@ def _sessions_near(changes: DataFrame, spans: DataFrame, gap: timedelta) -> Data
 
 
 def _session_changes(spans: DataFrame, gap: timedelta) -> DataFrame:
-    """The sessions that new spans create or alter, and the removal of stored ones that they absorb."""
+    """The sessions that new spans create or alter, and removals of those that they absorb."""
     in_order = Window.partitionBy(VISITOR).orderBy("session_start", "is_new")
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = reached.isNull() | (F.col("session_start") > reached + duration(gap))

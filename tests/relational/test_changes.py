@@ -11,7 +11,8 @@ def table(spark):
 
 
 def test_inserted_rows_take_the_tables_columns_and_types(spark, table):
-    grown = changes.insert_rows(table, frame(spark, [("7", 1, "x")], "n string, id int, extra string"))
+    loose = frame(spark, [("7", 1, "x")], "n string, id int, extra string")
+    grown = changes.insert_rows(table, loose)
     assert grown.dtypes == table.dtypes
     assert rows(grown.where("id = 1")) == [(1, None, 7), (1, "a", 10)]
 

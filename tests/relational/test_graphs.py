@@ -16,7 +16,7 @@ def as_rows(spark, groups):
 
 def random_groups(seed, count=60, nodes=70):
     chance = random.Random(seed)
-    return {(id_ % 2, id_): chance.sample(range(nodes), chance.randint(1, 3)) for id_ in range(count)}
+    return {(n % 2, n): chance.sample(range(nodes), chance.randint(1, 3)) for n in range(count)}
 
 
 def link_weights(groups):
@@ -39,7 +39,8 @@ def test_components_stay_within_their_scope_and_follow_a_long_chain(spark):
     chain = {(2, 1000 + step): [step, step + 1] for step in range(300)}
     groups = random_groups(1) | chain
     found = graphs.connected_components(as_rows(spark, groups))
-    assert rows(found, "scope", "node", "component", "component_size") == expected_components(groups)
+    labels = rows(found, "scope", "node", "component", "component_size")
+    assert labels == expected_components(groups)
 
 
 def test_nodes_without_links_are_components_of_their_own(spark):
@@ -66,4 +67,5 @@ def test_pagerank_matches_the_iteration_over_all_links(spark, widest):
 def test_neighbours_in_several_groups_count_once(spark):
     groups = random_groups(3, nodes=20) | {(0, 500): range(5, 400)}
     found = graphs.neighbour_counts(as_rows(spark, groups)).where("neighbours > 0")
-    assert rows(found) == sorted((*node, len(links)) for node, links in link_weights(groups).items())
+    expected = [(*node, len(links)) for node, links in link_weights(groups).items()]
+    assert rows(found) == sorted(expected)

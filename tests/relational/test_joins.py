@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,6 +75,22 @@ def test_tiled_join_shares_a_large_group_among_tasks(spark):
     assert max(per_task) < sum(per_task) / 2
 
 
+@pytest.mark.parametrize("max_fan_out", [100, 2])
+def test_triangle_join_is_the_same_either_way_around(spark, max_fan_out):
+    chance = random.Random(1)
+
+    def side(ddl):
+        keys = [0, 0, 0, 1, 2, 3, 4, 5, None]
+        return frame(spark, {(chance.choice(keys), chance.choice(keys)) for _ in range(40)}, ddl)
+
+    orders, links, offers = side("n long, v long"), side("n long, b long"), side("v long, b long")
+    found = joins.triangle_join(
+        orders, links, offers, to_links="n", to_targets="v", between="b", max_fan_out=max_fan_out
+    )
+    expected = orders.join(links, "n").join(offers, ["v", "b"])
+    assert rows(found, *expected.columns) == rows(expected) != []
+
+
 def test_only_a_table_below_the_limit_is_broadcast(left, right):
     stored = materialize(right)
     assert "BroadcastHashJoin" in final_plan(left.join(joins.broadcast_if_small(stored), "k"))

@@ -73,6 +73,7 @@ def test_running_totals_carry_over_from_slice_to_slice(table, records):
 
 
 def test_latest_per_key_keeps_the_whole_row_with_its_nulls(spark):
-    versions = frame(spark, [(1, "a", "old"), (2, "a", None), (3, None, "x")], "id long, k string, v string")
+    values = [(1, "a", "old"), (2, "a", None), (3, None, "x")]
+    versions = frame(spark, values, "id long, k string, v string")
     latest = ordering.latest_per_key(versions, "k", "id")
     assert rows(latest) == [(2, "a", None), (3, None, "x")]

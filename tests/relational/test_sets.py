@@ -27,7 +27,8 @@ def as_rows(spark, by_id, name="set_id"):
 
 
 def test_fingerprints_ignore_order_count_repeats_and_agree_with_arrays(spark):
-    groups = frame(spark, enumerate([[1, 2], [2, 1], [1, 2, 2], [3], [0, 3]]), "g long, items array<long>")
+    values = enumerate([[1, 2], [2, 1], [1, 2, 2], [3], [0, 3]])
+    groups = frame(spark, values, "g long, items array<long>")
     exploded = groups.select("g", F.explode("items").alias("item"))
     of_rows = rows(exploded.groupBy("g").agg(sets.fingerprint("item")))
     assert of_rows == rows(groups.select("g", sets.array_fingerprint(F.col("items"))))
@@ -64,16 +65,17 @@ def test_similarity_join_misses_no_pair(spark, threshold):
     ("min_support", "max_size", "tile_rows"), [(2, 3, 256), (2, 3, 3), (3, 4, 3), (1, 2, 3)]
 )
 def test_frequent_sets_count_large_baskets_like_any_other(spark, min_support, max_size, tile_rows):
-    baskets = random_sets(4, 60) | {(0, 1000): frozenset(range(30)), (0, 1002): frozenset(range(9, 18))}
+    baskets = random_sets(4, 60) | {(0, 1000): range(30), (0, 1002): range(9, 18)}
     counts = Counter(
         (scope, items)
         for (scope, _), basket in baskets.items()
         for size in range(2, max_size + 1)
         for items in combinations(sorted(basket), size)
     )
-    expected = sorted((scope, list(items), n) for (scope, items), n in counts.items() if n >= min_support)
+    expected = [(scope, list(items), n) for (scope, items), n in counts.items() if n >= min_support]
     table = as_rows(spark, baskets, "basket")
-    assert rows(cooccurrence.frequent_sets(table, "scope", min_support, max_size, tile_rows)) == expected
+    found = cooccurrence.frequent_sets(table, "scope", min_support, max_size, tile_rows)
+    assert rows(found) == sorted(expected)
 
 
 def test_a_giant_basket_is_never_paired_with_itself(spark):

@@ -8,14 +8,14 @@ from tests.support.results import frame, in_order, rows
 from tests.support.shop import at
 
 DDL = "id long, k string, t timestamp_ntz"
+KEYS = ["hot", "hot", "hot", "a", "b"]
 
 
 def random_events(seed, count):
     """Events on a ten-minute grid, so that ties and exact gaps are common."""
     chance = random.Random(seed)
     return [
-        (id_, chance.choice(["hot", "hot", "hot", "a", "b"]), at(minutes=10 * chance.randint(0, 150)))
-        for id_ in range(count)
+        (id_, chance.choice(KEYS), at(minutes=10 * chance.randint(0, 150))) for id_ in range(count)
     ]
 
 

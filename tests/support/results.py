@@ -63,5 +63,6 @@ def assert_matches_statement(spark: SparkSession, query, folder: Path | str) ->
     expected = in_order(cursor.fetchall())
     assert len(actual) == len(expected)
     for row, wanted in zip(actual, expected):
-        assert row == tuple(pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in wanted)
+        close = (pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in wanted)
+        assert row == tuple(close)
     return len(actual)

@@ -1,4 +1,4 @@
-"""A builder of small base tables. Every name, email and visitor id in it is made up for the tests."""
+"""A builder of small base tables. All its names and visitor ids are made up for the tests."""
 
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -107,11 +107,14 @@ class Shop:
         header = _header(number) | values
         self.add("staged_orders", **header)
         for columns in lines:
-            self.add("staged_items", client_id=header["client_id"], client_order_id=number, **columns)
+            shop_order = {"client_id": header["client_id"], "client_order_id": number}
+            self.add("staged_items", **shop_order, **columns)
 
     def checkout(self, order_id: int, bundle_id: int, discount=0) -> None:
         number = f"O{order_id}"
-        self.add("bundle_orders", client_order_id=number, bundle_id=bundle_id, discount_amount=discount)
+        self.add(
+            "bundle_orders", client_order_id=number, bundle_id=bundle_id, discount_amount=discount
+        )
 
     def view(self, product: int, visitor: str | None = TREATED, time=NOON, **values) -> None:
         defaults = {
@@ -120,7 +123,8 @@ class Shop:
             "bundle_id_list": "" if visitor == CONTROLLED else "1",
             "page_type": "catalog_product_view",
         }
-        self.add("bundle_requests", client_visitor_id=visitor, search_date=time, **defaults | values)
+        given = {"client_visitor_id": visitor, "search_date": time}
+        self.add("bundle_requests", **defaults | given | values)
 
     def folder(self) -> str:
         """Write the tables as they stand to a new folder."""

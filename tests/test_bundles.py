@@ -30,7 +30,8 @@ def test_only_the_exact_signature_matches_and_the_oldest_twin_wins(shop):
     misses = ["10,2", "2,10,", "2, 10", "02,10", "2,x,10", "", None]
     for fbp_id, text in enumerate([*matches, *misses]):
         shop.itemset(fbp_id, text, existing_bundle_id=99)
-    tagged = rows(shop.ask(bundles.match_staged_itemsets), "frequent_item_set", "existing_bundle_id")
+    staged = shop.ask(bundles.match_staged_itemsets)
+    tagged = rows(staged, "frequent_item_set", "existing_bundle_id")
     assert dict(tagged) == matches | dict.fromkeys(misses, 99)
 
 
@@ -39,7 +40,7 @@ def test_matching_one_config_leaves_the_others_and_their_rules_alone(shop):
         shop.bundle(config, [1, 2], config_id=config)
         shop.itemset(config, "1,2", config_id=config)
     shop.itemset(1, "3,4")
-    only_matched = dict.fromkeys([CONFIG, 101], lambda staged: staged.dropna(subset="existing_bundle_id"))
+    only_matched = dict.fromkeys([CONFIG, 101], lambda staged: staged.dropna())
     after = shop.run(jobs.match_staged_itemsets, config_id=CONFIG, rules=only_matched)
     assert rows(after.itemsets, "fbp_id", "existing_bundle_id") == [(CONFIG, CONFIG), (101, None)]
 
@@ -119,7 +120,8 @@ def test_a_clone_loses_missing_members_but_keeps_its_declared_size(shop):
     shop.bundle(2, [2, 3])
     shop.bundle(3, [1, 2], status_code=0)
     after = shop.run(jobs.clone_bundles, config_id=101, source_config_id=CONFIG, feed_id=11)
-    assert rows(after.bundles.where("config_id = 101"), "bundle_id", "product_count") == [(4, 4), (5, 2)]
+    copies = after.bundles.where("config_id = 101")
+    assert rows(copies, "bundle_id", "product_count") == [(4, 4), (5, 2)]
     assert (members(after, 4), members(after, 5)) == ([11, 12], [])
 
 

@@ -32,14 +32,16 @@ def test_a_job_takes_its_settings_field_by_field(shop, published):
         "--requests-from 2016-12-01 --requests-until 2017-01-01 "
         "--orders-from 2016-12-10T12:00 --orders-until 2017-01-01"
     )
-    assert rows(after.daily_control_report, "day_label", "total_order_amount") == [("11 Dec 16", 10)]
+    report = rows(after.daily_control_report, "day_label", "total_order_amount")
+    assert report == [("11 Dec 16", 10)]
 
 
 def test_a_query_reads_what_a_staged_job_published(spark, shop, published, tmp_path):
     shop.itemset(1, "1,2")
     shop.itemset(2, "1,2,3", item_count=3)
-    published(f"job refresh-bundle-catalog --inputs {shop.folder()} --run-id today --max-items 100=2")
-    main(f"query bundle-signatures --inputs {tmp_path}/warehouse --output {tmp_path}/report".split())
+    published(f"job refresh-bundle-catalog --inputs {shop.folder()} --run-id 1 --max-items 100=2")
+    folders = ["--inputs", f"{tmp_path}/warehouse", "--output", f"{tmp_path}/report"]
+    main(["query", "bundle-signatures", *folders])
     assert column(spark.read.parquet(f"{tmp_path}/report"), "signature") == ["1,2"]
 
 

@@ -42,7 +42,8 @@ def test_the_report_for_one_config_keeps_the_most_viewed(shop):
         shop.view(product, visitor=None)
     scope = Scope(CLIENT, CONFIG, FEED)
     after = shop.run(reporting.publish_new_products, created_since=NOON, scope=scope, limit=2)
-    assert rows(after.new_unbundled_products) == [(CONFIG, 1, "N3", "/3", 2), (CONFIG, 2, "N1", "/1", 1)]
+    report = rows(after.new_unbundled_products)
+    assert report == [(CONFIG, 1, "N3", "/3", 2), (CONFIG, 2, "N1", "/1", 1)]
 
 
 def test_a_trend_is_measured_against_the_week_directly_before(shop):

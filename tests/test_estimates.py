@@ -61,7 +61,8 @@ def test_visitor_sketches_outlive_the_log(shop):
 def test_heavy_visitors_are_told_from_a_long_tail(spark):
     visitor = "CASE WHEN id % 100 = 0 THEN 'edge' WHEN id % 250 = 1 THEN 'light' "
     visitor += "WHEN id % 5 = 2 THEN 'crawler' ELSE string(id) END"
-    found = rows(sketches.heavy_visitors(requests_of(spark, 300_000, visitor)), "visitor_id", "requests")
+    heavy = sketches.heavy_visitors(requests_of(spark, 300_000, visitor))
+    found = rows(heavy, "visitor_id", "requests")
     assert dict(found) == pytest.approx({"crawlera": 60_000, "edgea": 3_000}, abs=1_500)
 
 
@@ -106,13 +107,15 @@ def test_the_interval_is_close_to_resampling_single_visitors_and_repeatable(spar
     chance, means = np.random.default_rng(1), {}
     for client, is_control, amounts, orders in arms.fetchall():
         weights = chance.multinomial(len(orders), np.full(len(orders), 1 / len(orders)), size=4000)
-        means[client, is_control] = sum(amounts) / sum(orders), weights @ amounts / (weights @ orders)
+        draws = weights @ amounts / (weights @ orders)
+        means[client, is_control] = sum(amounts) / sum(orders), draws
 
     found = rows(estimates.bootstrap_aov_interval(spark, str(samples / "sf0.1")))
     large = [row for row in found if (row[0], True) in means]
     assert large
     for client, difference, *bounds in large:
-        (treated, treated_draws), (control, control_draws) = means[client, False], means[client, True]
+        treated, treated_draws = means[client, False]
+        control, control_draws = means[client, True]
         low, high = np.quantile(treated_draws - control_draws, [0.025, 0.975])
         assert difference == pytest.approx(treated - control)
         assert bounds == pytest.approx([low, high], abs=0.1 * (high - low))

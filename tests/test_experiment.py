@@ -63,7 +63,8 @@ def test_an_unviewed_line_counts_once_for_each_of_its_bundles(shop):
     shop.order(1, line(1, 10, quantity=3))
     shop.checkout(1, 1)
     shop.checkout(1, 2)
-    labels = rows(shop.ask(experiment.core_item_labels), "bundle_label", "quantity", "is_core_product")
+    labelled = shop.ask(experiment.core_item_labels)
+    labels = rows(labelled, "bundle_label", "quantity", "is_core_product")
     assert labels == [("1", 1, "Yes")] * 2 + [("2", 1, "Yes")] * 2
     assert rows(shop.ask(experiment.daily_treatment_report), *DAILY_AMOUNTS) == [(20, 20, 40)]
 
@@ -96,7 +97,8 @@ def test_the_last_view_must_lie_in_the_week_up_to_the_order(shop):
     shop.view(2, time=at(days=-7, microseconds=-1))
     shop.view(3)
     shop.view(3, bundle_id_list=None)
-    credited = rows(shop.ask(experiment.last_view_attribution), "line_id", "request_id", "bundles_shown")
+    lines = shop.ask(experiment.last_view_attribution)
+    credited = rows(lines, "line_id", "request_id", "bundles_shown")
     assert credited == [(1, 1, True), (2, None, None), (3, 5, False)]
 
 
@@ -104,7 +106,8 @@ def test_equal_amounts_have_a_lift_but_no_t_statistic(shop, many_tasks):
     for order in range(14):
         visitor, amount = [(TREATED, "0.3"), (CONTROLLED, "0.1")][order % 2]
         shop.order(order, visitor_id=visitor, order_amount=amount)
-    assert rows(shop.ask(experiment.experiment_aov_lift), "lift", "welch_t") == [(pytest.approx(2), None)]
+    comparison = shop.ask(experiment.experiment_aov_lift)
+    assert rows(comparison, "lift", "welch_t") == [(pytest.approx(2), None)]
 
 
 def test_funnel_steps_count_only_in_order(shop):

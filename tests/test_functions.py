@@ -72,7 +72,8 @@ def test_spaces_are_halved_in_one_pass(spark):
 
 def test_a_brand_is_plain_text_and_not_a_pattern(spark):
     names = [("New 100% Pure",), ("1000 pure",)]
-    assert evaluate(spark, names, "name string", text.mentions("name", "100% PURE")) == [True, False]
+    found = evaluate(spark, names, "name string", text.mentions("name", "100% PURE"))
+    assert found == [True, False]
 
 
 def test_time_arithmetic_ignores_the_sessions_daylight_saving(spark):

@@ -37,8 +37,9 @@ def test_customers_buy_their_recommendations_far_more_often_than_chance(spark, s
         WHERE customer_id > 0 AND product_id IS NOT NULL AND order_time {} DATE '2017-01-01'
     """
     database = connect(samples / "sf0.1")
-    past, future = (grouped(database.execute(purchases.format(op)).fetchall()) for op in ("<", ">="))
-    catalogs = grouped((client, None, product) for (client, _), own in past.items() for product in own)
+    past = grouped(database.execute(purchases.format("<")).fetchall())
+    future = grouped(database.execute(purchases.format(">=")).fetchall())
+    catalogs = grouped((client, None, item) for (client, _), own in past.items() for item in own)
     result = full_size(spark, samples, models.learn_customer_recommendations)
     advice = grouped(result[["client_id", "customer_id", "product_id"]].itertuples(index=False))
     hits = expected_by_chance = 0
@@ -88,7 +89,9 @@ def test_browsing_neighbours_share_later_orders_far_more_often_than_chance(spark
     together = grouped((c, a, b) for c, a, b in pairs.fetchall() if {(c, a), (c, b)} <= products)
     sizes = Counter(client for client, _ in products)
     hits = sum(bool(neighbours[product] & others) for product, others in together.items())
-    by_chance = sum(chance_of_a_hit(sizes[c] - 1, len(others)) for (c, _), others in together.items())
+    by_chance = sum(
+        chance_of_a_hit(sizes[client] - 1, len(others)) for (client, _), others in together.items()
+    )
     assert hits > 3 * by_chance
 
 

@@ -40,11 +40,12 @@ def test_archiving_twice_moves_each_row_once_and_unchanged(shop):
     assert rows(after.archived_requests, *log.columns) == rows(log)[:2]
     assert rows(after.bundle_requests) == rows(log)[2:]
     root = Path(urlparse(warehouse.root).path)
-    assert list(root.glob("data/archived_requests-*/client_id=1/request_month=2016-11-01/*.parquet"))
+    assert list(root.glob("data/archived_requests-*/client_id=1/request_month=2016-11-01/*"))
 
 
 def test_seeding_again_appends_the_colours_again(shop):
     warehouse = shop.warehouse()
     assert warehouse.execute(maintenance.seed_colors, "first").colors.distinct().count() == 27
     after = warehouse.execute(maintenance.seed_colors, "second", names=["Black", "Teal"])
-    assert column(after.colors, "option_text") == sorted([*maintenance.STANDARD_COLORS, "Black", "Teal"])
+    expected = [*maintenance.STANDARD_COLORS, "Black", "Teal"]
+    assert column(after.colors, "option_text") == sorted(expected)

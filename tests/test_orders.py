@@ -5,8 +5,8 @@ from decimal import Decimal
 
 import pytest
 
-from cartweave.plans import orders as jobs
 from cartweave.plans import reporting
+from cartweave.plans import orders as jobs
 from cartweave.queries import orders, sales
 from tests.support.results import column, contents, rows
 from tests.support.shop import CLIENT, at, line
@@ -15,7 +15,8 @@ from tests.support.shop import CLIENT, at, line
 def test_a_customer_without_an_email_blocks_nobody(shop):
     shop.add("shop_customers", id=7, email=None)
     shop.add("shop_customers", id=3, email="Known@example.com")
-    for email, name in [("b@x", "old"), ("B@x", "B   Two"), ("a@x", None), ("known@example.com", "K")]:
+    names = {"b@x": "old", "B@x": "B   Two", "a@x": None, "known@example.com": "K"}
+    for email, name in names.items():
         shop.upload("N1", email=email, name=name)
     added = rows(shop.ask(orders.ingest_customers), "id", "email", "name")
     assert added == [(8, "a@x", None), (9, "B@x", "B  Two")]
@@ -32,7 +33,8 @@ def test_loading_one_client_links_its_rows_and_leaves_the_others_staged(shop):
     assert rows(after.shop_customers, "id", "email") == [(1, "own@x")]
     loaded = rows(after.sale_orders, "unique_order_id", "client_order_id", "customer_id")
     assert loaded == [(1, "N1", 1), (2, "N2", 0)]
-    assert rows(after.order_items, "id", "unique_order_id", "product_id") == [(1, 1, "P1"), (2, 2, "P2")]
+    lines = rows(after.order_items, "id", "unique_order_id", "product_id")
+    assert lines == [(1, 1, "P1"), (2, 2, "P2")]
     assert rows(after.load_summary) == [(CLIENT, 1, 2, 1, 2, 17, 1)]
     assert column(after.staged_orders, "client_id") == [None, 2]
     assert column(after.staged_items, "client_id") == [None, 2]
@@ -43,7 +45,8 @@ def test_lines_go_to_every_load_of_their_order(shop):
     shop.add("order_items", unique_order_id=2, **line(9))
     shop.upload("O1", line(1))
     after = shop.run(jobs.ingest_bulk_orders)
-    assert rows(after.order_items, "unique_order_id", "product_id") == [(1, "P1"), (2, "P9"), (3, "P1")]
+    lines = rows(after.order_items, "unique_order_id", "product_id")
+    assert lines == [(1, "P1"), (2, "P9"), (3, "P1")]
 
 
 def test_each_upload_gets_the_first_verdict_that_applies(shop):
@@ -57,8 +60,11 @@ def test_each_upload_gets_the_first_verdict_that_applies(shop):
     shop.upload("N2")
     shop.upload("N3", line(1), line(2, quantity=None))
     shop.upload("N1", line(1, price=0))
-    verdicts = [verdict for _, verdict in rows(shop.ask(orders.validate_staged_uploads), "id", "verdict")]
-    expected = "no_client no_order_id no_time bad_amount superseded loaded_before no_lines bad_line ok"
+    checked = rows(shop.ask(orders.validate_staged_uploads), "id", "verdict")
+    verdicts = [verdict for _, verdict in checked]
+    expected = (
+        "no_client no_order_id no_time bad_amount superseded loaded_before no_lines bad_line ok"
+    )
     assert verdicts == expected.split()
 
 
@@ -67,7 +73,8 @@ def test_merging_updates_an_order_in_place_even_to_null(shop):
     shop.order(2, customer_id=6)
     for number in ("O1", "O2", "N1", "N1", None):
         shop.upload(number)
-    merged = rows(shop.ask(orders.merge_staged_orders), "unique_order_id", "action", "origin_id", "customer_id")
+    columns = ["unique_order_id", "action", "origin_id", "customer_id"]
+    merged = rows(shop.ask(orders.merge_staged_orders), *columns)
     assert merged == [(1, "updated", 1, 5), (2, "kept", 2, 6), (3, "inserted", 4, 0)]
 
 
@@ -113,7 +120,8 @@ def test_uploads_move_and_cancel_revenue_and_can_be_applied_again(shop):
 def test_line_discounts_add_up_to_the_orders_discount(shop):
     shop.order(1, line(1), line(2, quantity=-1), line(3), line(4), discount_amount=-1)
     shop.order(2, line(1, price=None), discount_amount=5)
-    shares = [share for _, share in rows(shop.ask(sales.line_discount_allocation), "line_id", "line_discount")]
+    lines = rows(shop.ask(sales.line_discount_allocation), "line_id", "line_discount")
+    shares = [share for _, share in lines]
     assert shares == [Decimal("0.3333"), 0, Decimal("0.3334"), Decimal("0.3333"), 0]
 
 

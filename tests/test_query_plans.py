@@ -16,7 +16,9 @@ from cartweave.queries import (
     sales,
 )
 
-UNSCALABLE = r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|Exchange SinglePartition"
+# A single task may only merge the partial results of a global aggregate, one row from each task.
+SINGLE_TASK = r"Exchange SinglePartition.*\n(?!.*Aggregate\(keys?=\[\])"
+UNSCALABLE = f"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|{SINGLE_TASK}"
 
 
 @pytest.fixture
@@ -56,9 +58,7 @@ def scans_of(plans: str, table: str) -> list[str]:
     ],
 )
 def test_no_step_needs_a_cross_join_python_or_a_single_task(plans_of, query):
-    # A scalar subquery ends in one task by nature, with one row from each task before it.
-    outside_subqueries = re.sub(r"(?m)^(.*)\+- Subquery .*\n(\1 .*\n)*", "", plans_of(query))
-    assert not re.search(UNSCALABLE, outside_subqueries)
+    assert not re.search(UNSCALABLE, plans_of(query))
 
 
 def test_the_experiment_reads_the_log_and_the_orders_once_and_only_for_its_period(plans_of):

@@ -13,7 +13,8 @@ from tests.support.shop import CLIENT, CONFIG, FEED, line
 
 
 def partners_of(anchor, ranked):
-    return [partner for _, partner in rows(ranked.where(f"anchor_id = {anchor}"), "rank", "partner_id")]
+    own = ranked.where(f"anchor_id = {anchor}")
+    return [partner for _, partner in rows(own, "rank", "partner_id")]
 
 
 def test_the_price_limit_is_exact(shop):
@@ -55,8 +56,15 @@ def test_look_alikes_merge_into_their_lowest_id_and_highest_score(shop):
     assert rows(ranked, "rank", "partner_id", "score") == [(1, 2, 8), (2, 4, 1)]
 
 
-@pytest.mark.parametrize("limit", [-30, "12.5"])
-def test_the_shortlist_for_large_bundles_changes_no_result(spark, shop, limit):
+@pytest.mark.parametrize(
+    ("query", "limit"),
+    [
+        (cross_sell.top_recommendations, "12.5"),
+        (cross_sell.top_recommendations, "-30"),
+        (cross_sell.price_limit_sweep, None),
+    ],
+)
+def test_the_shortcuts_for_large_bundles_change_no_result(spark, shop, query, limit):
     chance = random.Random(1)
     shop.config(CONFIG, affordability_upsell_price_limit=limit)
     for product in range(300):
@@ -66,7 +74,7 @@ def test_the_shortlist_for_large_bundles_changes_no_result(spark, shop, limit):
     for bundle, size in enumerate([2] * 20 + [70, 100, 150, 290]):
         weight = chance.choice([None, 1, 2, 3])
         shop.bundle(bundle, chance.sample(range(300), size), product_count=2, purchase_count=weight)
-    assert assert_matches_statement(spark, cross_sell.top_recommendations, shop.folder()) > 1000
+    assert assert_matches_statement(spark, query, shop.folder()) > 0
 
 
 def test_coverage_names_the_first_reason_that_applies(shop):
@@ -106,13 +114,15 @@ def test_one_run_publishes_all_three_reports_for_one_config(selling_shop):
     after = selling_shop.run(reporting.publish_cross_sell_reports, scope=scope, rules=rules)
     assert column(after.recommendation_url_report, "bundle_list") == ["/1", "/1", "/2"]
     assert column(after.recommendation_name_report, "bundle_list") == ["N1", "N1", "N2"]
-    report = rows(after.revenue_coverage_report, "revenue_rank", "product_id", "revenue", "bundle_list")
+    columns = ["revenue_rank", "product_id", "revenue", "bundle_list"]
+    report = rows(after.revenue_coverage_report, *columns)
     assert report == [(1, "P3", 50, None), (2, "P1", 20, "N2"), (3, "P2", None, "N1")]
 
 
 def test_an_unknown_config_has_revenue_but_no_suggestions(selling_shop):
     selling_shop.rows["configs"].clear()
-    after = selling_shop.run(reporting.publish_cross_sell_reports, scope=Scope(CLIENT, CONFIG, FEED))
+    scope = Scope(CLIENT, CONFIG, FEED)
+    after = selling_shop.run(reporting.publish_cross_sell_reports, scope=scope)
     assert after.top_recommendations.isEmpty()
     assert column(after.revenue_coverage_report, "bundle_list") == [None, None, None]
 

@@ -7,7 +7,7 @@ from cartweave.queries.statements import statement_path
 from tests.support.results import assert_matches_statement
 from tests.support.roughen import write_rough_copy
 
-STATED = [pytest.param(query, id=query.__name__) for query in QUERIES if statement_path(query).exists()]
+STATED = [query for query in QUERIES if statement_path(query).exists()]
 
 
 @pytest.fixture(scope="module")

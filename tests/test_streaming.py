@@ -107,7 +107,8 @@ def test_lines_wait_for_their_header_and_count_once(shop, deliver):
     job = uploads.start_upload_assembly, "staged_orders", "staged_items"
     columns = ["state", "line_count", "basket_total"]
     shop.add("staged_items", client_id=1, client_order_id="N1", **line(1))
-    assert rows(uploads.ASSEMBLED_UPLOADS.read(deliver(*job)), *columns) == [("awaiting_header", 1, 10)]
+    waiting = uploads.ASSEMBLED_UPLOADS.read(deliver(*job))
+    assert rows(waiting, *columns) == [("awaiting_header", 1, 10)]
     shop.upload("N1", line(1), line(2, price=None))
     assert rows(uploads.ASSEMBLED_UPLOADS.read(deliver(*job)), *columns) == [("assembled", 2, 10)]
 
@@ -123,7 +124,7 @@ def test_offers_and_orders_match_whichever_comes_first(shop, deliver, max_latene
     shop.view(1, time=clocks_changed - timedelta(days=1))
     shop.view(1, time=clocks_changed - timedelta(days=1, microseconds=1))
     matches = deliver(*job, max_lateness=max_lateness)[sales.OFFER_MATCHES]
-    assert rows(matches, "unique_order_id", "request_id", "seconds_before") == [(1, 2, 86400), (2, 1, 1)]
+    assert rows(matches.drop("client_id")) == [(1, 2, 86400), (2, 1, 1)]
 
 
 def test_a_repeated_checkout_is_one_sale_at_its_highest_discount(shop, deliver):

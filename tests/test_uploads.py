@@ -13,7 +13,8 @@ HEADER = (
     "client_id,client_order_id,product_id,product_name,"
     "product_price,product_url,product_sku,product_type,quantity"
 )
-AWKWARD = [None, "", " ", "007", '"', '""', '",', "\\", '\\"', "a\r\nb", "\r", "\n", "#x", "null", "限定 🎁"]
+AWKWARD = [None, "", " ", "007", "#x", "null", "限定 🎁"]
+AWKWARD += ['"', '""', '",', "\\", '\\"', "a\r\nb", "\r", "\n"]
 texts = st.none() | st.text(alphabet='a ,"\\\r\n\t#é', max_size=6)
 
 
@@ -38,7 +39,8 @@ def test_damaged_records_are_set_aside_with_their_text(shop, tmp_path):
     shop.add("staged_items", client_order_id="earlier")
     records = ["1,good,P1,,9.5,,,,2", '1,price,P1,,"9,5",,,,2', "x,both,P1,,9,,,,many", "1,short"]
     after = upload(shop, tmp_path, HEADER, *records)
-    assert rows(after.staged_items, "client_order_id", "quantity") == [("earlier", None), ("good", 2)]
+    staged = rows(after.staged_items, "client_order_id", "quantity")
+    assert staged == [("earlier", None), ("good", 2)]
     assert rows(after.staged_items_damaged, "client_order_id", "quantity", "unreadable") == [
         ("both", None, {"client_id": "x", "quantity": "many"}),
         ("price", 2, {"product_price": "9,5"}),

@@ -6,6 +6,7 @@ import pytest
 
 from cartweave import Tables, Warehouse
 from cartweave.plans import bundles, maintenance, orders
+from cartweave.sources import files
 from cartweave.sources import warehouse as publishing
 from cartweave.sources.schemas import SCHEMAS
 from cartweave.sources.scratch import materialize, scratch_path
@@ -132,6 +133,18 @@ def test_intermediate_results_go_to_the_configured_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in written
 
 
+def test_a_run_removes_its_own_intermediate_results_and_no_others(spark, shop):
+    copies = materialize(spark.range(1).coalesce(1)).inputFiles()
+
+    def write_numbers(run):
+        numbers = materialize(spark.range(3).coalesce(1))
+        copies.extend(numbers.inputFiles())
+        run.replace("numbers", numbers)
+
+    assert shop.run(write_numbers).numbers.count() == 3
+    assert [files.exists(spark, path) for path in copies] == [True, False]
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
