@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartweave.functions.logic import holds
 from cartweave.functions.ownership import of_client
 from cartweave.functions.times import moment
-from cartweave.operators.relational.changes import delete_where
 from cartweave.operators.relational.joins import broadcast_if_small, skew_join
 from cartweave.operators.relational.ordering import top_k_per_group
 
@@ -36,12 +36,15 @@ def purge_batch(requests: DataFrame, limit: int, client_id: int | None = None) -
     )
 
 
-def without_batch(requests: DataFrame, batch: DataFrame) -> DataFrame:
-    """The log without the rows of a :func:`purge_batch`, which takes one cutoff per client."""
+def mark_purged(requests: DataFrame, batch: DataFrame) -> DataFrame:
+    """The requests with whether each ``is_purged`` by a :func:`purge_batch`.
+
+    One cutoff per client decides it, so the log is not joined to the batch's rows.
+    """
     cutoffs = broadcast_if_small(batch.select("client_id", "lowest_removed_id"))
-    in_batch = is_anonymous() & (F.col("id") >= F.col("lowest_removed_id"))
-    remaining = delete_where(skew_join(requests, cutoffs, "client_id", "left"), in_batch)
-    return remaining.select(requests.columns)
+    in_batch = holds(is_anonymous() & (F.col("id") >= F.col("lowest_removed_id")))
+    marked = skew_join(requests, cutoffs, "client_id", "left")
+    return marked.select(*requests.columns, in_batch.alias("is_purged"))
 
 
 def log_profile(requests: DataFrame, *keys: Column | str) -> DataFrame:

@@ -47,7 +47,11 @@ def purge_anonymous_requests(run: Run, client_id: int | None = None, limit: int
     """Delete each client's ``limit`` newest anonymous requests, as recorded in ``purged_batch``."""
     log = run.tables.bundle_requests
     batch = run.replace("purged_batch", request_log.purge_batch(log, limit, client_id))
-    run.replace("bundle_requests", request_log.without_batch(log, batch))
+    run.revise(
+        "bundle_requests",
+        affected=lambda rows: request_log.mark_purged(rows, batch).where("is_purged"),
+        revised=lambda rows: request_log.mark_purged(rows, batch).where(~F.col("is_purged")),
+    )
 
 
 def purge_anonymous_backlog(run: Run, client_id: int | None = None) -> None:
@@ -63,7 +67,11 @@ def archive_request_log(run: Run, before: datetime) -> None:
     old = log.where(is_old).withColumn("request_month", F.trunc(F.to_date("search_date"), "month"))
     # Rebalancing gives a small folder one file, and still shares a large one among tasks.
     run.append("archived_requests", old.hint("rebalance", *layout), partition_by=layout)
-    run.replace("bundle_requests", delete_where(log, is_old))
+    run.revise(
+        "bundle_requests",
+        affected=lambda rows: rows.where(is_old),
+        revised=lambda rows: delete_where(rows, is_old),
+    )
 
 
 def seed_colors(run: Run, names: Sequence[str] = STANDARD_COLORS) -> None:

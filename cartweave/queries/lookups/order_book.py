@@ -158,8 +158,8 @@ def distinct_staged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def numbered_staged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uploaded lines, which have no key, under reproducible numbers to quote to a shop."""
-    lines = Tables.from_folder(spark, data_dir).staged_items
+    """The distinct uploaded lines, which have no key, under reproducible numbers to quote."""
+    lines = distinct_staged_lines(spark, data_dir)
     return assign_keys(lines, "line_number", 0, [*SHOP_ORDER, *LINE_COLUMNS])
 
 

@@ -6,29 +6,44 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartweave.sources import files
 
+FILE = "_file"
+
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where a table's rows lie, and its schema in Spark's JSON form."""
+    """Where a table's rows lie, and its schema in Spark's JSON form.
+
+    ``superseded`` names the files under ``paths`` that have been rewritten and no longer count.
+    """
 
     paths: Sequence[str]
     schema: dict
-    partitioned: bool = False
+    partition_by: Sequence[str] = field(default_factory=list)
+    superseded: Sequence[str] = field(default_factory=list)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows, with the columns in the declared order."""
+        return self.read_with_file(spark).drop(FILE) if self.superseded else self._scan(spark)
+
+    def read_with_file(self, spark: SparkSession) -> DataFrame:
+        """All rows with their ``FILE``. A filter on that column skips the other files unread."""
+        rows = self._scan(spark, F.col("_metadata.file_path").alias(FILE))
+        return rows.where(~F.col(FILE).isin(list(self.superseded)))
+
+    def _scan(self, spark: SparkSession, *extra: Column) -> DataFrame:
         schema = StructType.fromJson(self.schema)
         first, *appended = self.paths
         # Spark discovers partition columns under one root at a time. The first path may be an
         # input with a layout of its own; plain appended folders can share one scan.
-        scans = [[path] for path in self.paths] if self.partitioned else [[first], appended]
+        scans = [[path] for path in self.paths] if self.partition_by else [[first], appended]
         parts = (spark.read.schema(schema).parquet(*paths) for paths in scans if paths)
-        return reduce(DataFrame.unionByName, parts).to(schema)
+        return reduce(DataFrame.union, (part.select(*schema.names, *extra) for part in parts))
 
 
 @dataclass(frozen=True)

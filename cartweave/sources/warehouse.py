@@ -15,15 +15,20 @@ from dataclasses import replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartweave.sources import files
-from cartweave.sources.manifests import Manifest, StoredTable, add_manifest, latest_manifest
+from cartweave.sources.manifests import FILE, Manifest, StoredTable, add_manifest, latest_manifest
 from cartweave.sources.schemas import SCHEMAS, conform
 from cartweave.sources.scratch import scratch_path, temporary_copies
 from cartweave.sources.tables import Tables, find_tables
 
 # How many of each job's latest run ids are recognised when they are submitted again.
 REMEMBERED_RUNS = 1000
+# A table that would have more rewritten files than this is rewritten as a whole.
+MAX_SUPERSEDED_FILES = 2000
+
+Transform = Callable[[DataFrame], DataFrame]
 
 _DATA = "data"
 
@@ -46,28 +51,52 @@ class Run:
         self.version = start.version + 1
         self.written: dict[str, StoredTable] = {}
         self._root = root
-        self._found = start.tables
+        self._stored = dict(start.tables)
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write the next state of a table, and return it as written."""
-        return self._write(name, rows, partition_by, kept_paths=[])
+        self._set(name, self._write(name, rows, partition_by))
+        return self.tables[name]
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add rows to a table without rewriting it, and return the added rows as written."""
-        table = self.written.get(name) or self._found.get(name)
-        return self._write(name, rows, partition_by, kept_paths=table.paths if table else [])
+        """Add rows to a table without rewriting it, and return the added rows as written.
+
+        ``partition_by`` lays out a new table. An existing one keeps its layout.
+        """
+        if name not in self._stored:
+            return self.replace(name, rows, partition_by)
+        table = self._stored[name]
+        added = self._write(name, rows, table.partition_by)
+        self._set(name, replace(table, paths=[*table.paths, *added.paths]))
+        return added.read(self.tables.spark)
 
-    def _write(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str], kept_paths: Sequence[str]
-    ) -> DataFrame:
+    def revise(self, name: str, affected: Transform, revised: Transform) -> None:
+        """Pass a table through ``revised``, rewriting only the files that hold ``affected`` rows.
+
+        ``revised`` must treat each row by itself, and leave those that are not affected alone.
+        """
+        table = self._stored[name]
+        rows = table.read_with_file(self.tables.spark)
+        found = affected(rows).select(FILE).distinct().take(MAX_SUPERSEDED_FILES + 1)
+        touched = [row[FILE] for row in found]
+        superseded = [*table.superseded, *touched]
+        if len(superseded) > MAX_SUPERSEDED_FILES:
+            self.replace(name, revised(self.tables[name]), table.partition_by)
+        elif touched:
+            self._set(name, replace(table, superseded=superseded))
+            contents = rows.where(F.col(FILE).isin(touched)).drop(FILE)
+            self.append(name, revised(contents))
+
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> StoredTable:
         if name in SCHEMAS:
             rows = conform(rows, SCHEMAS[name])
         path = f"{self._root}/{_DATA}/{name}-{uuid4().hex}"
         rows.write.partitionBy(*partition_by).parquet(path)
-        schema, partitioned = rows.schema.toNullable().jsonValue(), bool(partition_by)
-        self.written[name] = StoredTable([*kept_paths, path], schema, partitioned)
-        self.tables = self.tables.replacing(**{name: self.written[name]})
-        return StoredTable([path], schema, partitioned).read(self.tables.spark)
+        return StoredTable([path], rows.schema.toNullable().jsonValue(), list(partition_by))
+
+    def _set(self, name: str, table: StoredTable) -> None:
+        self.written[name] = self._stored[name] = table
+        self.tables = self.tables.replacing(**{name: table})
 
 
 class Warehouse:

@@ -3,9 +3,14 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pytest
+
+from cartweave import Warehouse
 from cartweave.plans import maintenance
+from cartweave.sources.manifests import FILE
+from cartweave.sources.tables import find_tables
 from tests.support.results import column, rows
-from tests.support.shop import CLIENT, NOON, at
+from tests.support.shop import CLIENT, NOON, at, write_table
 
 
 def test_a_purge_takes_the_newest_empty_visitors_of_one_client(shop):
@@ -17,6 +22,24 @@ def test_a_purge_takes_the_newest_empty_visitors_of_one_client(shop):
     assert rows(after.purged_batch) == [(CLIENT, 2, 2, 3)]
 
 
+@pytest.mark.parametrize(("file_limit", "files_kept"), [(10, 2), (1, 0)])
+def test_a_purge_rewrites_only_the_files_that_it_touches(
+    spark, shop, tmp_path, monkeypatch, file_limit, files_kept
+):
+    monkeypatch.setattr("cartweave.sources.warehouse.MAX_SUPERSEDED_FILES", file_limit)
+    log = tmp_path / "the inputs" / "bundle_requests.parquet"
+    for day in range(4):
+        shop.view(1, "")
+        shop.view(1)
+        write_table(log / f"day {day}.parquet", log.stem, shop.rows[log.stem][-2:])
+    warehouse = Warehouse.scratch(spark, str(log.parent))
+    for run_id in ("first", "second"):
+        after = warehouse.execute(maintenance.purge_anonymous_requests, run_id, limit=1)
+    assert column(after.bundle_requests, "id") == [1, 2, 3, 4, 6, 8]
+    stored = find_tables(spark, warehouse.root)[log.stem].read_with_file(spark)
+    assert sum("inputs" in name for name in set(column(stored, FILE))) == files_kept
+
+
 def test_repeated_purges_end_where_the_backlog_purge_does(shop):
     for client, visitor in [(1, ""), (1, ""), (2, ""), (None, ""), (1, None), (1, "a0")]:
         shop.view(1, visitor, client_id=client)
