@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cartweave.functions.shoppers import bundles_shown, offered_bundles
 from cartweave.functions.times import duration, moment
 from cartweave.learning.features import log_scale
-from cartweave.operators.entities import VISITOR, offers_with_orders, visitor_requests
+from cartweave.operators.entities import OFFER, VISITOR, bundle_purchases, visitor_requests
 from cartweave.operators.relational.joins import skew_join
 from cartweave.sources.scratch import materialize
 from cartweave.sources.tables import Tables
@@ -19,7 +19,6 @@ from cartweave.sources.tables import Tables
 # An offer counts as taken if the order follows within this time.
 DECISION_TIME = timedelta(hours=24)
 
-_OFFER = [*VISITOR, "bundle_id"]
 _BUNDLE_TRAITS = ["bundle_type_id", "product_count", "purchase_count"]
 
 
@@ -30,9 +29,9 @@ def first_offers(tables: Tables) -> DataFrame:
     offers = (
         visitor_requests(requests)
         .select(*VISITOR, F.col("search_date").alias("offered_at"), listed)
-        .groupBy(_OFFER)
+        .groupBy(OFFER)
         .agg(F.min(F.struct("offered_at", "position")).alias("first"))
-        .select(*_OFFER, "first.*")
+        .select(*OFFER, "first.*")
     )
     return skew_join(offers, tables.bundles.select("bundle_id", *_BUNDLE_TRAITS), "bundle_id")
 
@@ -45,9 +44,9 @@ def taken_offers(offers: DataFrame, tables: Tables) -> DataFrame:
     tracked = materialize(skew_join(checkouts, shops, "bundle_id"))
     offered = F.col("offered_at")
     return (
-        offers_with_orders(offers, tables.sale_orders, tracked)
+        skew_join(bundle_purchases(tables.sale_orders, tracked, offers), offers, OFFER)
         .where(F.col("order_time").between(offered, offered + duration(DECISION_TIME)))
-        .select(*_OFFER, F.lit(True).alias("bought"))
+        .select(*OFFER, F.lit(True).alias("bought"))
         .distinct()
     )
 
@@ -60,7 +59,7 @@ def bundle_uptake(tables: Tables, predict_from: datetime) -> DataFrame:
     """
     offers = materialize(first_offers(tables))
     taken = materialize(taken_offers(offers, tables))
-    outcomes = offers.join(taken, _OFFER, "left").fillna({"bought": False})
+    outcomes = offers.join(taken, OFFER, "left").fillna({"bought": False})
     decided = outcomes.where(F.col("offered_at") < moment(predict_from - DECISION_TIME))
     upcoming = outcomes.where(F.col("offered_at") >= moment(predict_from))
 
@@ -73,7 +72,7 @@ def bundle_uptake(tables: Tables, predict_from: datetime) -> DataFrame:
         labelled = examples.withColumn("label", F.col("bought").cast("double"))
         predicted = learner.fit(_with_features(labelled)).transform(_with_features(upcoming))
         scored = predicted.withColumn("probability", vector_to_array(F.col("probability"))[1])
-    return scored.select(*_OFFER, "offered_at", "bought", "probability")
+    return scored.select(*OFFER, "offered_at", "bought", "probability")
 
 
 def _with_features(offers: DataFrame) -> DataFrame:

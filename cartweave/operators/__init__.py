@@ -1 +1,5 @@
-"""Functions from DataFrames to DataFrames. They publish nothing; ``cartweave.plans`` does that."""
+"""Functions from DataFrames to DataFrames. They publish nothing; ``cartweave.plans`` does that.
+
+Some start Spark jobs when they are called, to store a result that they read several times or to
+check for a hot key before they choose a plan.
+"""

@@ -37,7 +37,7 @@ from cartweave.operators.entities import (
     product_views,
     visitor_requests,
 )
-from cartweave.operators.relational.joins import matching, skew_join, triangle_join
+from cartweave.operators.relational.joins import join_towards, matching, skew_join
 from cartweave.operators.relational.temporal import as_of_join
 from cartweave.settings import CONTROL_SUFFIXES, Experiment
 from cartweave.sources.schemas import SHOP_ORDER, SHOP_PRODUCT
@@ -125,15 +125,11 @@ def bundle_purchase_lines(lines: DataFrame, tables: Tables) -> DataFrame:
     catalog = ["client_id", "feed_id"]
     owners = tables.bundles.join(config_columns(tables.configs, *catalog), "config_id")
     listed = skew_join(tables.bundle_items, owners, "bundle_id")
-    contents = skew_join(listed, tables.products, [PRODUCT, *catalog])
-    matched = triangle_join(
-        lines,
-        checkouts(tables),
-        contents.select("config_id", "bundle_id", *SHOP_PRODUCT).distinct(),
-        to_links=SHOP_ORDER,
-        to_targets=SHOP_PRODUCT,
-        between="bundle_id",
-    )
+    in_feed = skew_join(listed, tables.products, [PRODUCT, *catalog])
+    content = ["bundle_id", *SHOP_PRODUCT]
+    contents = in_feed.select("config_id", *content).distinct()
+    tracked = join_towards(lines, checkouts(tables), SHOP_ORDER, contents.select(content))
+    matched = skew_join(tracked, contents, content)
     bundled = materialize(matched.select("config_id", "bundle_id", *ORDER_FACTS, *_LINE_FACTS))
     return (
         skew_join(bundled, core_bundle_lines(bundled), ["config_id", ORDER, "bundle_id"])

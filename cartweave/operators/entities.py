@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from cartweave.functions.catalog import is_active
 from cartweave.functions.money import line_total, total
+from cartweave.functions.ownership import of_client, of_config
 from cartweave.functions.shoppers import PRODUCT_PAGE, is_accepted, on_page, visitor_key
 from cartweave.functions.text import has_text
-from cartweave.operators.relational.joins import broadcast_if_small, skew_join, triangle_join
+from cartweave.operators.relational.joins import broadcast_if_small, join_towards, skew_join
 from cartweave.operators.relational.ordering import highest_id
 from cartweave.settings import Scope
 from cartweave.sources.schemas import LINKS, SHOP_ORDER, primary_key
@@ -16,17 +17,27 @@ from cartweave.sources.tables import Tables
 PRODUCT = "internal_product_id"
 ORDER = "unique_order_id"
 VISITOR = ["client_id", "visitor_id"]
+OFFER = [*VISITOR, "bundle_id"]
 
 
 def in_scope(tables: Tables, scope: Scope) -> Tables:
-    """The tables with only the selected configs, each pointing at the feed to work on."""
-    configs = tables.configs
-    for name, wanted in {"client_id": scope.client_id, "config_id": scope.config_id}.items():
-        if wanted is not None:
-            configs = configs.where(F.col(name) == wanted)
+    """The tables narrowed to the selected configs, each pointing at the feed to work on.
+
+    The large tables are filtered by literal ids, so that their scans skip the other clients.
+    """
+    client_id = scope.client_id
+    if scope.config_id is not None:
+        own = of_config(scope.config_id)
+        tables = tables.replacing(configs=tables.configs.where(own)).filtering(bundles=own)
+        if client_id is None and (config := tables.configs.first()):
+            client_id = config["client_id"]
+    if client_id is not None:
+        own = of_client(client_id)
+        tables = tables.filtering(configs=own, sale_orders=own, bundle_requests=own)
     if scope.feed_id is not None:
-        configs = configs.withColumn("feed_id", F.lit(scope.feed_id).cast("long"))
-    return tables.replacing(configs=configs)
+        feed = F.lit(scope.feed_id).cast("long")
+        tables = tables.replacing(configs=tables.configs.withColumn("feed_id", feed))
+    return tables
 
 
 def given_config(spark: SparkSession, **ids: int) -> DataFrame:
@@ -119,9 +130,7 @@ def last_orders(sale_orders: DataFrame) -> DataFrame:
     return visitor_orders(sale_orders).groupBy(VISITOR).agg(F.max("order_time").alias("last_order"))
 
 
-def offers_with_orders(offers: DataFrame, sale_orders: DataFrame, tracked: DataFrame) -> DataFrame:
-    """Each offer of a bundle to a visitor, with the time of each order in which they bought it."""
+def bundle_purchases(sale_orders: DataFrame, tracked: DataFrame, offers: DataFrame) -> DataFrame:
+    """When which visitor bought which ``tracked`` bundle, to be matched to ``offers``."""
     orders = visitor_orders(sale_orders).select(*VISITOR, "client_order_id", "order_time")
-    return triangle_join(
-        orders, tracked, offers, to_links=SHOP_ORDER, to_targets=VISITOR, between="bundle_id"
-    )
+    return join_towards(orders, tracked, SHOP_ORDER, offers.select(OFFER))

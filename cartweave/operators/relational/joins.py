@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartweave.sources.tables import stored_bytes
+
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 # A group that is paired with itself is cut into tiles of about this many rows.
 TILE_ROWS = 256
@@ -21,8 +23,7 @@ def key_list(keys: Keys) -> list[str]:
 
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Mark a stored table for broadcast if its files are small; otherwise leave it to a shuffle."""
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return F.broadcast(rows) if size <= limit_bytes else rows
+    return F.broadcast(rows) if stored_bytes(rows) <= limit_bytes else rows
 
 
 def skew_join(rows: DataFrame, other: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
@@ -93,35 +94,29 @@ def tiled_join(
     return left.join(right, [*keys, "_tile"]).drop("_tile", "_tiles")
 
 
-def triangle_join(
+def join_towards(
     rows: DataFrame,
     links: DataFrame,
+    on: Keys,
     targets: DataFrame,
-    *,
-    to_links: Keys,
-    to_targets: Keys,
-    between: Keys,
     max_fan_out: int = PAIRWISE_LIMIT,
 ) -> DataFrame:
-    """Each row with the ``targets`` that it matches both directly and by way of a link.
+    """An inner join with distinct ``links``, whose result the caller will match to ``targets``.
 
-    ``links`` holds distinct values of the keys ``to_links`` and ``between``. Rows take that way,
-    unless they have more than ``max_fan_out`` links and fewer direct matches. So a key that is hot
-    on one side of the triangle never multiplies the rows that share it.
+    ``targets`` holds distinct keys, partly from ``rows`` and partly from ``links``. A row with more
+    than ``max_fan_out`` links but fewer targets starts from those instead, and gets only the links
+    that lead to one. So a key that is hot on both sides of the join does not multiply its rows.
     """
-    to_links, to_targets, between = key_list(to_links), key_list(to_targets), key_list(between)
-
-    def links_first(part: DataFrame) -> DataFrame:
-        return skew_join(skew_join(part, links, to_links), targets, to_targets + between)
-
-    link_counts = links.groupBy(to_links).agg(F.count("*").alias("_links"))
+    keys = key_list(on)
+    link_counts = links.groupBy(keys).agg(F.count("*").alias("_links"))
     crowded = link_counts.where(F.col("_links") > max_fan_out)
     if crowded.isEmpty():
-        return links_first(rows)
-    target_counts = targets.groupBy(to_targets).agg(F.count("*").alias("_targets"))
-    costed = skew_join(skew_join(rows, crowded, to_links, "left"), target_counts, to_targets)
-    goes_directly = F.col("_targets") < F.zeroifnull("_links")
-    direct = skew_join(costed.where(goes_directly), targets, to_targets)
-    confirmed = skew_join(direct, links, to_links + between, "left_semi")
-    linked = links_first(costed.where(~goes_directly))
-    return linked.unionByName(confirmed).drop("_links", "_targets")
+        return skew_join(rows, links, keys)
+    shared = [name for name in targets.columns if name in rows.columns]
+    target_counts = targets.groupBy(shared).agg(F.count("*").alias("_targets"))
+    costed = skew_join(skew_join(rows, crowded, keys, "left"), target_counts, shared)
+    has_fewer_targets = F.col("_targets") < F.zeroifnull("_links")
+    by_links = skew_join(costed.where(~has_fewer_targets), links, keys)
+    by_targets = skew_join(costed.where(has_fewer_targets), targets, shared)
+    confirmed = skew_join(by_targets, links, links.columns, "left_semi")
+    return by_links.unionByName(confirmed).drop("_links", "_targets")

@@ -23,12 +23,12 @@ from cartweave.functions.shoppers import (
 )
 from cartweave.functions.times import business_date, week_start
 from cartweave.operators.entities import (
+    OFFER,
     ORDER,
-    VISITOR,
     basket_totals,
+    bundle_purchases,
     checkouts,
     config_columns,
-    offers_with_orders,
     tracked_bundles,
 )
 from cartweave.operators.recommendation_reports import shop_product_revenue
@@ -36,7 +36,6 @@ from cartweave.operators.relational.changes import stack
 from cartweave.operators.relational.joins import flag_matches, skew_join
 from cartweave.operators.relational.ordering import rank_within, running_total
 from cartweave.sources.schemas import SHOP_ORDER
-from cartweave.sources.scratch import materialize
 from cartweave.sources.tables import Tables
 
 # The shares of revenue, in percent, at which classes A and B end.
@@ -47,28 +46,31 @@ CLASS_B_PERCENT = 95
 def bundle_conversion(tables: Tables) -> DataFrame:
     """Each bundle's ``offers``, the ``visitors`` who saw it and the ``buyers`` among them."""
     shop_bundle = ["client_id", "bundle_id"]
-    offered = materialize(
+    offered = (
         tables.bundle_requests.where(bundles_shown())
         .withColumn("visitor_id", visitor_key("client_visitor_id"))
         .withColumn("bundle_id", F.explode(offered_bundles()))
-        .groupBy(*VISITOR, "bundle_id")
+        .groupBy(OFFER)
         .agg(F.count("*").alias("offers"), F.min("search_date").alias("first_offer"))
     )
-    reach = offered.groupBy(shop_bundle).agg(
-        F.sum("offers").alias("offers"), F.count("visitor_id").alias("visitors")
+    bought = (
+        bundle_purchases(tables.sale_orders.where(is_accepted()), checkouts(tables), offered)
+        .groupBy(OFFER)
+        .agg(F.max("order_time").alias("last_order"))
     )
-    orders = tables.sale_orders.where(is_accepted())
-    buyers = (
-        offers_with_orders(offered, orders, checkouts(tables))
-        .where(F.col("order_time") >= F.col("first_offer"))
+    counts = (
+        offered.join(bought, OFFER, "left")
         .groupBy(shop_bundle)
-        .agg(F.count_distinct("visitor_id").alias("buyers"))
+        .agg(
+            F.sum("offers").alias("offers"),
+            F.count("visitor_id").alias("visitors"),
+            F.count_if(F.col("last_order") >= F.col("first_offer")).alias("buyers"),
+        )
     )
     measures = ["offers", "visitors", "buyers"]
     return (
         tables.bundles.join(config_columns(tables.configs, "client_id"), "config_id", "left")
-        .join(reach, shop_bundle, "left")
-        .join(buyers, shop_bundle, "left")
+        .join(counts, shop_bundle, "left")
         .select("bundle_id", "config_id", *measures)
         .fillna(0, measures)
         .withColumn("conversion", ratio(F.col("buyers"), F.col("visitors")))

@@ -29,7 +29,7 @@ def mine_frequent_itemsets(
     tables = in_scope(run.tables, Scope(config_id=config_id))
     has_staged = "itemsets" in tables
     last_id = last_used_id(tables, "itemsets") if has_staged else 0
-    mined = materialize(basket_mining.mine_itemsets(tables, limits))
+    mined = basket_mining.mine_itemsets(tables, limits)
     if has_staged:
         run.replace("itemsets", not_matching(tables.itemsets, tables.configs, "config_id"))
     run.append("itemsets", assign_keys(mined, "fbp_id", last_id, _MINED_SET))
@@ -119,7 +119,7 @@ def mine_and_publish_bundles(
     matched = bundle_generation.match_mined_sets(mined, tables.bundles, tables.bundle_items)
     sets = materialize(bundle_generation.mined_bundle_values(matched, bundle_type))
     unmatched = sets.where(F.isnull("bundle_id")).drop("bundle_id")
-    last_id = last_used_id(tables, "bundles")
+    last_id = last_used_id(run.tables, "bundles")
     actions = {
         "refreshed": sets.where(F.isnotnull("bundle_id")),
         "created": assign_keys(unmatched, "bundle_id", last_id, _MINED_SET),

@@ -1,10 +1,14 @@
-"""Jobs that publish reports and serving tables, and change no base table."""
+"""Jobs that publish reports and serving tables, and change no base table.
+
+A run for some of the configs leaves the other configs' rows in a report as they are.
+"""
 
 from dataclasses import asdict
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from cartweave.functions.ownership import of_config
 from cartweave.operators import (
     attribution_reports,
     daily_revenue,
@@ -14,26 +18,27 @@ from cartweave.operators import (
     sketches,
 )
 from cartweave.operators.entities import given_config, in_scope
+from cartweave.operators.relational.changes import delete_where
+from cartweave.operators.relational.joins import not_matching
 from cartweave.settings import CrossSell, Experiment, Scope
 from cartweave.sources.warehouse import Run
 
 
 def publish_recommendations(
     run: Run, scope: Scope = Scope(), rules: CrossSell = CrossSell()
-) -> None:
-    """Write ``top_recommendations``, each product's best affordable cross-sell partners."""
-    tables = in_scope(run.tables, scope)
-    run.replace("top_recommendations", recommendations.top_recommendations(tables, rules))
+) -> DataFrame:
+    """Write ``top_recommendations``, each product's best affordable partners, and return them."""
+    return _publish(run, scope, "top_recommendations", _recommend(run, scope, rules))
 
 
 def publish_url_report(run: Run, scope: Scope = Scope(), rules: CrossSell = CrossSell()) -> None:
     """Write ``recommendation_url_report``, each product's partners as a list of URLs."""
-    _write_url_report(run, recommendations.top_recommendations(in_scope(run.tables, scope), rules))
+    _publish_urls(run, scope, _recommend(run, scope, rules))
 
 
 def publish_name_report(run: Run, scope: Scope = Scope(), rules: CrossSell = CrossSell()) -> None:
     """Write ``recommendation_name_report``, the partners' names under each shop product."""
-    _write_name_report(run, recommendations.top_recommendations(in_scope(run.tables, scope), rules))
+    _publish_names(run, scope, _recommend(run, scope, rules))
 
 
 def publish_cross_sell_reports(
@@ -43,16 +48,15 @@ def publish_cross_sell_reports(
 
     With client, config and feed all given, revenue is reported even if the config is not set up.
     """
-    publish_recommendations(run, scope, rules)
-    best = run.tables.top_recommendations
-    _write_url_report(run, best)
-    _write_name_report(run, best)
+    best = publish_recommendations(run, scope, rules)
+    _publish_urls(run, scope, best)
+    _publish_names(run, scope, best)
     tables, ids = in_scope(run.tables, scope), asdict(scope)
     if None not in ids.values():
         tables = tables.replacing(configs=given_config(tables.spark, **ids))
     revenue = recommendation_reports.product_revenue(tables)
     report = recommendation_reports.revenue_coverage_report(revenue, best)
-    run.replace("revenue_coverage_report", report)
+    _publish(run, scope, "revenue_coverage_report", report)
 
 
 def publish_new_products(
@@ -60,19 +64,19 @@ def publish_new_products(
 ) -> None:
     """Write ``new_unbundled_products``, the most viewed new products that are in no bundle."""
     report = discovery.new_unbundled_products(in_scope(run.tables, scope), created_since, limit)
-    run.replace("new_unbundled_products", report)
+    _publish(run, scope, "new_unbundled_products", report)
 
 
 def publish_treatment_report(run: Run, experiment: Experiment, scope: Scope = Scope()) -> None:
     """Write ``daily_treatment_report``, the sales credited to the visitors who see bundles."""
     report = attribution_reports.daily_treatment_report(in_scope(run.tables, scope), experiment)
-    run.replace("daily_treatment_report", report)
+    _publish(run, scope, "daily_treatment_report", report)
 
 
 def publish_control_report(run: Run, experiment: Experiment, scope: Scope = Scope()) -> None:
     """Write ``daily_control_report``, the sales credited to the visitors who see no bundles."""
     report = attribution_reports.daily_control_report(in_scope(run.tables, scope), experiment)
-    run.replace("daily_control_report", report)
+    _publish(run, scope, "daily_control_report", report)
 
 
 def build_daily_revenue(run: Run) -> None:
@@ -101,11 +105,27 @@ def summarize_visitors(run: Run) -> None:
     run.replace("rolling_visitors", sketches.rolling_visitors(stored))
 
 
-def _write_url_report(run: Run, best: DataFrame) -> None:
+def _recommend(run: Run, scope: Scope, rules: CrossSell) -> DataFrame:
+    return recommendations.top_recommendations(in_scope(run.tables, scope), rules)
+
+
+def _publish_urls(run: Run, scope: Scope, best: DataFrame) -> None:
     report = recommendation_reports.url_report(best, run.tables.products)
-    run.replace("recommendation_url_report", report)
+    _publish(run, scope, "recommendation_url_report", report)
 
 
-def _write_name_report(run: Run, best: DataFrame) -> None:
+def _publish_names(run: Run, scope: Scope, best: DataFrame) -> None:
     report = recommendation_reports.name_report(best, run.tables.products)
-    run.replace("recommendation_name_report", report)
+    _publish(run, scope, "recommendation_name_report", report)
+
+
+def _publish(run: Run, scope: Scope, name: str, rows: DataFrame) -> DataFrame:
+    """Replace the rows of the configs in scope, keeping the others', and return the new rows."""
+    if name not in run.tables or (scope.client_id is None and scope.config_id is None):
+        return run.replace(name, rows)
+    if scope.config_id is None:
+        others = not_matching(run.tables[name], in_scope(run.tables, scope).configs, "config_id")
+    else:
+        others = delete_where(run.tables[name], of_config(scope.config_id))
+    run.replace(name, others)
+    return run.append(name, rows)

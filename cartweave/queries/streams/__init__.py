@@ -8,8 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cartweave.sources.tables import Tables
 from cartweave.sources.warehouse import Warehouse
 from cartweave.streaming import sales, sessions, traffic, uploads
-from cartweave.streaming.sinks import await_all
-from cartweave.streaming.sources import replay_table
+from cartweave.streaming.replay import replay
 
 
 def stream_product_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +63,4 @@ def stream_bundle_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def _replay(
     spark: SparkSession, data_dir: str, start: Callable[..., list[StreamingQuery]], *tables: str
 ) -> Tables:
-    warehouse = Warehouse.scratch(spark, data_dir)
-    await_all(start(warehouse, *(replay_table(spark, data_dir, table) for table in tables)))
-    return warehouse.tables()
+    return replay(Warehouse.scratch(spark, data_dir), start, data_dir, tables)

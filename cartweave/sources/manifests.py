@@ -48,11 +48,11 @@ class StoredTable:
 
 @dataclass(frozen=True)
 class Manifest:
-    """The tables of a warehouse at one version, and each job's published run ids."""
+    """The tables of a warehouse at one version, and each job's run ids with their parameters."""
 
     version: int = 0
     tables: dict[str, StoredTable] = field(default_factory=dict)
-    runs: dict[str, list[str]] = field(default_factory=dict)
+    runs: dict[str, dict[str, str]] = field(default_factory=dict)
 
 
 def latest_manifest(spark: SparkSession, root: str) -> Manifest:

@@ -8,6 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartweave.session import is_local
 from cartweave.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -53,7 +54,7 @@ def _shared_folder(spark: SparkSession) -> str:
     if configured:
         return f"{configured.rstrip('/')}/{context.applicationId}"
     if context.getCheckpointDir() is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="cartweave-"))
     return context.getCheckpointDir()

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from cartweave.sources import files
 from cartweave.sources.manifests import StoredTable, latest_manifest
@@ -14,6 +14,8 @@ from cartweave.sources.schemas import SCHEMAS
 def find_tables(spark: SparkSession, folder: str) -> dict[str, StoredTable]:
     """The base tables called ``<table>.parquet`` in a folder, or a warehouse's published tables."""
     folder = files.absolute(spark, folder)
+    if not files.exists(spark, folder):
+        raise FileNotFoundError(f"there is no folder {folder}")
     present = set(files.list_names(spark, folder))
     plain = {
         name: StoredTable([f"{folder}/{name}.parquet"], schema.jsonValue())
@@ -23,16 +25,22 @@ def find_tables(spark: SparkSession, folder: str) -> dict[str, StoredTable]:
     return plain | latest_manifest(spark, folder).tables
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of some rows, which for a stored table comes from its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+@dataclass(frozen=True)
 class Tables:
     """A fixed set of tables, reached as ``tables.bundles`` or ``tables["bundles"]``.
 
     ``used`` names the tables that were asked for, which are the ones that a job depends on.
     """
 
-    def __init__(self, spark: SparkSession, sources: Mapping[str, StoredTable | DataFrame]):
-        self.spark = spark
-        self.used: set[str] = set()
-        self._sources = dict(sources)
+    spark: SparkSession
+    sources: dict[str, StoredTable | DataFrame]
+    filters: dict[str, Column] = field(default_factory=dict)
+    used: set[str] = field(default_factory=set)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Tables:
@@ -41,19 +49,21 @@ class Tables:
 
     def replacing(self, **sources: StoredTable | DataFrame) -> Tables:
         """The same tables, with some of them swapped or added."""
-        tables = Tables(self.spark, self._sources | sources)
-        tables.used = self.used
-        return tables
+        return replace(self, sources=self.sources | sources)
+
+    def filtering(self, **filters: Column) -> Tables:
+        """The same tables, with some of them narrowed to the rows that meet a condition."""
+        return replace(self, filters=self.filters | filters)
 
     def __contains__(self, name: str) -> bool:
-        return name in self._sources
+        return name in self.sources
 
     def __getitem__(self, name: str) -> DataFrame:
-        source = self._sources[name]
+        rows = self.sources[name]
         self.used.add(name)
-        if isinstance(source, StoredTable):
-            source = self._sources[name] = source.read(self.spark)
-        return source
+        if isinstance(rows, StoredTable):
+            rows = self.sources[name] = rows.read(self.spark)
+        return rows.where(self.filters[name]) if name in self.filters else rows
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in self:

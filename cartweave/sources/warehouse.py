@@ -8,10 +8,13 @@ published is not repeated. No table is ever overwritten or deleted.
 
 from __future__ import annotations
 
+import inspect
+import json
 import logging
 import threading
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import is_dataclass, replace
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,7 +50,7 @@ class Run:
     """
 
     def __init__(self, spark: SparkSession, root: str, start: Manifest):
-        self.tables = Tables(spark, start.tables)
+        self.tables = Tables(spark, dict(start.tables))
         self.version = start.version + 1
         self.written: dict[str, StoredTable] = {}
         self._root = root
@@ -121,36 +124,44 @@ class Warehouse:
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced tables and failed runs, which can go once no job is running."""
-        in_use = {path for table in self._latest().tables.values() for path in table.paths}
-        data = f"{self.root}/{_DATA}"
-        return sorted({f"{data}/{name}" for name in files.list_names(self.spark, data)} - in_use)
+        tables, data = self._latest().tables.values(), f"{self.root}/{_DATA}"
+        in_use = {path.rpartition("/")[2] for table in tables for path in table.paths}
+        written = files.list_names(self.spark, data) if files.exists(self.spark, data) else []
+        return [f"{data}/{name}" for name in sorted(set(written) - in_use)]
 
     def execute(self, job: Callable[..., object], run_id: str, **parameters) -> Tables:
         """Call ``job(run, **parameters)`` unless it has succeeded under this run id before.
 
-        Returns the tables afterwards. If the job raises, nothing is published.
+        Returns the tables afterwards. If the job raises, nothing is published. Reusing a run id
+        with other parameters is an error, since skipping that run would silently lose work.
         """
-        self.execute_once(job.__name__, run_id, lambda run: job(run, **parameters))
+        request = _describe_call(job, parameters)
+        self.execute_once(job.__name__, run_id, partial(job, **parameters), request)
         return self.tables()
 
-    def execute_once(self, job_name: str, run_id: str, steps: Callable[[Run], object]) -> bool:
+    def execute_once(
+        self, job_name: str, run_id: str, steps: Callable[[Run], object], request: str = ""
+    ) -> bool:
         """Run and publish the steps. False if this run was published before and is skipped."""
         start = self._latest()
-        if run_id in start.runs.get(job_name, ()):
+        published = start.runs.get(job_name, {})
+        if run_id in published:
+            if published[run_id] != request:
+                raise ValueError(f"run {run_id} of {job_name} was made with {published[run_id]}")
             _log.info("run %s of %s is published already", run_id, job_name)
             return False
         run = Run(self.spark, self.root, start)
         try:
             with temporary_copies(self.spark):
                 steps(run)
-            self._publish(run, start, job_name, run_id)
+            self._publish(run, start, job_name, {run_id: request})
         except Exception:
             _log.error("run %s of %s failed; it is safe to submit it again", run_id, job_name)
             raise
         _log.info("run %s of %s published %s", run_id, job_name, ", ".join(run.written))
         return True
 
-    def _publish(self, run: Run, start: Manifest, job_name: str, run_id: str) -> None:
+    def _publish(self, run: Run, start: Manifest, job_name: str, record: dict[str, str]) -> None:
         used = run.tables.used | set(run.written)
         with _publishing:
             while True:
@@ -158,11 +169,11 @@ class Warehouse:
                 changed = [n for n in sorted(used) if latest.tables.get(n) != start.tables.get(n)]
                 if changed:
                     raise ConflictError(f"{', '.join(changed)} changed while {job_name} ran")
-                run_ids = [*latest.runs.get(job_name, ()), run_id][-REMEMBERED_RUNS:]
+                records = list((latest.runs.get(job_name, {}) | record).items())
                 manifest = Manifest(
                     version=latest.version + 1,
                     tables=latest.tables | run.written,
-                    runs=latest.runs | {job_name: run_ids},
+                    runs=latest.runs | {job_name: dict(records[-REMEMBERED_RUNS:])},
                 )
                 if add_manifest(self.spark, self.root, manifest):
                     return
@@ -175,3 +186,14 @@ class Warehouse:
 def rehearse(spark: SparkSession, inputs: str, job: Callable[..., object], **parameters) -> Tables:
     """Run a job over the input tables in a scratch warehouse, and return the tables afterwards."""
     return Warehouse.scratch(spark, inputs).execute(job, "rehearsal", **parameters)
+
+
+def _describe_call(job: Callable, parameters: dict) -> str:
+    """A job's parameters, defaults included, as text that is the same in every process."""
+
+    def plain(value: object) -> object:
+        return vars(value) if is_dataclass(value) else "function" if callable(value) else str(value)
+
+    call = inspect.signature(job).bind_partial(**parameters)
+    call.apply_defaults()
+    return json.dumps(call.arguments, default=plain, sort_keys=True)

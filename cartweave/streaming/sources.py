@@ -1,14 +1,11 @@
-"""Streams of base table rows, from a landing folder or replayed from a stored table."""
+"""Streams of base table rows, and their event time."""
 
 from datetime import timedelta
-from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartweave.functions.times import as_instant
 from cartweave.sources.schemas import SCHEMAS
-from cartweave.sources.scratch import scratch_path
-from cartweave.sources.tables import find_tables
 
 
 def read_landing_folder(
@@ -21,21 +18,6 @@ def read_landing_folder(
     return reader.parquet(folder)
 
 
-def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of several batches, to backfill or rehearse a streaming job.
-
-    The table is streamed in place, unless it is not one folder of enough files.
-    """
-    stored = find_tables(spark, data_dir)[table]
-    rows, (folder, *appended) = stored.read(spark), stored.paths
-    file_count = len(rows.inputFiles())
-    if appended or file_count < max(batches, 2):
-        folder = scratch_path(spark, table)
-        rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(folder)
-        file_count = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return read_landing_folder(spark, table, folder, ceil(file_count / batches))
-
-
 def with_event_time(
     rows: DataFrame, time: str, name: str, max_lateness: timedelta | None
 ) -> DataFrame:

@@ -76,7 +76,7 @@ def test_tiled_join_shares_a_large_group_among_tasks(spark):
 
 
 @pytest.mark.parametrize("max_fan_out", [100, 2])
-def test_triangle_join_is_the_same_either_way_around(spark, max_fan_out):
+def test_join_towards_keeps_every_pair_that_reaches_a_target(spark, max_fan_out):
     chance = random.Random(1)
 
     def side(ddl):
@@ -84,13 +84,18 @@ def test_triangle_join_is_the_same_either_way_around(spark, max_fan_out):
         return frame(spark, {(chance.choice(keys), chance.choice(keys)) for _ in range(40)}, ddl)
 
     orders, links, offers = side("n long, v long"), side("n long, b long"), side("v long, b long")
-    found = joins.triangle_join(
-        orders, links, offers, to_links="n", to_targets="v", between="b", max_fan_out=max_fan_out
-    )
+    found = joins.join_towards(orders, links, "n", offers, max_fan_out).join(offers, ["v", "b"])
     expected = orders.join(links, "n").join(offers, ["v", "b"])
     assert rows(found, *expected.columns) == rows(expected) != []
 
 
+def test_join_towards_does_not_multiply_a_key_that_is_hot_on_both_sides(spark):
+    numbers = spark.range(5000)
+    orders, links = numbers.selectExpr("0 n", "id v"), numbers.selectExpr("0 n", "id b")
+    offers = numbers.selectExpr("id v", "id b")
+    assert joins.join_towards(orders, links, "n", offers).count() == 5000
+
+
 def test_only_a_table_below_the_limit_is_broadcast(left, right):
     stored = materialize(right)
     assert "BroadcastHashJoin" in final_plan(left.join(joins.broadcast_if_small(stored), "k"))

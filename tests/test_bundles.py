@@ -141,6 +141,16 @@ def test_mining_one_config_replaces_only_its_staged_itemsets(shop):
     assert rows(after.itemsets) == [(2, 101, "8,9", 2, 2, None), (3, CONFIG, "2,10", 2, 2, None)]
 
 
+def test_bundles_mined_for_one_config_are_numbered_after_those_of_all(shop):
+    shop.products(1, 2)
+    shop.bundle(50, [], config_id=101)
+    for order in (1, 2):
+        shop.order(order, line(1), line(2))
+    after = shop.run(jobs.mine_and_publish_bundles, config_id=CONFIG)
+    assert rows(after.bundles) == [(50, 101, 1, 0, 1, 1, None), (51, CONFIG, 5, 2, 2, 1, None)]
+    assert members(after, 51) == [1, 2]
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from cartweave.plans import reporting
 from cartweave.queries import (
     baskets,
     bundles,
@@ -15,6 +16,9 @@ from cartweave.queries import (
     orders,
     sales,
 )
+from cartweave.queries.season import EXPERIMENT
+from cartweave.settings import Scope
+from cartweave.sources.warehouse import rehearse
 
 # A single task may only merge the partial results of a global aggregate, one row from each task.
 SINGLE_TASK = r"Exchange SinglePartition.*\n(?!.*Aggregate\(keys?=\[\])"
@@ -70,6 +74,18 @@ def test_the_experiment_reads_the_log_and_the_orders_once_and_only_for_its_perio
     assert not re.search(UNSCALABLE, plans)
 
 
+def test_a_report_for_one_config_reads_only_its_clients_rows(plans_of):
+    def one_config(spark, data_dir):
+        job, scope = reporting.publish_control_report, Scope(config_id=4)
+        after = rehearse(spark, data_dir, job, experiment=EXPERIMENT, scope=scope)
+        return after.daily_control_report
+
+    plans = plans_of(one_config)
+    (log_scan,), (order_scan,) = scans_of(plans, "bundle_requests"), scans_of(plans, "sale_orders")
+    assert "EqualTo(client_id,5)" in log_scan
+    assert "EqualTo(client_id,5)" in order_scan
+
+
 def test_the_new_product_report_reads_three_log_columns_and_trims_before_its_shuffle(plans_of):
     plans = plans_of(discovery.new_unbundled_products)
     (log_scan,) = scans_of(plans, "bundle_requests")

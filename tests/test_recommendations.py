@@ -127,6 +127,23 @@ def test_an_unknown_config_has_revenue_but_no_suggestions(selling_shop):
     assert column(after.revenue_coverage_report, "bundle_list") == [None, None, None]
 
 
+def test_publishing_for_some_configs_keeps_the_rows_of_the_others(shop):
+    shop.config(101, client_id=2)
+    shop.products(1, 2, 3)
+    for config in (CONFIG, 101):
+        shop.bundle(config, [1, 2, 3], config_id=config)
+    warehouse = shop.warehouse()
+
+    def sizes_after(scope, partners):
+        job, rules = reporting.publish_recommendations, CrossSell(partners=partners)
+        after = warehouse.execute(job, repr(scope), scope=scope, rules=rules)
+        return dict(rows(after.top_recommendations.groupBy("config_id").count()))
+
+    assert sizes_after(Scope(), 2) == {CONFIG: 6, 101: 6}
+    assert sizes_after(Scope(config_id=CONFIG), 1) == {CONFIG: 3, 101: 6}
+    assert sizes_after(Scope(client_id=2), 1) == {CONFIG: 3, 101: 3}
+
+
 def test_a_scope_can_point_a_config_at_another_feed(shop):
     shop.products(1)
     shop.products(2, feed_id=11)

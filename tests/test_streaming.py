@@ -9,8 +9,9 @@ from pyspark.errors import StreamingQueryException
 
 from cartweave.sources import warehouse as publishing
 from cartweave.streaming import sales, sessions, traffic, uploads
+from cartweave.streaming.replay import replay_table
 from cartweave.streaming.sinks import await_all
-from cartweave.streaming.sources import read_landing_folder, replay_table
+from cartweave.streaming.sources import read_landing_folder
 from tests.support.results import column, rows
 from tests.support.shop import CONTROLLED, NOON, at, line, write_table
 

@@ -87,6 +87,14 @@ def test_a_refresh_that_stops_between_its_stages_ends_like_an_unbroken_one(busy_
     assert contents(resumed, WATCHED) == contents(unbroken, WATCHED)
 
 
+def test_a_run_id_cannot_be_reused_for_another_client(busy_shop):
+    warehouse, job = busy_shop.warehouse(), maintenance.purge_anonymous_requests
+    warehouse.execute(job, "tonight", client_id=2)
+    warehouse.execute(job, "tonight", limit=1000, client_id=2)
+    with pytest.raises(ValueError, match='"client_id": 2'):
+        warehouse.execute(job, "tonight", client_id=1)
+
+
 def test_a_run_is_refused_if_a_table_that_it_read_has_changed(busy_shop):
     warehouse = busy_shop.warehouse()
 
