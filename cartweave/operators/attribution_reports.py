@@ -25,7 +25,7 @@ from cartweave.operators.attribution import (
     view_attributed_lines,
 )
 from cartweave.operators.entities import ORDER, basket_totals
-from cartweave.operators.relational.joins import matching, skew_join
+from cartweave.operators.relational.joins import skew_join
 from cartweave.settings import Experiment
 from cartweave.sources.scratch import materialize
 from cartweave.sources.tables import Tables
@@ -55,7 +55,7 @@ def discount_split(
     ``other_pct`` is the rest as a percentage of the whole basket, whatever its brands. Control is
     shown no bundles, so the :func:`bundle_discounts` apply to treatment only.
     """
-    baskets = basket_totals(matching(order_items, orders, ORDER)).drop("line_count")
+    baskets = basket_totals(order_items).drop("line_count")
     given = F.lit(None)
     if discounts is not None:
         orders = skew_join(orders, discounts, ["config_id", "client_order_id"], "left")
@@ -81,13 +81,13 @@ def attributed_order_amounts(tables: Tables, experiment: Experiment) -> DataFram
     treatment = treatment_lines(view_lines, bundle_lines).select(view_lines.columns)
     orders = attributed_orders(view_lines.where(in_cohort(CONTROL)).unionByName(treatment))
     discounts = bundle_discounts(tables.bundle_orders, tables.bundles)
-    return prorate_discounts(discount_split(materialize(orders), tables.order_items, discounts))
+    return prorate_discounts(discount_split(orders, tables.order_items, discounts))
 
 
 def daily_control_report(tables: Tables, experiment: Experiment) -> DataFrame:
     """Per config and business day, control's attributed revenue, transactions and discounts."""
     lines = qualifying_lines(tables, experiment).where(in_cohort(CONTROL))
-    orders = materialize(attributed_orders(view_attributed_lines(lines, tables, experiment)))
+    orders = attributed_orders(view_attributed_lines(lines, tables, experiment))
     return _per_day(
         prorate_discounts(discount_split(orders, tables.order_items)),
         experiment.day_offset,
@@ -105,7 +105,7 @@ def daily_treatment_report(tables: Tables, experiment: Experiment) -> DataFrame:
     Those entries are counted by multiplying, so they never have to be listed.
     """
     lines = treatment_lines(*treatment_sources(tables, experiment))
-    orders = materialize(attributed_orders(lines, "bundles", "bundle_amount", "core_amount"))
+    orders = attributed_orders(lines, "bundles", "bundle_amount", "core_amount")
     discounts = bundle_discounts(tables.bundle_orders, tables.bundles)
     amounts = ["order_amount", "bundle_amount", "core_amount", "bundle_discount", "other_discount"]
     shop_orders = (

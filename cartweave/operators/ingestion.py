@@ -27,12 +27,12 @@ def new_customers(
     """A customer for each unknown email, from its latest staged row, numbered in email order.
 
     Customers are shared, so the latest row is chosen among all clients. If it is another client's,
-    the customer is left to that client's load.
+    the customer is left to that client's load. The result keeps the row's ``client_id``.
     """
     people = staged_orders.where(F.col("email").isNotNull())
     people = people.select("id", "client_id", "email", "name", "first_name", "last_name")
     latest = latest_per_key(with_email_key(people), "email_key", "id").where(of_client(client_id))
-    unknown = not_matching(latest, with_email_key(customers), "email_key").drop("id", "client_id")
+    unknown = not_matching(latest, with_email_key(customers), "email_key").drop("id")
     tidied = unknown.withColumn("name", halve_spaces("name"))
     return assign_keys(tidied, "id", last_id, ["email_key"]).drop("email_key")
 
@@ -74,21 +74,11 @@ def orphan_lines(
 
 
 def load_summary(
-    staged_orders: DataFrame,
-    customers: DataFrame,
-    orders: DataFrame,
-    lines: DataFrame,
-    orphans: DataFrame,
+    customers: DataFrame, orders: DataFrame, lines: DataFrame, orphans: DataFrame
 ) -> DataFrame:
-    """Per client, how many of these added ``customers``, ``orders`` and ``lines`` are its own."""
-    uploaders = (
-        with_email_key(staged_orders)
-        .groupBy("email_key")
-        .agg(F.max_by("client_id", "id").alias("client_id"))
-    )
-    credited = uploaders.join(with_email_key(customers), "email_key", "left_semi")
+    """Per client, the customers, orders and lines that a load added, and the lines it dropped."""
     parts = {
-        "customer": credited.select("client_id"),
+        "customer": customers.select("client_id"),
         "order": orders.select("client_id", "customer_id"),
         "line": lines.select("client_id", "product_price", "quantity"),
         "orphan": orphans.select("client_id"),

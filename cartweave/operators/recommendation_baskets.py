@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartweave.functions.logic import holds
-from cartweave.functions.money import or_zero, ratio
+from cartweave.functions.money import ratio
 from cartweave.functions.shoppers import CART_PAGE, is_accepted, on_page
 from cartweave.functions.text import tokens
 from cartweave.operators.entities import ORDER, PRODUCT, config_columns
@@ -18,27 +18,34 @@ from cartweave.sources.tables import Tables
 
 
 def cart_recommendations(tables: Tables, rules: CrossSell = CrossSell()) -> DataFrame:
-    """The best add-ons for each cart: the partners that most of its products vote for."""
+    """The best add-ons for each cart: the partners that most of its products vote for.
+
+    Requests with the same cart are answered only once.
+    """
     suggestions = (
         _suggestions_by_shop_id(tables, rules)
         .groupBy("config_id", *SHOP_PRODUCT, "partner_id", "partner_product_id")
         .agg(F.count("*").alias("votes"), F.max("score").alias("score"))
     )
-    carts = tables.bundle_requests.where(on_page(CART_PAGE)).select(
-        F.col("id").alias("request_id"),
-        "client_id",
-        F.array_distinct(tokens("product_ids")).alias("cart"),
+    cart = ["client_id", "product_ids"]
+    requests = tables.bundle_requests.where(on_page(CART_PAGE))
+    contents = (
+        requests.select(cart)
+        .distinct()
+        .withColumn("in_cart", F.array_distinct(tokens("product_ids")))
+        .withColumn("product_id", F.explode("in_cart"))
     )
-    cart = ["config_id", "request_id"]
     candidates = (
-        skew_join(carts.withColumn("product_id", F.explode("cart")), suggestions, SHOP_PRODUCT)
-        .where(~holds(F.array_contains("cart", F.col("partner_product_id"))))
-        .groupBy(*cart, "partner_id")
+        skew_join(contents, suggestions, SHOP_PRODUCT)
+        .where(~holds(F.array_contains("in_cart", F.col("partner_product_id"))))
+        .groupBy("config_id", *cart, "partner_id")
         .agg(F.sum("votes").alias("votes"), F.max("score").alias("score"))
     )
     order = [F.desc("votes"), F.desc("score"), "partner_id"]
-    best = top_k_per_group(candidates, cart, order, rules.partners)
-    return best.select(*cart, "rank", "partner_id", "votes", "score")
+    best = top_k_per_group(candidates, ["config_id", *cart], order, rules.partners)
+    return skew_join(requests, best, cart).select(
+        "config_id", F.col("id").alias("request_id"), "rank", "partner_id", "votes", "score"
+    )
 
 
 def recommendation_hit_rate(tables: Tables, rules: CrossSell = CrossSell()) -> DataFrame:
@@ -46,46 +53,49 @@ def recommendation_hit_rate(tables: Tables, rules: CrossSell = CrossSell()) -> D
 
     Only accepted orders of at least two different products take part.
     """
-    lines = tables.order_items.where(F.col("product_id").isNotNull())
-    baskets = materialize(lines.groupBy(ORDER, "product_id").agg(F.min("id").alias("first_line")))
-    leads = baskets.groupBy(ORDER).agg(
-        F.min_by("product_id", "first_line").alias("product_id"), F.count("*").alias("size")
-    )
-    accepted = tables.sale_orders.where(is_accepted()).select(ORDER, "client_id")
-    orders = leads.where(F.col("size") > 1).join(accepted, ORDER)
-
-    suggestions = (
+    followers = materialize(_products_after_the_first(tables))
+    suggestions = materialize(
         _suggestions_by_shop_id(tables, rules)
         .groupBy("config_id", *SHOP_PRODUCT, "partner_product_id")
         .agg(F.min("rank").alias("rank"))
     )
-    bought = baskets.withColumnRenamed("product_id", "partner_product_id")
-    is_hit = F.col("first_line").isNotNull() & (F.col("partner_product_id") != F.col("product_id"))
-    outcomes = (
-        skew_join(orders, suggestions, SHOP_PRODUCT)
-        .join(bought, [ORDER, "partner_product_id"], "left")
+    leads = followers.groupBy(SHOP_PRODUCT).agg(F.count_distinct(ORDER).alias("orders"))
+    order_counts = leads.groupBy("client_id").agg(F.sum("orders").alias("order_count"))
+    covered = (
+        leads.join(suggestions.select("config_id", *SHOP_PRODUCT).distinct(), SHOP_PRODUCT)
+        .groupBy("config_id")
+        .agg(F.sum("orders").alias("covered_orders"))
+    )
+    deepest = F.lit(rules.partners)
+    hits = (
+        skew_join(followers, suggestions, [*SHOP_PRODUCT, "partner_product_id"])
         .groupBy("config_id", ORDER)
-        .agg(F.min(F.when(is_hit, F.col("rank"))).alias("best_hit"))
-        .groupBy("config_id", "best_hit")
-        .agg(F.count("*").alias("orders"))
+        .agg(F.min("rank").alias("best_rank"))
+        .withColumn("k", F.explode(F.sequence("best_rank", deepest)))
+        .groupBy("config_id", "k")
+        .agg(F.count("*").alias("hit_orders"))
     )
-    order_counts = orders.groupBy("client_id").agg(F.count("*").alias("order_count"))
-    depths = F.explode(F.sequence(F.lit(1), F.lit(rules.partners))).alias("k")
-    hits = F.when(F.col("best_hit") <= F.col("k"), F.col("orders"))
     return (
-        tables.configs.select("config_id", "client_id", depths)
+        tables.configs.withColumn("k", F.explode(F.sequence(F.lit(1), deepest)))
         .join(order_counts, "client_id", "left")
-        .join(outcomes, "config_id", "left")
-        .groupBy("config_id", "k")
-        .agg(
-            or_zero(F.max("order_count")).alias("order_count"),
-            or_zero(F.sum("orders")).alias("covered_orders"),
-            or_zero(F.sum(hits)).alias("hit_orders"),
-        )
+        .join(covered, "config_id", "left")
+        .join(hits, ["config_id", "k"], "left")
+        .select("config_id", "k", "order_count", "covered_orders", "hit_orders")
+        .fillna(0)
         .withColumn("hit_rate", ratio(F.col("hit_orders"), F.col("covered_orders")))
     )
 
 
+def _products_after_the_first(tables: Tables) -> DataFrame:
+    """Each accepted order's first ``product_id`` with each other one, as ``partner_product_id``."""
+    lines = tables.order_items.where(F.isnotnull("product_id"))
+    accepted = tables.sale_orders.where(is_accepted()).select(ORDER, "client_id")
+    firsts = lines.groupBy(ORDER).agg(F.min_by("product_id", "id").alias("product_id"))
+    others = lines.select(ORDER, F.col("product_id").alias("partner_product_id"))
+    pairs = skew_join(others, firsts.join(accepted, ORDER), ORDER)
+    return pairs.where(F.col("partner_product_id") != F.col("product_id"))
+
+
 def _suggestions_by_shop_id(tables: Tables, rules: CrossSell) -> DataFrame:
     """The ranked partners with the client and shop product ids that orders and requests use."""
     shop_ids = tables.products.select(PRODUCT, "product_id")

@@ -11,7 +11,7 @@ from cartweave.functions.ownership import of_config
 from cartweave.functions.times import audit_time
 from cartweave.operators import basket_mining, bundle_generation, bundle_upkeep, itemsets
 from cartweave.operators.entities import given_config, in_scope, last_used_id
-from cartweave.operators.relational.changes import delete_where, stack, update_rows
+from cartweave.operators.relational.changes import delete_where, insert_rows, stack, update_rows
 from cartweave.operators.relational.joins import not_matching
 from cartweave.operators.relational.ordering import assign_keys
 from cartweave.settings import Generation, ItemsetLimits, Scope
@@ -183,8 +183,8 @@ def _update_bundles(run: Run, changes: DataFrame) -> None:
 
 
 def _publish_bundles(run: Run, changes: DataFrame, refreshed_columns: list[str]) -> None:
-    action = F.col("action")
-    _update_bundles(run, changes.where(action == "refreshed").select(refreshed_columns))
-    created = changes.where(action == "created")
-    run.append("bundles", created)
+    refreshed = changes.where(F.col("action") == "refreshed").select(refreshed_columns)
+    created = changes.where(F.col("action") == "created")
+    updated = update_rows(run.tables.bundles, refreshed, "bundle_id")
+    run.replace("bundles", insert_rows(updated, created))
     run.append("bundle_items", bundle_generation.itemset_members(created))

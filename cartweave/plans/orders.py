@@ -28,17 +28,18 @@ def load_upload_files(run: Run, folder: str, table: str = "staged_items") -> Non
 
 def validate_staged_uploads(run: Run) -> None:
     """Sort the staged orders into ``clean_orders`` and, with a verdict, ``quarantined_orders``."""
-    judged = materialize(audits.upload_verdicts(run.tables))
+    checked = materialize(audits.upload_verdicts(run.tables))
     is_ok = F.col("verdict") == audits.OK
-    run.replace("clean_orders", judged.where(is_ok).drop("verdict"))
-    run.replace("quarantined_orders", judged.where(~is_ok))
+    run.replace("clean_orders", checked.where(is_ok).drop("verdict"))
+    run.replace("quarantined_orders", checked.where(~is_ok))
 
 
 def ingest_customers(run: Run, client_id: int | None = None) -> DataFrame:
-    """Append a customer for each new staged email, and return the new customers."""
+    """Append a customer for each new staged email, and return them with their client."""
     staged, known = run.tables.staged_orders, run.tables.shop_customers
     customers = ingestion.new_customers(staged, known, highest_id(known.select("id")), client_id)
-    return run.append("shop_customers", customers)
+    run.append("shop_customers", customers)
+    return customers
 
 
 def ingest_orders(run: Run, client_id: int | None = None) -> DataFrame:
@@ -68,7 +69,7 @@ def ingest_bulk_orders(run: Run, client_id: int | None = None) -> None:
     lines = ingest_order_items(run, client_id)
     tables = run.tables
     orphans = ingestion.orphan_lines(tables.staged_items, tables.sale_orders, client_id)
-    summary = ingestion.load_summary(tables.staged_orders, customers, orders, lines, orphans)
+    summary = ingestion.load_summary(customers, orders, lines, orphans)
     run.replace("load_summary", summary)
     for staging in STAGING_TABLES:
         run.replace(staging, delete_where(tables[staging], of_client(client_id)))

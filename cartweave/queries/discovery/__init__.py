@@ -1,4 +1,4 @@
-"""Products that deserve a bundle, judged by what visitors look at."""
+"""Products that deserve a bundle, going by what visitors look at."""
 
 from pyspark.sql import DataFrame, SparkSession
 

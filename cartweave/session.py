@@ -18,7 +18,9 @@ TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job has more generated classes than the default cache holds, and iterations reuse them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Without the web page, there is no need to render a full plan after every adaptive step.
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

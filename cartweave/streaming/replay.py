@@ -13,21 +13,24 @@ from cartweave.sources.warehouse import Warehouse
 from cartweave.streaming.sinks import await_all
 from cartweave.streaming.sources import read_landing_folder
 
-_BYTES_PER_STATE_PARTITION = 16 * 1024 * 1024
+_MIN_BATCHES = 3
+_BYTES_PER_BATCH = 256 * 1024**3
+_BYTES_PER_STATE_PARTITION = 16 * 1024**2
 
 
-def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> DataFrame:
+def replay_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A stored table as a stream of several batches.
 
     The table is streamed in place, unless it is not one folder of enough files.
     """
     stored = find_tables(spark, data_dir)[table]
     rows, (folder, *appended) = stored.read(spark), stored.paths
-    if appended or len(rows.inputFiles()) < max(batches, 2):
+    batches = max(_MIN_BATCHES, ceil(stored_bytes(rows) / _BYTES_PER_BATCH))
+    if appended or len(rows.inputFiles()) < batches:
         folder = scratch_path(spark, table)
         rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(folder)
         rows = spark.read.schema(rows.schema).parquet(folder)
-    return read_landing_folder(spark, table, folder, ceil(len(rows.inputFiles()) / batches))
+    return read_landing_folder(spark, table, folder, max(1, len(rows.inputFiles()) // batches))
 
 
 def replay(

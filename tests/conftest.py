@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from cartweave import build_session
+from tests.support.roughen import write_rough_copy
 from tests.support.shop import Shop
 
 
@@ -20,6 +21,8 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.buffer.pageSize": "2m",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -33,6 +36,14 @@ def samples() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def rough_tables(samples, tmp_path_factory) -> Path:
+    """A copy of the samples with nulls, repeated rows and hot keys."""
+    folder = tmp_path_factory.mktemp("rough")
+    write_rough_copy(samples / "sf0.01", folder)
+    return folder
+
+
 @pytest.fixture
 def shop(spark, tmp_path) -> Shop:
     return Shop(spark, tmp_path)

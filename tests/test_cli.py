@@ -52,6 +52,30 @@ def test_a_stream_catches_up_with_its_landing_folder(shop, published, tmp_path):
     assert rows(IMPRESSIONS.read(after), "product_id", "impression_count") == [("P1", 1)]
 
 
+@pytest.mark.parametrize(
+    ("table", "options"),
+    [
+        ("customer_recommendations", "--learn-before 2017-01-01 --count 1"),
+        ("product_neighbors", "--learn-before 2017-01-01"),
+        ("bundle_uptake", "--predict-from 2016-12-01"),
+        ("predicted_categories", ""),
+        ("customer_segments", "--as-of 2017-01-01 --count 2"),
+        ("demand_forecast", "--week 2016-12-12"),
+        ("cold_start_bundles", "--created-since 2016-12-01"),
+    ],
+)
+def test_each_model_publishes_predictions_even_for_a_tiny_shop(shop, published, table, options):
+    shop.products(1, 2, 3)
+    shop.bundle(1, [1, 2])
+    for product in (1, 2):
+        shop.order(product, line(product), customer_id=product, order_amount=product)
+        for visitor in "abcde":
+            shop.view(product, visitor)
+    job = f"publish-{table}".replace("_", "-")
+    after = published(f"job {job} --inputs {shop.folder()} --run-id 1 {options}")
+    assert not after[table].isEmpty()
+
+
 def test_a_parameter_without_a_default_is_required(capsys):
     with pytest.raises(SystemExit):
         main("job archive-request-log --warehouse unused --run-id today".split())

@@ -28,6 +28,41 @@ def requests_of(spark, count, visitor):
     )
 
 
+@pytest.mark.parametrize(
+    ("query", "exact"),
+    [
+        (
+            estimates.approx_product_reach,
+            """SELECT client_id, product_ids, count(*), count(DISTINCT visitor) FROM known
+               WHERE lower(page_type) = 'catalog_product_view' AND product_ids <> ''
+               GROUP BY ALL""",
+        ),
+        (
+            estimates.approx_rolling_visitors,
+            """SELECT DISTINCT client_id, cohort, day,
+                      count(DISTINCT visitor) OVER (days RANGE CURRENT ROW),
+                      count(DISTINCT visitor) OVER (days RANGE INTERVAL 6 DAY PRECEDING)
+               FROM known WHERE day IS NOT NULL
+               WINDOW days AS (PARTITION BY client_id, cohort ORDER BY day)""",
+        ),
+        (
+            estimates.approx_heavy_visitors,
+            """SELECT client_id, visitor, count(*) AS n, sum(n) OVER (PARTITION BY client_id) AS m
+               FROM known GROUP BY client_id, visitor QUALIFY 100 * n >= m""",
+        ),
+    ],
+    ids=["reach", "rolling", "heavy"],
+)
+def test_sketches_are_exact_while_they_have_room(spark, rough_tables, query, exact):
+    known = """
+        SELECT *, lower(client_visitor_id) AS visitor, CAST(search_date AS DATE) AS day,
+               if(regexp_matches(visitor, '[789f]$'), 'control', 'treatment') AS cohort
+        FROM bundle_requests WHERE client_id IS NOT NULL AND client_visitor_id <> ''
+    """
+    expected = connect(rough_tables).execute(f"WITH known AS ({known}) {exact}").fetchall()
+    assert rows(query(spark, str(rough_tables))) == sorted(expected)
+
+
 def test_reach_is_close_and_ignores_repeats_case_and_order(spark):
     views = requests_of(spark, 100_000, "id")
     ((estimate,),) = rows(sketches.product_reach(views), "visitors")

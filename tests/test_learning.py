@@ -5,6 +5,7 @@ from math import comb
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from cartweave import Tables
@@ -30,6 +31,53 @@ def chance_of_a_hit(candidates: int, wanted: int, picks: int = 5) -> float:
     return 1 - comb(candidates - wanted, picks) / comb(candidates, picks)
 
 
+OFFERS = """
+    WITH offers AS (
+        SELECT client_id, lower(client_visitor_id) AS visitor, bundle_id, min(search_date) AS since
+        FROM bundle_requests, unnest(string_split(bundle_id_list, ',')) AS listed(token)
+        JOIN bundles ON CAST(bundle_id AS VARCHAR) = trim(token, ' ')
+        WHERE client_id IS NOT NULL AND client_visitor_id <> ''
+        GROUP BY ALL
+    )
+    SELECT *, EXISTS (SELECT 1 FROM sale_orders s JOIN bundle_orders t USING (client_order_id)
+                      WHERE s.client_id = o.client_id AND lower(s.visitor_id) = o.visitor
+                        AND t.bundle_id = o.bundle_id
+                        AND s.order_time BETWEEN since AND since + INTERVAL 24 HOUR)
+    FROM offers o WHERE since >= DATE '2017-01-01'
+"""
+CUSTOMERS = """
+    SELECT client_id, customer_id, DATE '2017-01-15' - CAST(max(order_time) AS DATE), count(*),
+           coalesce(sum(order_amount), 0)
+    FROM sale_orders
+    WHERE customer_id > 0 AND order_time < DATE '2017-01-15'
+      AND lower(order_status) IN ('complete', 'processing')
+    GROUP BY ALL
+"""
+WEEKLY_ORDERS = """
+    SELECT client_id, product_id, count(DISTINCT unique_order_id) FILTER (day BETWEEN -7 AND -1),
+           count(DISTINCT unique_order_id) FILTER (day BETWEEN 0 AND 6)
+    FROM (SELECT *, CAST(order_time AS DATE) - DATE '2017-01-08' AS day FROM sale_orders)
+    JOIN order_items USING (unique_order_id)
+    WHERE product_id IS NOT NULL AND lower(order_status) IN ('complete', 'processing')
+    GROUP BY ALL HAVING min(day) < 0
+"""
+
+
+@pytest.mark.parametrize(
+    ("query", "facts"),
+    [
+        (models.learn_bundle_uptake, OFFERS),
+        (models.learn_customer_segments, CUSTOMERS),
+        (models.forecast_product_demand, WEEKLY_ORDERS),
+    ],
+    ids=["uptake", "segments", "demand"],
+)
+def test_every_row_of_rough_data_gets_its_facts_and_a_prediction(spark, rough_tables, query, facts):
+    found = rows(query(spark, str(rough_tables)))
+    assert [row[:-1] for row in found] == sorted(connect(rough_tables).execute(facts).fetchall())
+    assert all(0 <= row[-1] < np.inf for row in found)
+
+
 def test_customers_buy_their_recommendations_far_more_often_than_chance(spark, samples):
     purchases = """
         SELECT client_id, customer_id, product_id

@@ -5,18 +5,10 @@ import pytest
 from cartweave.cli.commands import QUERIES
 from cartweave.queries.statements import statement_path
 from tests.support.results import assert_matches_statement
-from tests.support.roughen import write_rough_copy
 
 STATED = [query for query in QUERIES if statement_path(query).exists()]
 
 
-@pytest.fixture(scope="module")
-def rough_tables(samples, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("rough")
-    write_rough_copy(samples / "sf0.01", folder)
-    return folder
-
-
 @pytest.mark.parametrize("query", STATED)
 def test_query_matches_its_statement_despite_nulls_repeats_and_hot_keys(spark, rough_tables, query):
     assert assert_matches_statement(spark, query, rough_tables) > 0
