@@ -60,14 +60,15 @@ def exposure_requests(
         visitor_requests(requests.where(on_page(PRODUCT_PAGE)))
         .withColumn("cohort", cohort_of("visitor_id", control_suffixes))
         .where(in_cohort(CONTROL) == saw_nothing)
-        .select(*VISITOR, "search_date", "product_ids", "cohort")
+        .select("id", *VISITOR, "search_date", "product_ids", "cohort")
     )
 
 
 def cohort_exposures(requests: DataFrame, experiment: Experiment) -> DataFrame:
     """The distinct :func:`exposure_requests` in the experiment's request period."""
     in_period = within("search_date", experiment.requests_from, experiment.requests_until)
-    return exposure_requests(requests.where(in_period), experiment.control_suffixes).distinct()
+    exposed = exposure_requests(requests.where(in_period), experiment.control_suffixes)
+    return exposed.drop("id").distinct()
 
 
 def experiment_orders(sale_orders: DataFrame, experiment: Experiment) -> DataFrame:

@@ -139,7 +139,7 @@ def _count_by_price_rank(
     is_ceiling = F.isnull("rank")
     itself = (F.col("anchor_price") <= F.col("partner_price")).cast("int")
     return (
-        running_max(by_price, "bundle_id", ["partner_price", is_ceiling, "anchor_id"], "rank")
+        running_max(by_price, "bundle_id", ["partner_price", is_ceiling], "rank")
         .where(is_ceiling)
         .select(*ANCHOR, "price_limit", (F.zeroifnull("running_max") - itself).alias("partners"))
     )

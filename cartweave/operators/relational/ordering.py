@@ -132,7 +132,9 @@ def running_max(
     if not has_hot_group(rows, keys, rows_per_slice):
         return rows.withColumn("running_max", F.max(value).over(_rows_so_far(keys, order)))
     piece = ["_group", SLICE]
-    sliced = _sort_into_slices(rows, keys, order).withColumn("_group", F.struct(*keys))
+    # Rows that tie would all share a slice, so a hash puts them in some order.
+    sliced = _sort_into_slices(rows, keys, [*order, F.xxhash64(*rows.columns)])
+    sliced = sliced.withColumn("_group", F.struct(*keys))
     pieces = sliced.groupBy(piece).agg(F.max(value).alias("_max"))
     carried = pieces.select(*piece, F.max("_max").over(_earlier_slices(["_group"])).alias("_carry"))
     highest = F.greatest("_carry", F.max(value).over(_rows_so_far(piece, order)))

@@ -1,8 +1,9 @@
-"""Streams of base table rows, and their event time."""
+"""Streams of base table rows: reading them, timing them and dropping repeats."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartweave.functions.times import as_instant
 from cartweave.sources.schemas import SCHEMAS
@@ -26,3 +27,13 @@ def with_event_time(
     if max_lateness is None:
         return timed
     return timed.withWatermark(name, f"{max_lateness.total_seconds():.3f} seconds")
+
+
+def without_repeats(rows: DataFrame, origin: str, salts: int = 64) -> DataFrame:
+    """Each row of a stream once, without the column ``origin`` in which its copies may differ.
+
+    Streaming deduplication sends all copies of a row to one task. A first pass, salted by origin,
+    shares a flood of copies among tasks and lets at most ``salts`` of them through to the second.
+    """
+    salted = rows.withColumn(origin, F.pmod(F.hash(origin), salts))
+    return salted.dropDuplicates().drop(origin).dropDuplicates()

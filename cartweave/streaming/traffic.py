@@ -14,7 +14,7 @@ from cartweave.operators.entities import VISITOR, visitor_requests
 from cartweave.sources.schemas import SHOP_PRODUCT
 from cartweave.sources.warehouse import Warehouse
 from cartweave.streaming.sinks import KeyedTable, start_upserting
-from cartweave.streaming.sources import with_event_time
+from cartweave.streaming.sources import with_event_time, without_repeats
 
 IMPRESSIONS = KeyedTable("live_impressions", SHOP_PRODUCT)
 EXPOSURES = KeyedTable("live_exposures", [*VISITOR, "product_ids"])
@@ -41,7 +41,7 @@ def start_cohort_exposures(
     complete = bundle_requests.dropna(subset=["search_date", "product_ids"])
     exposed = (
         with_event_time(exposure_requests(complete), "search_date", "event_time", max_lateness)
-        .dropDuplicates()
+        .transform(without_repeats, origin="id")
         .groupBy(*EXPOSURES.keys, "cohort")
         .agg(F.min("search_date").alias("first_exposed"), F.count("*").alias("exposures"))
     )

@@ -11,6 +11,7 @@ from cartweave.functions.text import has_text
 from cartweave.sources.schemas import SHOP_ORDER
 from cartweave.sources.warehouse import Warehouse
 from cartweave.streaming.sinks import KeyedTable, start_appending, start_upserting
+from cartweave.streaming.sources import without_repeats
 
 ORDER_STATES = KeyedTable("live_orders", SHOP_ORDER)
 ASSEMBLED_UPLOADS = KeyedTable("live_uploads", SHOP_ORDER)
@@ -55,7 +56,8 @@ def start_upload_assembly(
     Headers and lines meet in one aggregate rather than a join, so either may come first.
     """
     headers = staged_orders.select(*SHOP_ORDER, "id")
-    lines = staged_items.dropDuplicates().select(*SHOP_ORDER, line_total().alias("line_total"))
+    distinct = without_repeats(staged_items.withColumn("task", F.spark_partition_id()), "task")
+    lines = distinct.select(*SHOP_ORDER, line_total().alias("line_total"))
     state = (
         F.when(F.isnull("staged_id"), "awaiting_header")
         .when(F.col("line_count") == 0, "awaiting_lines")

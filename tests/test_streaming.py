@@ -55,13 +55,15 @@ def test_a_batch_that_was_stopped_counts_once(shop, deliver, monkeypatch, publis
     assert rows(counts, "impression_count", "first_seen") == [(2, at(days=-30))]
 
 
-def test_a_request_fired_twice_is_one_exposure_across_batches(shop, deliver):
+@pytest.mark.parametrize("max_lateness", [None, timedelta(days=60)])
+def test_a_request_fired_twice_is_one_exposure_across_batches(shop, deliver, max_lateness):
+    job = traffic.start_cohort_exposures, "bundle_requests"
     shop.view(1, CONTROLLED)
-    deliver(traffic.start_cohort_exposures, "bundle_requests")
+    deliver(*job, max_lateness=max_lateness)
     shop.view(1, CONTROLLED)
     shop.view(1, CONTROLLED, at(days=-30))
     shop.view(1, CONTROLLED, at(days=1), bundle_id_list="1")
-    exposures = traffic.EXPOSURES.read(deliver(traffic.start_cohort_exposures, "bundle_requests"))
+    exposures = traffic.EXPOSURES.read(deliver(*job, max_lateness=max_lateness))
     assert rows(exposures, "cohort", "first_exposed", "exposures") == [("control", at(days=-30), 2)]
 
 
