@@ -4,7 +4,8 @@ Both operators take distinct, non-null rows of the scope columns, ``basket`` and
 them several times.
 """
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,43 +33,24 @@ def frequent_sets(
     if max_size < 2:
         raise ValueError("a set has at least two items")
     scope = key_list(scope)
-    set_key, siblings = [*scope, "prefix", "item"], [*scope, "basket", "prefix"]
     sizes = baskets.groupBy(*scope, "basket").agg(F.count("*").alias("size"))
     large = sizes.where(F.col("size") > tile_rows)
-    has_large = not large.isEmpty()
-
-    def grow(occurrences: DataFrame) -> DataFrame:
-        later = occurrences.withColumnsRenamed({"item": "next_item", "aside": "next_aside"})
-        if has_large:
-            paired = tiled_join(occurrences, later, siblings, "item", tile_rows)
-        else:
-            paired = occurrences.join(later, siblings)
-        return paired.where(F.col("item") < F.col("next_item")).select(
-            *scope,
-            "basket",
-            F.concat("prefix", F.array("item")).alias("prefix"),
-            F.col("next_item").alias("item"),
-            (F.col("aside") & F.col("next_aside")).alias("aside"),
-        )
-
-    def frequent(occurrences: DataFrame) -> DataFrame:
-        support = F.count("*") + F.max(F.col("aside").cast("int"))
-        counted = occurrences.groupBy(set_key).agg(support.alias("support"))
-        return counted.where(F.col("support") >= min_support)
-
-    if has_large and min_support > 1:
-        occurrences = _set_aside_largest(baskets, large, scope)
-    else:
-        occurrences = baskets.withColumn("aside", F.lit(False))
+    occurrences, join = baskets.withColumn("aside", F.lit(False)), DataFrame.join
+    if not large.isEmpty():
+        join = partial(tiled_join, spread_by="item", tile_rows=tile_rows)
+        if min_support > 1:
+            occurrences = _set_aside_largest(baskets, large, scope)
+    # A set is written as its last item and the prefix of those before it.
     item_type = baskets.schema["item"].dataType.simpleString()
     occurrences = occurrences.withColumn("prefix", F.array().cast(f"array<{item_type}>"))
 
-    levels = [frequent(occurrences)]
+    set_key = [*scope, "prefix", "item"]
+    levels = [_frequent(occurrences, set_key, min_support)]
     for size in range(2, max_size + 1):
         if min_support > 1:
             occurrences = materialize(skew_join(occurrences, levels[-1], set_key, "left_semi"))
-        occurrences = grow(occurrences)
-        level = frequent(occurrences)
+        occurrences = _grow(occurrences, scope, join)
+        level = _frequent(occurrences, set_key, min_support)
         levels.append(level if size == max_size else materialize(level))
     items = F.concat("prefix", F.array("item")).alias("items")
     return reduce(DataFrame.unionByName, levels[1:]).select(*scope, items, "support")
@@ -93,6 +75,25 @@ def pair_statistics(baskets: DataFrame, scope: Keys, min_support: int) -> DataFr
     return skew_join(pairs, totals, scope).withColumn("lift", lift).drop("baskets")
 
 
+def _frequent(occurrences: DataFrame, set_key: list[str], min_support: int) -> DataFrame:
+    support = F.count("*") + F.max(F.col("aside").cast("int"))
+    counted = occurrences.groupBy(set_key).agg(support.alias("support"))
+    return counted.where(F.col("support") >= min_support)
+
+
+def _grow(occurrences: DataFrame, scope: list[str], join: Callable[..., DataFrame]) -> DataFrame:
+    """Within each basket, merge every two sets with the same prefix into one that is larger."""
+    later = occurrences.withColumnsRenamed({"item": "next_item", "aside": "next_aside"})
+    siblings = join(occurrences, later, [*scope, "basket", "prefix"])
+    return siblings.where(F.col("item") < F.col("next_item")).select(
+        *scope,
+        "basket",
+        F.concat("prefix", F.array("item")).alias("prefix"),
+        F.col("next_item").alias("item"),
+        (F.col("aside") & F.col("next_aside")).alias("aside"),
+    )
+
+
 def _set_aside_largest(baskets: DataFrame, large: DataFrame, scope: list[str]) -> DataFrame:
     """Take each scope's largest basket out, and flag its items as ``aside`` in the others.
 

@@ -1,3 +1,4 @@
+-- A link whose child table is empty is missing here; the query reports it with zeros.
 WITH children(link, value, found) AS (
     SELECT 'bundles.config_id', config_id, config_id IN (SELECT config_id FROM configs) FROM bundles
     UNION ALL

@@ -29,7 +29,19 @@ def start_offer_attribution(
     lookback: timedelta = timedelta(days=1),
     salts: int = 2,
 ) -> list[StreamingQuery]:
-    """Append to ``live_offer_matches`` each order with each offer its visitor saw in the lookback.
+    """Append to ``live_offer_matches`` each order with the offers its visitor saw just before."""
+    matches = match_offers(bundle_requests, sale_orders, lookback, salts, max_lateness)
+    return [start_appending(matches, warehouse, OFFER_MATCHES, every)]
+
+
+def match_offers(
+    bundle_requests: DataFrame,
+    sale_orders: DataFrame,
+    lookback: timedelta,
+    salts: int,
+    max_lateness: timedelta | None,
+) -> DataFrame:
+    """Each order with each offer that its visitor saw up to ``lookback`` before it.
 
     Streaming joins are not split adaptively, so a busy visitor's offers are spread by time slot and
     over ``salts`` keys within it. Each order is sent to all the keys that it could match.
@@ -59,13 +71,12 @@ def start_offer_attribution(
         F.col("offered_at").between(state_bound, F.col("ordered_at")),
         ordered - offered <= duration(lookback),
     ]
-    matches = offers.join(orders, conditions).select(
+    return offers.join(orders, conditions).select(
         ORDER,
         "request_id",
         orders["client_id"],
         seconds_between(offered, ordered).alias("seconds_before"),
     )
-    return [start_appending(matches, warehouse, OFFER_MATCHES, every)]
 
 
 def start_bundle_sales(
