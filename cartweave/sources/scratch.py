@@ -1,18 +1,21 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartweave.session import is_local
+from cartweave.session import is_local, overriding
 from cartweave.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Nothing reads the shuffles behind a written copy again, so their disk is given back at once.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _own_copies: ContextVar[list[str]] = ContextVar("own_copies")
 
 
@@ -27,19 +30,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     Besides cutting the lineage, a Parquet copy lets each reader prune columns and tells the
     optimizer the true size, so that a small result is broadcast and a large one is not.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "step")
-    rows.write.parquet(path)
-    _own_copies.get([]).append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_copy(rows, _own_copies.get([]))
 
 
 @contextmanager
-def temporary_copies(spark: SparkSession) -> Iterator[None]:
-    """When the block ends, remove the copies that :func:`materialize` made in it."""
+def temporary_copies(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """When the block ends, remove the copies that :func:`materialize` made in it.
+
+    Yields a function that materializes a result which is to outlive the block.
+    """
+    enclosing = _own_copies.get([])
     token = _own_copies.set([])
     try:
-        yield
+        yield lambda rows: _write_copy(rows, enclosing)
     finally:
         made_here = _own_copies.get()
         _own_copies.reset(token)
@@ -48,6 +51,15 @@ def temporary_copies(spark: SparkSession) -> Iterator[None]:
             file_system.delete(location, True)
 
 
+def _write_copy(rows: DataFrame, made: list[str]) -> DataFrame:
+    spark = rows.sparkSession
+    path = scratch_path(spark, "step")
+    with overriding(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(path)
+    made.append(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
