@@ -8,6 +8,7 @@ import math
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cache
 
 import ahocorasick
 import numpy as np
@@ -48,7 +49,7 @@ _ARROW_ASSESSMENT = pa.struct(
 )
 # Added to the length of a text, so that one word does not condemn a very short one.
 _PRIOR_WORDS = 50
-_STEM_LETTERS = 4
+_MIN_STEM, _MAX_STEM = 4, 8
 # A toxic document vouches for this many of its terms, the heaviest first.
 _VOTES = 3
 _BINS_PER_DOUBLING = 8
@@ -58,8 +59,8 @@ _BINS_PER_DOUBLING = 8
 class Lexicon:
     """Terms with their ``weights``. A term is a word or phrase, or a stem that ends in ``*``.
 
-    Matches within one of the ``exceptions`` do not count. A text whose matches weigh ``threshold``
-    per word gets the score 0.5.
+    The star stands for one or more letters. Matches within one of the ``exceptions`` do not count.
+    A text whose matches weigh ``threshold`` per word gets the score 0.5.
     """
 
     weights: Mapping[str, float]
@@ -88,7 +89,7 @@ def learn_lexicon(
 
     A word or stem is a candidate if ``min_documents`` toxic documents have it, and they are
     ``min_precision`` of all that have it. Its weight is a lower confidence bound of that share,
-    cubed so that one sure term outweighs many doubtful ones. Of the ``max_terms`` heaviest, those
+    squared so that one sure term outweighs many doubtful ones. Of the ``max_terms`` heaviest, those
     stay that are among the heaviest of some toxic document. That rids the lexicon of the bystanders
     in often copied texts.
 
@@ -105,7 +106,7 @@ def learn_lexicon(
             .groupBy("term")
             .agg(F.sum(toxic).alias("toxic"), F.sum(documents).alias("documents"))
             .where((toxic >= min_documents) & (toxic >= min_precision * documents))
-            .select("term", (_wilson_lower_bound(toxic, documents) ** 3).alias("weight"))
+            .select("term", (_wilson_lower_bound(toxic, documents) ** 2).alias("weight"))
             .orderBy(F.desc("weight"), "term")
             .take(max_terms)
         )
@@ -129,12 +130,12 @@ def _assessor(lexicon: Lexicon) -> Callable[[pa.Array], pa.Array]:
 
     def assess(text: str) -> tuple:
         words = folder.words(text)
-        matches, excused = {}, set()
-        for end, (length, weight, term) in automaton.iter(f" {' '.join(words)} "):
+        spaced, matches, excused = f" {' '.join(words)} ", {}, set()
+        for end, (length, weight, term) in automaton.iter(spaced):
             start = end + 1 - length
             if weight is None:
                 excused.update(range(start, end))
-            else:
+            elif spaced[end] == " " or spaced[end + 1] != " ":
                 matches[start] = max(matches.get(start, ()), (weight, term))
         counted = [match for start, match in matches.items() if start not in excused]
         density = math.fsum(weight for weight, _ in counted) / (len(words) + _PRIOR_WORDS)
@@ -148,11 +149,10 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many ``documents`` of each slice have a word or stem, and how many ``toxic`` ones."""
     folder = Folder()
     for batch in batches:
-        for part in text_slices(batch["text"], 8 * SLICE_BYTES):
-            toxic, documents = Counter(), Counter()
+        for part in text_slices(batch["text"], 4 * SLICE_BYTES):
+            toxic, documents, terms_of = Counter(), Counter(), cache(_word_and_stems)
             for text, label in zip(batch["text"][part], batch["label"][part]):
-                terms = set(folder.words(text.as_py()))
-                terms |= {f"{w[:_STEM_LETTERS]}*" for w in terms if len(w) >= _STEM_LETTERS}
+                terms = set().union(*map(terms_of, set(folder.words(text.as_py()))))
                 documents.update(terms)
                 if label.as_py():
                     toxic.update(terms)
@@ -161,6 +161,10 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch([list(documents), *counts], ["term", "toxic", "documents"])
 
 
+def _word_and_stems(word: str) -> tuple[str, ...]:
+    return word, *(f"{word[:n]}*" for n in range(_MIN_STEM, min(len(word), _MAX_STEM + 1)))
+
+
 def _wilson_lower_bound(successes: Column, trials: Column, z: float = 2.0) -> Column:
     spread = z * F.sqrt(successes * (1 - successes / trials) + z * z / 4)
     return (successes + z * z / 2 - spread) / (trials + z * z)

@@ -6,7 +6,7 @@ from cartweave.llm.toxicity import Lexicon, learn_lexicon
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support.results import frame, rows
 
-LEXICON = Lexicon({"loser": 1.0, "idiot*": 0.8, "trash": 0.5, "shut up": 0.4}, threshold=0.01)
+LEXICON = Lexicon({"loser": 1.0, "idio*": 0.8, "trash": 0.5, "shut up": 0.4}, threshold=0.01)
 LABELS = "doc_id long, toxic int"
 
 
@@ -22,7 +22,7 @@ def test_disguises_are_seen_through_and_exceptions_excused(spark):
         "id!ot and 1d10ts": 2,
         "trash$$$ tr@sh": 2,
         "shut\n up": 1,
-        "closer to the trashy losers": 0,
+        "idio, closer to the trashy losers": 0,
         "the trash can is idiot-proof": 0,
         "trash in the tr4sh can": 1,
     }
