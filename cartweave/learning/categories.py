@@ -1,6 +1,6 @@
 """Guessing a product's category from its name, by naive Bayes over the words."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartweave.functions.text import words
@@ -49,14 +49,37 @@ def predict_categories(products: DataFrame) -> DataFrame:
     named = named.withColumn("split", split)
     model = materialize(fit_word_weights(named.where(F.col("split") == "train")))
 
-    product = [PRODUCT, "split", "label"]
-    word = F.explode(F.array_append(words("product_name"), _ANY_NAME)).alias("word")
-    # Rounding hides the order of addition, so that equal names get equal scores.
-    score = F.round(F.sum("weight") + F.max("prior"), 9).alias("score")
+    names = named.select(PRODUCT, "split", "label", F.lower("product_name").alias("name"))
+    guesses = classify_names(names.select("name").distinct(), model)
+    return skew_join(names, guesses, "name", "left").drop("name")
+
+
+def classify_names(names: DataFrame, model: DataFrame) -> DataFrame:
+    """Each distinct ``name`` with its ``predicted_category``.
+
+    A word brings its scores for all categories as one sparse vector, so there is a row for each
+    word of a name and none for a pair of name and category.
+    """
+    entries = F.collect_list(F.struct("category", F.struct("weight", "prior")))
+    vectors = model.groupBy("word").agg(F.map_from_entries(entries).alias("scores"))
+    word = F.explode(F.array_append(words("name"), _ANY_NAME)).alias("word")
+
+    def add(_: Column, one: Column, other: Column) -> Column:
+        weight = F.zeroifnull(one["weight"]) + F.zeroifnull(other["weight"])
+        return F.struct(weight.alias("weight"), F.coalesce(one, other)["prior"].alias("prior"))
+
+    def standing(entry: Column) -> Column:
+        # Rounding hides the order of addition.
+        score = F.round(entry["value"]["weight"] + entry["value"]["prior"], 9)
+        return F.struct(score, entry["key"].alias("category"))
+
+    scores = F.col("scores")
+    rest = F.slice(scores, 2, F.size(scores))
+    summed = F.aggregate(rest, scores[0], lambda total, more: F.map_zip_with(total, more, add))
+    best = F.array_max(F.transform(F.map_entries(summed), standing))["category"]
     return (
-        skew_join(named.select(*product, word), model, "word", "left")
-        .groupBy(*product, "category")
-        .agg(score)
-        .groupBy(product)
-        .agg(F.max(F.struct("score", "category"))["category"].alias("predicted_category"))
+        skew_join(names.select("name", word), vectors, "word")
+        .groupBy("name")
+        .agg(F.collect_list("scores").alias("scores"))
+        .select("name", best.alias("predicted_category"))
     )

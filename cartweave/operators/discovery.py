@@ -120,9 +120,9 @@ def identified_views(requests: DataFrame) -> DataFrame:
     return known.select("id", *VISITOR, "search_date", "product_id")
 
 
-def view_transitions(views: DataFrame, max_gap: timedelta = VISIT_GAP, depth: int = 1) -> DataFrame:
-    """Moves from a ``previous`` product to another one within ``depth`` views of a visitor."""
-    steps = with_predecessors(views, VISITOR, "search_date", "id", "product_id", max_gap, depth)
+def view_transitions(views: DataFrame, max_gap: timedelta = VISIT_GAP) -> DataFrame:
+    """Moves from a ``previous`` product to another one in a visitor's next view."""
+    steps = with_predecessors(views, VISITOR, "search_date", "id", "product_id", max_gap)
     return steps.where(F.col("previous") != F.col("product_id"))
 
 

@@ -1,9 +1,9 @@
 """Like-for-like comparisons of the experiment's cohorts, with tests of significance."""
 
+import math
 from collections.abc import Sequence
+from itertools import accumulate
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,42 +66,40 @@ def order_value_interval(
     experiment: Experiment,
     confidence: float = 0.95,
     resamples: int = 2000,
-    buckets: int = 2048,
 ) -> DataFrame:
     """Per shop, a bootstrap interval for treatment's average order value minus control's.
 
-    Visitors are resampled with all their orders. They are first hashed into ``buckets`` groups per
-    cohort, whose sums vary as much as the visitors do, so a task's work is bounded for any shop.
+    Visitors are resampled with all their orders. How often a visitor is drawn into a resample is a
+    Poisson number made from a hash, so each task adds up its own visitors and sends only sums.
     """
-    tails = [(1 - confidence) / 2, (1 + confidence) / 2]
-
-    # Nested so that it travels with the task and executors need not import the package.
-    def interval(key: tuple[int], shop: pd.DataFrame) -> pd.DataFrame:
-        random = np.random.default_rng(abs(key[0]))
-        means = []
-        for _, arm in shop.sort_values("bucket").groupby("is_treatment"):
-            amounts, orders = arm["amount"].to_numpy(), arm["orders"].to_numpy()
-            picks = random.integers(len(arm), size=(resamples + 1, len(arm)))
-            picks[0] = np.arange(len(arm))
-            means.append(amounts[picks].sum(axis=1) / orders[picks].sum(axis=1))
-        if len(means) < 2:
-            return pd.DataFrame()
-        observed, *resampled = means[1] - means[0]
-        return pd.DataFrame([(key[0], observed, *np.quantile(resampled, tails))])
-
-    return (
+    # Whole ten-thousandths add up to the same in any order.
+    units = (F.sum("order_amount") * 10_000).cast("long").alias("units")
+    visitors = (
         _valued_orders(sale_orders, experiment)
-        .groupBy(
-            "client_id",
-            in_cohort(TREATMENT).alias("is_treatment"),
-            F.pmod(F.xxhash64("visitor_id"), buckets).alias("bucket"),
-        )
-        .agg(F.sum("order_amount").cast("double").alias("amount"), F.count("*").alias("orders"))
-        .groupBy("client_id")
-        .applyInPandas(
-            interval, "client_id long, aov_difference double, ci_low double, ci_high double"
-        )
+        .groupBy(*VISITOR, in_cohort(TREATMENT).alias("is_treated"))
+        .agg(units, F.count("*").alias("orders"))
+        .withColumn("seed", F.xxhash64("visitor_id"))
+    )
+    is_observed = F.col("resample") == 0
+    draws = visitors.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
+    times = F.when(is_observed, 1).otherwise(_poisson(F.xxhash64("seed", "resample")))
+
+    def mean(in_arm: Column) -> Column:
+        weight = F.when(in_arm, F.col("times"))
+        return ratio(F.sum(weight * F.col("units")), F.sum(weight * F.col("orders"))) / 10_000
+
+    differences = (
+        draws.withColumn("times", times)
+        .groupBy("client_id", "resample")
+        .agg((mean(F.col("is_treated")) - mean(~F.col("is_treated"))).alias("difference"))
+    )
+    difference, tail = F.col("difference"), (1 - confidence) / 2
+    shops = differences.groupBy("client_id").agg(
+        F.max(F.when(is_observed, difference)).alias("aov_difference"),
+        F.percentile(F.when(~is_observed, difference), tail).alias("ci_low"),
+        F.percentile(F.when(~is_observed, difference), 1 - tail).alias("ci_high"),
     )
+    return shops.dropna(subset="aov_difference")
 
 
 def conversion_test(
@@ -190,3 +188,10 @@ def _valued_orders(sale_orders: DataFrame, experiment: Experiment) -> DataFrame:
 def _first_visits(requests: DataFrame, page_type: str) -> DataFrame:
     visits = visitor_requests(requests.where(on_page(page_type) & F.isnotnull("search_date")))
     return visits.groupBy(VISITOR).agg(F.min("search_date").alias("first_visit"))
+
+
+def _poisson(random_bits: Column) -> Column:
+    """A Poisson number with mean 1: how many steps of its distribution a 32-bit draw exceeds."""
+    draw = F.shiftrightunsigned(random_bits, 32)
+    steps = accumulate(math.exp(-1) / math.factorial(count) for count in range(13))
+    return sum((draw >= round(step * 2**32)).cast("int") for step in steps)
