@@ -24,6 +24,7 @@ from cartweave.operators.recommendations import (
 )
 from cartweave.operators.relational.joins import matching, not_matching, skew_join, tiled_join
 from cartweave.operators.relational.ordering import rank_within, running_max, top_k_per_group
+from cartweave.operators.relational.sets import without_twins
 from cartweave.settings import CrossSell
 from cartweave.sources.scratch import materialize
 from cartweave.sources.tables import Tables
@@ -74,6 +75,9 @@ def price_limit_sweep(
     if large.isEmpty():
         counts = _count_listed(anchors.join(partners, "bundle_id"), limits)
     else:
+        # A twin of a bundle adds no partners.
+        partners = partner_seats(without_twins(sellable, ["config_id"], "bundle_id", PRODUCT))
+        anchors = matching(anchors, partners, "bundle_id")
         counts = _count_with_large_bundles(anchors, partners, large, limits)
     coverage = counts.groupBy("config_id", "price_limit").agg(
         F.count("*").alias("anchors"),

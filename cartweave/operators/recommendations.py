@@ -25,15 +25,11 @@ from cartweave.operators.relational.joins import (
     tiled_join,
 )
 from cartweave.operators.relational.ordering import top_k_per_group
+from cartweave.operators.shortlists import ANCHOR, PAIR, shortlisted_pairs
 from cartweave.settings import CrossSell
 from cartweave.sources.scratch import materialize
 from cartweave.sources.tables import Tables
 
-ANCHOR = ["config_id", "anchor_id"]
-
-# Above every decimal(12,4) price, in ten-thousandths.
-_TOP_PRICE = 2**40 - 1
-
 
 def sellable_members(tables: Tables, rules: CrossSell = CrossSell()) -> DataFrame:
     """One row per active bundle and member that its config may offer, at its effective price.
@@ -80,9 +76,10 @@ def anchor_seats(sellable: DataFrame) -> DataFrame:
     )
 
 
-def partner_seats(sellable: DataFrame) -> DataFrame:
-    """Each bundle's members in the role of partners."""
+def partner_seats(sellable: DataFrame, *carried: str) -> DataFrame:
+    """Each bundle's members in the role of partners, with the ``carried`` columns."""
     return sellable.select(
+        *carried,
         "bundle_id",
         "listing",
         F.col(PRODUCT).alias("partner_id"),
@@ -117,22 +114,34 @@ def affordable_partners(sellable: DataFrame) -> DataFrame:
     )
 
 
+def candidate_pairs(sellable: DataFrame, wanted: int) -> DataFrame:
+    """Affordable pairs, among them all that decide an anchor's first ``wanted`` listings.
+
+    ``sellable`` is read several times, so pass it materialized.
+    """
+    anchors, partners = anchor_seats(sellable), partner_seats(sellable)
+    large = large_bundles(sellable)
+
+    def all_pairs(seats: DataFrame) -> DataFrame:
+        pairs = anchors.join(seats, "bundle_id")
+        return pairs.where(is_affordable_pair(F.col("ceiling"))).select(PAIR)
+
+    if large.isEmpty():
+        return all_pairs(partners)
+    in_small = materialize(all_pairs(not_matching(partners, large, "bundle_id")))
+    scored = partner_seats(sellable, "config_id", "purchase_count")
+    in_large = shortlisted_pairs(anchors, scored, materialize(large), in_small, wanted)
+    return in_small.union(in_large.where(F.col("partner_id") != F.col("anchor_id")))
+
+
 def ranked_partners(tables: Tables, rules: CrossSell = CrossSell()) -> DataFrame:
     """Each anchor's best listings, as ``rank``, ``partner_id`` and ``score``.
 
     A listing's score is the highest purchase count of a bundle that it shares with the anchor.
     Its lowest partner id stands for it and breaks ties.
     """
-    sellable = materialize(sellable_members(tables, rules))
-    anchors, partners = anchor_seats(sellable), partner_seats(sellable)
-    large = large_bundles(sellable)
-    if large.isEmpty():
-        pairs = anchors.join(partners, "bundle_id")
-    else:
-        pairs = anchors.join(not_matching(partners, large, "bundle_id"), "bundle_id")
-        pairs = pairs.unionByName(_shortlisted_pairs(anchors, partners, large, rules.partners))
     listings = (
-        pairs.where(is_affordable_pair(F.col("ceiling")))
+        candidate_pairs(materialize(sellable_members(tables, rules)), rules.partners)
         .groupBy(*ANCHOR, "listing")
         .agg(F.min("partner_id").alias("partner_id"), F.max("purchase_count").alias("score"))
     )
@@ -148,42 +157,19 @@ def top_recommendations(tables: Tables, rules: CrossSell = CrossSell()) -> DataF
     return described.select(*ANCHOR, "rank", "partner_id", *shown, "score")
 
 
-def _shortlisted_pairs(
-    anchors: DataFrame, partners: DataFrame, large: DataFrame, wanted: int
-) -> DataFrame:
-    """For the large bundles, only the pairs that can reach an anchor's first ``wanted`` places.
-
-    The prices up to a ceiling fall into one aligned power-of-two band per set bit of the ceiling.
-    A bundle's members share their score, so in each band only the lowest ids matter: ``wanted`` of
-    them and one more, which may be the anchor. Look-alikes can gain a lower id or a higher score
-    from another bundle, so they compete only with their own listing.
-    """
-    has_look_alike = F.min("partner_id") != F.max("partner_id")
-    own_contest = F.when(has_look_alike, F.col("listing")).alias("contest")
-    contests = partners.groupBy("listing").agg(own_contest)
-    entrants = skew_join(matching(partners, large, "bundle_id"), contests, "listing")
-    band = ["bundle_id", "bit", "band"]
-    shortlist = top_k_per_group(
-        _price_bands(entrants, F.col("partner_price") * 10_000, bit_value=0),
-        [*band, "contest"],
-        ["partner_id"],
-        wanted + 1,
+def recommendation_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The ``change`` to each suggestion that differs between two states of the serving table."""
+    key = [*ANCHOR, "partner_id"]
+    before, after = (
+        rows.select(*key, "rank", "score").toDF(*key, f"{side}_rank", f"{side}_score")
+        for side, rows in (("old", old), ("new", new))
     )
-    just_above = F.least(F.greatest(F.col("ceiling") * 10_000 + 1, F.lit(0)), F.lit(_TOP_PRICE))
-    reach = _price_bands(matching(anchors, large, "bundle_id"), just_above, bit_value=1)
-    return skew_join(reach, shortlist, band).drop("bit", "band", "contest", "rank")
-
-
-def _price_bands(rows: DataFrame, price_units: Column, bit_value: int) -> DataFrame:
-    """One row per ``bit`` of the price that has this value, with the bits above it as ``band``.
-
-    One number is below another exactly if they share such a band, with a 0 and a 1 respectively.
-    """
-    bits = F.explode(F.sequence(F.lit(0), F.lit(_TOP_PRICE.bit_length() - 1)))
-    return (
-        rows.withColumn("_units", price_units.cast("long"))
-        .withColumn("bit", bits)
-        .where(F.getbit("_units", "bit") == bit_value)
-        .withColumn("band", F.expr("shiftright(_units, bit + 1)"))
-        .drop("_units")
+    change = (
+        F.when(F.isnull("old_rank"), "added")
+        .when(F.isnull("new_rank"), "removed")
+        .when(F.col("old_rank") != F.col("new_rank"), "moved")
+        .when(~F.col("old_score").eqNullSafe(F.col("new_score")), "rescored")
     )
+    sides = ["old_rank", "new_rank", "old_score", "new_score"]
+    compared = before.join(after, key, "full").select(*key, change.alias("change"), *sides)
+    return compared.dropna(subset="change")

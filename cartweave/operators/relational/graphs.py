@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartweave.operators.relational.joins import skew_join, tiled_join
+from cartweave.operators.relational.sets import without_twins
 from cartweave.sources.scratch import materialize
 
 NODE = ["scope", "node"]
@@ -54,8 +55,9 @@ def neighbour_counts(memberships: DataFrame) -> DataFrame:
     """Each node with the exact number of its distinct ``neighbours``.
 
     A node's largest group is counted by its size. Only the members of its other groups are listed,
-    and they count if the largest group lacks them.
+    and they count if the largest group lacks them. Twin groups add no neighbours, so they go first.
     """
+    memberships = without_twins(memberships, ["scope"], "group", "node")
     sizes = memberships.groupBy(GROUP).agg(F.count("*").alias("size"))
     homes = (
         skew_join(memberships, sizes, GROUP)

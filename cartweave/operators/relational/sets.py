@@ -10,8 +10,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartweave.operators.relational.joins import skew_join
+from cartweave.operators.relational.joins import matching, skew_join, tiled_join
 from cartweave.operators.relational.ordering import rank_within
+from cartweave.sources.scratch import materialize
 
 _LANES = 4
 
@@ -34,19 +35,28 @@ def array_fingerprint(items: Column) -> Column:
     return _lanes([lane_sum(lane) for lane in range(_LANES)])
 
 
+def without_twins(memberships: DataFrame, scope: list[str], group: str, item: str) -> DataFrame:
+    """The rows of only the lowest of the groups that have the same items within a scope."""
+    contents = memberships.groupBy(*scope, group).agg(fingerprint(item).alias("content"))
+    firsts = contents.groupBy(*scope, "content").agg(F.min(group).alias(group))
+    return materialize(matching(memberships, firsts, [*scope, group]))
+
+
 def containment_join(sets: DataFrame, containers: DataFrame) -> DataFrame:
     """Pairs of ``set_id`` and ``container_id`` where the container holds all items of the set.
 
-    Only the containers of a set's rarest item are tried. Both inputs are read several times.
+    Only the containers of a set's rarest item are tried, in tiles if even that item is popular.
+    Both inputs are read several times.
     """
     containers = containers.withColumnRenamed("set_id", "container_id")
     holders = containers.groupBy("scope", "item").agg(F.count("*").alias("holders"))
-    rarest_items = (
+    rarest_items = materialize(
         skew_join(sets, holders, ["scope", "item"], "left")
         .groupBy("scope", "set_id")
         .agg(F.min_by("item", F.zeroifnull("holders")).alias("item"), F.count("*").alias("size"))
     )
-    candidates = skew_join(rarest_items, containers, ["scope", "item"]).drop("scope", "item")
+    tried = tiled_join(rarest_items, containers, ["scope", "item"], spread_by="set_id")
+    candidates = tried.drop("scope", "item")
     overlaps = _count_shared_items(candidates, sets, containers, "container_id")
     return overlaps.where(F.col("shared") == F.col("size")).select("set_id", "container_id")
 
@@ -63,7 +73,7 @@ def similarity_join(sets: DataFrame, threshold: Fraction) -> DataFrame:
     described = skew_join(skew_join(sets, holders, ["scope", "item"]), sizes, "set_id")
     ranked = rank_within(described, "set_id", ["holders", "item"], "position")
     items_left = F.col("size") - F.col("position") + 1
-    shared = ranked.where(F.col("holders") > 1).withColumn("left", items_left)
+    shared = materialize(ranked.where(F.col("holders") > 1).withColumn("left", items_left))
 
     def suffices(overlap: Column, size: str, other_size: str) -> Column:
         union = F.col(size) + F.col(other_size) - overlap
@@ -79,7 +89,7 @@ def similarity_join(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
     is_smaller = F.array("size", "set_id") < F.array("other_size", "other_id")
     candidates = (
-        skew_join(smaller, larger, ["scope", "item"])
+        tiled_join(smaller, larger, ["scope", "item"], spread_by="set_id")
         .where(is_smaller & suffices(F.least("left", "other_left"), "size", "other_size"))
         .select("set_id", "other_id", "size", "other_size")
         .distinct()
