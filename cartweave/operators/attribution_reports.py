@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartweave.functions.money import (
     TOTAL,
+    line_total,
     or_zero,
     percent_of,
     percentage,
@@ -24,8 +25,8 @@ from cartweave.operators.attribution import (
     treatment_sources,
     view_attributed_lines,
 )
-from cartweave.operators.entities import ORDER, basket_totals
-from cartweave.operators.relational.joins import skew_join
+from cartweave.operators.entities import ORDER, baskets_of
+from cartweave.operators.relational.joins import flag_matches, skew_join
 from cartweave.settings import Experiment
 from cartweave.sources.scratch import materialize
 from cartweave.sources.tables import Tables
@@ -55,7 +56,8 @@ def discount_split(
     ``other_pct`` is the rest as a percentage of the whole basket, whatever its brands. Control is
     shown no bundles, so the :func:`bundle_discounts` apply to treatment only.
     """
-    baskets = basket_totals(order_items).drop("line_count")
+    orders = materialize(orders)
+    baskets = baskets_of(orders, order_items).drop("line_count")
     given = F.lit(None)
     if discounts is not None:
         orders = skew_join(orders, discounts, ["config_id", "client_order_id"], "left")
@@ -74,12 +76,29 @@ def prorate_discounts(split: DataFrame) -> DataFrame:
     return split.withColumn("other_discount", F.when(F.col("other_pct") > 0, share).otherwise(0))
 
 
-def attributed_order_amounts(tables: Tables, experiment: Experiment) -> DataFrame:
-    """The attributed orders of both cohorts, with their discounts split and prorated."""
+def attributed_lines(tables: Tables, experiment: Experiment) -> DataFrame:
+    """Each line that a config credits to a cohort, once."""
     view_lines, bundle_lines = treatment_sources(tables, experiment)
     view_lines = materialize(view_lines)
     treatment = treatment_lines(view_lines, bundle_lines).select(view_lines.columns)
-    orders = attributed_orders(view_lines.where(in_cohort(CONTROL)).unionByName(treatment))
+    return view_lines.where(in_cohort(CONTROL)).unionByName(treatment)
+
+
+def attributed_baskets(tables: Tables, experiment: Experiment) -> DataFrame:
+    """All lines of each attributed order, whether each is ``credited``, and the basket's total."""
+    credit = ["config_id", "cohort", "line_id"]
+    credited = materialize(attributed_lines(tables, experiment).select(*credit, ORDER))
+    orders = credited.drop("line_id").distinct()
+    lines = tables.order_items.withColumnRenamed("id", "line_id")
+    baskets = skew_join(lines, orders.join(baskets_of(credited, lines), ORDER), ORDER)
+    value = line_total().cast(TOTAL).alias("line_total")
+    flagged = flag_matches(baskets, credited, credit, "credited")
+    return flagged.select(*credit, ORDER, "product_id", value, "credited", "basket_total")
+
+
+def attributed_order_amounts(tables: Tables, experiment: Experiment) -> DataFrame:
+    """The attributed orders of both cohorts, with their discounts split and prorated."""
+    orders = attributed_orders(attributed_lines(tables, experiment))
     discounts = bundle_discounts(tables.bundle_orders, tables.bundles)
     return prorate_discounts(discount_split(orders, tables.order_items, discounts))
 

@@ -1,5 +1,7 @@
 """Checks on uploads before they are loaded, and on the tables afterwards."""
 
+from collections.abc import Sequence
+from datetime import timedelta
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -9,16 +11,45 @@ from cartweave.functions.catalog import is_active
 from cartweave.functions.logic import holds
 from cartweave.functions.money import TOTAL, or_zero, order_discount
 from cartweave.functions.text import has_text, tokens
+from cartweave.functions.times import duration
 from cartweave.operators.entities import ORDER, basket_totals, config_columns
 from cartweave.operators.ingestion import with_email_key
 from cartweave.operators.relational.changes import delete_where, stack
 from cartweave.operators.relational.joins import flag_matches, skew_join, strictly_absent
+from cartweave.operators.relational.ordering import running_max
 from cartweave.sources.schemas import LINKS, SHOP_ORDER, Link, primary_key
 from cartweave.sources.tables import Tables
 
 OK = "ok"
 
 
+def late_arrivals(tables: Tables, minutes: Sequence[int] = (1, 60, 1440, 10080)) -> DataFrame:
+    """Per table and client, how many dated rows are later than each of the ``allowed_minutes``.
+
+    Rows arrive in the order of their ids. One is late by how far its time lags behind the latest
+    that had arrived by then from any client, which is what a stream's watermark goes by.
+    """
+    times = {"bundle_requests": "search_date", "sale_orders": "order_time"}
+    arrivals = {
+        name: tables[name].selectExpr("client_id", f"{primary_key(name)} AS id", f"{time} AS time")
+        for name, time in times.items()
+    }
+    dated = stack(arrivals, "table_name").dropna(subset="time")
+    timed = running_max(dated, "table_name", ["id"], "time")
+    delay = F.col("running_max") - F.col("time")
+    trials = [
+        F.struct(
+            F.lit(allowed).alias("allowed_minutes"),
+            F.count("*").alias("row_count"),
+            F.count_if(delay > duration(timedelta(minutes=allowed))).alias("late_rows"),
+            F.max(delay).cast("long").alias("max_delay_seconds"),
+        )
+        for allowed in minutes
+    ]
+    clients = timed.groupBy("table_name", "client_id").agg(F.array(trials).alias("trials"))
+    return clients.select("table_name", "client_id", F.inline("trials"))
+
+
 def upload_verdicts(tables: Tables) -> DataFrame:
     """The staged orders with a ``verdict``: the first thing wrong with each, or ``ok``."""
     is_sound = F.isnotnull("product_id") & (F.col("product_price") >= 0) & (F.col("quantity") >= 1)

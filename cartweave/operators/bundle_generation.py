@@ -11,7 +11,7 @@ from cartweave.functions.times import audit_time
 from cartweave.operators.entities import PRODUCT, config_columns, members
 from cartweave.operators.relational.changes import delete_where
 from cartweave.operators.relational.joins import skew_join
-from cartweave.operators.relational.ordering import assign_keys, latest_per_key
+from cartweave.operators.relational.ordering import FreeIds, assign_keys, latest_per_key
 from cartweave.operators.relational.sets import array_fingerprint, fingerprint
 
 
@@ -28,7 +28,7 @@ def bundle_refreshes(scored: DataFrame, bundle_type: int, run_time: datetime | N
     )
 
 
-def bundles_from_itemsets(scored: DataFrame, bundle_type: int, last_bundle_id: int) -> DataFrame:
+def bundles_from_itemsets(scored: DataFrame, bundle_type: int, ids: FreeIds) -> DataFrame:
     """A new bundle for each itemset that refreshes none, numbered in itemset order.
 
     That includes matched itemsets without a positive score. The rows keep their ``fbp_id`` and
@@ -41,7 +41,7 @@ def bundles_from_itemsets(scored: DataFrame, bundle_type: int, last_bundle_id: i
         F.col("item_count").alias("product_count"),
         F.col("score").alias("purchase_count"),
     )
-    numbered = assign_keys(drafts, "bundle_id", last_bundle_id, ["fbp_id"])
+    numbered = assign_keys(drafts, "bundle_id", ids, ["fbp_id"])
     return numbered.withColumns(_live_bundle(bundle_type))
 
 
@@ -77,7 +77,7 @@ def bundle_contents(bundles: DataFrame, bundle_items: DataFrame) -> DataFrame:
     return bundles.join(contents, "bundle_id")
 
 
-def cloned_bundles(bundles: DataFrame, targets: DataFrame, last_bundle_id: int) -> DataFrame:
+def cloned_bundles(bundles: DataFrame, targets: DataFrame, ids: FreeIds) -> DataFrame:
     """A copy of each active bundle of the ``source_config_id`` for each of the target configs.
 
     Copies are numbered by target and source bundle, and keep their ``source_bundle_id`` and the
@@ -93,7 +93,7 @@ def cloned_bundles(bundles: DataFrame, targets: DataFrame, last_bundle_id: int)
     )
     targets = config_columns(targets, "source_config_id", "feed_id")
     copies = originals.join(targets, "source_config_id")
-    return assign_keys(copies, "bundle_id", last_bundle_id, ["config_id", "source_bundle_id"])
+    return assign_keys(copies, "bundle_id", ids, ["config_id", "source_bundle_id"])
 
 
 def cloned_members(copies: DataFrame, bundle_items: DataFrame, products: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Cleaned and linked views of the base tables that many jobs start from."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,9 @@ from cartweave.functions.ownership import of_client, of_config
 from cartweave.functions.shoppers import PRODUCT_PAGE, is_accepted, on_page, visitor_key
 from cartweave.functions.text import has_text
 from cartweave.operators.relational.joins import broadcast_if_small, join_towards, skew_join
-from cartweave.operators.relational.ordering import highest_id
+from cartweave.operators.relational.ordering import FreeIds, highest_id
 from cartweave.settings import Scope
+from cartweave.sources.layouts import in_client_folders
 from cartweave.sources.schemas import LINKS, SHOP_ORDER, primary_key
 from cartweave.sources.tables import Tables
 
@@ -34,6 +37,7 @@ def in_scope(tables: Tables, scope: Scope) -> Tables:
     if client_id is not None:
         own = of_client(client_id)
         tables = tables.filtering(configs=own, sale_orders=own, bundle_requests=own)
+        tables = in_client_folders(tables, client_id)
     if scope.feed_id is not None:
         feed = F.lit(scope.feed_id).cast("long")
         tables = tables.replacing(configs=tables.configs.withColumn("feed_id", feed))
@@ -45,17 +49,18 @@ def given_config(spark: SparkSession, **ids: int) -> DataFrame:
     return spark.range(1).select([F.lit(id_).cast("long").alias(name) for name, id_ in ids.items()])
 
 
-def last_used_id(tables: Tables, table: str) -> int:
-    """The highest id of a table that it or any of its child rows holds.
+def free_ids(tables: Tables, table: str) -> FreeIds:
+    """The positive ids above all in a table, but for those that child rows still mention.
 
-    Numbering new rows from here keeps them from adopting the children of deleted rows.
+    Stepping over them keeps new rows from adopting the children of deleted ones.
     """
     mentions = [
         tables[link.child].select(link.column)
         for link in LINKS
         if link.parent == table and not link.optional and link.child in tables
     ]
-    return highest_id(tables[table].select(primary_key(table)), *mentions)
+    last_id = max(highest_id(tables[table].select(primary_key(table))), 0)
+    return FreeIds(last_id, reduce(DataFrame.union, mentions) if mentions else None)
 
 
 def config_columns(configs: DataFrame, *names: str) -> DataFrame:
@@ -99,6 +104,11 @@ def basket_totals(order_items: DataFrame) -> DataFrame:
     )
 
 
+def baskets_of(orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """The :func:`basket_totals` of some stored orders. Other lines go before they are summed."""
+    return basket_totals(order_items.join(orders.select(ORDER), ORDER, "left_semi"))
+
+
 def sold_products(sale_orders: DataFrame, order_items: DataFrame, *order_columns: str) -> DataFrame:
     """The distinct shop product ids of each accepted order, with the order's client."""
     orders = sale_orders.where(is_accepted()).select(ORDER, "client_id", *order_columns)

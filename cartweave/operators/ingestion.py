@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from cartweave.functions.money import line_total, or_zero, total_or_zero
 from cartweave.functions.ownership import of_client
 from cartweave.functions.text import halve_spaces, has_text
-from cartweave.operators.entities import ORDER, basket_totals
+from cartweave.operators.entities import ORDER, baskets_of
 from cartweave.operators.relational.changes import stack
 from cartweave.operators.relational.joins import not_matching, skew_join
-from cartweave.operators.relational.ordering import assign_keys, latest_per_key
+from cartweave.operators.relational.ordering import FreeIds, assign_keys, latest_per_key
 from cartweave.sources.schemas import LINE_COLUMNS, ORDER_COLUMNS, SHOP_ORDER
+from cartweave.sources.scratch import materialize
 
 # The customer id of an order whose buyer is unknown.
 GUEST = 0
@@ -22,7 +23,7 @@ def with_email_key(rows: DataFrame) -> DataFrame:
 
 
 def new_customers(
-    staged_orders: DataFrame, customers: DataFrame, last_id: int, client_id: int | None = None
+    staged_orders: DataFrame, customers: DataFrame, ids: FreeIds, client_id: int | None = None
 ) -> DataFrame:
     """A customer for each unknown email, from its latest staged row, numbered in email order.
 
@@ -34,11 +35,11 @@ def new_customers(
     latest = latest_per_key(with_email_key(people), "email_key", "id").where(of_client(client_id))
     unknown = not_matching(latest, with_email_key(customers), "email_key").drop("id")
     tidied = unknown.withColumn("name", halve_spaces("name"))
-    return assign_keys(tidied, "id", last_id, ["email_key"]).drop("email_key")
+    return assign_keys(tidied, "id", ids, ["email_key"]).drop("email_key")
 
 
 def new_orders(
-    staged_orders: DataFrame, customers: DataFrame, last_id: int, client_id: int | None = None
+    staged_orders: DataFrame, customers: DataFrame, ids: FreeIds, client_id: int | None = None
 ) -> DataFrame:
     """The staged orders with each customer that has their email, numbered in order of arrival.
 
@@ -52,36 +53,28 @@ def new_orders(
         .groupBy("customer_id", *ORDER_COLUMNS)
         .agg(F.min("id").alias("arrival"))
     )
-    return assign_keys(orders, ORDER, last_id, ["arrival", "customer_id"]).drop("arrival")
+    return assign_keys(orders, ORDER, ids, ["arrival", "customer_id"]).drop("arrival")
 
 
 def new_order_items(
-    staged_items: DataFrame, sale_orders: DataFrame, last_id: int, client_id: int | None = None
+    staged_items: DataFrame, sale_orders: DataFrame, ids: FreeIds, client_id: int | None = None
 ) -> DataFrame:
-    """Each distinct staged line under every order with its shop's order number, with its client."""
-    lines = staged_items.where(of_client(client_id)).distinct()
-    attached = skew_join(lines, sale_orders.select(ORDER, *SHOP_ORDER), SHOP_ORDER)
-    columns = [ORDER, *LINE_COLUMNS]
-    return assign_keys(attached.select(*columns, "client_id"), "id", last_id, columns)
-
+    """Each distinct staged line under every order with its shop's order number, with its client.
 
-def orphan_lines(
-    staged_items: DataFrame, sale_orders: DataFrame, client_id: int | None = None
-) -> DataFrame:
-    """The distinct staged lines that have no order to go to."""
-    lines = staged_items.where(of_client(client_id))
-    return not_matching(lines, sale_orders, SHOP_ORDER).distinct()
+    A line that has no order to go to is returned once, with a null order id.
+    """
+    lines = staged_items.where(of_client(client_id)).distinct()
+    attached = skew_join(lines, sale_orders.select(ORDER, *SHOP_ORDER), SHOP_ORDER, "left")
+    return assign_keys(attached.select(ORDER, *LINE_COLUMNS, "client_id"), "id", ids)
 
 
-def load_summary(
-    customers: DataFrame, orders: DataFrame, lines: DataFrame, orphans: DataFrame
-) -> DataFrame:
+def load_summary(customers: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Per client, the customers, orders and lines that a load added, and the lines it dropped."""
     parts = {
         "customer": customers.select("client_id"),
         "order": orders.select("client_id", "customer_id"),
-        "line": lines.select("client_id", "product_price", "quantity"),
-        "orphan": orphans.select("client_id"),
+        "line": lines.where(F.isnotnull(ORDER)).select("client_id", "product_price", "quantity"),
+        "orphan": lines.where(F.isnull(ORDER)).select("client_id"),
     }
     events = stack(parts, label="kind")
     kind = F.col("kind")
@@ -111,7 +104,7 @@ def changed_orders(uploads: DataFrame, sale_orders: DataFrame) -> DataFrame:
 
 
 def unseen_orders(
-    uploads: DataFrame, sale_orders: DataFrame, customers: DataFrame, last_id: int
+    uploads: DataFrame, sale_orders: DataFrame, customers: DataFrame, ids: FreeIds
 ) -> DataFrame:
     """The uploads that were never loaded, as orders of the oldest customer with their email."""
     buyers = with_email_key(customers).groupBy("email_key").agg(F.min("id").alias("customer_id"))
@@ -121,7 +114,7 @@ def unseen_orders(
         .fillna({"customer_id": GUEST})
         .select(F.col("id").alias("staged_id"), "customer_id", *ORDER_COLUMNS)
     )
-    return assign_keys(orders, ORDER, last_id, ["staged_id"])
+    return assign_keys(orders, ORDER, ids, ["staged_id"])
 
 
 def duplicate_customers(customers: DataFrame) -> DataFrame:
@@ -143,15 +136,13 @@ def reloaded_orders(sale_orders: DataFrame, order_items: DataFrame) -> DataFrame
         .agg(F.min(ORDER).alias("kept_order_id"), F.count("*").alias("loads"))
         .where(F.col("loads") > 1)
     )
-    return (
+    copies = materialize(
         skew_join(numbered, originals, SHOP_ORDER)
         .where(F.col(ORDER) != F.col("kept_order_id"))
-        .join(basket_totals(order_items), ORDER, "left")
-        .select(
-            ORDER,
-            "client_id",
-            "kept_order_id",
-            or_zero("line_count").alias("lines_removed"),
-            or_zero("basket_total").alias("value_removed"),
-        )
+        .select(ORDER, "client_id", "kept_order_id")
+    )
+    return copies.join(baskets_of(copies, order_items), ORDER, "left").select(
+        *copies.columns,
+        or_zero("line_count").alias("lines_removed"),
+        or_zero("basket_total").alias("value_removed"),
     )

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -76,21 +77,45 @@ def rank_within(rows: DataFrame, keys: Keys, order: Order, name: str) -> DataFra
     return skew_join(sliced, shifts, ["_group", SLICE]).select(*rows.columns, rank.alias(name))
 
 
+class FreeIds(NamedTuple):
+    """The ids above ``after``, but for those in the one-column frame ``taken``."""
+
+    after: int
+    taken: DataFrame | None = None
+
+    def first_of(self, count: int) -> int:
+        """Where the first run of ``count`` free ids starts."""
+        if self.taken is None:
+            return self.after + 1
+        above = self.taken.toDF("id").where(F.col("id") > self.after)
+        if above.where(F.col("id") <= self.after + count).isEmpty():
+            return self.after + 1
+        # A gap of that length cannot lie inside a stretch of it, only between two stretches.
+        stretch = F.expr(f"(id - {self.after}) DIV {count}").alias("stretch")
+        spans = above.groupBy(stretch).agg(F.min("id").alias("low"), F.max("id").alias("high"))
+        following = spans.select(F.col("stretch") - 1, "low").toDF("stretch", "next")
+        has_room = F.isnull("next") | (F.col("next") - F.col("high") > count)
+        gaps = spans.join(following, "stretch", "left").where(has_room)
+        return gaps.agg(F.min("high")).first()[0] + 1
+
+
 def highest_id(*id_columns: DataFrame) -> int:
-    """The highest value in any of these one-column frames, and at least 0."""
-    ids = reduce(DataFrame.union, id_columns).toDF("id")
-    return ids.agg(F.greatest(F.max("id"), F.lit(0))).first()[0]
+    """The highest value in any of these one-column frames; 0 if there is none."""
+    highest = reduce(DataFrame.union, id_columns).toDF("id").orderBy(F.desc("id")).first()
+    return (highest and highest.id) or 0
 
 
-def assign_keys(rows: DataFrame, name: str, after: int, order: Order) -> DataFrame:
-    """Give the rows the ids ``after + 1``, ``after + 2``, ... in ``order``, as the first column.
+def assign_keys(rows: DataFrame, name: str, ids: FreeIds | int, order: Order = ()) -> DataFrame:
+    """Give the rows consecutive free ids, or those after a number, as the first column.
 
-    If the order has no ties, the same rows always get the same ids. Only one count per shuffle
-    partition is collected.
+    If ``order`` has no ties, the same rows always get the same ids. Without one, rows are numbered
+    where they lie and nothing is sorted. Only one count per partition is collected.
     """
     sliced = _sort_into_slices(rows, [], order)
     slices = sorted(_measure_slices(sliced).collect())
-    shifts, next_id = np.zeros(slices[-1][SLICE] + 1 if slices else 1, np.int64), after + 1
+    free = FreeIds(ids) if isinstance(ids, int) else ids
+    next_id = free.first_of(sum(row_count for *_, row_count in slices))
+    shifts = np.zeros(slices[-1][SLICE] + 1 if slices else 1, np.int64)
     for number, first_position, row_count in slices:
         shifts[number] = next_id - first_position
         next_id += row_count
@@ -147,10 +172,10 @@ def _sort_into_slices(rows: DataFrame, keys: Keys, order: Order) -> DataFrame:
     The bounds of the shares differ between evaluations, so they are written before anything reads
     them.
     """
-    sort_order = [*key_list(keys), *order]
-    ordered = rows.repartitionByRange(*sort_order).sortWithinPartitions(*sort_order)
+    if sort_order := [*key_list(keys), *order]:
+        rows = rows.repartitionByRange(*sort_order).sortWithinPartitions(*sort_order)
     placed = {SLICE: F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-    return materialize(ordered.withColumns(placed))
+    return materialize(rows.withColumns(placed))
 
 
 def _measure_slices(sliced: DataFrame, *keys: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cartweave.functions.logic import holds
 from cartweave.functions.ownership import of_client
 from cartweave.functions.times import moment
+from cartweave.operators.relational.changes import stack
 from cartweave.operators.relational.joins import broadcast_if_small, skew_join
 from cartweave.operators.relational.ordering import top_k_per_group
 
@@ -36,15 +37,27 @@ def purge_batch(requests: DataFrame, limit: int, client_id: int | None = None) -
     )
 
 
-def mark_purged(requests: DataFrame, batch: DataFrame) -> DataFrame:
-    """The requests with whether each ``is_purged`` by a :func:`purge_batch`.
+def purged_rows(requests: DataFrame, batch: DataFrame, client_id: int | None = None) -> DataFrame:
+    """The requests that a :func:`purge_batch` deletes, found by filters that reach the scan."""
+    anonymous = requests.where(is_anonymous() & of_client(client_id))
+    return _with_cutoff(anonymous, batch, "inner").where(F.col("id") >= F.col("lowest_removed_id"))
 
-    One cutoff per client decides it, so the log is not joined to the batch's rows.
-    """
-    cutoffs = broadcast_if_small(batch.select("client_id", "lowest_removed_id"))
+
+def after_purge(requests: DataFrame, batch: DataFrame) -> DataFrame:
+    """The requests that a :func:`purge_batch` leaves."""
     in_batch = holds(is_anonymous() & (F.col("id") >= F.col("lowest_removed_id")))
-    marked = skew_join(requests, cutoffs, "client_id", "left")
-    return marked.select(*requests.columns, in_batch.alias("is_purged"))
+    return _with_cutoff(requests, batch, "left").where(~in_batch).select(requests.columns)
+
+
+def upkeep_summary(received: DataFrame, archived: DataFrame, batch: DataFrame) -> DataFrame:
+    """Per client, null included, the rows that a run received, archived and purged."""
+    parts = {"received": received.select("client_id"), "archived": archived.select("client_id")}
+    events = stack(parts | {"purged": batch}, label="kind")
+    return events.groupBy("client_id").agg(
+        *(F.count_if(F.col("kind") == kind).alias(f"rows_{kind}") for kind in parts),
+        F.zeroifnull(F.sum("rows_removed")).alias("rows_purged"),
+        F.min("lowest_removed_id").alias("lowest_purged_id"),
+    )
 
 
 def log_profile(requests: DataFrame, *keys: Column | str) -> DataFrame:
@@ -55,3 +68,9 @@ def log_profile(requests: DataFrame, *keys: Column | str) -> DataFrame:
         F.min("id").alias("min_id"),
         F.max("id").alias("max_id"),
     )
+
+
+def _with_cutoff(requests: DataFrame, batch: DataFrame, how: str) -> DataFrame:
+    """One cutoff per client decides a purge, so the log is not joined to the batch's rows."""
+    cutoffs = broadcast_if_small(batch.select("client_id", "lowest_removed_id"))
+    return skew_join(requests, cutoffs, "client_id", how)

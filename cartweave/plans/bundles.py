@@ -10,11 +10,13 @@ from cartweave.functions.catalog import INACTIVE
 from cartweave.functions.ownership import of_config
 from cartweave.functions.times import audit_time
 from cartweave.operators import basket_mining, bundle_generation, bundle_upkeep, itemsets
-from cartweave.operators.entities import given_config, in_scope, last_used_id
+from cartweave.operators.entities import free_ids, given_config, in_scope
+from cartweave.operators.recommendations import recommendation_changes
 from cartweave.operators.relational.changes import delete_where, insert_rows, stack, update_rows
 from cartweave.operators.relational.joins import not_matching
 from cartweave.operators.relational.ordering import assign_keys
-from cartweave.settings import Generation, ItemsetLimits, Scope
+from cartweave.plans.reporting import publish_recommendations
+from cartweave.settings import CrossSell, Generation, ItemsetLimits, Scope
 from cartweave.sources.scratch import materialize
 from cartweave.sources.tables import Tables
 from cartweave.sources.warehouse import Run, Warehouse
@@ -28,11 +30,11 @@ def mine_frequent_itemsets(
     """Mine the orders and stage the result in ``itemsets``, replacing the configs' earlier sets."""
     tables = in_scope(run.tables, Scope(config_id=config_id))
     has_staged = "itemsets" in tables
-    last_id = last_used_id(tables, "itemsets") if has_staged else 0
+    ids = free_ids(tables, "itemsets") if has_staged else 0
     mined = basket_mining.mine_itemsets(tables, limits)
     if has_staged:
         run.replace("itemsets", not_matching(tables.itemsets, tables.configs, "config_id"))
-    run.append("itemsets", assign_keys(mined, "fbp_id", last_id, _MINED_SET))
+    run.append("itemsets", assign_keys(mined, "fbp_id", ids, _MINED_SET))
 
 
 def match_staged_itemsets(
@@ -71,8 +73,8 @@ def generate_bundles(
     staged = tables.itemsets.where(of_config(config_id))
     scored = materialize(itemsets.score_itemsets(staged, tables, generation))
     refreshes = bundle_generation.bundle_refreshes(scored, bundle_type, run_time)
-    last_id = last_used_id(tables, "bundles")
-    created = bundle_generation.bundles_from_itemsets(scored, bundle_type, last_id)
+    ids = free_ids(tables, "bundles")
+    created = bundle_generation.bundles_from_itemsets(scored, bundle_type, ids)
 
     own_bundle = ["bundle_id", "config_id"]
     refreshed = refreshes.join(tables.bundles, own_bundle, "left_semi")
@@ -94,16 +96,46 @@ def refresh_bundle_catalog(
 ) -> Tables:
     """Match the staged itemsets and then turn them into bundles, publishing after each stage.
 
-    Submitted again under the same run id, it goes on with the stage that did not finish.
+    Submitted again under the same run id, it goes on with the stage that did not finish. Itemsets
+    that have landed since the first stage are matched before they are used.
     """
     warehouse.execute(
         match_staged_itemsets, run_id, config_id=config_id, limits=limits, rules=rules
     )
+
+    def generate_matched(run: Run, **settings) -> None:
+        if run.tables.waiting_files("itemsets"):
+            match_staged_itemsets(run, config_id, limits, rules)
+        generate_bundles(run, **settings)
+
     return warehouse.execute(
-        generate_bundles, run_id, run_time=run_time, config_id=config_id, generation=generation
+        generate_matched, run_id, run_time=run_time, config_id=config_id, generation=generation
     )
 
 
+def publish_recommendation_changes(
+    run: Run,
+    run_time: datetime | None = None,
+    config_id: int | None = None,
+    limits: ItemsetLimits = ItemsetLimits(),
+    generation: Generation = Generation(),
+    rules: CrossSell = CrossSell(),
+) -> None:
+    """Carry the staged itemsets through to ``top_recommendations``, and export what changed.
+
+    The run's rows are appended to ``recommendation_changes`` under its ``version``, so a shop that
+    applies them in that order stays in step with the serving table.
+    """
+    if "top_recommendations" not in run.tables:
+        publish_recommendations(run, rules=rules)
+    old = run.tables.top_recommendations.where(of_config(config_id))
+    match_staged_itemsets(run, config_id, limits)
+    generate_bundles(run, run_time, config_id, generation)
+    new = publish_recommendations(run, Scope(config_id=config_id), rules)
+    version = F.lit(run.version).cast("long").alias("version")
+    run.append("recommendation_changes", recommendation_changes(old, new).select("*", version))
+
+
 def mine_and_publish_bundles(
     run: Run,
     config_id: int | None = None,
@@ -119,10 +151,10 @@ def mine_and_publish_bundles(
     matched = bundle_generation.match_mined_sets(mined, tables.bundles, tables.bundle_items)
     sets = materialize(bundle_generation.mined_bundle_values(matched, bundle_type))
     unmatched = sets.where(F.isnull("bundle_id")).drop("bundle_id")
-    last_id = last_used_id(run.tables, "bundles")
+    ids = free_ids(run.tables, "bundles")
     actions = {
         "refreshed": sets.where(F.isnotnull("bundle_id")),
-        "created": assign_keys(unmatched, "bundle_id", last_id, _MINED_SET),
+        "created": assign_keys(unmatched, "bundle_id", ids, _MINED_SET),
     }
     changes = run.replace("mined_bundles", stack(actions, label="action"))
     _publish_bundles(run, changes, refreshed_columns=sets.drop("frequent_item_set").columns)
@@ -148,8 +180,8 @@ def clone_bundles(
         raise ValueError("give config_id, source_config_id and feed_id together")
     else:
         targets = given_config(tables.spark, **ids)
-    last_id = last_used_id(tables, "bundles")
-    copies = bundle_generation.cloned_bundles(tables.bundles, targets, last_id)
+    ids = free_ids(tables, "bundles")
+    copies = bundle_generation.cloned_bundles(tables.bundles, targets, ids)
     copies = run.replace("cloned_bundles", copies)
     run.append("bundles", copies)
     members = bundle_generation.cloned_members(copies, tables.bundle_items, tables.products)

@@ -1,0 +1,21 @@
+"""Upkeep of the tables that streaming jobs keep current."""
+
+from cartweave.sources.warehouse import Run
+from cartweave.streaming import sales, sessions, traffic, uploads
+
+LIVE_TABLES = (
+    sales.BUNDLE_TOTALS,
+    sessions.SESSIONS,
+    traffic.EXPOSURES,
+    traffic.FILL_RATES,
+    traffic.IMPRESSIONS,
+    uploads.ASSEMBLED_UPLOADS,
+    uploads.ORDER_STATES,
+)
+
+
+def compact_live_tables(run: Run) -> None:
+    """Reduce the streams' logs of changes to their current rows. Pause the streams meanwhile."""
+    for table in LIVE_TABLES:
+        if table.name in run.tables:
+            table.compact(run)

@@ -1,16 +1,24 @@
-"""Jobs that keep the request log small and the lookup tables filled."""
+"""Jobs that keep the request log small, the tables in good shape and personal data short-lived."""
 
 from collections.abc import Sequence
 from datetime import datetime
 
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartweave.functions.ownership import of_client
-from cartweave.operators import request_log
-from cartweave.operators.relational.changes import delete_where, truncate
+from cartweave.operators import erasure, request_log
+from cartweave.operators.relational.changes import delete_where, stack, truncate
+from cartweave.operators.relational.joins import matching, not_matching
+from cartweave.sources.layouts import LAYOUTS
 from cartweave.sources.schemas import STAGING_TABLES
+from cartweave.sources.scratch import materialize
 from cartweave.sources.warehouse import Run
 
+LIVE_LOG = "bundle_requests"
+ARCHIVE = "archived_requests"
+FACT_TABLES = [name for name in LAYOUTS if name != ARCHIVE]
+
 # The colour names that a new installation starts with.
 STANDARD_COLORS = (
     "Apricot",
@@ -45,33 +53,75 @@ STANDARD_COLORS = (
 
 def purge_anonymous_requests(run: Run, client_id: int | None = None, limit: int = 1000) -> None:
     """Delete each client's ``limit`` newest anonymous requests, as recorded in ``purged_batch``."""
-    log = run.tables.bundle_requests
-    batch = run.replace("purged_batch", request_log.purge_batch(log, limit, client_id))
-    run.revise(
-        "bundle_requests",
-        affected=lambda rows: request_log.mark_purged(rows, batch).where("is_purged"),
-        revised=lambda rows: request_log.mark_purged(rows, batch).where(~F.col("is_purged")),
-    )
+    _purge(run, LIVE_LOG, client_id, limit)
 
 
 def purge_anonymous_backlog(run: Run, client_id: int | None = None) -> None:
-    """Delete all the anonymous requests of one client or of every client, in a single pass."""
-    is_purged = request_log.is_anonymous() & of_client(client_id)
-    run.replace("bundle_requests", delete_where(run.tables.bundle_requests, is_purged))
-
-
-def archive_request_log(run: Run, before: datetime) -> None:
-    """Move the requests before a time to ``archived_requests``, in folders by client and month."""
-    log, is_old = run.tables.bundle_requests, request_log.is_older_than(before)
-    layout = ["client_id", "request_month"]
-    old = log.where(is_old).withColumn("request_month", F.trunc(F.to_date("search_date"), "month"))
-    # Rebalancing gives a small folder one file, and still shares a large one among tasks.
-    run.append("archived_requests", old.hint("rebalance", *layout), partition_by=layout)
+    """Delete all the anonymous requests of one client or of every client."""
+    _delete(run, LIVE_LOG, request_log.is_anonymous() & of_client(client_id))
+
+
+def archive_request_log(run: Run, before: datetime, client_id: int | None = None) -> DataFrame:
+    """Move the requests before a time to ``archived_requests``, in folders by client and month.
+
+    Without a client, the requests that have none move too. Returns the moved rows.
+    """
+    is_due = request_log.is_older_than(before)
+    if client_id is not None:
+        is_due &= of_client(client_id)
+    archived = run.append(ARCHIVE, run.tables[LIVE_LOG].where(is_due), LAYOUTS[ARCHIVE])
+    _delete(run, LIVE_LOG, is_due)
+    return archived
+
+
+def maintain_request_log(
+    run: Run, before: datetime, client_id: int | None = None, limit: int = 1000
+) -> None:
+    """Take in new log files, archive the requests before a time, and purge the archive by a batch.
+
+    Files are taken in whole, even in a run for one client. ``log_upkeep`` reports on the run.
+    """
+    landed = run.tables.waiting_files(LIVE_LOG)
+    received = run.rewrite(LIVE_LOG, landed, lambda rows: rows)
+    archived = archive_request_log(run, before, client_id)
+    batch = _purge(run, ARCHIVE, client_id, limit)
+    run.replace("log_upkeep", request_log.upkeep_summary(received, archived, batch))
+
+
+def store_facts_by_client(run: Run) -> None:
+    """Lay out orders, requests and bundles in folders by client and, if dated, by month.
+
+    From then on, jobs keep the layout, and those for one client read only its folders.
+    """
+    for name in FACT_TABLES:
+        run.replace(name, run.tables[name], LAYOUTS[name])
+
+
+def erase_lapsed_customers(run: Run, before: datetime) -> None:
+    """Delete the customers who last ordered before a time, and make their traces anonymous.
+
+    Orders and requests, archived ones too, all stay. ``erasure_record`` gets a row per customer.
+    The old values remain in the input files and the unused folders until those are deleted.
+    """
+    tables, orders = run.tables, run.tables.sale_orders
+    lapsed = materialize(erasure.lapsed_customers(tables.shop_customers, orders, before))
+    visitors = materialize(erasure.visitors_of(lapsed, orders))
+    logs = [name for name in (LIVE_LOG, ARCHIVE) if name in tables]
+    requests = stack({name: tables[name] for name in logs}, label="log")
+    run.append("erasure_record", erasure.erasure_record(lapsed, visitors, requests))
+    erased = lapsed.withColumnRenamed("customer_id", "id")
+    run.replace("shop_customers", not_matching(tables.shop_customers, erased, "id"))
     run.revise(
-        "bundle_requests",
-        affected=lambda rows: rows.where(is_old),
-        revised=lambda rows: delete_where(rows, is_old),
+        "sale_orders",
+        affected=lambda rows: matching(rows, lapsed, "customer_id"),
+        revised=lambda rows: erasure.anonymous_orders(rows, lapsed),
     )
+    for name in logs:
+        run.revise(
+            name,
+            affected=lambda rows: erasure.flag_requests(rows, visitors).where("is_erased"),
+            revised=lambda rows: erasure.anonymous_requests(rows, visitors),
+        )
 
 
 def seed_colors(run: Run, names: Sequence[str] = STANDARD_COLORS) -> None:
@@ -80,12 +130,27 @@ def seed_colors(run: Run, names: Sequence[str] = STANDARD_COLORS) -> None:
     run.append("colors", rows)
 
 
-def compact_table(run: Run, table: str, partition_by: Sequence[str] = ()) -> None:
-    """Rewrite a table that many appends have scattered as one folder of evenly sized files."""
-    run.replace(table, run.tables[table].hint("rebalance", *partition_by), partition_by)
+def compact_table(run: Run, table: str) -> None:
+    """Rewrite a table that many appends have scattered as evenly sized files, in its layout."""
+    run.replace(table, run.tables[table].hint("rebalance"))
 
 
 def clear_staging(run: Run) -> None:
     """Discard the uploaded orders and lines of all clients."""
     for staging in STAGING_TABLES:
         run.replace(staging, truncate(run.tables[staging]))
+
+
+def _purge(run: Run, table: str, client_id: int | None, limit: int) -> DataFrame:
+    newest = request_log.purge_batch(run.tables[table], limit, client_id)
+    batch = run.replace("purged_batch", newest)
+    run.revise(
+        table,
+        affected=lambda rows: request_log.purged_rows(rows, batch, client_id),
+        revised=lambda rows: request_log.after_purge(rows, batch),
+    )
+    return batch
+
+
+def _delete(run: Run, table: str, is_due: Column) -> None:
+    run.revise(table, lambda rows: rows.where(is_due), lambda rows: delete_where(rows, is_due))

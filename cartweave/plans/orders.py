@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from cartweave.functions.ownership import of_client
 from cartweave.operators import audits, ingestion
-from cartweave.operators.entities import ORDER, last_used_id
+from cartweave.operators.entities import ORDER, free_ids
 from cartweave.operators.relational.changes import delete_where, stack, update_rows
 from cartweave.operators.relational.joins import not_matching, skew_join
-from cartweave.operators.relational.ordering import highest_id
+from cartweave.operators.relational.ordering import FreeIds, highest_id
 from cartweave.sources import uploads
 from cartweave.sources.schemas import ORDER_COLUMNS, SCHEMAS, STAGING_TABLES
 from cartweave.sources.scratch import materialize
@@ -37,7 +37,8 @@ def validate_staged_uploads(run: Run) -> None:
 def ingest_customers(run: Run, client_id: int | None = None) -> DataFrame:
     """Append a customer for each new staged email, and return them with their client."""
     staged, known = run.tables.staged_orders, run.tables.shop_customers
-    customers = ingestion.new_customers(staged, known, highest_id(known.select("id")), client_id)
+    ids = FreeIds(after=highest_id(known.select("id")))
+    customers = ingestion.new_customers(staged, known, ids, client_id)
     run.append("shop_customers", customers)
     return customers
 
@@ -45,17 +46,17 @@ def ingest_customers(run: Run, client_id: int | None = None) -> DataFrame:
 def ingest_orders(run: Run, client_id: int | None = None) -> DataFrame:
     """Append the staged orders under their known customers, and return the new orders."""
     tables = run.tables
-    last_id = last_used_id(tables, "sale_orders")
-    orders = ingestion.new_orders(tables.staged_orders, tables.shop_customers, last_id, client_id)
+    ids = free_ids(tables, "sale_orders")
+    orders = ingestion.new_orders(tables.staged_orders, tables.shop_customers, ids, client_id)
     return run.append("sale_orders", orders)
 
 
 def ingest_order_items(run: Run, client_id: int | None = None) -> DataFrame:
-    """Append the staged lines to their loaded orders, and return them with their client."""
+    """Append the staged lines to their loaded orders, and return them and those without one."""
     tables = run.tables
-    last_id = last_used_id(tables, "order_items")
-    lines = ingestion.new_order_items(tables.staged_items, tables.sale_orders, last_id, client_id)
-    run.append("order_items", lines)
+    ids = free_ids(tables, "order_items")
+    lines = ingestion.new_order_items(tables.staged_items, tables.sale_orders, ids, client_id)
+    run.append("order_items", lines.dropna(subset=ORDER))
     return lines
 
 
@@ -67,12 +68,9 @@ def ingest_bulk_orders(run: Run, client_id: int | None = None) -> None:
     customers = ingest_customers(run, client_id)
     orders = ingest_orders(run, client_id)
     lines = ingest_order_items(run, client_id)
-    tables = run.tables
-    orphans = ingestion.orphan_lines(tables.staged_items, tables.sale_orders, client_id)
-    summary = ingestion.load_summary(customers, orders, lines, orphans)
-    run.replace("load_summary", summary)
+    run.replace("load_summary", ingestion.load_summary(customers, orders, lines))
     for staging in STAGING_TABLES:
-        run.replace(staging, delete_where(tables[staging], of_client(client_id)))
+        run.replace(staging, delete_where(run.tables[staging], of_client(client_id)))
 
 
 def merge_staged_orders(run: Run) -> None:
@@ -82,10 +80,10 @@ def merge_staged_orders(run: Run) -> None:
     """
     tables, loaded = run.tables, run.tables.sale_orders
     latest = materialize(ingestion.latest_uploads(tables.staged_orders))
-    last_id = last_used_id(tables, "sale_orders")
+    ids = free_ids(tables, "sale_orders")
     actions = {
         "updated": ingestion.changed_orders(latest, loaded),
-        "inserted": ingestion.unseen_orders(latest, loaded, tables.shop_customers, last_id),
+        "inserted": ingestion.unseen_orders(latest, loaded, tables.shop_customers, ids),
     }
     changes = run.replace("merged_orders", stack(actions, label="action"))
     is_update = F.col("action") == "updated"

@@ -79,6 +79,12 @@ def publish_control_report(run: Run, experiment: Experiment, scope: Scope = Scop
     _publish(run, scope, "daily_control_report", report)
 
 
+def publish_attributed_baskets(run: Run, experiment: Experiment, scope: Scope = Scope()) -> None:
+    """Write ``attributed_baskets``, every line of the experiment's attributed orders."""
+    baskets = attribution_reports.attributed_baskets(in_scope(run.tables, scope), experiment)
+    _publish(run, scope, "attributed_baskets", baskets)
+
+
 def build_daily_revenue(run: Run) -> None:
     """Write ``daily_revenue`` from the loaded orders alone."""
     run.replace("daily_revenue", daily_revenue.daily_revenue(run.tables.sale_orders))

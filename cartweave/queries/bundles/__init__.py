@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartweave.operators import audits, bundle_generation, bundle_upkeep, itemsets
-from cartweave.operators.entities import PRODUCT, last_used_id
+from cartweave.operators.entities import PRODUCT, free_ids
 from cartweave.operators.relational.changes import update_rows
 from cartweave.operators.relational.joins import flag_matches
 from cartweave.plans import bundles as jobs
@@ -74,8 +74,8 @@ def create_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bundles that generation would add, each with its itemset."""
     tables = Tables.from_folder(spark, data_dir)
     scored = itemsets.score_itemsets(tables.itemsets.dropna(subset="config_id"), tables)
-    last_id = last_used_id(tables, "bundles")
-    return bundle_generation.bundles_from_itemsets(scored, Generation.bundle_type, last_id)
+    ids = free_ids(tables, "bundles")
+    return bundle_generation.bundles_from_itemsets(scored, Generation.bundle_type, ids)
 
 
 def generate_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +89,12 @@ def refresh_bundle_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return _generated_catalog(jobs.refresh_bundle_catalog(warehouse, "rehearsal", AS_OF))
 
 
+def publish_recommendation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recommendations that change once the staged itemsets have become bundles."""
+    after = rehearse(spark, data_dir, jobs.publish_recommendation_changes, run_time=AS_OF)
+    return after.recommendation_changes.drop("version")
+
+
 def clone_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The copies that each cloning config gets, with their members in its own feed."""
     after = rehearse(spark, data_dir, jobs.clone_bundles)

@@ -1,4 +1,4 @@
--- uses: last_bundle_id
+-- uses: bundle_id_gaps
 WITH translated AS (
     SELECT DISTINCT i.bundle_id, target.feed_id, target.internal_product_id AS member
     FROM bundle_items i
@@ -8,10 +8,13 @@ WITH translated AS (
     SELECT bundle_id, feed_id, count(*) AS size, string_agg(member, ',' ORDER BY member) AS members
     FROM translated
     GROUP BY ALL
+), needed AS (
+    SELECT count(*) FROM configs c
+    JOIN bundles b ON b.config_id = c.source_config_id AND b.status_code = 1
 )
 SELECT c.config_id, b.bundle_id AS source_bundle_id,
-       (SELECT last_id FROM last_bundle_id) + row_number() OVER (ORDER BY c.config_id, b.bundle_id)
-           AS bundle_id,
+       (SELECT min(id) FROM bundle_id_gaps WHERE room >= (FROM needed))
+           + row_number() OVER (ORDER BY c.config_id, b.bundle_id) AS bundle_id,
        bundle_type_id, product_count, purchase_count, 1 AS status_code,
        coalesce(t.size, 0) AS member_count, coalesce(t.members, '') AS members
 FROM configs c

@@ -1,4 +1,4 @@
--- uses: match_staged_itemsets, score_itemsets, last_bundle_id
+-- uses: match_staged_itemsets, score_itemsets, bundle_id_gaps
 -- The bundles after generation, once from the itemsets as staged and once from the matched ones.
 WITH scored AS (
     SELECT *, (score > 0 AND existing_bundle_id > 0) IS TRUE AS refreshes
@@ -24,10 +24,9 @@ LEFT JOIN refreshed USING (source, config_id, bundle_id)
 LEFT JOIN bundle_signatures USING (config_id, bundle_id)
 UNION ALL
 SELECT source, 'created', fbp_id,
-       (SELECT last_id FROM last_bundle_id)
+       (SELECT min(id) FROM bundle_id_gaps WHERE room >= s.needed)
            + row_number() OVER (PARTITION BY source ORDER BY fbp_id),
        config_id, 5, item_count, score, 1, NULL,
        (SELECT coalesce(string_agg(internal_product_id, ',' ORDER BY internal_product_id), '')
         FROM explode_itemsets e WHERE e.fbp_id = s.fbp_id)
-FROM scored s
-WHERE NOT refreshes
+FROM (SELECT *, count(*) OVER (PARTITION BY source) AS needed FROM scored WHERE NOT refreshes) s

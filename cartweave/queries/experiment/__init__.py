@@ -9,6 +9,7 @@ from cartweave.operators import attribution, attribution_reports, entities, expe
 from cartweave.operators.entities import ORDER, VISITOR
 from cartweave.plans import reporting
 from cartweave.queries.season import EXPERIMENT
+from cartweave.sources.scratch import materialize
 from cartweave.sources.tables import Tables
 from cartweave.sources.warehouse import rehearse
 
@@ -73,8 +74,16 @@ def core_item_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def basket_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number and value of each order's lines, over which its discount is spread."""
-    return entities.basket_totals(Tables.from_folder(spark, data_dir).order_items)
+    """The number and value of each attributed order's lines, over which its discount is spread."""
+    tables = Tables.from_folder(spark, data_dir)
+    orders = materialize(attribution_reports.attributed_lines(tables, EXPERIMENT).select(ORDER))
+    return entities.baskets_of(orders, tables.order_items)
+
+
+def attributed_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole baskets of the attributed orders: what was bought beside the credited lines."""
+    after = rehearse(spark, data_dir, reporting.publish_attributed_baskets, experiment=EXPERIMENT)
+    return after.attributed_baskets
 
 
 def discount_split(spark: SparkSession, data_dir: str) -> DataFrame:

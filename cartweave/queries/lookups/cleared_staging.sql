@@ -1,5 +1,4 @@
-SELECT staging_table, count(*) AS rows_before, CAST(0 AS BIGINT) AS rows_after
-FROM (SELECT 'staged_orders' AS staging_table FROM staged_orders
-      UNION ALL
-      SELECT 'staged_items' FROM staged_items)
-GROUP BY staging_table
+SELECT 'staged_orders' AS staging_table, count(*) AS rows_before, CAST(0 AS BIGINT) AS rows_after
+FROM staged_orders
+UNION ALL
+SELECT 'staged_items', count(*), 0 FROM staged_items

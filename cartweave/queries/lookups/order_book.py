@@ -169,12 +169,13 @@ def cleared_staging(spark: SparkSession, data_dir: str) -> DataFrame:
         "before": Tables.from_folder(spark, data_dir),
         "after": rehearse(spark, data_dir, maintenance.clear_staging),
     }
-    staged = {
-        state: stack({name: tables[name] for name in STAGING_TABLES}, "staging_table")
-        for state, tables in states.items()
-    }
-    counts = (F.count_if(F.col("state") == state).alias(f"rows_{state}") for state in states)
-    return stack(staged, "state").groupBy("staging_table").agg(*counts)
+
+    def counted(name: str) -> DataFrame:
+        rows = stack({state: tables[name].select() for state, tables in states.items()}, "state")
+        return rows.agg(*(F.count_if(rows.state == when).alias(f"rows_{when}") for when in states))
+
+    counts = stack({name: counted(name) for name in STAGING_TABLES}, "staging_table")
+    return counts.select("staging_table", "rows_before", "rows_after")
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,35 +1,32 @@
-"""Purging and archiving the request log."""
+"""Purging, archiving, laying out and erasing stored rows, and how late rows arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartweave.operators import audits
 from cartweave.operators.relational.changes import stack
 from cartweave.operators.request_log import log_profile
 from cartweave.plans import maintenance as jobs
 from cartweave.queries.season import EXPERIMENT
+from cartweave.sources.layouts import LAYOUTS
+from cartweave.sources.schemas import primary_key
 from cartweave.sources.tables import Tables
 from cartweave.sources.warehouse import rehearse
 
 
 def purge_anonymous_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per client, the log before and after its 1,000 newest anonymous rows were deleted."""
-    log = Tables.from_folder(spark, data_dir).bundle_requests
     after = rehearse(spark, data_dir, jobs.purge_anonymous_requests)
-    return (
-        log.dropna(subset="client_id")
-        .groupBy("client_id")
-        .agg(F.count("*").alias("rows_before"))
-        .join(after.purged_batch, "client_id", "left")
-        .join(log_profile(after.bundle_requests, "client_id"), "client_id", "left")
-        .select(
-            "client_id",
-            "rows_before",
-            F.zeroifnull("rows_removed").alias("rows_removed"),
-            "lowest_removed_id",
-            "highest_removed_id",
-            F.zeroifnull("anonymous_rows").alias("anonymous_left"),
-            F.zeroifnull("row_count").alias("rows_after"),
-        )
+    left = log_profile(after.bundle_requests.dropna(subset="client_id"), "client_id")
+    removed, remaining = F.zeroifnull("rows_removed"), F.zeroifnull("row_count")
+    return left.join(after.purged_batch, "client_id", "full").select(
+        "client_id",
+        (removed + remaining).alias("rows_before"),
+        removed.alias("rows_removed"),
+        "lowest_removed_id",
+        "highest_removed_id",
+        F.zeroifnull("anonymous_rows").alias("anonymous_left"),
+        remaining.alias("rows_after"),
     )
 
 
@@ -43,3 +40,29 @@ def archive_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
     after = rehearse(spark, data_dir, jobs.archive_request_log, before=EXPERIMENT.requests_from)
     stores = stack({"archive": after.archived_requests, "live": after.bundle_requests}, "store")
     return log_profile(stores, "store", "client_id", F.to_date("search_date").alias("request_date"))
+
+
+def store_facts_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and id range in each folder, after the facts were laid out by client and month."""
+    after = rehearse(spark, data_dir, jobs.store_facts_by_client)
+
+    def placed(name: str) -> DataFrame:
+        key = "bundle_id" if name == "bundle_orders" else primary_key(name)
+        return after.read_parts(name).select(*LAYOUTS[name], F.col(key).alias("id"))
+
+    facts = stack({name: placed(name) for name in jobs.FACT_TABLES}, "table_name")
+    client, month = F.col("client").cast("long"), F.col("month").cast("date")
+    return facts.groupBy("table_name", client.alias("client_id"), month.alias("month_start")).agg(
+        F.count("*").alias("row_count"), F.min("id").alias("min_id"), F.max("id").alias("max_id")
+    )
+
+
+def erase_lapsed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What erasing the customers who have not ordered since before the experiment clears."""
+    after = rehearse(spark, data_dir, jobs.erase_lapsed_customers, before=EXPERIMENT.orders_from)
+    return after.erasure_record
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many requests and orders a stream would lose under each limit on lateness."""
+    return audits.late_arrivals(Tables.from_folder(spark, data_dir))

@@ -1,10 +1,14 @@
 """Small file operations on any file system that the Spark session can reach."""
 
+import re
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Markers, checksums and files that are still being written.
+_HIDDEN = re.compile(r"/(\.[^/]*|_[^/=]*|[^/]*\._COPYING_)$")
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
@@ -13,9 +17,31 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the entries directly inside a folder."""
+    """The names of the entries directly inside a folder; none if there is no such folder."""
     file_system, location = resolve(spark, folder)
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return [status.getPath().getName() for status in entries]
+
+
+def list_data(spark: SparkSession, path: str) -> dict[str, int]:
+    """The files at or under a path that Spark would read, with their modification times."""
+    file_system, location = resolve(spark, path)
+    found, unlisted = {}, [location] if file_system.exists(location) else []
+    while unlisted:
+        for status in file_system.listStatus(unlisted.pop()):
+            entry = status.getPath()
+            if _HIDDEN.search(name := entry.toString()):
+                continue
+            if status.isDirectory():
+                unlisted.append(entry)
+            else:
+                found[name] = status.getModificationTime()
+    return found
+
+
+def data_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders at or under a path that hold data files."""
+    return sorted({file.rpartition("/")[0] for file in list_data(spark, path)})
 
 
 def absolute(spark: SparkSession, path: str) -> str:

@@ -1,58 +1,38 @@
-"""The numbered lists that say which Parquet folders make up each table of a warehouse."""
+"""The record that each run publishes: which Parquet folders make up each table after it."""
 
 import json
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import reduce
+from hashlib import sha256
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
 from cartweave.sources import files
 
-FILE = "_file"
-
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where a table's rows lie, and its schema in Spark's JSON form.
+    """A table's schema in Spark's JSON form, and the ``folders`` that runs wrote for it.
 
-    ``superseded`` names the files under ``paths`` that have been rewritten and no longer count.
+    ``consumed`` has the modification times of the input files that runs have taken in.
     """
 
-    paths: Sequence[str]
     schema: dict
+    folders: Sequence[str] = field(default_factory=list)
     partition_by: Sequence[str] = field(default_factory=list)
-    superseded: Sequence[str] = field(default_factory=list)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All rows, with the columns in the declared order."""
-        return self.read_with_file(spark).drop(FILE) if self.superseded else self._scan(spark)
-
-    def read_with_file(self, spark: SparkSession) -> DataFrame:
-        """All rows with their ``FILE``. A filter on that column skips the other files unread."""
-        rows = self._scan(spark, F.col("_metadata.file_path").alias(FILE))
-        return rows.where(~F.col(FILE).isin(list(self.superseded)))
-
-    def _scan(self, spark: SparkSession, *extra: Column) -> DataFrame:
-        schema = StructType.fromJson(self.schema)
-        first, *appended = self.paths
-        # Spark discovers partition columns under one root at a time. The first path may be an
-        # input with a layout of its own; plain appended folders can share one scan.
-        scans = [[path] for path in self.paths] if self.partition_by else [[first], appended]
-        parts = (spark.read.schema(schema).parquet(*paths) for paths in scans if paths)
-        return reduce(DataFrame.union, (part.select(*schema.names, *extra) for part in parts))
+    consumed: Mapping[str, int] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class Manifest:
-    """The tables of a warehouse at one version, and each job's run ids with their parameters."""
+    """The tables after a ``run`` with the parameters in ``request``, and where inputs land."""
 
     version: int = 0
+    run: str = ""
+    request: str = ""
+    inputs: str | None = None
     tables: dict[str, StoredTable] = field(default_factory=dict)
-    runs: dict[str, dict[str, str]] = field(default_factory=dict)
 
 
 def latest_manifest(spark: SparkSession, root: str) -> Manifest:
@@ -69,14 +49,28 @@ def latest_manifest(spark: SparkSession, root: str) -> Manifest:
     if version == 0:
         return Manifest()
     stored = json.loads(files.read_text(spark, _path(root, version)))
-    tables = {name: StoredTable(**table) for name, table in stored["tables"].items()}
-    return Manifest(version, tables, stored["runs"])
+    tables = {name: StoredTable(**table) for name, table in stored.pop("tables").items()}
+    return Manifest(**stored, tables=tables)
 
 
-def add_manifest(spark: SparkSession, root: str, manifest: Manifest) -> bool:
-    """Store a manifest. False if someone else has stored this version first."""
+def add_manifest(spark: SparkSession, root: str, latest: Manifest, manifest: Manifest) -> bool:
+    """Store the manifest that follows the latest. False if someone else has done so first."""
+    if latest.run:
+        files.create_text(spark, _run_path(root, latest.run), latest.request)
     return files.create_text(spark, _path(root, manifest.version), json.dumps(asdict(manifest)))
 
 
+def published_request(spark: SparkSession, root: str, latest: Manifest, run: str) -> str | None:
+    """The parameters that a run was published with, however long ago; None if it never was."""
+    if run == latest.run:
+        return latest.request
+    path = _run_path(root, run)
+    return files.read_text(spark, path) if files.exists(spark, path) else None
+
+
 def _path(root: str, version: int) -> str:
     return f"{root}/_manifests/{version:010d}.json"
+
+
+def _run_path(root: str, run: str) -> str:
+    return f"{root}/_runs/{sha256(run.encode()).hexdigest()}.json"

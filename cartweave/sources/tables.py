@@ -2,27 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartweave.sources import files
-from cartweave.sources.manifests import StoredTable, latest_manifest
+from cartweave.sources.manifests import Manifest, StoredTable, latest_manifest
 from cartweave.sources.schemas import SCHEMAS
 
-
-def find_tables(spark: SparkSession, folder: str) -> dict[str, StoredTable]:
-    """The base tables called ``<table>.parquet`` in a folder, or a warehouse's published tables."""
-    folder = files.absolute(spark, folder)
-    if not files.exists(spark, folder):
-        raise FileNotFoundError(f"there is no folder {folder}")
-    present = set(files.list_names(spark, folder))
-    plain = {
-        name: StoredTable([f"{folder}/{name}.parquet"], schema.jsonValue())
-        for name, schema in SCHEMAS.items()
-        if f"{name}.parquet" in present
-    }
-    return plain | latest_manifest(spark, folder).tables
+# The written folder or the input file that holds a row.
+PART = "_part"
+# The folder of a warehouse that holds the tables which Spark's file sink appends to.
+APPENDED = "appended"
 
 
 def stored_bytes(rows: DataFrame) -> int:
@@ -34,38 +28,119 @@ def stored_bytes(rows: DataFrame) -> int:
 class Tables:
     """A fixed set of tables, reached as ``tables.bundles`` or ``tables["bundles"]``.
 
-    ``used`` names the tables that were asked for, which are the ones that a job depends on.
+    A source is a DataFrame, a path, or a table of a warehouse. That holds the rows of its written
+    folders and of its files under ``inputs`` that no run has consumed. ``used`` names the tables
+    that were asked for, which are the ones that a job depends on.
     """
 
     spark: SparkSession
-    sources: dict[str, StoredTable | DataFrame]
+    sources: dict[str, DataFrame | str | StoredTable]
+    inputs: str | None = None
     filters: dict[str, Column] = field(default_factory=dict)
     used: set[str] = field(default_factory=set)
+    _listings: dict[str, dict[str, int]] = field(default_factory=dict)
+    _opened: dict[str, DataFrame] = field(default_factory=dict, init=False)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Tables:
-        """The tables in a folder or warehouse. Each is opened when it is first used."""
-        return cls(spark, find_tables(spark, folder))
+        """The base tables called ``<table>.parquet`` in a folder, or a warehouse's tables."""
+        folder = files.absolute(spark, folder)
+        if not files.exists(spark, folder):
+            raise FileNotFoundError(f"there is no folder {folder}")
+        manifest = latest_manifest(spark, folder)
+        if manifest.version:
+            return cls.from_manifest(spark, folder, manifest)
+        return cls(spark, {name: f"{folder}/{name}.parquet" for name in _present(spark, folder)})
 
-    def replacing(self, **sources: StoredTable | DataFrame) -> Tables:
+    @classmethod
+    def from_manifest(cls, spark: SparkSession, root: str, manifest: Manifest) -> Tables:
+        """The tables of the warehouse under ``root`` at one version."""
+        given = _present(spark, manifest.inputs) if manifest.inputs else []
+        unwritten = {name: StoredTable(SCHEMAS[name].jsonValue()) for name in given}
+        streamed = f"{root}/{APPENDED}"
+        appended = {name: f"{streamed}/{name}" for name in files.list_names(spark, streamed)}
+        return cls(spark, unwritten | manifest.tables | appended, manifest.inputs)
+
+    def replacing(self, **sources: DataFrame | StoredTable) -> Tables:
         """The same tables, with some of them swapped or added."""
         return replace(self, sources=self.sources | sources)
 
     def filtering(self, **filters: Column) -> Tables:
-        """The same tables, with some of them narrowed to the rows that meet a condition."""
-        return replace(self, filters=self.filters | filters)
+        """The same tables, narrowed further. A condition may use a table's partition columns."""
+        both = {name: self.filters.get(name, F.lit(True)) & new for name, new in filters.items()}
+        return replace(self, filters=self.filters | both)
+
+    def partition_columns(self, name: str) -> list[str]:
+        """The columns that name the folders of a table."""
+        source = self.sources.get(name)
+        return list(source.partition_by) if isinstance(source, StoredTable) else []
+
+    def waiting_files(self, name: str) -> dict[str, int]:
+        """A stored table's unconsumed input files, as they were listed when it was first used."""
+        if name not in self._listings:
+            inbox = self.inputs and name in SCHEMAS and self._inbox(name)
+            self._listings[name] = files.list_data(self.spark, inbox) if inbox else {}
+        consumed = self.sources[name].consumed
+        for path, modified in self._listings[name].items():
+            if consumed.get(path, modified) != modified:
+                raise ValueError(f"{path} changed after it was taken in; deliver under a new name")
+        return {path: time for path, time in self._listings[name].items() if path not in consumed}
+
+    def read_parts(
+        self, name: str, only: Collection[str] | None = None, located: bool = False
+    ) -> DataFrame:
+        """Some or all parts of a stored table, with its partition columns and maybe ``PART``."""
+        table, inbox = self.sources[name], self._inbox(name)
+        folders, waiting = table.folders, list(self.waiting_files(name))
+        if only is not None:
+            folders, waiting = (sorted(set(paths) & set(only)) for paths in (folders, waiting))
+
+        def scan(paths: list[str], base: str | None, part: Column) -> DataFrame:
+            reader = self.spark.read.schema(StructType.fromJson(table.schema))
+            rows = (reader.option("basePath", base) if base else reader).parquet(*paths)
+            missing = {key: F.lit(None) for key in table.partition_by if key not in rows.columns}
+            return rows.withColumns(missing | ({PART: part} if located else {}))
+
+        file = F.col("_metadata.file_path")
+        if waiting or not folders:
+            landed = scan(waiting, None if waiting in ([], [inbox]) else inbox, file)
+            if not folders:
+                return landed
+        base = folders[0].rsplit("/", len(table.partition_by) + 1)[0]
+        written = scan(folders, base, F.regexp_replace(file, "/[^/]*$", ""))
+        return written.unionByName(landed, allowMissingColumns=True) if waiting else written
 
     def __contains__(self, name: str) -> bool:
         return name in self.sources
 
     def __getitem__(self, name: str) -> DataFrame:
-        rows = self.sources[name]
         self.used.add(name)
-        if isinstance(rows, StoredTable):
-            rows = self.sources[name] = rows.read(self.spark)
-        return rows.where(self.filters[name]) if name in self.filters else rows
+        if name not in self._opened:
+            self._opened[name] = self._open(name)
+        return self._opened[name]
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in self:
             raise AttributeError(f"there is no table {name!r}")
         return self[name]
+
+    def _open(self, name: str) -> DataFrame:
+        rows = source = self.sources[name]
+        if isinstance(source, str):
+            reader = self.spark.read
+            rows = (reader.schema(SCHEMAS[name]) if name in SCHEMAS else reader).parquet(source)
+        elif isinstance(source, StoredTable):
+            rows = self.read_parts(name)
+        if name in self.filters:
+            rows = rows.where(self.filters[name])
+        if isinstance(source, StoredTable):
+            rows = rows.select([column["name"] for column in source.schema["fields"]])
+        return rows
+
+    def _inbox(self, name: str) -> str:
+        return f"{self.inputs}/{name}.parquet"
+
+
+def _present(spark: SparkSession, folder: str) -> list[str]:
+    entries = set(files.list_names(spark, folder))
+    return [name for name in SCHEMAS if f"{name}.parquet" in entries]

@@ -3,7 +3,9 @@
 Parquet has no transactions, and the jobs change several tables that refer to each other. So a run
 writes only new folders, and then publishes one small manifest that lists the folders of every
 table. A run that stops early has changed nothing that readers can see, and a run that was
-published is not repeated. No table is ever overwritten or deleted.
+published is not repeated. Nothing is ever overwritten or deleted.
+
+An input file is part of its table from the moment it lands until a run rewrites its rows.
 """
 
 from __future__ import annotations
@@ -12,29 +14,29 @@ import inspect
 import json
 import logging
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import is_dataclass, replace
 from functools import partial
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartweave.sources import files
-from cartweave.sources.manifests import FILE, Manifest, StoredTable, add_manifest, latest_manifest
+from cartweave.sources.layouts import LAYOUTS, with_folder_columns
+from cartweave.sources.manifests import (
+    Manifest,
+    StoredTable,
+    add_manifest,
+    latest_manifest,
+    published_request,
+)
 from cartweave.sources.schemas import SCHEMAS, conform
 from cartweave.sources.scratch import scratch_path, temporary_copies
-from cartweave.sources.tables import Tables, find_tables
-
-# How many of each job's latest run ids are recognised when they are submitted again.
-REMEMBERED_RUNS = 1000
-# A table that would have more rewritten files than this is rewritten as a whole.
-MAX_SUPERSEDED_FILES = 2000
+from cartweave.sources.tables import PART, Tables
 
 Transform = Callable[[DataFrame], DataFrame]
 
-_DATA = "data"
-
 _log = logging.getLogger(__name__)
 _publishing = threading.Lock()
 
@@ -50,84 +52,100 @@ class Run:
     """
 
     def __init__(self, spark: SparkSession, root: str, start: Manifest):
-        self.tables = Tables(spark, dict(start.tables))
+        self.tables = Tables.from_manifest(spark, root, start)
         self.version = start.version + 1
         self.written: dict[str, StoredTable] = {}
         self._root = root
-        self._stored = dict(start.tables)
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write the next state of a table, and return it as written."""
-        self._set(name, self._write(name, rows, partition_by))
-        return self.tables[name]
+        """Write the next state of a table, in its layout or the given one, and return it."""
+        if name in self.tables:
+            folders = self.tables.sources[name].folders
+            self._remove(name, {*folders, *self.tables.waiting_files(name)})
+        return self.append(name, rows, partition_by)
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add rows to a table without rewriting it, and return the added rows as written.
 
-        ``partition_by`` lays out a new table. An existing one keeps its layout.
+        ``partition_by`` lays out a table that has no folders yet. Any other keeps its layout.
         """
-        if name not in self._stored:
-            return self.replace(name, rows, partition_by)
-        table = self._stored[name]
+        rows = conform(rows, SCHEMAS[name]) if name in SCHEMAS else rows
+        table = self.tables.sources.get(name, StoredTable({}))
+        if not table.folders:
+            layout = list(partition_by or table.partition_by)
+            table = replace(table, schema=rows.schema.toNullable().jsonValue(), partition_by=layout)
         added = self._write(name, rows, table.partition_by)
-        self._set(name, replace(table, paths=[*table.paths, *added.paths]))
-        return added.read(self.tables.spark)
+        self._set(name, replace(table, folders=[*table.folders, *added]))
+        return self.tables.read_parts(name, added).select(rows.columns)
 
     def revise(self, name: str, affected: Transform, revised: Transform) -> None:
-        """Pass a table through ``revised``, rewriting only the files that hold ``affected`` rows.
-
-        ``revised`` must treat each row by itself, and leave those that are not affected alone.
-        """
-        table = self._stored[name]
-        rows = table.read_with_file(self.tables.spark)
-        found = affected(rows).select(FILE).distinct().take(MAX_SUPERSEDED_FILES + 1)
-        touched = [row[FILE] for row in found]
-        superseded = [*table.superseded, *touched]
-        if len(superseded) > MAX_SUPERSEDED_FILES:
-            self.replace(name, revised(self.tables[name]), table.partition_by)
-        elif touched:
-            self._set(name, replace(table, superseded=superseded))
-            contents = rows.where(F.col(FILE).isin(touched)).drop(FILE)
-            self.append(name, revised(contents))
-
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> StoredTable:
-        if name in SCHEMAS:
-            rows = conform(rows, SCHEMAS[name])
-        path = f"{self._root}/{_DATA}/{name}-{uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(path)
-        return StoredTable([path], rows.schema.toNullable().jsonValue(), list(partition_by))
+        """Rewrite only the folders and input files that hold ``affected`` rows."""
+        self.tables.used.add(name)
+        found = affected(self.tables.read_parts(name, located=True)).select(PART).distinct()
+        if parts := {files.absolute(self.tables.spark, unquote(row[0])) for row in found.collect()}:
+            self.rewrite(name, parts, revised)
+
+    def rewrite(self, name: str, parts: Collection[str], revised: Transform) -> DataFrame:
+        """Replace some folders or input files by their ``revised`` rows, and return those."""
+        contents = self.tables.read_parts(name, parts).select(self.tables[name].columns)
+        self._remove(name, parts)
+        return self.append(name, revised(contents).select(contents.columns))
+
+    def _write(self, name: str, rows: DataFrame, layout: Sequence[str]) -> list[str]:
+        path = f"{self._root}/data/{name}/write={uuid4()}"
+        if not layout:
+            rows.write.parquet(path)
+            return [path]
+        placed = with_folder_columns(self.tables, name, rows) if name in LAYOUTS else rows
+        # Rebalancing gives a small folder one file, and still shares a large one among tasks.
+        placed.hint("rebalance", *layout).write.partitionBy(*layout).parquet(path)
+        return files.data_folders(self.tables.spark, path)
+
+    def _remove(self, name: str, parts: Collection[str]) -> None:
+        table, waiting = self.tables.sources[name], self.tables.waiting_files(name)
+        folders = [folder for folder in table.folders if folder not in parts]
+        consumed = {**table.consumed, **{path: waiting[path] for path in parts if path in waiting}}
+        self._set(name, replace(table, folders=folders, consumed=consumed))
 
     def _set(self, name: str, table: StoredTable) -> None:
-        self.written[name] = self._stored[name] = table
+        self.written[name] = table
         self.tables = self.tables.replacing(**{name: table})
 
 
 class Warehouse:
     """The tables under ``root`` that jobs read and change.
 
-    Tables that the warehouse does not know yet are adopted from ``inputs``, which is only read.
+    Rows from outside land as files under ``inputs``, which is only read. The first run that is
+    given this folder ties the warehouse to it.
     """
 
     def __init__(self, spark: SparkSession, root: str, inputs: str | None = None):
         self.spark = spark
         self.root = files.absolute(spark, root)
-        self._inputs = find_tables(spark, inputs) if inputs else {}
+        self._inputs = inputs and files.absolute(spark, inputs)
+        if inputs and not files.exists(spark, inputs):
+            raise FileNotFoundError(f"there is no folder {self._inputs}")
 
     @classmethod
     def scratch(cls, spark: SparkSession, inputs: str | None = None) -> Warehouse:
-        """A new warehouse in the checkpoint folder, to rehearse jobs without changing anything."""
-        return cls(spark, scratch_path(spark, "warehouse"), inputs)
+        """A new warehouse in the checkpoint folder, to rehearse jobs without changing anything.
+
+        Given another warehouse as its inputs, it starts from the tables of that one.
+        """
+        root = scratch_path(spark, "warehouse")
+        if inputs and (other := latest_manifest(spark, inputs)).version:
+            add_manifest(spark, root, Manifest(), replace(other, version=1, run=""))
+            return cls(spark, root)
+        return cls(spark, root, inputs)
 
     def tables(self) -> Tables:
         """The tables as last published."""
-        return Tables(self.spark, self._latest().tables)
+        return Tables.from_manifest(self.spark, self.root, self._latest())
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced tables and failed runs, which can go once no job is running."""
-        tables, data = self._latest().tables.values(), f"{self.root}/{_DATA}"
-        in_use = {path.rpartition("/")[2] for table in tables for path in table.paths}
-        written = files.list_names(self.spark, data) if files.exists(self.spark, data) else []
-        return [f"{data}/{name}" for name in sorted(set(written) - in_use)]
+        in_use = {folder for table in self._latest().tables.values() for folder in table.folders}
+        return sorted(set(files.data_folders(self.spark, f"{self.root}/data")) - in_use)
 
     def execute(self, job: Callable[..., object], run_id: str, **parameters) -> Tables:
         """Call ``job(run, **parameters)`` unless it has succeeded under this run id before.
@@ -136,51 +154,47 @@ class Warehouse:
         with other parameters is an error, since skipping that run would silently lose work.
         """
         request = _describe_call(job, parameters)
-        self.execute_once(job.__name__, run_id, partial(job, **parameters), request)
+        self.execute_once(f"{job.__name__} {run_id}", partial(job, **parameters), request)
         return self.tables()
 
-    def execute_once(
-        self, job_name: str, run_id: str, steps: Callable[[Run], object], request: str = ""
-    ) -> bool:
-        """Run and publish the steps. False if this run was published before and is skipped."""
+    def execute_once(self, name: str, steps: Callable[[Run], object], request: str = "") -> bool:
+        """Run and publish the steps. False if a run of this name was published and is skipped."""
         start = self._latest()
-        published = start.runs.get(job_name, {})
-        if run_id in published:
-            if published[run_id] != request:
-                raise ValueError(f"run {run_id} of {job_name} was made with {published[run_id]}")
-            _log.info("run %s of %s is published already", run_id, job_name)
+        published = published_request(self.spark, self.root, start, name)
+        if published is not None:
+            if published != request:
+                raise ValueError(f"{name} was run with {published}")
+            _log.info("%s is published already", name)
             return False
         run = Run(self.spark, self.root, start)
         try:
             with temporary_copies(self.spark):
                 steps(run)
-            self._publish(run, start, job_name, {run_id: request})
+            self._publish(run, start, name, request)
         except Exception:
-            _log.error("run %s of %s failed; it is safe to submit it again", run_id, job_name)
+            _log.error("%s failed; it is safe to submit it again", name)
             raise
-        _log.info("run %s of %s published %s", run_id, job_name, ", ".join(run.written))
+        _log.info("%s published %s", name, ", ".join(run.written))
         return True
 
-    def _publish(self, run: Run, start: Manifest, job_name: str, record: dict[str, str]) -> None:
+    def _publish(self, run: Run, start: Manifest, name: str, request: str) -> None:
         used = run.tables.used | set(run.written)
         with _publishing:
             while True:
                 latest = self._latest()
                 changed = [n for n in sorted(used) if latest.tables.get(n) != start.tables.get(n)]
                 if changed:
-                    raise ConflictError(f"{', '.join(changed)} changed while {job_name} ran")
-                records = list((latest.runs.get(job_name, {}) | record).items())
-                manifest = Manifest(
-                    version=latest.version + 1,
-                    tables=latest.tables | run.written,
-                    runs=latest.runs | {job_name: dict(records[-REMEMBERED_RUNS:])},
-                )
-                if add_manifest(self.spark, self.root, manifest):
+                    raise ConflictError(f"{', '.join(changed)} changed while {name} ran")
+                tables = latest.tables | run.written
+                manifest = Manifest(latest.version + 1, name, request, latest.inputs, tables)
+                if add_manifest(self.spark, self.root, latest, manifest):
                     return
 
     def _latest(self) -> Manifest:
         stored = latest_manifest(self.spark, self.root)
-        return replace(stored, tables=self._inputs | stored.tables)
+        if stored.inputs and self._inputs not in (None, stored.inputs):
+            raise ValueError(f"this warehouse takes its inputs from {stored.inputs}")
+        return replace(stored, inputs=stored.inputs or self._inputs)
 
 
 def rehearse(spark: SparkSession, inputs: str, job: Callable[..., object], **parameters) -> Tables:

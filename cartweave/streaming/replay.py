@@ -6,9 +6,9 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cartweave.session import PARTITIONS_SETTING
+from cartweave.session import PARTITIONS_SETTING, overriding
 from cartweave.sources.scratch import scratch_path
-from cartweave.sources.tables import Tables, find_tables, stored_bytes
+from cartweave.sources.tables import Tables, stored_bytes
 from cartweave.sources.warehouse import Warehouse
 from cartweave.streaming.sinks import await_all
 from cartweave.streaming.sources import read_landing_folder
@@ -23,14 +23,14 @@ def replay_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
     The table is streamed in place, unless it is not one folder of enough files.
     """
-    stored = find_tables(spark, data_dir)[table]
-    rows, (folder, *appended) = stored.read(spark), stored.paths
+    tables = Tables.from_folder(spark, data_dir)
+    rows, folder = tables[table], tables.sources[table]
     batches = max(_MIN_BATCHES, ceil(stored_bytes(rows) / _BYTES_PER_BATCH))
-    if appended or len(rows.inputFiles()) < batches:
+    if not isinstance(folder, str) or _file_count(rows) < batches:
         folder = scratch_path(spark, table)
         rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(folder)
         rows = spark.read.schema(rows.schema).parquet(folder)
-    return read_landing_folder(spark, table, folder, max(1, len(rows.inputFiles()) // batches))
+    return read_landing_folder(spark, table, folder, max(1, _file_count(rows) // batches))
 
 
 def replay(
@@ -46,11 +46,13 @@ def replay(
     needed = sum(stored_bytes(stored[table]) for table in tables) // _BYTES_PER_STATE_PARTITION
     wanted = max(needed, spark.sparkContext.defaultParallelism)
     streams = [replay_table(spark, data_dir, table) for table in tables]
-    configured = spark.conf.get(PARTITIONS_SETTING)
-    spark.conf.set(PARTITIONS_SETTING, min(wanted, int(configured)))
-    try:
+    partitions = min(wanted, int(spark.conf.get(PARTITIONS_SETTING)))
+    with overriding(spark, {PARTITIONS_SETTING: str(partitions)}):
         queries = start(warehouse, *streams)
-    finally:
-        spark.conf.set(PARTITIONS_SETTING, configured)
     await_all(queries)
     return warehouse.tables()
+
+
+def _file_count(rows: DataFrame) -> int:
+    """Counted in the JVM, which holds the names anyway."""
+    return len(rows._jdf.inputFiles())

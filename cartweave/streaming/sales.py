@@ -1,23 +1,31 @@
 """Live links from bundle offers to orders, and live sales per bundle."""
 
+from collections.abc import Iterable, Iterator
 from datetime import timedelta
+from decimal import Decimal
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from cartweave.functions.money import total_or_zero
+from cartweave.functions.money import TOTAL
 from cartweave.functions.shoppers import bundles_shown
 from cartweave.functions.times import duration, seconds_between, time_slot
 from cartweave.operators.entities import ORDER, VISITOR, visitor_orders, visitor_requests
-from cartweave.operators.relational.joins import flag_matches, matching
-from cartweave.sources.warehouse import Run, Warehouse
-from cartweave.streaming.sinks import KeyedTable, start_appending, start_writing
-from cartweave.streaming.sources import with_event_time
+from cartweave.operators.relational.joins import flag_matches
+from cartweave.sources.warehouse import Warehouse
+from cartweave.streaming.sinks import KeyedTable, start_appending, start_upserting
+from cartweave.streaming.sources import with_event_time, without_repeats
 
 OFFER_MATCHES = "live_offer_matches"
-SALES = KeyedTable("live_sales", ["bundle_id", "client_order_id"])
 BUNDLE_TOTALS = KeyedTable("live_bundle_totals", ["bundle_id"])
+# A visitor's offers of one lookback are spread over this many time slots, and keys in each.
+SLOTS, SALTS = 4, 2
+
+_SALE = ["bundle_id", "config_id", "client_order_id"]
+_UNIT = Decimal("0.0001")
 
 
 def start_offer_attribution(
@@ -27,10 +35,11 @@ def start_offer_attribution(
     every: timedelta | None = None,
     max_lateness: timedelta | None = None,
     lookback: timedelta = timedelta(days=1),
-    salts: int = 2,
+    slots: int = SLOTS,
+    salts: int = SALTS,
 ) -> list[StreamingQuery]:
     """Append to ``live_offer_matches`` each order with the offers its visitor saw just before."""
-    matches = match_offers(bundle_requests, sale_orders, lookback, salts, max_lateness)
+    matches = match_offers(bundle_requests, sale_orders, lookback, slots, salts, max_lateness)
     return [start_appending(matches, warehouse, OFFER_MATCHES, every)]
 
 
@@ -38,28 +47,29 @@ def match_offers(
     bundle_requests: DataFrame,
     sale_orders: DataFrame,
     lookback: timedelta,
-    salts: int,
-    max_lateness: timedelta | None,
+    slots: int = SLOTS,
+    salts: int = SALTS,
+    max_lateness: timedelta | None = None,
 ) -> DataFrame:
     """Each order with each offer that its visitor saw up to ``lookback`` before it.
 
-    Streaming joins are not split adaptively, so a busy visitor's offers are spread by time slot and
-    over ``salts`` keys within it. Each order is sent to all the keys that it could match.
+    Streaming joins are not split adaptively, so a busy visitor's offers are spread over ``slots``
+    time slots per lookback and ``salts`` keys in each. An order goes to all that it could match.
     """
     spread = [*VISITOR, "slot", "salt"]
     offered, ordered = F.col("search_date"), F.col("order_time")
     offers = (
         visitor_requests(bundle_requests.where(bundles_shown()))
         .select(*VISITOR, F.col("id").alias("request_id"), offered)
-        .withColumn("slot", time_slot(offered, lookback))
+        .withColumn("slot", time_slot(offered, lookback / slots))
         .withColumn("salt", F.pmod(F.hash("request_id"), salts))
         .transform(with_event_time, "search_date", "offered_at", max_lateness)
     )
-    own_slot = time_slot(ordered, lookback)
+    own_slot = time_slot(ordered, lookback / slots)
     orders = (
         visitor_orders(sale_orders)
         .select(*VISITOR, ORDER, ordered)
-        .withColumn("slot", F.explode(F.array(own_slot - 1, own_slot)))
+        .withColumn("slot", F.explode(F.sequence(own_slot - slots, own_slot)))
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         .transform(with_event_time, "order_time", "ordered_at", max_lateness)
     )
@@ -88,26 +98,44 @@ def start_bundle_sales(
     for a bundle that the warehouse lacks at the start go to ``rejected_checkouts``.
     """
     bundles = warehouse.tables().bundles.select("bundle_id", "config_id")
-
-    def update_totals(run: Run, changed_sales: DataFrame) -> None:
-        changed = SALES.upsert(run, matching(changed_sales, bundles, "bundle_id"))
-        totals = (
-            SALES.resolve(matching(run.tables[SALES.name], changed, "bundle_id"))
-            .groupBy("bundle_id")
-            .agg(
-                F.count("*").alias("sale_count"), total_or_zero("discount").alias("discount_total")
-            )
+    numbered = bundle_orders.dropna(subset="client_order_id")
+    messages = without_repeats(numbered.withColumn("task", F.spark_partition_id()), "task")
+    totals = (
+        _sale_changes(messages.join(bundles, "bundle_id"))
+        .groupBy("bundle_id", "config_id")
+        .agg(
+            F.sum("sales").alias("sale_count"),
+            (F.sum("units") * _UNIT).cast(TOTAL).alias("discount_total"),
         )
-        BUNDLE_TOTALS.upsert(run, bundles.join(totals, "bundle_id"))
-
-    messages = bundle_orders.dropna(subset=SALES.keys)
-    sales = messages.groupBy(*SALES.keys).agg(F.max("discount_amount").alias("discount"))
+    )
     rejected = (
         flag_matches(bundle_orders, bundles, "bundle_id", "is_known")
         .where(F.isnull("client_order_id") | ~F.col("is_known"))
         .select(bundle_orders.columns)
     )
     return [
-        start_writing(sales, warehouse, BUNDLE_TOTALS.name, update_totals, every),
+        start_upserting(totals, warehouse, BUNDLE_TOTALS, every),
         start_appending(rejected, warehouse, "rejected_checkouts", every),
     ]
+
+
+def _sale_changes(messages: DataFrame) -> DataFrame:
+    """What each batch adds to the ``sales`` and to the discounts, in ``units``.
+
+    A sale's highest discount so far is Spark's state, so a batch reads no stored table.
+    """
+
+    # Nested so that it travels with the task and executors need not import the package.
+    def change(key: tuple, rows: Iterable[pd.DataFrame], state: GroupState) -> Iterator:
+        is_new, before = not state.exists, state.get[0] if state.exists else None
+        offered = [before, *(part["units"].max() for part in rows)]
+        highest = max((int(units) for units in offered if pd.notna(units)), default=None)
+        state.update((highest,))
+        added = int(is_new), (highest or 0) - (before or 0)
+        yield pd.DataFrame([(*key, *added)], columns=[*_SALE, "sales", "units"])
+
+    units = (F.col("discount_amount") / _UNIT).cast("long").alias("units")
+    changes = "bundle_id long, config_id long, client_order_id string, sales long, units long"
+    sales = messages.select(*_SALE, units).groupBy(_SALE)
+    never = GroupStateTimeout.NoTimeout
+    return sales.applyInPandasWithState(change, changes, "units long", "append", never)

@@ -19,7 +19,7 @@ from cartweave.sources.scratch import materialize
 from cartweave.sources.warehouse import Run, Warehouse
 from cartweave.streaming.sinks import REMOVED, KeyedTable, start_writing
 
-SESSIONS = KeyedTable("live_sessions", [*VISITOR, "session_start"])
+SESSIONS = KeyedTable("live_sessions", [*VISITOR, "session_start"], partition_by=["end_date"])
 
 
 def start_visitor_sessions(
@@ -36,7 +36,8 @@ def start_visitor_sessions(
             spans = materialize(spans)
             stored = _sessions_near(run.tables[SESSIONS.name], spans, gap)
             spans = stored.withColumn("is_new", F.lit(False)).unionByName(spans)
-        SESSIONS.upsert(run, _session_changes(spans, gap))
+        changes = _session_changes(spans, gap)
+        SESSIONS.upsert(run, changes.withColumn("end_date", F.to_date("session_end")))
 
     dated = visitor_requests(bundle_requests.where(F.isnotnull("search_date")))
     requests = dated.select(*VISITOR, "search_date", bundles_shown().alias("was_served"))
@@ -59,10 +60,10 @@ def _activity_spans(requests: DataFrame, gap: timedelta) -> DataFrame:
 
 
 def _sessions_near(changes: DataFrame, spans: DataFrame, gap: timedelta) -> DataFrame:
-    """The stored sessions of the spans' visitors, without those that ended too early to matter."""
-    horizon = spans.agg(F.min("session_start") - duration(gap)).scalar()
+    """The stored sessions of the spans' visitors, read only from the days that can matter."""
+    first_day = spans.agg(F.to_date(F.min("session_start") - duration(gap))).first()[0]
     # A session's end never moves back, so this cannot hide a change and keep an earlier one.
-    recent = changes.where(F.col("session_end") >= horizon)
+    recent = changes.where(F.col("end_date") >= first_day)
     return SESSIONS.resolve(matching(recent, spans, VISITOR))
 
 

@@ -6,10 +6,11 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartweave.operators.relational.ordering import latest_per_key
-from cartweave.sources.tables import Tables
+from cartweave.session import overriding
+from cartweave.sources.tables import APPENDED, Tables
 from cartweave.sources.warehouse import Run, Warehouse
 
 # A change with this column set removes its key from a keyed table.
@@ -17,6 +18,13 @@ REMOVED = "_removed"
 
 _VERSION = "_version"
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
+# The jobs keep state for every key ever seen, which is too much for the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -24,21 +32,23 @@ class KeyedTable:
     """A table with one current row per key, which a stream keeps up to date.
 
     A batch appends only the rows that it changes, so it costs its own size and not the table's.
-    Readers take each key's last change. Every ``compact_every`` batches the older ones are shed.
+    Readers take each key's last change.
     """
 
     name: str
     keys: Sequence[str]
-    compact_every: int = 50
+    partition_by: Sequence[str] = ()
 
-    def upsert(self, run: Run, rows: DataFrame) -> DataFrame:
-        """Store the new state of some keys, each given once, and return it as written."""
+    def upsert(self, run: Run, rows: DataFrame) -> None:
+        """Store the new state of some keys, each given once."""
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
-        written = run.append(self.name, rows.withColumn(_VERSION, F.lit(run.version).cast("long")))
-        if len(run.written[self.name].paths) >= self.compact_every:
-            run.replace(self.name, self._last_changes(run.tables[self.name]))
-        return written.drop(REMOVED, _VERSION)
+        versioned = rows.withColumn(_VERSION, F.lit(run.version).cast("long"))
+        run.append(self.name, versioned, self.partition_by)
+
+    def compact(self, run: Run) -> None:
+        """Shed the changes that later ones have overtaken."""
+        run.replace(self.name, self._last_changes(run.tables[self.name]))
 
     def read(self, tables: Tables) -> DataFrame:
         """The current rows."""
@@ -46,7 +56,7 @@ class KeyedTable:
 
     def resolve(self, changes: DataFrame) -> DataFrame:
         """The current rows among some of the stored changes."""
-        return self._last_changes(changes).drop(REMOVED, _VERSION)
+        return self._last_changes(changes).drop(REMOVED, _VERSION, *self.partition_by)
 
     def _last_changes(self, changes: DataFrame) -> DataFrame:
         return latest_per_key(changes, self.keys, _VERSION).where(~F.col(REMOVED))
@@ -58,7 +68,6 @@ def start_writing(
     name: str,
     write: Callable[[Run, DataFrame], object],
     every: timedelta | None = None,
-    mode: str = "update",
 ) -> StreamingQuery:
     """Publish each batch through ``write(run, batch)`` as one warehouse run.
 
@@ -68,17 +77,13 @@ def start_writing(
     def publish(batch: DataFrame, batch_id: int) -> None:
         # Batch ids start again with a new checkpoint, and so does the query id.
         query_id = warehouse.spark.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
-        run_id = f"{query_id}/{batch_id}"
-        if not warehouse.execute_once(name, run_id, lambda run: write(run, batch)):
+        run_name = f"{name} {query_id}/{batch_id}"
+        if not warehouse.execute_once(run_name, lambda run: write(run, batch)):
             # The batch was published just before a stop. Spark still has to save its own state.
             batch.write.format("noop").mode("append").save()
 
-    writer = rows.writeStream.option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
-    if every is None:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=f"{every.total_seconds():.3f} seconds")
-    return writer.outputMode(mode).foreachBatch(publish).start()
+    writer = rows.writeStream.outputMode("update").foreachBatch(publish)
+    return _start(writer, warehouse, name, every)
 
 
 def start_upserting(
@@ -91,12 +96,9 @@ def start_upserting(
 def start_appending(
     rows: DataFrame, warehouse: Warehouse, name: str, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Append a stream to a table."""
-
-    def append(run: Run, batch: DataFrame) -> None:
-        run.append(name, batch)
-
-    return start_writing(rows, warehouse, name, append, every, mode="append")
+    """Append a stream to a table through Spark's file sink, which commits each batch once."""
+    folder = f"{warehouse.root}/{APPENDED}/{name}"
+    return _start(rows.writeStream.format("parquet").option("path", folder), warehouse, name, every)
 
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:
@@ -108,3 +110,14 @@ def await_all(queries: Iterable[StreamingQuery]) -> None:
     finally:
         for query in running:
             query.stop()
+
+
+def _start(
+    writer: DataStreamWriter, warehouse: Warehouse, name: str, every: timedelta | None
+) -> StreamingQuery:
+    if every is None:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{every.total_seconds():.3f} seconds")
+    with overriding(warehouse.spark, _STATE_ON_DISK):
+        return writer.start(checkpointLocation=f"{warehouse.root}/_streams/{name}")

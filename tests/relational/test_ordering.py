@@ -54,6 +54,12 @@ def test_keys_are_gapless_and_do_not_depend_on_partitioning(table, configure, pa
     assert rows(keyed, "key", "id") == [(1001 + index, 399 - index) for index in range(400)]
 
 
+@pytest.mark.parametrize(("count", "first"), [(1, 11), (2, 15), (3, 18), (4, 22)])
+def test_ids_come_from_the_first_gap_that_is_long_enough(spark, count, first):
+    taken = frame(spark, zip([3, 12, 14, 17, 21, None, 2**63 - 1]), "id long")
+    assert ordering.FreeIds(10, taken).first_of(count) == first
+
+
 def test_no_rows_get_no_keys_and_have_no_highest_id(table):
     nothing = table.where("id < 0")
     assert ordering.assign_keys(nothing, "key", 0, ["id"]).count() == 0

@@ -1,5 +1,6 @@
 """Turning results into plain values, and comparing them with DuckDB's."""
 
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -55,10 +56,10 @@ def connect(folder: Path | str) -> duckdb.DuckDBPyConnection:
 
 
 def assert_matches_statement(spark: SparkSession, query, folder: Path | str) -> int:
-    """Check a query's column names and rows against its SQL statement; return the row count."""
+    """Check a query's columns, kinds of types and rows against its SQL; return the row count."""
     result = query(spark, str(folder)).toArrow()
     cursor = connect(folder).execute(statement_of(query))
-    assert result.column_names == [description[0] for description in cursor.description]
+    assert _columns(duckdb.from_arrow(result).description) == _columns(cursor.description)
     actual = in_order(zip(*(values.to_pylist() for values in result.columns)))
     expected = in_order(cursor.fetchall())
     assert len(actual) == len(expected)
@@ -66,3 +67,9 @@ def assert_matches_statement(spark: SparkSession, query, folder: Path | str) ->
         close = (pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in wanted)
         assert row == tuple(close)
     return len(actual)
+
+
+def _columns(description) -> list[tuple[str, str]]:
+    """Names and types, without the widths of numbers, which each engine derives in its own way."""
+    width = re.compile(r"\w*INT\w*|\(\d+, ?\d+\)")
+    return [(name, width.sub("#", str(kind))) for name, kind, *_ in description]

@@ -113,6 +113,13 @@ def test_a_new_bundle_does_not_adopt_the_members_of_a_deleted_one(shop):
     assert members(after, 3) == [3, 4]
 
 
+def test_a_junk_id_far_ahead_does_not_move_the_new_ids(shop):
+    shop.bundle(1, [1, 2])
+    shop.checkout(1, bundle_id=2**63 - 1)
+    shop.itemset(1, "3,4")
+    assert column(shop.run(jobs.generate_bundles).bundles, "bundle_id") == [1, 2]
+
+
 def test_a_clone_loses_missing_members_but_keeps_its_declared_size(shop):
     shop.products(1, 2, 3)
     shop.products(11, 12, feed_id=11, product_id="P1")

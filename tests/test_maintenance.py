@@ -3,12 +3,8 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
-import pytest
-
 from cartweave import Warehouse
 from cartweave.plans import maintenance
-from cartweave.sources.manifests import FILE
-from cartweave.sources.tables import find_tables
 from tests.support.results import column, rows
 from tests.support.shop import CLIENT, NOON, at, write_table
 
@@ -22,11 +18,7 @@ def test_a_purge_takes_the_newest_empty_visitors_of_one_client(shop):
     assert rows(after.purged_batch) == [(CLIENT, 2, 2, 3)]
 
 
-@pytest.mark.parametrize(("file_limit", "files_kept"), [(10, 2), (1, 0)])
-def test_a_purge_rewrites_only_the_files_that_it_touches(
-    spark, shop, tmp_path, monkeypatch, file_limit, files_kept
-):
-    monkeypatch.setattr("cartweave.sources.warehouse.MAX_SUPERSEDED_FILES", file_limit)
+def test_a_purge_rewrites_only_the_files_that_it_touches(spark, shop, tmp_path):
     log = tmp_path / "the inputs" / "bundle_requests.parquet"
     for day in range(4):
         shop.view(1, "")
@@ -36,8 +28,7 @@ def test_a_purge_rewrites_only_the_files_that_it_touches(
     for run_id in ("first", "second"):
         after = warehouse.execute(maintenance.purge_anonymous_requests, run_id, limit=1)
     assert column(after.bundle_requests, "id") == [1, 2, 3, 4, 6, 8]
-    stored = find_tables(spark, warehouse.root)[log.stem].read_with_file(spark)
-    assert sum("inputs" in name for name in set(column(stored, FILE))) == files_kept
+    assert sum("inputs" in name for name in after.bundle_requests.inputFiles()) == 2
 
 
 def test_repeated_purges_end_where_the_backlog_purge_does(shop):
@@ -63,7 +54,7 @@ def test_archiving_twice_moves_each_row_once_and_unchanged(shop):
     assert rows(after.archived_requests, *log.columns) == rows(log)[:2]
     assert rows(after.bundle_requests) == rows(log)[2:]
     root = Path(urlparse(warehouse.root).path)
-    assert list(root.glob("data/archived_requests-*/client_id=1/request_month=2016-11-01/*"))
+    assert list(root.glob("data/archived_requests/*/client=1/month=2016-11-01/*"))
 
 
 def test_seeding_again_appends_the_colours_again(shop):

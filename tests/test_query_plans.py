@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from cartweave.operators import request_log
 from cartweave.plans import reporting
 from cartweave.queries import (
     baskets,
@@ -18,7 +19,8 @@ from cartweave.queries import (
 )
 from cartweave.queries.season import EXPERIMENT
 from cartweave.settings import Scope
-from cartweave.sources.warehouse import rehearse
+from cartweave.sources.warehouse import Warehouse, rehearse
+from tests.support.results import frame
 
 # A single task may only merge the partial results of a global aggregate, one row from each task.
 SINGLE_TASK = r"Exchange SinglePartition.*\n(?!.*Aggregate\(keys?=\[\])"
@@ -97,3 +99,19 @@ def test_a_purge_rewrites_the_log_without_shuffling_it(plans_of, many_tasks):
     plans = plans_of(maintenance.purge_anonymous_requests).split("AdaptiveSparkPlan")
     (rewrite,) = [plan for plan in plans if "page_type" in plan]
     assert "Exchange hashpartitioning" not in rewrite
+
+
+def test_a_purge_looks_for_its_rows_with_filters_at_the_scan(spark, samples, configure):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    tables = Warehouse.scratch(spark, samples / "sf0.001").tables()
+    log = tables.read_parts("bundle_requests", located=True)
+    batch = frame(spark, [(5, 1)], "client_id long, lowest_removed_id long")
+    plan = request_log.purged_rows(log, batch, client_id=5)._jdf.queryExecution().executedPlan()
+    (scan,) = scans_of(plan.toString(), "bundle_requests")
+    assert "EqualTo(client_visitor_id,)" in scan and "EqualTo(client_id,5)" in scan
+
+
+@pytest.mark.parametrize("query", [experiment.daily_control_report, orders.remove_reloaded_orders])
+def test_lines_are_narrowed_to_the_wanted_orders_before_they_are_summed(plans_of, query):
+    partial_sum = r"HashAggregate\(keys=\[unique_order_id#\d+L\], functions=\[partial_.*\n"
+    assert re.search(partial_sum + r"(.*Project.*\n)?.*LeftSemi", plans_of(query))

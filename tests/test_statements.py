@@ -3,8 +3,9 @@
 import pytest
 
 from cartweave.cli.commands import QUERIES
+from cartweave.queries.orders import ingest_order_items
 from cartweave.queries.statements import statement_path
-from tests.support.results import assert_matches_statement
+from tests.support.results import assert_matches_statement, column, connect, in_order, rows
 
 STATED = [query for query in QUERIES if statement_path(query).exists()]
 
@@ -12,3 +13,12 @@ STATED = [query for query in QUERIES if statement_path(query).exists()]
 @pytest.mark.parametrize("query", STATED)
 def test_query_matches_its_statement_despite_nulls_repeats_and_hot_keys(spark, rough_tables, query):
     assert assert_matches_statement(spark, query, rough_tables) > 0
+
+
+def test_appended_lines_match_their_statement_under_fresh_ids(spark, rough_tables):
+    database, lines = connect(rough_tables), ingest_order_items(spark, rough_tables)
+    statement = statement_path(ingest_order_items).with_stem("attached_lines").read_text()
+    assert rows(lines.drop("id")) == in_order(database.execute(statement).fetchall())
+    ((highest,),) = database.execute("SELECT max(id) FROM order_items").fetchall()
+    ids = column(lines, "id")
+    assert len(set(ids)) == len(ids) and ids[0] > highest

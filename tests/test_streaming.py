@@ -1,12 +1,12 @@
 """Streaming jobs across batches, late rows, stops and restarts."""
 
-from dataclasses import replace
 from datetime import datetime, timedelta
 from uuid import uuid4
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cartweave.plans.live_tables import compact_live_tables
 from cartweave.sources import warehouse as publishing
 from cartweave.streaming import sales, sessions, traffic, uploads
 from cartweave.streaming.replay import replay_table
@@ -17,11 +17,15 @@ from tests.support.shop import CONTROLLED, NOON, at, line, write_table
 
 
 @pytest.fixture
-def deliver(spark, shop, tmp_path, configure):
+def warehouse(shop):
+    shop.bundle(1, [1, 2])
+    return shop.warehouse()
+
+
+@pytest.fixture
+def deliver(spark, shop, warehouse, tmp_path, configure):
     """Land the rows added to the shop since the last call, and run a job until it has caught up."""
     configure({"spark.sql.shuffle.partitions": "2"})
-    shop.bundle(1, [1, 2])
-    warehouse = shop.warehouse()
     delivered = {}
 
     def run(start, *tables, **parameters):
@@ -78,9 +82,7 @@ def test_late_requests_count_unless_lateness_is_limited(shop, deliver, max_laten
     assert rows(hours, "hour_start", "fill_rate") == [(NOON, fill_rate), (at(days=10), 1.0)]
 
 
-def test_late_requests_join_and_extend_sessions_across_a_compaction(shop, deliver, monkeypatch):
-    monkeypatch.setattr(sessions, "SESSIONS", replace(sessions.SESSIONS, compact_every=2))
-
+def test_late_requests_join_and_extend_sessions_across_a_compaction(shop, warehouse, deliver):
     def sessions_after(*minutes):
         for minute in minutes:
             shop.view(1, time=at(minutes=minute))
@@ -91,10 +93,35 @@ def test_late_requests_join_and_extend_sessions_across_a_compaction(shop, delive
 
     assert sessions_after(0, 60, 91) == [(0, 0, 1), (60, 60, 1), (91, 91, 1)]
     assert sessions_after(30) == [(0, 60, 3), (91, 91, 1)]
+    assert warehouse.execute(compact_live_tables, "test").live_sessions.count() == 2
     assert sessions_after(-30, 91, 75) == [(-30, 91, 7)]
     assert sessions_after(121, 200) == [(-30, 121, 8), (200, 200, 1)]
 
 
+def test_a_batch_reads_neither_old_sessions_nor_stored_totals(shop, deliver, tmp_path):
+    def deliver_day(day):
+        shop.view(1, time=at(days=day))
+        shop.checkout(day, 1)
+        deliver(sessions.start_visitor_sessions, "bundle_requests")
+        deliver(sales.start_bundle_sales, "bundle_orders")
+        return set(tmp_path.glob("*/data/live_*/**/*.parquet"))
+
+    stored = deliver_day(0)
+    # The stored files are deliberately corrupted, so opening any of them fails.
+    for path in stored:
+        path.write_bytes(b"corrupted")
+    assert set() < stored < deliver_day(2)
+
+
+def test_state_is_kept_on_disk_in_a_session_that_does_not_ask_for_it(spark, shop, warehouse):
+    shop.view(1)
+    stream = replay_table(spark, shop.folder(), "bundle_requests")
+    (query,) = traffic.start_product_impressions(warehouse, stream)
+    await_all([query])
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+
+
 def test_an_older_version_arriving_later_does_not_overwrite_an_order(shop, deliver):
     shop.upload("N1", id=9, order_status="closed")
     shop.upload("", id=10)
