@@ -57,7 +57,8 @@ def jaccard_components(
     A set holds the distinct runs of ``shingle_words`` words, with A-Z in lower case; a shorter text
     is one shingle. Each row gives ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id
     that links lead to) and ``n_links`` (the number of other rows that it links to). No link is
-    lost, but none is listed: equal sets are joined once, and a task returns one row per set.
+    lost, but none is listed: a task returns one row per set. Copies are joined as one set, and so
+    are texts that differ only by words of their own, such as pages made from a template.
 
     A null or empty text links to nothing, and a text of any length is compared whole. A tie with
     ``similarity`` links. Each row stands for itself, so a repeated row is a copy like any other.
@@ -75,9 +76,11 @@ def jaccard_components(
             return _join_region(region, least)
 
         links = members.groupBy("region").applyInArrow(join_region, "node long, group long, n long")
-        classes = _classes(sets, materialize(links))
+        classes = _classes(sets, materialize(links), least)
+        screened_in = skew_join(profiles.where("may_link"), classes, SET_KEY, "left")
+        screened_out = profiles.where(~F.col("may_link"))
         return keep(
-            skew_join(profiles, classes, SET_KEY, "left").select(
+            screened_in.unionByName(screened_out, allowMissingColumns=True).select(
                 "doc_id",
                 "n_shingles",
                 F.coalesce("component_id", "doc_id").alias("component_id"),
@@ -95,7 +98,7 @@ def _distinct_sets(profiles: DataFrame) -> DataFrame:
             F.min("row").alias("node"),
             F.min("doc_id").alias("first_id"),
             F.count("*").alias("copies"),
-            *(F.first(name).alias(name) for name in ("n_shingles", "rarest", "shared")),
+            *(F.first(name).alias(name) for name in ("rarest", "n_shared", "shared")),
         )
     )
 
@@ -217,18 +220,19 @@ def _join_region(members: pa.Table, least: Fraction) -> pa.Table:
     return pa.table({"node": node, "group": node[root], "n": linked_rows}).filter(linked_rows > 0)
 
 
-def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """The ``component_id`` and ``n_links`` of each set."""
+def _classes(sets: DataFrame, links: DataFrame, least: Fraction) -> DataFrame:
+    """The ``component_id`` and ``n_links`` of each set whose copies have any link."""
+    union = 2 * F.col("n_shingles") - F.col("n_shared")
+    copies_link = least.denominator * F.col("n_shared") >= least.numerator * union
+    n_links = F.when(copies_link, F.col("copies") - 1).otherwise(0) + F.zeroifnull("n")
     groups = links.select(F.lit(0).cast("long").alias("scope"), "group", "node").distinct()
     degrees = links.groupBy("node").agg(F.sum("n").alias("n"))
     linked = connected_components(groups).join(degrees, "node")
     placed = materialize(
-        sets.join(linked, "node", "left").select(
-            *SET_KEY,
-            "first_id",
-            F.coalesce("component", "node").alias("component"),
-            (F.col("copies") - 1 + F.zeroifnull("n")).alias("n_links"),
-        )
+        sets.join(linked, "node", "left")
+        .withColumns({"component": F.coalesce("component", "node"), "n_links": n_links})
+        .where(F.col("n_links") > 0)
+        .select(*SET_KEY, "first_id", "component", "n_links")
     )
     names = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
     return skew_join(placed, names, "component").select(*SET_KEY, "component_id", "n_links")

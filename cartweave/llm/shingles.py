@@ -24,12 +24,13 @@ from cartweave.llm.kernels.arrays import (
 from cartweave.llm.kernels.words import RollingHash, split_words
 from cartweave.sources.scratch import temporary_copies
 
-# 128 bits that are the same for equal sets.
-SET_KEY = ["set_high", "set_low"]
+# Sets of one size that differ at most in shingles which no other set has are interchangeable. They
+# have the same key: that size and 128 bits made from their other shingles.
+SET_KEY = ["n_shingles", "set_high", "set_low"]
 
 _PROFILE = (
     "doc_id long, n_shingles long, set_high long, set_low long, may_link boolean,"
-    " rarest array<long>, shared binary"
+    " rarest array<long>, n_shared long, shared binary"
 )
 
 
@@ -41,7 +42,7 @@ def shingle_profiles(
     Put all shingles in the order of their frequency in the corpus. Two sets with the ``least``
     similarity then share one of the first ``n - ceil(least * n) + 1`` shingles of each. ``rarest``
     lists those of them that another document has too, and the set ``may_link`` if there are any.
-    Only then does ``shared`` hold the 64-bit hashes of all its shingles that are not unique.
+    Only then does ``shared`` hold the 64-bit hashes of its ``n_shared`` shingles that others have.
     """
     with temporary_copies(docs.sparkSession) as keep:
         blocks = Blocks.of(id_and_text(docs), sizes)
@@ -86,10 +87,11 @@ def _profile(
         {
             "doc_id": rows["doc_id"],
             "n_shingles": sizes,
-            "set_high": run_sums(hashes, offsets_of(sizes)).view(np.int64),
-            "set_low": run_sums(mix(hashes), offsets_of(sizes)).view(np.int64),
+            "set_high": run_sums(shared, bounds).view(np.int64),
+            "set_low": run_sums(mix(shared), bounds).view(np.int64),
             "may_link": may_link,
             "rarest": list_column(rarest, offsets_of(n_rarest)),
+            "n_shared": sizes - unique,
             "shared": binary_column(shared, bounds),
         }
     )

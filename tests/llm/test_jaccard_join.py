@@ -54,6 +54,23 @@ def test_a_large_family_is_split_over_tasks_without_losing_or_doubling_a_link(sp
     assert max(sizes) <= 45
 
 
+def test_pages_made_from_templates_are_joined_as_one_set_each(spark, monkeypatch):
+    def page(template, number, own_words):
+        return " ".join([prose(template, 84), *(f"own{number}-{n}" for n in range(own_words))])
+
+    # With ten words of their own, pages just link to each other. With eleven, only to the template.
+    values = [(n, page(n % 3, n, 10 + (n % 3 > 0))) for n in range(600)] + [(600, page(1, 0, 0))]
+    joined, first_regions = [], jaccard_join._first_regions
+
+    def count_and_place(sets):
+        joined.append(sets.count())
+        return first_regions(sets)
+
+    monkeypatch.setattr(jaccard_join, "_first_regions", count_and_place)
+    assert rows(jaccard_components(documents(spark, values))) == list(brute_force(values, 5, 0.8))
+    assert joined == [4]
+
+
 @pytest.mark.parametrize("values", [[], [(1, None), (2, "")]])
 def test_nothing_to_join(spark, values):
     assert rows(jaccard_components(documents(spark, values))) == list(brute_force(values, 5, 0.8))
