@@ -26,6 +26,16 @@ def words_of(text: Column | str = "text") -> Column:
     return F.regexp_extract_all(text_or_empty(text), F.lit(WORD_PATTERN), 0)
 
 
+def all_but_text() -> Column:
+    """A struct of all columns except ``text``, in which they clash with no other name."""
+    return F.struct("*").dropFields("text")
+
+
+def chance(key: str, seed: int = 0) -> Column:
+    """A number from 0 to below 1 that looks random but depends only on a column and the seed."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) * 2.0**-53
+
+
 def from_texts(function: Callable[[pa.Array], pa.Array], ddl: str, text: Column | str) -> Column:
     """Apply an array function to a text column, in slices of bounded size. Null is empty."""
 

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartweave.llm.columns import words_of
+from cartweave.llm.columns import chance, words_of
 from cartweave.sources.scratch import materialize
 
 MAX_DOMAINS = 64
@@ -167,14 +167,13 @@ def mixing_plan(
     classifier = fit_domain_classifier(examples, list(targets), domain)
     rated = fit_rates(classifier.posteriors(docs, domain), list(targets.values()), budget)
     likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int") - 1
-    chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) * 2.0**-53
     return rated.select(
         "doc_id",
         "n_tokens",
         F.get(_names(targets), likeliest).alias("domain"),
         "posteriors",
         "rate",
-        F.floor(F.col("rate") + chance).cast("int").alias("copies"),
+        F.floor(F.col("rate") + chance("doc_id", seed)).cast("int").alias("copies"),
     )
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cartweave.llm.kernels.arrays import list_column, offsets_of
 from cartweave.llm.kernels.routing import Router, fit_router
+from cartweave.llm.sampling import hash_sample
 from cartweave.operators.relational.ordering import top_k_per_group
 from cartweave.sources.scratch import materialize
 
@@ -60,7 +61,7 @@ class PartitionIndex:
         unique = usable.where(F.size(vector) == dimension).groupBy("vec_id")
         vectors = unique.agg(F.min(vector).alias("vector"))
 
-        sample = _matrix(_sample(vectors, sample_rows, seed=0).toArrow()["vector"], dimension)
+        sample = _matrix(hash_sample(vectors, "vec_id", sample_rows).toArrow()["vector"], dimension)
         router = fit_router(sample, max(len(sample) // _SAMPLE_ROWS_PER_PARTITION, 1))
         home = _routed(router, lambda logits: pa.array(logits.argmax(axis=1), pa.int32()), "int")
         stored = materialize(vectors.withColumn("partition", home))
@@ -100,7 +101,8 @@ class PartitionIndex:
     def probes_for(self, recall: float, k: int, trial_queries: int = 200) -> int:
         """The fewest probes that reach a recall, measured by an exact search for sampled rows."""
         partitions = len(self.sizes)
-        exact = self.search(_sample(self.vectors, trial_queries, seed=1), k, partitions)
+        trials = hash_sample(self.vectors, "vec_id", trial_queries, seed=1)
+        exact = self.search(trials, k, partitions)
         needed = exact.select("probe").toArrow()["probe"].to_numpy()
         probes = int(np.quantile(needed, recall, method="higher")) if len(needed) else partitions
         _log.info("%d of %d partitions give a recall of %s", probes, partitions, recall)
@@ -123,10 +125,6 @@ def nearest_neighbors(
     return index.search(index.vectors.where(is_query), k, index.probes_for(recall, k))
 
 
-def _sample(vectors: DataFrame, rows: int, seed: int) -> DataFrame:
-    return vectors.orderBy(F.xxhash64(F.lit(seed), "vec_id"), "vec_id").limit(rows)
-
-
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int = -1) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), dimension)
 

@@ -14,10 +14,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartweave.llm.columns import from_texts, id_and_text, text_or_empty
+from cartweave.llm.columns import chance, from_texts, id_and_text, text_or_empty
 from cartweave.llm.kernels.arrays import distinct_pairs, list_column, mix, owners, ranges, run_sums
 from cartweave.llm.kernels.words import RollingHash, Words, split_words
 from cartweave.llm.labels import binary_labels
+from cartweave.llm.sampling import hash_sample
+from cartweave.sources.scratch import materialize, temporary_copies
 
 _FEATURE_BITS = 20
 _WORD_GRAMS, _SHAPE_GRAMS = (1, 2), (1, 2, 3, 4)
@@ -68,31 +70,30 @@ def fit_quality_model(
     Without examples every text scores 0.5. Other columns are ignored.
     """
     texts = id_and_text(docs).withColumn("text", text_or_empty())
-    # The hash of the text tells apart rows that share an id, and drops those that are repeated.
-    texts = texts.withColumn("version", F.xxhash64("text"))
-    by_chance = [F.xxhash64("doc_id"), "doc_id", "version"]
-    bytes_before = F.sum("bytes").over(Window.orderBy(*by_chance)) - F.col("bytes")
-    chosen = (
-        texts.select("doc_id", "version", F.octet_length("text").alias("bytes"))
-        .distinct()
-        .join(binary_labels(labels, label), "doc_id")
-        .orderBy(*by_chance)
-        .limit(max_examples)
-        .withColumn("bytes_before", bytes_before)
-        .where(F.col("bytes_before") < max_text_bytes)
-    )
-    examples = (
-        texts.join(F.broadcast(chosen), ["doc_id", "version"])
-        .dropDuplicates(["doc_id", "version"])
-        .withColumn("features", from_texts(_as_lists, "array<int>", "text"))
-        .select("doc_id", "version", "label", "features")
-        .toArrow()
-    )
-    order = np.lexsort([examples[name].to_numpy() for name in ("version", "doc_id")])
+    present = binary_labels(labels, label).join(texts.select("doc_id").distinct(), "doc_id")
+    with temporary_copies(docs.sparkSession):
+        chosen = hash_sample(materialize(present), "doc_id", max_examples)
+        sample = _within_bytes(texts.join(F.broadcast(chosen), "doc_id").distinct(), max_text_bytes)
+        indicators = from_texts(_as_lists, "array<int>", "text").alias("features")
+        examples = sample.select("turn", "label", indicators).toArrow()
+    order = np.argsort(examples["turn"].to_numpy())
     features = [examples["features"][int(n)].values.to_numpy() for n in order]
     return _fit(features, examples["label"].to_numpy()[order] == 1, cost)
 
 
+def _within_bytes(sample: DataFrame, max_bytes: int) -> DataFrame:
+    """The rows that start within ``max_bytes`` of text, each with its ``turn`` by chance."""
+    row = ["doc_id", "version"]
+    stored = materialize(sample.withColumn("version", F.xxhash64("text")))
+    in_turn = Window.orderBy(chance("doc_id"), *row)
+    turns = stored.select(*row, F.octet_length("text").alias("bytes")).select(
+        *row,
+        F.row_number().over(in_turn).alias("turn"),
+        (F.sum("bytes").over(in_turn) - F.col("bytes")).alias("bytes_before"),
+    )
+    return stored.join(turns.where(F.col("bytes_before") < max_bytes), row)
+
+
 def _shapes(words: Words, hashes: np.ndarray) -> np.ndarray:
     """What a word looks like: its kinds of first and last character, and if it echoes the last."""
     kind = np.arange(256, dtype=np.uint64)
@@ -139,10 +140,10 @@ def _fit(features: list[np.ndarray], is_good: np.ndarray, cost: float) -> Qualit
     ratio = _log_count_ratio(features, is_good)
     weight, bias = np.zeros_like(ratio), 0.0
     sign, dual = np.where(is_good, 1.0, -1.0), np.zeros(len(features))
-    chance = np.random.default_rng(0)
+    shuffler = np.random.default_rng(0)
     for _ in range(_MAX_EPOCHS):
         largest = 0.0
-        for n in chance.permutation(len(features)):
+        for n in shuffler.permutation(len(features)):
             scaled = ratio[features[n]]
             scaled /= np.sqrt(scaled @ scaled) or 1
             gradient = sign[n] * (weight[features[n]] @ scaled + bias) - 1

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartweave.llm.blocks import Blocks, BlockSizes, Request
-from cartweave.llm.columns import id_and_text
+from cartweave.llm.columns import all_but_text, id_and_text
 from cartweave.llm.kernels.arrays import (
     binary_column,
     list_column,
@@ -53,8 +53,7 @@ def remove_repeated_passages(
     """
     if window < 1:
         raise ValueError("a window has at least one word")
-    others = F.struct(*(docs[n] for n, name in enumerate(docs.columns) if name != "text"))
-    rows = id_and_text(docs, others.alias("others"))
+    rows = id_and_text(docs, all_but_text().alias("others"))
     blocks = Blocks.of(rows, sizes)
     # A false hit only costs an extension that finds nothing, so short keys will do.
     hits = blocks.combine(partial(_probe, window), key_bytes=4)
