@@ -4,12 +4,16 @@ Each stage takes the documents that the stage before it kept. All but the last r
 that they were given, whatever these are called, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartweave import build_session
+from cartweave.llm.columns import all_but_text
 from cartweave.llm.jaccard_join import jaccard_components
 from cartweave.llm.mixing import draw_mixture, mixing_plan, tempered_targets
-from cartweave.llm.packing import pack_pieces
+from cartweave.llm.packing import assemble_sequences, pack_pieces
 from cartweave.llm.queries import MIN_QUALITY, read_table, standard_pieces, standard_quality_model
 from cartweave.llm.substring_dedup import remove_repeated_passages
 from cartweave.operators.relational.ordering import top_k_per_group
@@ -90,12 +94,24 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return keep_result(last(spark, docs, sf_dir))
 
 
+def main() -> None:
+    """Run the pipeline from the command line and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--inputs", required=True, help="folder of the documents and labels")
+    parser.add_argument("--output", required=True, help="new folder for the sequences")
+    arguments, spark = parser.parse_args(), build_session()
+    with temporary_copies(spark):
+        assemble_sequences(run(spark, arguments.inputs)).write.parquet(arguments.output)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
-    """The id and text, and all columns but the text in a struct, where no name can clash."""
-    others = (docs[n] for n, name in enumerate(docs.columns) if name != "text")
-    return docs.select("doc_id", "text", F.struct(*others).alias("row"))
+    return docs.select("doc_id", "text", all_but_text().alias("row"))
 
 
 def _unwrapped(wrapped: DataFrame, like: DataFrame) -> DataFrame:
     row = F.col("row")
     return wrapped.select(*(n if n == "text" else row[n].alias(n) for n in like.columns))
+
+
+if __name__ == "__main__":
+    main()
