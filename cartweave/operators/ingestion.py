@@ -61,20 +61,31 @@ def new_order_items(
 ) -> DataFrame:
     """Each distinct staged line under every order with its shop's order number, with its client.
 
-    A line that has no order to go to is returned once, with a null order id.
+    Line ids only have to be fresh, so each task numbers its own lines, order by order.
     """
     lines = staged_items.where(of_client(client_id)).distinct()
-    attached = skew_join(lines, sale_orders.select(ORDER, *SHOP_ORDER), SHOP_ORDER, "left")
-    return assign_keys(attached.select(ORDER, *LINE_COLUMNS, "client_id"), "id", ids)
+    attached = skew_join(lines, sale_orders.select(ORDER, *SHOP_ORDER), SHOP_ORDER)
+    grouped = attached.select(ORDER, *LINE_COLUMNS, "client_id").sortWithinPartitions(ORDER)
+    return assign_keys(grouped, "id", ids)
 
 
-def load_summary(customers: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+def orphan_lines(
+    staged_items: DataFrame, sale_orders: DataFrame, client_id: int | None = None
+) -> DataFrame:
+    """The distinct staged lines that have no order to go to."""
+    lines = staged_items.where(of_client(client_id))
+    return not_matching(lines, sale_orders, SHOP_ORDER).distinct()
+
+
+def load_summary(
+    customers: DataFrame, orders: DataFrame, lines: DataFrame, orphans: DataFrame
+) -> DataFrame:
     """Per client, the customers, orders and lines that a load added, and the lines it dropped."""
     parts = {
         "customer": customers.select("client_id"),
         "order": orders.select("client_id", "customer_id"),
-        "line": lines.where(F.isnotnull(ORDER)).select("client_id", "product_price", "quantity"),
-        "orphan": lines.where(F.isnull(ORDER)).select("client_id"),
+        "line": lines.select("client_id", "product_price", "quantity"),
+        "orphan": orphans.select("client_id"),
     }
     events = stack(parts, label="kind")
     kind = F.col("kind")

@@ -52,11 +52,11 @@ def ingest_orders(run: Run, client_id: int | None = None) -> DataFrame:
 
 
 def ingest_order_items(run: Run, client_id: int | None = None) -> DataFrame:
-    """Append the staged lines to their loaded orders, and return them and those without one."""
+    """Append the staged lines to their loaded orders, and return them with their client."""
     tables = run.tables
     ids = free_ids(tables, "order_items")
     lines = ingestion.new_order_items(tables.staged_items, tables.sale_orders, ids, client_id)
-    run.append("order_items", lines.dropna(subset=ORDER))
+    run.append("order_items", lines)
     return lines
 
 
@@ -68,7 +68,8 @@ def ingest_bulk_orders(run: Run, client_id: int | None = None) -> None:
     customers = ingest_customers(run, client_id)
     orders = ingest_orders(run, client_id)
     lines = ingest_order_items(run, client_id)
-    run.replace("load_summary", ingestion.load_summary(customers, orders, lines))
+    orphans = ingestion.orphan_lines(run.tables.staged_items, run.tables.sale_orders, client_id)
+    run.replace("load_summary", ingestion.load_summary(customers, orders, lines, orphans))
     for staging in STAGING_TABLES:
         run.replace(staging, delete_where(run.tables[staging], of_client(client_id)))
 
