@@ -76,6 +76,19 @@ def create_text(spark: SparkSession, path: str, text: str) -> bool:
     return False
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it, unless they exist."""
+    file_system, location = resolve(spark, path)
+    file_system.mkdirs(location)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a finished file or folder its final name, under which it appears all at once."""
+    file_system, location = resolve(spark, path)
+    if not file_system.rename(location, resolve(spark, new_path)[1]):
+        raise OSError(f"cannot create {new_path}")
+
+
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))

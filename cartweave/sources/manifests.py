@@ -1,10 +1,8 @@
 """The record that each run publishes: which Parquet folders make up each table after it."""
 
 import json
-from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from hashlib import sha256
 
 from pyspark.sql import SparkSession
 
@@ -19,58 +17,31 @@ class StoredTable:
     """
 
     schema: dict
-    folders: Sequence[str] = field(default_factory=list)
-    partition_by: Sequence[str] = field(default_factory=list)
+    folders: Sequence[str] = ()
+    partition_by: Sequence[str] = ()
     consumed: Mapping[str, int] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class Manifest:
-    """The tables after a ``run`` with the parameters in ``request``, and where inputs land."""
+    """Where inputs land, the tables, and all the ``runs`` so far with their parameters."""
 
-    version: int = 0
-    run: str = ""
-    request: str = ""
     inputs: str | None = None
     tables: dict[str, StoredTable] = field(default_factory=dict)
+    runs: dict[str, str] = field(default_factory=dict)
 
 
 def latest_manifest(spark: SparkSession, root: str) -> Manifest:
     """The last manifest under a folder; an empty one if there is none."""
-
-    def is_free(version: int) -> bool:
-        return not files.exists(spark, _path(root, version))
-
-    # Versions have no gaps, so the last one is found without listing them all.
-    beyond = 1
-    while not is_free(beyond):
-        beyond *= 2
-    version = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
-    if version == 0:
+    names = [n for n in files.list_names(spark, f"{root}/_manifests") if n.endswith(".json")]
+    if not names:
         return Manifest()
-    stored = json.loads(files.read_text(spark, _path(root, version)))
+    stored = json.loads(files.read_text(spark, f"{root}/_manifests/{max(names)}"))
     tables = {name: StoredTable(**table) for name, table in stored.pop("tables").items()}
     return Manifest(**stored, tables=tables)
 
 
-def add_manifest(spark: SparkSession, root: str, latest: Manifest, manifest: Manifest) -> bool:
-    """Store the manifest that follows the latest. False if someone else has done so first."""
-    if latest.run:
-        files.create_text(spark, _run_path(root, latest.run), latest.request)
-    return files.create_text(spark, _path(root, manifest.version), json.dumps(asdict(manifest)))
-
-
-def published_request(spark: SparkSession, root: str, latest: Manifest, run: str) -> str | None:
-    """The parameters that a run was published with, however long ago; None if it never was."""
-    if run == latest.run:
-        return latest.request
-    path = _run_path(root, run)
-    return files.read_text(spark, path) if files.exists(spark, path) else None
-
-
-def _path(root: str, version: int) -> str:
-    return f"{root}/_manifests/{version:010d}.json"
-
-
-def _run_path(root: str, run: str) -> str:
-    return f"{root}/_runs/{sha256(run.encode()).hexdigest()}.json"
+def add_manifest(spark: SparkSession, root: str, manifest: Manifest) -> bool:
+    """Store a manifest under its number of runs. False if another has taken that number."""
+    path = f"{root}/_manifests/{len(manifest.runs):010d}.json"
+    return files.create_text(spark, path, json.dumps(asdict(manifest)))

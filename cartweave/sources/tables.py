@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Collection
 from dataclasses import dataclass, field, replace
 
@@ -15,8 +16,8 @@ from cartweave.sources.schemas import SCHEMAS
 
 # The written folder or the input file that holds a row.
 PART = "_part"
-# The folder of a warehouse that holds the tables which Spark's file sink appends to.
-APPENDED = "appended"
+# The folder of a warehouse in which each stream keeps its ``rows`` and their ``schema.json``.
+STREAMS = "streams"
 
 
 def stored_bytes(rows: DataFrame) -> int:
@@ -29,15 +30,13 @@ class Tables:
     """A fixed set of tables, reached as ``tables.bundles`` or ``tables["bundles"]``.
 
     A source is a DataFrame, a path, or a table of a warehouse. That holds the rows of its written
-    folders and of its files under ``inputs`` that no run has consumed. ``used`` names the tables
-    that were asked for, which are the ones that a job depends on.
+    folders and of its files under ``inputs`` that no run has consumed.
     """
 
     spark: SparkSession
     sources: dict[str, DataFrame | str | StoredTable]
     inputs: str | None = None
     filters: dict[str, Column] = field(default_factory=dict)
-    used: set[str] = field(default_factory=set)
     _listings: dict[str, dict[str, int]] = field(default_factory=dict)
     _opened: dict[str, DataFrame] = field(default_factory=dict, init=False)
 
@@ -48,18 +47,21 @@ class Tables:
         if not files.exists(spark, folder):
             raise FileNotFoundError(f"there is no folder {folder}")
         manifest = latest_manifest(spark, folder)
-        if manifest.version:
+        if manifest.runs or files.exists(spark, f"{folder}/{STREAMS}"):
             return cls.from_manifest(spark, folder, manifest)
         return cls(spark, {name: f"{folder}/{name}.parquet" for name in _present(spark, folder)})
 
     @classmethod
     def from_manifest(cls, spark: SparkSession, root: str, manifest: Manifest) -> Tables:
-        """The tables of the warehouse under ``root`` at one version."""
+        """The tables of the warehouse under ``root``, those of its streams included."""
         given = _present(spark, manifest.inputs) if manifest.inputs else []
-        unwritten = {name: StoredTable(SCHEMAS[name].jsonValue()) for name in given}
-        streamed = f"{root}/{APPENDED}"
-        appended = {name: f"{streamed}/{name}" for name in files.list_names(spark, streamed)}
-        return cls(spark, unwritten | manifest.tables | appended, manifest.inputs)
+        tables = {name: StoredTable(SCHEMAS[name].jsonValue()) for name in given} | manifest.tables
+        for name in files.list_names(spark, f"{root}/{STREAMS}"):
+            folder = f"{root}/{STREAMS}/{name}"
+            if files.exists(spark, f"{folder}/schema.json"):
+                schema = json.loads(files.read_text(spark, f"{folder}/schema.json"))
+                tables[name] = StoredTable(schema, [f"{folder}/rows"])
+        return cls(spark, tables, manifest.inputs)
 
     def replacing(self, **sources: DataFrame | StoredTable) -> Tables:
         """The same tables, with some of them swapped or added."""
@@ -114,7 +116,6 @@ class Tables:
         return name in self.sources
 
     def __getitem__(self, name: str) -> DataFrame:
-        self.used.add(name)
         if name not in self._opened:
             self._opened[name] = self._open(name)
         return self._opened[name]
@@ -127,8 +128,7 @@ class Tables:
     def _open(self, name: str) -> DataFrame:
         rows = source = self.sources[name]
         if isinstance(source, str):
-            reader = self.spark.read
-            rows = (reader.schema(SCHEMAS[name]) if name in SCHEMAS else reader).parquet(source)
+            rows = self.spark.read.schema(SCHEMAS[name]).parquet(source)
         elif isinstance(source, StoredTable):
             rows = self.read_parts(name)
         if name in self.filters:

@@ -13,10 +13,8 @@ from __future__ import annotations
 import inspect
 import json
 import logging
-import threading
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import is_dataclass, replace
-from functools import partial
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -24,13 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartweave.sources import files
 from cartweave.sources.layouts import LAYOUTS, with_folder_columns
-from cartweave.sources.manifests import (
-    Manifest,
-    StoredTable,
-    add_manifest,
-    latest_manifest,
-    published_request,
-)
+from cartweave.sources.manifests import Manifest, StoredTable, add_manifest, latest_manifest
 from cartweave.sources.schemas import SCHEMAS, conform
 from cartweave.sources.scratch import scratch_path, temporary_copies
 from cartweave.sources.tables import PART, Tables
@@ -38,11 +30,6 @@ from cartweave.sources.tables import PART, Tables
 Transform = Callable[[DataFrame], DataFrame]
 
 _log = logging.getLogger(__name__)
-_publishing = threading.Lock()
-
-
-class ConflictError(RuntimeError):
-    """Another run changed a table that this run used. Submit the run again."""
 
 
 class Run:
@@ -53,7 +40,7 @@ class Run:
 
     def __init__(self, spark: SparkSession, root: str, start: Manifest):
         self.tables = Tables.from_manifest(spark, root, start)
-        self.version = start.version + 1
+        self.version = len(start.runs) + 1
         self.written: dict[str, StoredTable] = {}
         self._root = root
 
@@ -113,7 +100,7 @@ class Run:
 
 
 class Warehouse:
-    """The tables under ``root`` that jobs read and change.
+    """The tables under ``root`` that jobs read and change, one job at a time.
 
     Rows from outside land as files under ``inputs``, which is only read. The first run that is
     given this folder ties the warehouse to it.
@@ -133,8 +120,8 @@ class Warehouse:
         Given another warehouse as its inputs, it starts from the tables of that one.
         """
         root = scratch_path(spark, "warehouse")
-        if inputs and (other := latest_manifest(spark, inputs)).version:
-            add_manifest(spark, root, Manifest(), replace(other, version=1, run=""))
+        if inputs and (other := latest_manifest(spark, inputs)).runs:
+            add_manifest(spark, root, other)
             return cls(spark, root)
         return cls(spark, root, inputs)
 
@@ -153,42 +140,21 @@ class Warehouse:
         Returns the tables afterwards. If the job raises, nothing is published. Reusing a run id
         with other parameters is an error, since skipping that run would silently lose work.
         """
-        request = _describe_call(job, parameters)
-        self.execute_once(f"{job.__name__} {run_id}", partial(job, **parameters), request)
-        return self.tables()
-
-    def execute_once(self, name: str, steps: Callable[[Run], object], request: str = "") -> bool:
-        """Run and publish the steps. False if a run of this name was published and is skipped."""
+        name, request = f"{job.__name__} {run_id}", _describe_call(job, parameters)
         start = self._latest()
-        published = published_request(self.spark, self.root, start, name)
-        if published is not None:
-            if published != request:
-                raise ValueError(f"{name} was run with {published}")
+        if name in start.runs:
+            if start.runs[name] != request:
+                raise ValueError(f"{name} was run with {start.runs[name]}")
             _log.info("%s is published already", name)
-            return False
+            return self.tables()
         run = Run(self.spark, self.root, start)
-        try:
-            with temporary_copies(self.spark):
-                steps(run)
-            self._publish(run, start, name, request)
-        except Exception:
-            _log.error("%s failed; it is safe to submit it again", name)
-            raise
+        with temporary_copies(self.spark):
+            job(run, **parameters)
+        end = Manifest(start.inputs, start.tables | run.written, start.runs | {name: request})
+        if not add_manifest(self.spark, self.root, end):
+            raise RuntimeError(f"another run was published while {name} ran; submit it again")
         _log.info("%s published %s", name, ", ".join(run.written))
-        return True
-
-    def _publish(self, run: Run, start: Manifest, name: str, request: str) -> None:
-        used = run.tables.used | set(run.written)
-        with _publishing:
-            while True:
-                latest = self._latest()
-                changed = [n for n in sorted(used) if latest.tables.get(n) != start.tables.get(n)]
-                if changed:
-                    raise ConflictError(f"{', '.join(changed)} changed while {name} ran")
-                tables = latest.tables | run.written
-                manifest = Manifest(latest.version + 1, name, request, latest.inputs, tables)
-                if add_manifest(self.spark, self.root, latest, manifest):
-                    return
+        return self.tables()
 
     def _latest(self) -> Manifest:
         stored = latest_manifest(self.spark, self.root)

@@ -16,11 +16,11 @@ from cartweave.functions.times import duration, seconds_between, time_slot
 from cartweave.operators.entities import ORDER, VISITOR, visitor_orders, visitor_requests
 from cartweave.operators.relational.joins import flag_matches
 from cartweave.sources.warehouse import Warehouse
-from cartweave.streaming.sinks import KeyedTable, start_appending, start_upserting
+from cartweave.streaming.sinks import ChangeLog, start_appending, start_upserting
 from cartweave.streaming.sources import with_event_time, without_repeats
 
 OFFER_MATCHES = "live_offer_matches"
-BUNDLE_TOTALS = KeyedTable("live_bundle_totals", ["bundle_id"])
+BUNDLE_TOTALS = ChangeLog("live_bundle_totals", ["bundle_id"])
 # A visitor's offers of one lookback are spread over this many time slots, and keys in each.
 SLOTS, SALTS = 4, 2
 

@@ -16,10 +16,10 @@ from cartweave.operators.entities import VISITOR, visitor_requests
 from cartweave.operators.relational.joins import matching
 from cartweave.settings import VISIT_GAP
 from cartweave.sources.scratch import materialize
-from cartweave.sources.warehouse import Run, Warehouse
-from cartweave.streaming.sinks import REMOVED, KeyedTable, start_writing
+from cartweave.sources.warehouse import Warehouse
+from cartweave.streaming.sinks import REMOVED, ChangeLog, start_upserting
 
-SESSIONS = KeyedTable("live_sessions", [*VISITOR, "session_start"], partition_by=["end_date"])
+SESSIONS = ChangeLog("live_sessions", [*VISITOR, "session_start"], partition_by=["end_date"])
 
 
 def start_visitor_sessions(
@@ -30,18 +30,19 @@ def start_visitor_sessions(
 ) -> list[StreamingQuery]:
     """Keep each visit, with its requests and how many were served bundles, in ``live_sessions``."""
 
-    def merge_batch(run: Run, batch: DataFrame) -> None:
+    def merge_batch(batch: DataFrame) -> DataFrame:
+        tables = warehouse.tables()
         spans = _activity_spans(batch, gap).withColumn("is_new", F.lit(True))
-        if SESSIONS.name in run.tables:
+        if SESSIONS.name in tables:
             spans = materialize(spans)
-            stored = _sessions_near(run.tables[SESSIONS.name], spans, gap)
+            stored = _sessions_near(tables[SESSIONS.name], spans, gap)
             spans = stored.withColumn("is_new", F.lit(False)).unionByName(spans)
-        changes = _session_changes(spans, gap)
-        SESSIONS.upsert(run, changes.withColumn("end_date", F.to_date("session_end")))
+        changes = _session_changes(spans, gap).withColumn("end_date", F.to_date("session_end"))
+        return changes.hint("rebalance", "end_date")
 
     dated = visitor_requests(bundle_requests.where(F.isnotnull("search_date")))
     requests = dated.select(*VISITOR, "search_date", bundles_shown().alias("was_served"))
-    return [start_writing(requests, warehouse, SESSIONS.name, merge_batch, every)]
+    return [start_upserting(requests, warehouse, SESSIONS, every, merge_batch)]
 
 
 def _activity_spans(requests: DataFrame, gap: timedelta) -> DataFrame:

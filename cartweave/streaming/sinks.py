@@ -1,8 +1,9 @@
-"""Publishing micro-batches to the warehouse, each exactly once."""
+"""Writing micro-batches exactly once. Each stream has a folder of its own in the warehouse."""
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,14 +11,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartweave.operators.relational.ordering import latest_per_key
 from cartweave.session import overriding
-from cartweave.sources.tables import APPENDED, Tables
-from cartweave.sources.warehouse import Run, Warehouse
+from cartweave.sources import files
+from cartweave.sources.scratch import temporary_copies
+from cartweave.sources.tables import STREAMS, Tables
+from cartweave.sources.warehouse import Warehouse
 
-# A change with this column set removes its key from a keyed table.
+# A change with this column set removes its key.
 REMOVED = "_removed"
 
-_VERSION = "_version"
-_QUERY_ID_PROPERTY = "sql.streaming.queryId"
+_BATCH = "batch"
 # The jobs keep state for every key ever seen, which is too much for the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -28,77 +30,60 @@ _STATE_ON_DISK = {
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """A table with one current row per key, which a stream keeps up to date.
-
-    A batch appends only the rows that it changes, so it costs its own size and not the table's.
-    Readers take each key's last change.
-    """
+class ChangeLog:
+    """Plain Parquet with a folder per batch, which holds the rows that the batch changed."""
 
     name: str
     keys: Sequence[str]
     partition_by: Sequence[str] = ()
 
-    def upsert(self, run: Run, rows: DataFrame) -> None:
-        """Store the new state of some keys, each given once."""
-        if REMOVED not in rows.columns:
-            rows = rows.withColumn(REMOVED, F.lit(False))
-        versioned = rows.withColumn(_VERSION, F.lit(run.version).cast("long"))
-        run.append(self.name, versioned, self.partition_by)
-
-    def compact(self, run: Run) -> None:
-        """Shed the changes that later ones have overtaken."""
-        run.replace(self.name, self._last_changes(run.tables[self.name]))
-
     def read(self, tables: Tables) -> DataFrame:
         """The current rows."""
         return self.resolve(tables[self.name])
 
     def resolve(self, changes: DataFrame) -> DataFrame:
-        """The current rows among some of the stored changes."""
-        return self._last_changes(changes).drop(REMOVED, _VERSION, *self.partition_by)
+        """The last of these changes for each key."""
+        last = latest_per_key(changes, self.keys, _BATCH).drop(_BATCH, *self.partition_by)
+        return last.where(~F.col(REMOVED)).drop(REMOVED) if REMOVED in last.columns else last
 
-    def _last_changes(self, changes: DataFrame) -> DataFrame:
-        return latest_per_key(changes, self.keys, _VERSION).where(~F.col(REMOVED))
 
-
-def start_writing(
+def start_upserting(
     rows: DataFrame,
     warehouse: Warehouse,
-    name: str,
-    write: Callable[[Run, DataFrame], object],
+    log: ChangeLog,
     every: timedelta | None = None,
+    changes_of: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
-    """Publish each batch through ``write(run, batch)`` as one warehouse run.
+    """Log the updates of a streaming aggregate, or the changes that are derived from each batch.
 
     The query polls ``every`` so often or, by default, stops when it has caught up.
     """
+    spark, folder = warehouse.spark, _folder(warehouse, log.name)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # Batch ids start again with a new checkpoint, and so does the query id.
-        query_id = warehouse.spark.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
-        run_name = f"{name} {query_id}/{batch_id}"
-        if not warehouse.execute_once(run_name, lambda run: write(run, batch)):
+        draft, final = f"{folder}/drafts/{uuid4()}", f"{folder}/rows/{_BATCH}={batch_id}"
+        if files.exists(spark, final):
             # The batch was published just before a stop. Spark still has to save its own state.
             batch.write.format("noop").mode("append").save()
+            return
+        with temporary_copies(spark):
+            changes = changes_of(batch)
+            changes.write.partitionBy(*log.partition_by).parquet(draft)
+        _declare(folder, changes.withColumn(_BATCH, F.lit(batch_id).cast("long")))
+        files.rename(spark, draft, final)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(publish)
-    return _start(writer, warehouse, name, every)
-
-
-def start_upserting(
-    rows: DataFrame, warehouse: Warehouse, table: KeyedTable, every: timedelta | None = None
-) -> StreamingQuery:
-    """Keep a streaming aggregate in a keyed table."""
-    return start_writing(rows, warehouse, table.name, table.upsert, every)
+    return _start(writer, warehouse, log.name, every)
 
 
 def start_appending(
     rows: DataFrame, warehouse: Warehouse, name: str, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Append a stream to a table through Spark's file sink, which commits each batch once."""
-    folder = f"{warehouse.root}/{APPENDED}/{name}"
-    return _start(rows.writeStream.format("parquet").option("path", folder), warehouse, name, every)
+    """Append a stream to a table through Spark's file sink."""
+    folder = _folder(warehouse, name)
+    _declare(folder, rows)
+    writer = rows.writeStream.format("parquet").option("path", f"{folder}/rows")
+    return _start(writer, warehouse, name, every)
 
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:
@@ -112,6 +97,18 @@ def await_all(queries: Iterable[StreamingQuery]) -> None:
             query.stop()
 
 
+def _folder(warehouse: Warehouse, name: str) -> str:
+    return f"{warehouse.root}/{STREAMS}/{name}"
+
+
+def _declare(folder: str, rows: DataFrame) -> None:
+    """Make a stream's table readable, even while it has no rows."""
+    spark = rows.sparkSession
+    if not files.exists(spark, f"{folder}/schema.json"):
+        files.make_folder(spark, f"{folder}/rows")
+        files.create_text(spark, f"{folder}/schema.json", rows.schema.json())
+
+
 def _start(
     writer: DataStreamWriter, warehouse: Warehouse, name: str, every: timedelta | None
 ) -> StreamingQuery:
@@ -120,4 +117,4 @@ def _start(
     else:
         writer = writer.trigger(processingTime=f"{every.total_seconds():.3f} seconds")
     with overriding(warehouse.spark, _STATE_ON_DISK):
-        return writer.start(checkpointLocation=f"{warehouse.root}/_streams/{name}")
+        return writer.start(checkpointLocation=f"{_folder(warehouse, name)}/checkpoint")

@@ -13,12 +13,12 @@ from cartweave.operators.discovery import product_impressions
 from cartweave.operators.entities import VISITOR, visitor_requests
 from cartweave.sources.schemas import SHOP_PRODUCT
 from cartweave.sources.warehouse import Warehouse
-from cartweave.streaming.sinks import KeyedTable, start_upserting
+from cartweave.streaming.sinks import ChangeLog, start_upserting
 from cartweave.streaming.sources import with_event_time, without_repeats
 
-IMPRESSIONS = KeyedTable("live_impressions", SHOP_PRODUCT)
-EXPOSURES = KeyedTable("live_exposures", [*VISITOR, "product_ids"])
-FILL_RATES = KeyedTable("live_fill_rates", ["client_id", "hour_start"])
+IMPRESSIONS = ChangeLog("live_impressions", SHOP_PRODUCT)
+EXPOSURES = ChangeLog("live_exposures", [*VISITOR, "product_ids"])
+FILL_RATES = ChangeLog("live_fill_rates", ["client_id", "hour_start"])
 
 
 def start_product_impressions(

@@ -10,11 +10,11 @@ from cartweave.functions.money import line_total, total_or_zero
 from cartweave.functions.text import has_text
 from cartweave.sources.schemas import SHOP_ORDER
 from cartweave.sources.warehouse import Warehouse
-from cartweave.streaming.sinks import KeyedTable, start_appending, start_upserting
+from cartweave.streaming.sinks import ChangeLog, start_appending, start_upserting
 from cartweave.streaming.sources import without_repeats
 
-ORDER_STATES = KeyedTable("live_orders", SHOP_ORDER)
-ASSEMBLED_UPLOADS = KeyedTable("live_uploads", SHOP_ORDER)
+ORDER_STATES = ChangeLog("live_orders", SHOP_ORDER)
+ASSEMBLED_UPLOADS = ChangeLog("live_uploads", SHOP_ORDER)
 
 
 def start_order_upsert(

@@ -10,6 +10,7 @@ from cartweave.plans import bundles, maintenance, orders, reporting
 from cartweave.queries.season import EXPERIMENT
 from cartweave.settings import Scope
 from cartweave.sources.layouts import client_facts
+from cartweave.sources.manifests import Manifest, add_manifest
 from cartweave.sources.schemas import SCHEMAS
 from tests.support.results import column, rows
 from tests.support.shop import CLIENT, CONFIG, CONTROLLED, NOON, at, line, write_table
@@ -55,9 +56,15 @@ def test_a_log_file_that_lands_after_a_purge_is_seen(shop, night):
 
 def test_a_run_id_is_remembered_after_any_number_of_later_runs(shop):
     applied, warehouse = [], Warehouse.scratch(shop.spark)
-    for number in [*range(1010), 0, 1009]:
-        warehouse.execute_once(f"job {number}", lambda _, own=number: applied.append(own))
-    assert applied == list(range(1010))
+
+    def job(run):
+        applied.append(run.version)
+
+    history = Manifest(runs={f"job {number}": "{}" for number in range(20_000)})
+    add_manifest(shop.spark, warehouse.root, history)
+    for run_id in ("new", "0", "19999", "new"):
+        warehouse.execute(job, run_id)
+    assert applied == [20_001]
 
 
 def test_inputs_that_would_be_overlooked_are_refused(spark, shop, night, tmp_path):

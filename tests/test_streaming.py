@@ -6,8 +6,7 @@ from uuid import uuid4
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cartweave.plans.live_tables import compact_live_tables
-from cartweave.sources import warehouse as publishing
+from cartweave.sources import files
 from cartweave.streaming import sales, sessions, traffic, uploads
 from cartweave.streaming.replay import replay_table
 from cartweave.streaming.sinks import await_all
@@ -42,17 +41,17 @@ def deliver(spark, shop, warehouse, tmp_path, configure):
 
 @pytest.mark.parametrize("published", [False, True], ids=["before publishing", "after publishing"])
 def test_a_batch_that_was_stopped_counts_once(shop, deliver, monkeypatch, published):
-    add_manifest = publishing.add_manifest
+    rename = files.rename
 
     def stop(*arguments):
         if published:
-            add_manifest(*arguments)
+            rename(*arguments)
         raise RuntimeError("stopped for the test")
 
     job = traffic.start_product_impressions, "bundle_requests"
     shop.view(1)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(publishing, "add_manifest", stop)
+        patch.setattr(files, "rename", stop)
         deliver(*job)
     shop.view(1, time=at(days=-30))
     counts = traffic.IMPRESSIONS.read(deliver(*job))
@@ -82,7 +81,7 @@ def test_late_requests_count_unless_lateness_is_limited(shop, deliver, max_laten
     assert rows(hours, "hour_start", "fill_rate") == [(NOON, fill_rate), (at(days=10), 1.0)]
 
 
-def test_late_requests_join_and_extend_sessions_across_a_compaction(shop, warehouse, deliver):
+def test_late_requests_join_and_extend_sessions(shop, deliver):
     def sessions_after(*minutes):
         for minute in minutes:
             shop.view(1, time=at(minutes=minute))
@@ -93,7 +92,6 @@ def test_late_requests_join_and_extend_sessions_across_a_compaction(shop, wareho
 
     assert sessions_after(0, 60, 91) == [(0, 0, 1), (60, 60, 1), (91, 91, 1)]
     assert sessions_after(30) == [(0, 60, 3), (91, 91, 1)]
-    assert warehouse.execute(compact_live_tables, "test").live_sessions.count() == 2
     assert sessions_after(-30, 91, 75) == [(-30, 91, 7)]
     assert sessions_after(121, 200) == [(-30, 121, 8), (200, 200, 1)]
 
@@ -104,7 +102,7 @@ def test_a_batch_reads_neither_old_sessions_nor_stored_totals(shop, deliver, tmp
         shop.checkout(day, 1)
         deliver(sessions.start_visitor_sessions, "bundle_requests")
         deliver(sales.start_bundle_sales, "bundle_orders")
-        return set(tmp_path.glob("*/data/live_*/**/*.parquet"))
+        return set(tmp_path.glob("*/streams/live_*/rows/**/*.parquet"))
 
     stored = deliver_day(0)
     # The stored files are deliberately corrupted, so opening any of them fails.

@@ -102,18 +102,20 @@ def test_a_run_is_refused_if_a_table_that_it_read_has_changed(busy_shop):
         run.replace("upload_counts", run.tables.staged_orders.groupBy("client_id").count())
         warehouse.execute(maintenance.clear_staging, "meanwhile")
 
-    with pytest.raises(publishing.ConflictError, match="staged_orders"):
+    with pytest.raises(RuntimeError, match="another run was published"):
         warehouse.execute(count_uploads, "test")
     assert "upload_counts" not in warehouse.tables()
 
 
-def test_runs_on_different_tables_can_overlap(busy_shop):
+def test_an_overtaken_run_can_be_submitted_again(busy_shop):
     warehouse = busy_shop.warehouse()
 
     def seed_slowly(run):
         maintenance.seed_colors(run, ["Teal"])
         warehouse.execute(maintenance.clear_staging, "meanwhile")
 
+    with pytest.raises(RuntimeError, match="submit it again"):
+        warehouse.execute(seed_slowly, "test")
     after = warehouse.execute(seed_slowly, "test")
     assert (after.colors.count(), after.staged_orders.count()) == (1, 0)
 
