@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the stage before it kept. All but the last return the columns
-that they were given, whatever these are called, and no rows give no rows.
+that they were given, whatever these are called. Texts of any length are processed whole, and no
+rows give no rows.
 """
 
 import argparse
