@@ -1,4 +1,4 @@
--- uses: mine_frequent_itemsets
+-- uses: mine_frequent_itemsets, ../bundles/bundle_id_gaps
 WITH contents AS (
     SELECT config_id, bundle_id,
            array_to_string(list_sort(list(DISTINCT internal_product_id)), ',') AS frequent_item_set
@@ -9,14 +9,11 @@ WITH contents AS (
     SELECT config_id, frequent_item_set AS members, purchase_count, min(bundle_id) AS existing
     FROM mine_frequent_itemsets LEFT JOIN contents USING (config_id, frequent_item_set)
     GROUP BY ALL
-), used_ids AS (
-    SELECT bundle_id FROM bundles
-    UNION SELECT bundle_id FROM bundle_items
-    UNION SELECT bundle_id FROM bundle_orders
-    UNION SELECT 0
+), needed AS (
+    SELECT count(*) FROM matched WHERE existing IS NULL
 )
 SELECT config_id, members, if(existing IS NULL, 'created', 'refreshed') AS action,
-       coalesce(existing, (SELECT max(bundle_id) FROM used_ids)
+       coalesce(existing, (SELECT min(id) FROM bundle_id_gaps WHERE room >= (FROM needed))
                           + row_number() OVER (PARTITION BY existing ORDER BY config_id, members))
            AS bundle_id,
        purchase_count

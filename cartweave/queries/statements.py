@@ -16,7 +16,7 @@ def statement_of(query: Callable) -> str:
     """A query's statement, complete enough to run over the base tables.
 
     A line ``-- uses: a, b`` in a file makes the statements ``a.sql`` and ``b.sql`` beside it
-    available under those names.
+    available under those names. One in another folder is given by its relative path.
     """
     path = statement_path(query)
     parts = _with_dependencies(path, {})
@@ -29,6 +29,6 @@ def _with_dependencies(path: Path, parts: dict[str, str]) -> dict[str, str]:
     for line in text.splitlines():
         if line.startswith(_USES):
             for name in line.removeprefix(_USES).split(","):
-                _with_dependencies(path.with_stem(name.strip()), parts)
+                _with_dependencies(path.parent / f"{name.strip()}.sql", parts)
     parts[path.stem] = text
     return parts
