@@ -17,8 +17,8 @@ def id_and_text(docs: DataFrame, *extra: Column) -> DataFrame:
 
 
 def text_or_empty(text: Column | str = "text") -> Column:
-    """The text, with null as the empty string."""
-    return F.coalesce(text, F.lit(""))
+    """The text, with null as the empty string and bytes that are not UTF-8 as U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
 def words_of(text: Column | str = "text") -> Column:

@@ -75,7 +75,9 @@ def fit_quality_model(
         chosen = hash_sample(materialize(present), "doc_id", max_examples)
         sample = _within_bytes(texts.join(F.broadcast(chosen), "doc_id").distinct(), max_text_bytes)
         indicators = from_texts(_as_lists, "array<int>", "text").alias("features")
-        examples = sample.select("turn", "label", indicators).toArrow()
+        # Rows that share an id could exceed the number.
+        bounded = sample.where(F.col("turn") <= max_examples)
+        examples = bounded.select("turn", "label", indicators).toArrow()
     order = np.argsort(examples["turn"].to_numpy())
     features = [examples["features"][int(n)].values.to_numpy() for n in order]
     return _fit(features, examples["label"].to_numpy()[order] == 1, cost)

@@ -42,6 +42,12 @@ def test_odd_rows_are_clean_and_a_long_text_is_read_to_its_end(spark):
     assert assessed(spark, LEXICON, [], "score") == []
 
 
+def test_bytes_that_are_not_text_separate_words(spark):
+    # This text is deliberately corrupted.
+    docs = frame(spark, [(b"\xffloser\xc3",)], "text binary").selectExpr("string(text) AS text")
+    assert rows(docs.select(LEXICON.assess()["n_matches"])) == [(1,)]
+
+
 def test_a_learned_lexicon_finds_held_out_insults_and_spares_bystanders(spark):
     insults = ["grobnik", "grobniks", "snarfle", "zutch", "quabber"]
 
