@@ -67,7 +67,6 @@ class Run:
 
     def revise(self, name: str, affected: Transform, revised: Transform) -> None:
         """Rewrite only the folders and input files that hold ``affected`` rows."""
-        self.tables.used.add(name)
         found = affected(self.tables.read_parts(name, located=True)).select(PART).distinct()
         if parts := {files.absolute(self.tables.spark, unquote(row[0])) for row in found.collect()}:
             self.rewrite(name, parts, revised)
@@ -90,6 +89,8 @@ class Run:
 
     def _remove(self, name: str, parts: Collection[str]) -> None:
         table, waiting = self.tables.sources[name], self.tables.waiting_files(name)
+        if unknown := set(parts) - {*table.folders, *waiting}:
+            raise ValueError(f"{min(unknown)} is not a part of {name}")
         folders = [folder for folder in table.folders if folder not in parts]
         consumed = {**table.consumed, **{path: waiting[path] for path in parts if path in waiting}}
         self._set(name, replace(table, folders=folders, consumed=consumed))
