@@ -1,7 +1,6 @@
 """Bounded samples to fit models on."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cartweave.llm.columns import chance
 
