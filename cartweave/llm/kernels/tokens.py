@@ -1,5 +1,7 @@
 """Token ids of many texts at once."""
 
+import re
+from collections.abc import Iterable
 from itertools import chain
 
 import numpy as np
@@ -12,22 +14,29 @@ from cartweave.llm.kernels.arrays import list_column, offsets_of
 _IDS = pa.list_(pa.uint32())
 # The memory of known words is cleared when it grows beyond this.
 _MEMO_BYTES = 48 * 1024 * 1024
-_WORDS_AT_ONCE = 1000
+_TEXTS_AT_ONCE = 50
+_PLAIN_WORD = "^[A-Za-z]+[.,]?$"
 
 
 class Encoder:
     """Encodes texts without special tokens, for a tokenizer given as JSON.
 
-    A tokenizer that drops white space encodes each word by itself. Then only the distinct words are
-    encoded, which is several times faster.
+    Two shortcuts make this several times faster and change no id. Each is used only if a trial
+    shows that the tokenizer allows it. One that drops white space encodes each word by itself, so
+    only the distinct words are encoded. One that just lower-cases a plain word and parts it from
+    its comma or full stop can have such words go straight to its model.
     """
 
     def __init__(self, tokenizer_json: str):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        trial = " It's  a\ttest:\r\n1\v2\f(née) "
-        self._by_word = self._encode([trial]).flatten() == self._encode(trial.split()).flatten()
+        text = " It's  a\ttest:\r\n1\v2\f(née) "
+        self._by_word = self._encode([text]).flatten() == self._encode(text.split()).flatten()
+        plain = ["a", "McIntosh,", "TESTS.", "zyxqvjk" * 20]
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._has_plain_words = self._encode_plain(pa.array(plain)) == self._encode(plain)
+        self._has_plain_words &= not any(re.fullmatch("[A-Za-z.,]+", token) for token in added)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -47,19 +56,42 @@ class Encoder:
         known = np.flatnonzero(wanted_at >= 0)
         entry = np.full(len(distinct), -1)
         entry[wanted_at[known]] = known
-        new = distinct.filter(entry < 0)
-        entry[entry < 0] = len(self._words) + np.arange(len(new))
-        steps = range(0, len(new), _WORDS_AT_ONCE)
-        encoded = [self._encode(new[n : n + _WORDS_AT_ONCE].to_pylist()) for n in steps]
-        self._words = pa.concat_arrays([self._words, new])
+        new = np.flatnonzero(entry < 0)
+        looks_plain = pc.match_substring_regex(distinct.take(new), _PLAIN_WORD)
+        is_plain = np.asarray(looks_plain) & self._has_plain_words
+        entry[np.append(new[is_plain], new[~is_plain])] = len(self._words) + np.arange(len(new))
+        plain, others = distinct.take(new[is_plain]), distinct.take(new[~is_plain])
+        encoded = self._encode_plain(plain), self._encode(np.asarray(others).tolist())
+        self._words = pa.concat_arrays([self._words, plain, others])
         self._ids = pa.concat_arrays([self._ids, *encoded])
         return self._ids.take(entry)
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
 
+    def _encode_plain(self, words: pa.Array) -> pa.Array:
+        spaced = pc.replace_substring(pc.replace_substring(words, ".", " ."), ",", " ,")
+        parts = pc.ascii_split_whitespace(pc.ascii_lower(spaced))
+        coded, tokenize = parts.flatten().dictionary_encode(), self._tokenizer.model.tokenize
+        known = _lists([t.id for t in tokenize(part)] for part in np.asarray(coded.dictionary))
+        ids = known.take(coded.indices)
+        return list_column(ids.flatten(), ids.offsets.to_numpy()[parts.offsets.to_numpy()])
+
     def _encode(self, texts: list[str]) -> pa.Array:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        flat = np.fromiter(chain.from_iterable(ids), np.uint32)
-        return list_column(flat, offsets_of(np.fromiter(map(len, ids), np.int64)))
+        batches = (texts[n : n + _TEXTS_AT_ONCE] for n in range(0, len(texts), _TEXTS_AT_ONCE))
+        return _lists(
+            encoding.ids
+            for batch in batches
+            for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
+        )
+
+
+def _lists(id_lists: Iterable[list[int]]) -> pa.Array:
+    lengths = []
+
+    def measured(ids: list[int]) -> list[int]:
+        lengths.append(len(ids))
+        return ids
+
+    flat = np.fromiter(chain.from_iterable(map(measured, id_lists)), np.uint32)
+    return list_column(flat, offsets_of(np.array(lengths, np.int64)))
