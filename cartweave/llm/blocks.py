@@ -136,7 +136,7 @@ def sum_over_keys(answers: DataFrame, **measures: Callable[[np.ndarray], np.ndar
 
 
 def _pack(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 5), use_threads=False)
     for batch in batches:
         for part in text_slices(batch["text"], block_bytes):
             sink = pa.BufferOutputStream()
