@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cartweave.session import overriding
 from cartweave.sources import files
 from cartweave.sources.manifests import Manifest, StoredTable, latest_manifest
 from cartweave.sources.schemas import SCHEMAS
@@ -19,6 +20,9 @@ PART = "_part"
 # The folder of a warehouse in which each stream keeps its ``rows`` and their ``schema.json``.
 STREAMS = "streams"
 
+# By default, Spark starts a task for every path that it lists.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def stored_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the size of some rows, which for a stored table comes from its files."""
@@ -93,13 +97,15 @@ class Tables:
     ) -> DataFrame:
         """Some or all parts of a stored table, with its partition columns and maybe ``PART``."""
         table, inbox = self.sources[name], self._inbox(name)
+        cores = self.spark.sparkContext.defaultParallelism
         folders, waiting = table.folders, list(self.waiting_files(name))
         if only is not None:
             folders, waiting = (sorted(set(paths) & set(only)) for paths in (folders, waiting))
 
         def scan(paths: list[str], base: str | None, part: Column) -> DataFrame:
             reader = self.spark.read.schema(StructType.fromJson(table.schema))
-            rows = (reader.option("basePath", base) if base else reader).parquet(*paths)
+            with overriding(self.spark, {_LISTING_TASKS: str(cores)}):
+                rows = (reader.option("basePath", base) if base else reader).parquet(*paths)
             missing = {key: F.lit(None) for key in table.partition_by if key not in rows.columns}
             return rows.withColumns(missing | ({PART: part} if located else {}))
 

@@ -20,6 +20,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartweave.session import overriding
 from cartweave.sources import files
 from cartweave.sources.layouts import LAYOUTS, with_folder_columns
 from cartweave.sources.manifests import Manifest, StoredTable, add_manifest, latest_manifest
@@ -29,6 +30,9 @@ from cartweave.sources.tables import PART, Tables
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# Creating a file takes long however small it is, so many small folders are worth several tasks.
+_ALL_CORES_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+
 _log = logging.getLogger(__name__)
 
 
@@ -84,7 +88,8 @@ class Run:
             return [path]
         placed = with_folder_columns(self.tables, name, rows) if name in LAYOUTS else rows
         # Rebalancing gives a small folder one file, and still shares a large one among tasks.
-        placed.hint("rebalance", *layout).write.partitionBy(*layout).parquet(path)
+        with overriding(self.tables.spark, _ALL_CORES_WRITE):
+            placed.hint("rebalance", *layout).write.partitionBy(*layout).parquet(path)
         return files.data_folders(self.tables.spark, path)
 
     def _remove(self, name: str, parts: Collection[str]) -> None:
