@@ -6,11 +6,12 @@ by projected gradient descent, where each step is one distributed aggregate. It
 functions, and only one figure per domain is ever collected.
 """
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import add
+from operator import add, mul
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -19,10 +20,10 @@ from pyspark.sql import functions as F
 from cartweave.llm.columns import chance, words_of
 from cartweave.sources.scratch import materialize
 
-MAX_DOMAINS = 64
-
-# Words are hashed to this many features, which bounds the classifier at 8 MB.
+# Words are hashed to this many features.
 _BUCKETS = 16_384
+# A pass over the texts scores this many domains, which bounds what it broadcasts at 8 MB.
+_DOMAINS_PER_PASS = 64
 # Words are far from independent, so a text counts as at most this many pieces of evidence.
 _EVIDENCE_WORDS = 16
 # The rates are written after this many steps, so that no pass replays more of them.
@@ -31,10 +32,15 @@ _STEPS_PER_CHECKPOINT = 10
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    """Multinomial Naive Bayes: for each word ``bucket``, a column of log-odds per domain."""
+    """Multinomial Naive Bayes over any number of domains.
+
+    ``counts`` has rows of a word ``bucket``, a ``domain`` from 0 and their ``count``. ``sizes`` has
+    the number of words of each domain.
+    """
 
     domains: Sequence[str]
-    log_odds: DataFrame
+    counts: DataFrame
+    sizes: Sequence[float]
 
     def posteriors(
         self, docs: DataFrame, declared: str = "source", trust: float = 0.8
@@ -48,20 +54,11 @@ class DomainClassifier:
         if not 0 <= trust < 1:
             raise ValueError("trust must be at least 0 and below 1")
         count = len(self.domains)
-        sums = (
-            _word_buckets(docs, declared, self.domains, "doc_id")
-            .join(F.broadcast(self.log_odds), "bucket", "left")
-            .groupBy("doc_id")
-            .agg(
-                F.count("bucket").alias("n_tokens"),
-                F.min("domain").alias("domain"),
-                *(F.zeroifnull(F.sum(f"in{d}")).alias(f"in{d}") for d in range(count)),
-            )
-        )
+        sums = self._evidence(docs, declared)
         boost = math.log1p(count * trust / (1 - trust))
         tempering = _EVIDENCE_WORDS / F.greatest("n_tokens", F.lit(_EVIDENCE_WORDS))
         odds = F.transform(
-            F.array(*(f"in{d}" for d in range(count))).cast("array<double>"),
+            "logs",
             lambda logs, d: F.exp(logs * tempering + F.when(d == sums.domain, boost).otherwise(0)),
         )
         return (
@@ -72,18 +69,51 @@ class DomainClassifier:
             .select("doc_id", "n_tokens", "posteriors")
         )
 
+    def _evidence(self, docs: DataFrame, declared: str) -> DataFrame:
+        """Each document's ``n_tokens``, declared ``domain`` and summed log-odds, ``logs``."""
+        words = _word_buckets(docs, declared, self.domains, "doc_id")
+        firsts = range(0, len(self.domains), _DOMAINS_PER_PASS)
+        if len(firsts) <= 1:
+            return self._score_pass(words, 0)
+        passes = (materialize(self._score_pass(words, first)) for first in firsts)
+        in_order = F.sort_array(F.collect_list(F.struct("first", "logs")))
+        return (
+            reduce(DataFrame.union, passes)
+            .groupBy("doc_id", "n_tokens", "domain")
+            .agg(F.flatten(in_order["logs"]).alias("logs"))
+        )
+
+    def _score_pass(self, words: DataFrame, first: int) -> DataFrame:
+        """The evidence for the domains of one pass, which starts at the domain ``first``."""
+        pooled = F.sum("count") / max(sum(self.sizes), 1)
+        columns = {}
+        for n, size in enumerate(self.sizes[first : first + _DOMAINS_PER_PASS]):
+            own = F.sum(F.when(F.col("domain") == first + n, F.col("count")).otherwise(0))
+            columns[f"in{n}"] = F.ln((own / pooled + _BUCKETS) / (size + _BUCKETS)).alias(f"in{n}")
+        log_odds = self.counts.groupBy("bucket").agg(pooled, *columns.values())
+        logs = F.array(*(F.zeroifnull(F.sum(name)) for name in columns)).cast("array<double>")
+        return (
+            words.join(F.broadcast(log_odds), "bucket", "left")
+            .groupBy("doc_id")
+            .agg(
+                F.count("bucket").alias("n_tokens"),
+                F.min("domain").alias("domain"),
+                logs.alias("logs"),
+            )
+            .withColumn("first", F.lit(first))
+        )
+
 
 def tempered_targets(docs: DataFrame, domain: str = "source", power: float = 0.5) -> dict:
     """Weights in proportion to a ``power`` of each domain's text: 1 keeps the mix, 0 levels it.
 
-    The ``MAX_DOMAINS`` largest domains with any text get one, and ties go by name. Mixing assigns
-    the documents of all others, and of the null domain, to these by their text.
+    Every domain with any text gets one. Mixing assigns documents of the null domain by their text.
     """
     sizes = docs.select(F.col(domain).cast("string"), F.octet_length("text")).toDF("name", "size")
     totals = sizes.dropna().groupBy("name").agg(F.sum("size").alias("size")).where("size > 0")
-    largest = totals.orderBy(F.desc("size"), "name").take(MAX_DOMAINS)
-    whole = math.fsum(size**power for _, size in largest)
-    return {name: size**power / whole for name, size in sorted(largest)}
+    tempered = {name: size**power for name, size in sorted(totals.collect())}
+    whole = math.fsum(tempered.values())
+    return {name: weight / whole for name, weight in tempered.items()}
 
 
 def fit_domain_classifier(
@@ -94,19 +124,10 @@ def fit_domain_classifier(
     A domain's word frequencies are smoothed towards those of all, so a small domain is not favoured
     or punished for its size, and one without rows is neutral.
     """
-    if len(domains) > MAX_DOMAINS:
-        raise ValueError(f"at most {MAX_DOMAINS} domains can be mixed")
-    names = [f"in{d}" for d in range(len(domains))]
-    per_domain = (F.count_if(F.col("domain") == d).alias(name) for d, name in enumerate(names))
     words = _word_buckets(labelled, label, domains).dropna()
-    counts = materialize(words.groupBy("bucket").agg(F.count("*").alias("all"), *per_domain))
-    totals = counts.agg(*(F.zeroifnull(F.sum(n)).alias(n) for n in ["all", *names])).first()
-    pooled = F.col("all") / max(totals["all"], 1)
-    log_odds = (
-        F.ln((F.col(name) / pooled + _BUCKETS) / (totals[name] + _BUCKETS)).alias(name)
-        for name in names
-    )
-    return DomainClassifier(list(domains), counts.select("bucket", *log_odds))
+    counts = materialize(words.groupBy("bucket", "domain").count())
+    sizes = _sum_by_domain(counts, F.col("count"), len(domains))
+    return DomainClassifier(list(domains), counts, sizes.tolist())
 
 
 def fit_rates(
@@ -185,8 +206,13 @@ def draw_mixture(docs: DataFrame, plan: DataFrame) -> DataFrame:
     return joined.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
+def _constant(values: list, ddl: str) -> Column:
+    """An array that is one node of the plan, however long it is."""
+    return F.from_json(F.lit(json.dumps(values)), ddl)
+
+
 def _names(domains: Sequence[str]) -> Column:
-    return F.array(*map(F.lit, domains)).cast("array<string>")
+    return _constant(list(domains), "array<string>")
 
 
 def _word_buckets(docs: DataFrame, label: str, domains: Sequence[str], *keys: str) -> DataFrame:
@@ -200,18 +226,23 @@ def _word_buckets(docs: DataFrame, label: str, domains: Sequence[str], *keys: st
     )
 
 
+def _sum_by_domain(rows: DataFrame, value: Column, count: int) -> np.ndarray:
+    sums = dict(rows.groupBy("domain").agg(F.zeroifnull(F.sum(value))).collect())
+    return np.array([sums.get(d, 0) for d in range(count)], float)
+
+
 def _expected_totals(rated: DataFrame, count: int) -> np.ndarray:
     tokens = rated.select("posteriors", (F.col("rate") * F.col("n_tokens")).alias("tokens"))
-    sums = (F.zeroifnull(F.sum(tokens.tokens * tokens.posteriors[d])) for d in range(count))
-    return np.array(tokens.agg(F.count("*"), *sums).first()[1:], float)
+    shares = tokens.select("tokens", F.posexplode_outer("posteriors").alias("domain", "share"))
+    return _sum_by_domain(shares, F.col("tokens") * F.col("share"), count)
 
 
 def _descend(steps: list[np.ndarray], max_rate: float) -> Column:
     """The stored rate after these steps, each followed by the projection onto the allowed range."""
 
     def take(rate: Column, step: Column) -> Column:
-        terms = (F.col("posteriors")[d] * step[d] for d in range(len(steps[0])))
-        moved = rate - reduce(add, terms, F.lit(0.0))
+        moved = rate - F.aggregate(F.zip_with("posteriors", step, mul), F.lit(0.0), add)
         return F.greatest(F.lit(0.0), F.least(F.lit(float(max_rate)), moved))
 
-    return F.aggregate(F.array(*map(F.lit, steps)), F.col("rate"), take)
+    taken = _constant([step.tolist() for step in steps], "array<array<double>>")
+    return F.aggregate(taken, F.col("rate"), take)

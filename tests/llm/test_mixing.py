@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 
 from cartweave.llm.mixing import (
-    MAX_DOMAINS,
     draw_mixture,
     fit_domain_classifier,
     fit_rates,
@@ -63,11 +62,23 @@ def test_the_drawn_mixture_has_the_target_weights(lopsided):
     assert drawn.columns == lopsided.columns
 
 
-def test_targets_are_tempered_and_bounded(spark):
+def test_targets_are_tempered_and_cover_every_source(spark):
     values = [(1, "a" * 900, "big"), (2, "a" * 100, "small"), (3, "a", None), (4, None, "blank")]
     assert tempered_targets(documents(spark, values, DOCS)) == {"big": 0.75, "small": 0.25}
     many = documents(spark, [(n, "a", f"s{n:03}") for n in range(100)], DOCS)
-    assert list(tempered_targets(many)) == [f"s{n:03}" for n in range(MAX_DOMAINS)]
+    assert list(tempered_targets(many)) == [f"s{n:03}" for n in range(100)]
+
+
+def test_each_of_two_hundred_sources_meets_its_target(spark):
+    sources = [0] * 99 + list(range(200))
+    values = [(n, prose(n, 200, 5, f"s{s}w"), f"s{s:03}") for n, s in enumerate(sources)]
+    docs = documents(spark, [*values, (None, None, "s199")], DOCS)
+    targets = tempered_targets(docs)
+    assert len(targets) == 200
+    plan = mixing_plan(docs, targets)
+    assert dict(rows(plan, "doc_id", "domain")) == {n: s for n, _, s in values} | {None: "s199"}
+    totals = expected_totals(plan)
+    assert totals / totals.sum() == pytest.approx(list(targets.values()), rel=0.01)
 
 
 def test_odd_rows_are_planned_and_drawn(spark):
