@@ -7,6 +7,7 @@ functions, and only one figure per domain is ever collected.
 """
 
 import json
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -29,6 +30,8 @@ _EVIDENCE_WORDS = 16
 # The rates are written after this many steps, so that no pass replays more of them.
 _STEPS_PER_CHECKPOINT = 10
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class DomainClassifier:
@@ -134,7 +137,7 @@ def fit_rates(
     memberships: DataFrame,
     weights: Sequence[float],
     budget: float = 1.0,
-    max_rate: float = 4.0,
+    max_rate: float = math.inf,
     tolerance: float = 1e-3,
     max_steps: int = 200,
 ) -> DataFrame:
@@ -144,6 +147,7 @@ def fit_rates(
     of the squared misses, each divided by its domain's size, which makes a step of 1 always safe.
     Descent starts from rate 1. It ends when the misses, or what a step changes, add up to less than
     ``tolerance`` of the budget, so targets that are out of reach give the closest possible mix.
+    If it ends with larger misses, for that reason or after ``max_steps``, a warning says so.
     """
     if any(weight < 0 for weight in weights) or (len(weights) and not sum(weights)):
         raise ValueError("weights must not be negative, nor all 0")
@@ -162,6 +166,8 @@ def fit_rates(
         missed, moved = abs(totals - targets).sum(), abs(totals - before).sum()
         if min(missed, moved) <= tolerance * targets.sum():
             break
+    if (missed := abs(totals - targets).sum()) > tolerance * targets.sum():
+        _log.warning("The mix misses its targets by %.0f of %.0f tokens", missed, targets.sum())
     return rated
 
 
@@ -172,13 +178,15 @@ def mixing_plan(
     labelled: DataFrame | None = None,
     budget: float = 1.0,
     seed: int = 0,
+    max_rate: float = math.inf,
 ) -> DataFrame:
     """Decide how often to use each document, so that the domains get their target weights.
 
     The classifier learns the column ``domain`` from ``labelled``, by default the documents. Each
     ``doc_id`` gets its ``n_tokens``, likeliest ``domain`` (the first of ``targets`` on a tie),
     ``posteriors`` in the order of ``targets``, ``rate``, and ``copies``: the rate, rounded up or
-    down by a hash of the id so that it is right on average.
+    down by a hash of the id so that it is right on average. Rates have no upper bound unless
+    ``max_rate`` sets one. :func:`achieved_shares` tells how close the plan comes to the targets.
 
     A null or empty text has no tokens and follows its declared domain; a long one is read whole.
     Rows that share an id, or a null one, are one document. Without targets all rates are 1. Other
@@ -186,7 +194,7 @@ def mixing_plan(
     """
     examples = docs if labelled is None else labelled
     classifier = fit_domain_classifier(examples, list(targets), domain)
-    rated = fit_rates(classifier.posteriors(docs, domain), list(targets.values()), budget)
+    rated = fit_rates(classifier.posteriors(docs, domain), list(targets.values()), budget, max_rate)
     likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int") - 1
     return rated.select(
         "doc_id",
@@ -198,6 +206,21 @@ def mixing_plan(
     )
 
 
+def achieved_shares(plan: DataFrame, targets: Mapping[str, float]) -> DataFrame:
+    """Each ``domain`` with its ``target`` share of the tokens and the share ``achieved``.
+
+    ``targets`` are those that the plan was made for. Tokens count by their rates and posteriors.
+    """
+    totals = _expected_totals(plan, len(targets))
+    wanted = np.divide(list(targets.values()), sum(targets.values()) or 1)
+    shares = F.arrays_zip(
+        _names(targets),
+        _constant(wanted.tolist(), "array<double>"),
+        _constant((totals / (totals.sum() or 1)).tolist(), "array<double>"),
+    )
+    return plan.sparkSession.range(1).select(F.inline(shares)).toDF("domain", "target", "achieved")
+
+
 def draw_mixture(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each row, unchanged and with all its columns, as many times as the plan has ``copies``."""
     drawn = plan.where(F.col("copies") > 0).select("doc_id", "copies")

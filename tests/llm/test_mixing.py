@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from cartweave.llm.mixing import (
+    achieved_shares,
     draw_mixture,
     fit_domain_classifier,
     fit_rates,
@@ -54,6 +55,24 @@ def test_a_target_out_of_reach_gives_the_closest_mix(spark):
     assert rows(rated, "doc_id", "rate") == [(1, pytest.approx(0.5)), (2, 3)]
 
 
+def test_a_small_source_is_repeated_as_often_as_its_target_needs(lopsided):
+    targets = {"web": 0.3, "code": 0.2, "law": 0.5}
+    plan = mixing_plan(lopsided, targets)
+    totals = expected_totals(plan)
+    assert totals / totals.sum() == pytest.approx(list(targets.values()), abs=0.002)
+    assert max(column(plan, "rate")) > 9
+
+
+def test_a_miss_under_a_chosen_bound_is_reported(lopsided, caplog):
+    targets = {"code": 2, "law": 5, "web": 3}
+    plan = mixing_plan(lopsided, targets, max_rate=2)
+    assert max(column(plan, "rate")) == 2 and "misses its targets" in caplog.text
+    names, wanted, achieved = zip(*rows(achieved_shares(plan, targets)))
+    totals = expected_totals(plan)
+    assert (names, wanted) == (("code", "law", "web"), (0.2, 0.5, 0.3))
+    assert achieved == pytest.approx(totals / totals.sum()) and achieved[1] < 0.25
+
+
 def test_the_drawn_mixture_has_the_target_weights(lopsided):
     targets = {"web": 0.5, "code": 0.35, "law": 0.15}
     drawn = draw_mixture(lopsided, mixing_plan(lopsided, targets))
