@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartweave import Tables
-from cartweave.learning import cold_start
+from cartweave.learning import cold_start, neighbors
 from cartweave.queries import models
-from tests.support.results import column, connect, rows
+from tests.support.results import column, connect, frame, rows
 from tests.support.shop import CONFIG, NOON, at, line
 
 
@@ -111,6 +111,38 @@ def test_a_customer_is_offered_all_that_is_left_in_a_small_catalog(shop):
     assert rows(advice, "customer_id", "rank", "product_id") == [(1, 1, "P3")]
 
 
+@pytest.mark.parametrize("tile", [4, 32])
+def test_recommendations_are_the_best_of_the_whole_catalog(spark, monkeypatch, tile):
+    chance = np.random.default_rng(0)
+    own = chance.integers(0, 4, (30, 8)).astype(float)
+    offered = (chance.integers(0, 4, (200, 8)) * chance.integers(1, 4, (200, 1))).astype(float)
+    own[0] = 0
+    bought = {(n, int(item)) for n in range(30) for item in chance.choice(100, 3) * 2 + n % 2}
+    factors = (
+        frame(
+            spark,
+            [(n, n % 2, n, tastes.tolist()) for n, tastes in enumerate(own)],
+            "owner long, client_id long, customer_id long, features array<float>",
+        ),
+        frame(
+            spark,
+            [(n, n % 2, f"P{n}", n % 7, appeal.tolist()) for n, appeal in enumerate(offered)],
+            "item long, client_id long, product_id string, shoppers long, features array<float>",
+        ),
+        frame(spark, sorted(bought), "owner long, item long"),
+    )
+    monkeypatch.setattr(neighbors, "_PRODUCTS_PER_TILE", tile)
+    monkeypatch.setattr(neighbors, "_OWNERS_PER_BATCH", 16)
+    expected = []
+    for n, scores in enumerate(own @ offered.T):
+        unseen = [item for item in range(n % 2, 200, 2) if (n, item) not in bought]
+        best = sorted(unseen, key=lambda item: (-scores[item], -(item % 7), item))[:5]
+        expected += [(n % 2, n, rank, f"P{m}", scores[m]) for rank, m in enumerate(best, 1)]
+    customers, products, seen = factors
+    advice = neighbors._best_unseen(customers, "customer_id", seen, products, 5)
+    assert rows(advice) == sorted(expected)
+
+
 def test_browsing_neighbours_share_later_orders_far_more_often_than_chance(spark, samples):
     result = full_size(spark, samples, models.learn_product_neighbors)
     neighbours = grouped(result[["client_id", "product_id", "neighbor_id"]].itertuples(index=False))
