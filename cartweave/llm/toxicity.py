@@ -20,7 +20,8 @@ from cartweave.llm.columns import from_texts, id_and_text, text_or_empty
 from cartweave.llm.kernels.folding import Folder
 from cartweave.llm.kernels.words import SLICE_BYTES, text_slices
 from cartweave.llm.labels import binary_labels
-from cartweave.operators.relational.joins import broadcast_if_small
+from cartweave.operators.relational.joins import broadcast_if_small, skew_join
+from cartweave.operators.relational.ordering import top_k_per_group
 from cartweave.sources.scratch import materialize, temporary_copies
 
 # Harmless English phrases that hold a word which is an insult elsewhere.
@@ -83,49 +84,83 @@ def learn_lexicon(
     exceptions: Sequence[str] = COMMON_EXCEPTIONS,
     min_documents: int = 3,
     min_precision: float = 0.6,
-    max_terms: int = 20_000,
 ) -> Lexicon:
     """Learn terms, weights and the threshold from all documents that ``labels`` marks 0 or 1.
 
     A word or stem is a candidate if ``min_documents`` toxic documents have it, and they are
     ``min_precision`` of all that have it. Its weight is a lower confidence bound of that share,
-    squared so that one sure term outweighs many doubtful ones. Of the ``max_terms`` heaviest, those
-    stay that are among the heaviest of some toxic document. That rids the lexicon of the bystanders
-    in often copied texts.
+    squared so that one sure term outweighs many doubtful ones. Of all candidates, those stay that
+    are among the heaviest of some toxic document. That rids the lexicon of the bystanders in often
+    reworded texts, and only what stays is collected.
 
-    Null ids and labels are skipped, of conflicting labels 1 wins, and repeated rows count each.
+    Null ids and labels are skipped, and of conflicting labels 1 wins. Copies of a text that have
+    the same label count once for the terms, and each for the threshold.
     Without toxic examples the lexicon is empty. Other columns are ignored.
     """
     with temporary_copies(docs.sparkSession):
         given = broadcast_if_small(materialize(binary_labels(labels, label)))
         joined = id_and_text(docs).join(given, "doc_id")
-        examples = materialize(joined.select(text_or_empty().alias("text"), "label"))
+        number = F.monotonically_increasing_id().alias("example")
+        examples = materialize(joined.select(number, text_or_empty().alias("text"), "label"))
+        firsts = examples.groupBy(F.sha2("text", 256), "label").agg(F.min("example").alias("first"))
+        firsts = broadcast_if_small(materialize(firsts.select(F.col("first").alias("example"))))
+        distinct = examples.join(firsts, "example", "left_semi")
         toxic, documents = F.col("toxic"), F.col("documents")
-        heaviest = (
-            examples.mapInArrow(_count_terms, "term string, toxic long, documents long")
+        candidates = materialize(
+            distinct.mapInArrow(_count_terms, "term string, toxic long, documents long")
             .groupBy("term")
             .agg(F.sum(toxic).alias("toxic"), F.sum(documents).alias("documents"))
             .where((toxic >= min_documents) & (toxic >= min_precision * documents))
             .select("term", (_wilson_lower_bound(toxic, documents) ** 2).alias("weight"))
-            .orderBy(F.desc("weight"), "term")
-            .take(max_terms)
         )
-        candidates = Lexicon({row.term: row.weight for row in heaviest}, exceptions)
-        votes = F.explode_outer(F.slice(candidates.assess()["terms"], 1, _VOTES)).alias("term")
-        voted = examples.where(F.col("label") == 1).select(votes).distinct().collect()
-        kept = {row.term for row in voted} - {None}
-        lexicon = Lexicon({term: candidates.weights[term] for term in sorted(kept)}, exceptions)
-        return _with_best_threshold(lexicon, examples)
+        voted = _voted_terms(distinct.where(F.col("label") == 1), candidates, exceptions)
+        return _with_best_threshold(Lexicon(dict(sorted(voted.collect())), exceptions), examples)
 
 
-def _assessor(lexicon: Lexicon) -> Callable[[pa.Array], pa.Array]:
-    folder, automaton = Folder(), ahocorasick.Automaton()
+def _voted_terms(toxic: DataFrame, candidates: DataFrame, exceptions: Sequence[str]) -> DataFrame:
+    """The candidates that some ``example`` would list first if it were assessed with them all."""
+    words = from_texts(_unexcused_words(exceptions), "array<array<string>>", "text")
+    terms = toxic.select("example", F.posexplode_outer(words).alias("word", "terms"))
+    terms = terms.select("example", "word", F.explode("terms").alias("term"))
+    heaviest = F.max(F.struct("weight", "term")).alias("match")
+    matches = skew_join(terms, candidates, "term").groupBy("example", "word").agg(heaviest)
+    matches = matches.select("example", "match.*").distinct()
+    votes = top_k_per_group(matches, "example", [F.desc("weight"), F.desc("term")], _VOTES)
+    return votes.select("term", "weight").distinct()
+
+
+def _unexcused_words(exceptions: Sequence[str]) -> Callable[[pa.Array], pa.Array]:
+    """For each text, its distinct words outside the exceptions, each followed by its stems."""
+    folder = Folder()
+    automaton = _automaton(Lexicon({}, exceptions), folder)
+
+    def terms(text: str) -> list[tuple[str, ...]]:
+        words, excused, kept, start = folder.words(text), set(), set(), 0
+        for end, (length, _, _) in automaton.iter(f" {' '.join(words)} "):
+            excused.update(range(end + 1 - length, end))
+        for word in words:
+            if start not in excused:
+                kept.add(word)
+            start += len(word) + 1
+        return [_word_and_stems(word) for word in sorted(kept)]
+
+    return lambda texts: pa.array(map(terms, texts.to_pylist()), pa.list_(pa.list_(pa.string())))
+
+
+def _automaton(lexicon: Lexicon, folder: Folder) -> ahocorasick.Automaton:
+    automaton = ahocorasick.Automaton()
     lightest_first = sorted(lexicon.weights.items(), key=lambda entry: entry[::-1])
     # Spaces tie a pattern to word boundaries. The last entry makes sure that there is a pattern.
     for term, weight in [*lightest_first, *dict.fromkeys([*lexicon.exceptions, ""]).items()]:
         pattern = f" {' '.join(folder.words(term))}{'' if term.endswith('*') else ' '}"
         automaton.add_word(pattern, (len(pattern), weight, term))
     automaton.make_automaton()
+    return automaton
+
+
+def _assessor(lexicon: Lexicon) -> Callable[[pa.Array], pa.Array]:
+    folder = Folder()
+    automaton = _automaton(lexicon, folder)
     threshold = lexicon.threshold
 
     def assess(text: str) -> tuple:

@@ -64,6 +64,25 @@ def test_a_learned_lexicon_finds_held_out_insults_and_spares_bystanders(spark):
     assert flagged == list(range(1000, 1100, 4))
 
 
+def learned(spark, toxic_texts):
+    texts = [*toxic_texts, *(prose(n, 80) for n in range(10))]
+    labels = [(n, int(n < len(toxic_texts))) for n in range(len(texts))]
+    return learn_lexicon(documents(spark, enumerate(texts)), frame(spark, labels, LABELS))
+
+
+def test_a_rare_insult_is_not_crowded_out_by_heavier_bystanders(spark):
+    rant = " ".join(f"rant{n}" for n in range(25_000))
+    rare = [f"{prose(n, 80)} zutch" for n in range(3)]
+    lexicon = learned(spark, [f"{rant} ending{n}" for n in range(6)] + rare)
+    assert assessed(spark, lexicon, [(1, "you zutch")], "terms") == [(1, ["zutch"])]
+    assert len(lexicon.weights) == 4
+
+
+def test_neither_copies_nor_excused_words_make_a_term(spark):
+    texts = [f"{prose(n, 80)} zutch trash can" for n in range(3)]
+    assert list(learned(spark, texts + ["zutch teapot"] * 20).weights) == ["zutch"]
+
+
 def test_without_examples_nothing_is_toxic(spark):
     lexicon = learn_lexicon(documents(spark, []), frame(spark, [], LABELS), exceptions=())
     assert assessed(spark, lexicon, [(1, "loser"), (2, None)], "score") == [(1, 0), (2, 0)]
