@@ -1,6 +1,7 @@
 """Column expressions that the corpus operators share."""
 
 from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from cartweave.llm.kernels.words import text_slices
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+TERM_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def id_and_text(docs: DataFrame, *extra: Column) -> DataFrame:
@@ -26,6 +28,12 @@ def words_of(text: Column | str = "text") -> Column:
     return F.regexp_extract_all(text_or_empty(text), F.lit(WORD_PATTERN), 0)
 
 
+def terms_of(text: Column | str = "text") -> Column:
+    """The array of a text's search terms, as the inverted index spells them. Null has none."""
+    lowered = F.translate(text_or_empty(text), ascii_uppercase, ascii_lowercase)
+    return F.regexp_extract_all(lowered, F.lit(TERM_PATTERN), 0)
+
+
 def all_but_text() -> Column:
     """A struct of all columns except ``text``, in which they clash with no other name."""
     return F.struct("*").dropFields("text")

@@ -7,6 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartweave.llm.columns import words_of
+from cartweave.llm.decontamination import benchmark_matches, contamination
+from cartweave.llm.filter_audit import audit_filter_orders, standard_filters
+from cartweave.llm.inverted_index import InvertedIndex
 from cartweave.llm.jaccard_join import jaccard_components
 from cartweave.llm.labels import in_fold
 from cartweave.llm.language_model import score_with_ngram_model
@@ -15,6 +18,7 @@ from cartweave.llm.mixing import mixing_plan, tempered_targets
 from cartweave.llm.neighbors import nearest_neighbors
 from cartweave.llm.packing import pack_pieces, tokenize_into_pieces
 from cartweave.llm.quality import QualityModel, fit_quality_model
+from cartweave.llm.ranked_search import rank_documents
 from cartweave.llm.substring_dedup import remove_repeated_passages
 from cartweave.llm.toxicity import learn_lexicon
 
@@ -28,7 +32,7 @@ END_OF_DOCUMENT = 1
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The corpus table ``documents``, ``labels`` or ``embeddings`` of a folder."""
+    """The corpus table ``documents``, ``labels``, ``benchmark`` or ``embeddings`` of a folder."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -135,5 +139,32 @@ def packing_layout(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pack_pieces(standard_pieces(read_table(spark, sf_dir, "documents")).drop("ids"))
 
 
+def filter_order_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per language, what each of the five standard filters removes in each of their orders."""
+    docs, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
+    return audit_filter_orders(docs, labels, standard_filters()).drop("filter")
+
+
+def benchmark_search_results(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The twenty documents that BM25 ranks highest for each benchmark item."""
+    index = InvertedIndex.build(read_table(spark, sf_dir, "documents"))
+    return rank_documents(index, read_table(spark, sf_dir, "benchmark"))
+
+
+def contamination_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many of each document's words lie in ten-word passages of the benchmark, and whose."""
+    index = InvertedIndex.build(read_table(spark, sf_dir, "documents"))
+    matches = benchmark_matches(index, read_table(spark, sf_dir, "benchmark"))
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return contamination(index, matches).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
 def _predicted(threshold: float) -> Column:
     return (F.col("score") >= threshold).cast("int").alias("predicted")

@@ -11,8 +11,9 @@ from tests.support.results import frame
 
 # Names that the operators use for their own columns.
 CLASHING = (
-    "block bucket copies domain key0 label length n_tokens n_words node offset others partition"
-    " payload piece rank rate region row sample score shard term vector version words"
+    "block bucket bundle copies count digest domain failures fold key0 label length n_tokens"
+    " n_words node offset others part partition payload piece rank rate region row rows salt"
+    " sample score segment shard slot start term vector version words"
 ).split()
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -37,6 +38,11 @@ def words(text: str | None, lower: bool = False) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(_LOWER if lower else {}))
 
 
+def terms(text: str | None) -> list[str]:
+    """The runs of digits, ASCII letters and anything beyond ASCII, with A to Z lower-cased."""
+    return re.findall("[0-9a-z\x80-\U0010ffff]+", (text or "").translate(_LOWER))
+
+
 def odd_rows() -> list[tuple]:
     """Null, empty, blank, very long and unusual texts, a repeated row and odd ids."""
     return [

@@ -12,10 +12,17 @@ from tests.support.results import assert_matches_statement, rows
 
 
 @pytest.mark.parametrize(
-    "query", [queries.near_duplicate_components, queries.repeated_passage_report]
+    ("query", "row_count"),
+    [
+        (queries.near_duplicate_components, 1000),
+        (queries.repeated_passage_report, 1000),
+        (queries.filter_order_report, 4 * 120 * 5),
+        (queries.benchmark_search_results, 40 * 20),
+        (queries.contamination_report, 1000),
+    ],
 )
-def test_against_the_statement(spark, samples, query):
-    assert assert_matches_statement(spark, query, samples / "sf0.01") == 1000
+def test_against_the_statement(spark, samples, query, row_count):
+    assert assert_matches_statement(spark, query, samples / "sf0.01") == row_count
 
 
 def held_out_shares(spark, folder, query, label):
