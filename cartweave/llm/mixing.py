@@ -10,7 +10,7 @@ import json
 import logging
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import add, mul
 
@@ -18,15 +18,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartweave.llm.columns import chance, words_of
+from cartweave.llm.columns import chance, text_or_empty, words_of
 from cartweave.sources.scratch import materialize
 
-# Words are hashed to this many features.
+# Words are hashed to this many features, a power of two.
 _BUCKETS = 16_384
 # A pass over the texts scores this many domains, which bounds what it broadcasts at 8 MB.
-_DOMAINS_PER_PASS = 64
-# Words are far from independent, so a text counts as at most this many pieces of evidence.
-_EVIDENCE_WORDS = 16
+_DOMAINS_PER_PASS = 32
+# Words are far from independent, so their evidence is divided by the one of these that fits best.
+_TEMPERATURES = (1.0, 4.0, 16.0, 64.0, 256.0, 1024.0)
 # The rates are written after this many steps, so that no pass replays more of them.
 _STEPS_PER_CHECKPOINT = 10
 
@@ -35,15 +35,17 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    """Multinomial Naive Bayes over any number of domains.
+    """Multinomial Naive Bayes over any number of domains, which never scores a text by itself.
 
-    ``counts`` has rows of a word ``bucket``, a ``domain`` from 0 and their ``count``. ``sizes`` has
-    the number of words of each domain.
+    A hash splits all texts into two halves, and each is scored with the words of the other half.
+    ``counts`` has rows of a word ``bucket``, a ``domain`` from 0 and their ``count``; the buckets
+    of the second half follow those of the first. ``sizes`` has the words per half and domain.
     """
 
     domains: Sequence[str]
     counts: DataFrame
-    sizes: Sequence[float]
+    sizes: np.ndarray
+    temperature: float = 1.0
 
     def posteriors(
         self, docs: DataFrame, declared: str = "source", trust: float = 0.8
@@ -51,56 +53,101 @@ class DomainClassifier:
         """Each ``doc_id`` with its ``n_tokens`` (words) and ``posteriors`` in domain order.
 
         The prior gives the share ``trust`` to the domain in the column ``declared`` and spreads the
-        rest evenly. With no trust, or a null or unknown domain, the whole text alone decides. A
-        null or empty text keeps its prior. Rows that share an id, or a null one, are one document.
+        rest evenly. Every word is evidence, so a long enough text overrules any prior. With no
+        trust, or a null or unknown domain, the text alone decides. A null or empty text keeps its
+        prior. Rows that share an id, or a null one, are one document.
         """
-        if not 0 <= trust < 1:
-            raise ValueError("trust must be at least 0 and below 1")
-        count = len(self.domains)
-        sums = self._evidence(docs, declared)
-        boost = math.log1p(count * trust / (1 - trust))
-        tempering = _EVIDENCE_WORDS / F.greatest("n_tokens", F.lit(_EVIDENCE_WORDS))
-        odds = F.transform(
-            "logs",
-            lambda logs, d: F.exp(logs * tempering + F.when(d == sums.domain, boost).otherwise(0)),
-        )
-        return (
-            sums.select("doc_id", "n_tokens", odds.alias("odds"))
-            # The explode keeps Spark from moving the sum into the loop that divides by it.
-            .withColumn("sum", F.explode(F.array(F.aggregate("odds", F.lit(0.0), add))))
-            .withColumn("posteriors", F.transform("odds", lambda one: one / F.col("sum")))
-            .select("doc_id", "n_tokens", "posteriors")
-        )
+        return self.weigh(self.evidence(docs, declared), trust)
 
-    def _evidence(self, docs: DataFrame, declared: str) -> DataFrame:
-        """Each document's ``n_tokens``, declared ``domain`` and summed log-odds, ``logs``."""
+    def evidence(self, docs: DataFrame, declared: str = "source") -> DataFrame:
+        """Each ``doc_id`` with its ``n_tokens``, declared ``domain`` and log-odds, ``logs``.
+
+        The best domain's log-odds are 0. The declared one ``is_known`` if it has other examples.
+        """
         words = _word_buckets(docs, declared, self.domains, "doc_id")
         firsts = range(0, len(self.domains), _DOMAINS_PER_PASS)
         if len(firsts) <= 1:
-            return self._score_pass(words, 0)
-        passes = (materialize(self._score_pass(words, first)) for first in firsts)
-        in_order = F.sort_array(F.collect_list(F.struct("first", "logs")))
+            sums = self._score_pass(words, 0)
+        else:
+            passes = (materialize(self._score_pass(words, first)) for first in firsts)
+            in_order = F.sort_array(F.collect_list(F.struct("first", "logs")))
+            sums = (
+                reduce(DataFrame.union, passes)
+                .groupBy("doc_id", "n_tokens", "domain", "half")
+                .agg(F.flatten(in_order["logs"]).alias("logs"))
+            )
+        has_words = _constant((self.sizes[::-1] > 0).tolist(), "array<array<boolean>>")
+        return sums.withColumn("best", _once(F.array_max("logs"))).select(
+            "doc_id",
+            "n_tokens",
+            "domain",
+            F.get(F.get(has_words, "half"), "domain").alias("is_known"),
+            F.transform("logs", lambda logs: logs - F.col("best")).alias("logs"),
+        )
+
+    def calibrated(self, evidence: DataFrame) -> "DomainClassifier":
+        """With the temperature that gives the evidence of labelled rows the lowest Brier score.
+
+        That score is bounded, so a few long texts with a wrong label cannot flatten all posteriors.
+        """
+        known = evidence.where("is_known")
+        tried = known.withColumn("temperature", F.explode(F.lit(list(_TEMPERATURES))))
+        odds = F.transform("logs", lambda logs: F.exp(logs / F.col("temperature")))
+        squares = F.aggregate("odds", F.lit(0.0), lambda so_far, one: so_far + one * one)
+        brier = (squares / F.col("sum") - 2 * F.get("odds", "domain")) / F.col("sum")
+        is_right = (F.array_position("logs", 0.0) == F.col("domain") + 1).cast("int")
+        scores = (
+            tried.withColumn("odds", _once(odds))
+            .withColumn("sum", _once(F.aggregate("odds", F.lit(0.0), add)))
+            .groupBy("temperature")
+            .agg(F.round(F.avg(brier), 9).alias("brier"), F.avg(is_right).alias("accuracy"))
+        )
+        if not (best := scores.orderBy("brier", "temperature").first()):
+            return self
+        _log.info("Held-out accuracy %.3f, temperature %g", best.accuracy, best.temperature)
+        return replace(self, temperature=best.temperature)
+
+    def weigh(self, evidence: DataFrame, trust: float) -> DataFrame:
+        """Turn :meth:`evidence` into :meth:`posteriors`."""
+        if not 0 <= trust < 1:
+            raise ValueError("trust must be at least 0 and below 1")
+        boost = math.log1p(len(self.domains) * trust / (1 - trust))
+
+        def odds(logs: Column, domain: Column) -> Column:
+            tempered = logs / self.temperature
+            # Without other examples of a trusted domain, no text can speak against it.
+            own = F.when(F.col("is_known") | (trust == 0), tempered).otherwise(0) + boost
+            return F.exp(F.when(domain == F.col("domain"), own).otherwise(tempered))
+
         return (
-            reduce(DataFrame.union, passes)
-            .groupBy("doc_id", "n_tokens", "domain")
-            .agg(F.flatten(in_order["logs"]).alias("logs"))
+            evidence.select("doc_id", "n_tokens", F.transform("logs", odds).alias("odds"))
+            .withColumn("sum", _once(F.aggregate("odds", F.lit(0.0), add)))
+            .withColumn("posteriors", F.transform("odds", lambda one: one / F.col("sum")))
+            .select("doc_id", "n_tokens", "posteriors")
         )
 
     def _score_pass(self, words: DataFrame, first: int) -> DataFrame:
         """The evidence for the domains of one pass, which starts at the domain ``first``."""
-        pooled = F.sum("count") / max(sum(self.sizes), 1)
+
+        def of_half(sizes: np.ndarray) -> Column:
+            return F.when(F.col("bucket") < _BUCKETS, float(sizes[0])).otherwise(float(sizes[1]))
+
+        pooled = F.sum("count") / of_half(self.sizes.sum(axis=1))
         columns = {}
-        for n, size in enumerate(self.sizes[first : first + _DOMAINS_PER_PASS]):
+        for n, sizes in enumerate(self.sizes.T[first : first + _DOMAINS_PER_PASS]):
             own = F.sum(F.when(F.col("domain") == first + n, F.col("count")).otherwise(0))
-            columns[f"in{n}"] = F.ln((own / pooled + _BUCKETS) / (size + _BUCKETS)).alias(f"in{n}")
+            smoothed = (own / pooled + _BUCKETS) / of_half(sizes + _BUCKETS)
+            columns[f"in{n}"] = F.ln(smoothed).alias(f"in{n}")
         log_odds = self.counts.groupBy("bucket").agg(pooled, *columns.values())
+        for_other_half = log_odds.withColumn("bucket", F.col("bucket").bitwiseXOR(_BUCKETS))
         logs = F.array(*(F.zeroifnull(F.sum(name)) for name in columns)).cast("array<double>")
         return (
-            words.join(F.broadcast(log_odds), "bucket", "left")
+            words.join(F.broadcast(for_other_half), "bucket", "left")
             .groupBy("doc_id")
             .agg(
                 F.count("bucket").alias("n_tokens"),
                 F.min("domain").alias("domain"),
+                F.min("half").alias("half"),
                 logs.alias("logs"),
             )
             .withColumn("first", F.lit(first))
@@ -129,8 +176,11 @@ def fit_domain_classifier(
     """
     words = _word_buckets(labelled, label, domains).dropna()
     counts = materialize(words.groupBy("bucket", "domain").count())
-    sizes = _sum_by_domain(counts, F.col("count"), len(domains))
-    return DomainClassifier(list(domains), counts, sizes.tolist())
+    sizes = np.zeros((2, len(domains)))
+    totals = counts.groupBy(F.floor(F.col("bucket") / _BUCKETS), "domain").sum("count")
+    for half, domain, size in totals.collect():
+        sizes[half, domain] = size
+    return DomainClassifier(list(domains), counts, sizes)
 
 
 def fit_rates(
@@ -179,10 +229,12 @@ def mixing_plan(
     budget: float = 1.0,
     seed: int = 0,
     max_rate: float = math.inf,
+    trust: float = 0.8,
 ) -> DataFrame:
     """Decide how often to use each document, so that the domains get their target weights.
 
-    The classifier learns the column ``domain`` from ``labelled``, by default the documents. Each
+    The classifier learns the column ``domain`` from ``labelled``, by default the documents, and is
+    calibrated on them. ``trust`` is its prior for a document's own value; 0 ignores that. Each
     ``doc_id`` gets its ``n_tokens``, likeliest ``domain`` (the first of ``targets`` on a tie),
     ``posteriors`` in the order of ``targets``, ``rate``, and ``copies``: the rate, rounded up or
     down by a hash of the id so that it is right on average. Rates have no upper bound unless
@@ -194,7 +246,11 @@ def mixing_plan(
     """
     examples = docs if labelled is None else labelled
     classifier = fit_domain_classifier(examples, list(targets), domain)
-    rated = fit_rates(classifier.posteriors(docs, domain), list(targets.values()), budget, max_rate)
+    held_out = evidence = materialize(classifier.evidence(docs, domain))
+    if labelled is not None:
+        held_out = classifier.evidence(labelled.withColumn("doc_id", F.xxhash64("text")), domain)
+    posteriors = classifier.calibrated(held_out).weigh(evidence, trust)
+    rated = fit_rates(posteriors, list(targets.values()), budget, max_rate)
     likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int") - 1
     return rated.select(
         "doc_id",
@@ -238,13 +294,20 @@ def _names(domains: Sequence[str]) -> Column:
     return _constant(list(domains), "array<string>")
 
 
+def _once(value: Column) -> Column:
+    """The value behind an explode, which keeps Spark from moving it into the loop that uses it."""
+    return F.explode(F.array(value))
+
+
 def _word_buckets(docs: DataFrame, label: str, domains: Sequence[str], *keys: str) -> DataFrame:
-    """A ``bucket`` per word, or one null for a text without words, and the ``domain`` from 0."""
+    """A ``bucket`` per word, or a null for none, with the ``domain`` from 0 and the ``half``."""
     number = F.nullif(F.array_position(_names(domains), F.col(label).cast("string")), F.lit(0)) - 1
+    half = F.pmod(F.hash(text_or_empty()), 2).alias("half")
+    bucket = F.pmod(F.hash("word"), _BUCKETS) + F.col("half") * _BUCKETS
     return (
-        docs.select(*keys, number.alias("domain"), "text")
-        .select(*keys, "domain", F.explode_outer(words_of()).alias("word"))
-        .withColumn("bucket", F.when(F.isnotnull("word"), F.pmod(F.hash("word"), _BUCKETS)))
+        docs.select(*keys, number.cast("int").alias("domain"), half, "text")
+        .select(*keys, "domain", "half", F.explode_outer(words_of()).alias("word"))
+        .withColumn("bucket", F.when(F.isnotnull("word"), bucket))
         .drop("word")
     )
 

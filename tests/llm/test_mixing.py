@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cartweave.llm.mixing import (
     achieved_shares,
@@ -40,6 +41,57 @@ def test_texts_decide_their_domain_and_the_declared_one_is_only_a_prior(spark, l
     assert not runs_python(posteriors)
 
 
+def mostly_common(seed, length, source):
+    """Words that all sources share, and one in twenty of the source's own."""
+    return f"{prose(seed, length - length // 20, 300)} {prose(seed, length // 20, 9, source)}"
+
+
+@pytest.fixture(scope="module")
+def subtle():
+    sources = ["web"] * 90 + ["law"] * 30
+    return [(n, mostly_common(n, 20 + 4 * (n % 50), s), s) for n, s in enumerate(sources)]
+
+
+def test_a_long_text_overrules_its_declared_source(spark, subtle):
+    labelled = documents(spark, subtle, DOCS)
+    docs = documents(spark, [*subtle, (1000, mostly_common(1000, 20_000, "law"), "web")], DOCS)
+    plan = mixing_plan(docs, {"web": 1, "law": 3}, labelled=labelled.drop("doc_id"))
+    assert plan.where("doc_id = 1000").first().posteriors[1] > 0.99
+
+
+def test_a_plan_without_trust_equals_plain_naive_bayes_and_least_squares(spark, subtle):
+    def hashes(values, modulus):
+        listed = frame(spark, zip(values), "value string")
+        return dict(rows(listed.select("value", F.pmod(F.hash("value"), modulus))))
+
+    texts = [text for _, text, _ in subtle]
+    bucket = hashes({word for text in texts for word in text.split()}, 16_384)
+    half = np.array([*map(hashes(texts, 2).get, texts)])
+    counts = np.array([np.bincount([*map(bucket.get, t.split())], minlength=16_384) for t in texts])
+    truth, logs = np.eye(2)[[int(source == "law") for *_, source in subtle]], np.zeros((120, 2))
+    for own in (half == 0, half == 1):
+        learned = truth[~own].T @ counts[~own]
+        seen = learned.any(axis=0)
+        pooled = learned.sum(axis=0) / learned.sum()
+        likelihood = (learned + 16_384 * pooled) / (learned.sum(axis=1, keepdims=True) + 16_384)
+        logs[own] = counts[own][:, seen] @ np.log(likelihood[:, seen]).T
+    odds = [np.exp((logs - logs.max(axis=1, keepdims=True)) / 4**n) for n in range(6)]
+    tried = [one / one.sum(axis=1, keepdims=True) for one in odds]
+    posteriors = min(tried, key=lambda shares: ((shares - truth) ** 2).mean())
+    tokens = counts.sum(axis=1)
+    missing = tokens.sum() * np.array([0.7, 0.3]) - tokens @ posteriors
+    rates = 1 + posteriors @ np.linalg.solve((posteriors.T * tokens) @ posteriors, missing)
+
+    plan = mixing_plan(documents(spark, subtle, DOCS), {"web": 0.7, "law": 0.3}, trust=0)
+    _, found, fitted = zip(*rows(plan, "doc_id", "posteriors", "rate"))
+    assert np.array(found) == pytest.approx(posteriors) and fitted == pytest.approx(rates, abs=0.01)
+
+
+def test_a_tie_goes_to_the_first_target(spark):
+    docs = documents(spark, [(1, None, None), (2, "only once", "b")], DOCS)
+    assert column(mixing_plan(docs, {"c": 1, "b": 1}, trust=0), "domain") == ["c", "c"]
+
+
 def test_rates_meet_targets_through_soft_memberships(spark):
     shares = np.random.default_rng(0).dirichlet([0.9, 0.3, 0.2], 300)
     memberships = frame(spark, [(n, 1 + n % 9, list(p)) for n, p in enumerate(shares)], MEMBERSHIPS)
