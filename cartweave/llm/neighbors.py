@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ from cartweave.llm.sampling import hash_sample
 from cartweave.operators.relational.ordering import top_k_per_group
 from cartweave.sources.scratch import materialize
 
+SAMPLE_ROWS = 12_800
+
 _SAMPLE_ROWS_PER_PARTITION = 100
 _QUERIES_AT_ONCE = 128
 _FOUND = "query_id long, vec_id long, distance double, probe int"
@@ -42,25 +45,16 @@ class PartitionIndex:
 
     @classmethod
     def build(
-        cls, embeddings: DataFrame, sample_rows: int = 12_800, tile_rows: int = 8192
+        cls, embeddings: DataFrame, sample_rows: int = SAMPLE_ROWS, tile_rows: int = 8192
     ) -> PartitionIndex:
-        """Index every ``vec_id`` and ``embedding``, with a router fitted on ``sample_rows``.
+        """Index all :func:`usable_embeddings`, with a router fitted on ``sample_rows`` of them.
 
-        There is one partition per hundred sampled rows. No part is taken by a null id, by a vector
-        that is null, zero or has a null or non-finite component, nor by one of another length than
-        most have. Of rows that share an id, the smallest vector counts. Other columns are ignored.
+        There is one partition per hundred sampled rows. The vectors must be of one length.
         """
-        vector = F.col("vector")
-        given = embeddings.select(
-            F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector")
-        )
-        is_finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
-        usable = given.where(F.isnotnull("vec_id") & is_finite & F.exists(vector, lambda x: x != 0))
-        lengths = usable.groupBy(F.size(vector).alias("length")).count()
-        dimension = (lengths.orderBy(F.desc("count"), "length").first() or [1])[0]
-        unique = usable.where(F.size(vector) == dimension).groupBy("vec_id")
-        vectors = unique.agg(F.min(vector).alias("vector"))
-
+        vectors = usable_embeddings(embeddings).withColumnRenamed("embedding", "vector")
+        dimension, *others = _lengths(vectors["vector"], vectors)
+        if others:
+            raise ValueError(f"an index holds vectors of one length, not {[dimension, *others]}")
         sample = _matrix(hash_sample(vectors, "vec_id", sample_rows).toArrow()["vector"], dimension)
         router = fit_router(sample, max(len(sample) // _SAMPLE_ROWS_PER_PARTITION, 1))
         home = _routed(router, lambda logits: pa.array(logits.argmax(axis=1), pa.int32()), "int")
@@ -112,17 +106,48 @@ class PartitionIndex:
         return F.lit(-(-rows // self.tile_rows))[F.col("partition")]
 
 
+def usable_embeddings(embeddings: DataFrame) -> DataFrame:
+    """Each ``vec_id`` with its ``embedding``, or with the smallest if it has several.
+
+    No part is taken by a null id, nor by a vector that is null, zero or has a null or non-finite
+    component. Other columns are ignored.
+    """
+    vector = F.col("embedding")
+    given = embeddings.select(F.col("vec_id").cast("long"), vector.cast("array<double>"))
+    is_finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
+    usable = given.where(F.isnotnull("vec_id") & is_finite & F.exists(vector, lambda x: x != 0))
+    return usable.groupBy("vec_id").agg(F.min(vector).alias("embedding"))
+
+
 def nearest_neighbors(
-    embeddings: DataFrame, is_query: Column, k: int = 10, recall: float = 0.97
+    embeddings: DataFrame,
+    is_query: Column,
+    k: int = 10,
+    recall: float = 0.97,
+    sample_rows: int = SAMPLE_ROWS,
 ) -> DataFrame:
     """Search all rows for the neighbours of those whose ``vec_id`` meets ``is_query``.
 
-    The number of probes is set to reach ``recall`` on this data. See :class:`PartitionIndex` for
-    the result and for odd rows. With fewer than ``k`` candidates a query gets them all, and no rows
-    give no rows.
+    The number of probes is set to reach ``recall`` on this data. Raise ``sample_rows`` with the
+    corpus: more partitions mean that a query probes a smaller share. Vectors of different lengths
+    have no distance, so each length is searched by itself.
+
+    See :meth:`PartitionIndex.search` for the result and :func:`usable_embeddings` for odd rows.
+    With fewer than ``k`` candidates a query gets them all, and no rows give no rows.
     """
-    index = PartitionIndex.build(embeddings)
-    return index.search(index.vectors.where(is_query), k, index.probes_for(recall, k))
+    usable = materialize(usable_embeddings(embeddings))
+
+    def among_length(length: int) -> DataFrame:
+        index = PartitionIndex.build(usable.where(F.size("embedding") == length), sample_rows)
+        return index.search(index.vectors.where(is_query), k, index.probes_for(recall, k))
+
+    asked = _lengths(F.col("embedding"), usable.where(is_query))
+    return reduce(DataFrame.union, map(among_length, asked))
+
+
+def _lengths(vector: Column, rows: DataFrame) -> list[int]:
+    """The distinct lengths of some vectors. Without any, one length serves as well as another."""
+    return sorted(row[0] for row in rows.select(F.size(vector)).distinct().collect()) or [1]
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int = -1) -> np.ndarray:

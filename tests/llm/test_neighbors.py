@@ -48,6 +48,29 @@ def test_odd_vectors_take_no_part(spark):
     assert rows(found.drop("probe")) == [(0, 1, 1, 5.0), (0, 2, 2, 5.0)]
 
 
+def test_each_length_is_searched_by_itself(spark):
+    values = [(0, [1.0, 0.0]), (1, [4.0, 4.0]), (2, [1.0, 2.0]), (100, [1.0]), (101, [3.0])]
+    embeddings = documents(spark, values, EMBEDDINGS)
+    found = nearest_neighbors(embeddings, F.col("vec_id") % 100 == 0)
+    assert rows(found.drop("probe")) == [(0, 1, 2, 2.0), (0, 2, 1, 5.0), (100, 1, 101, 2.0)]
+    with pytest.raises(ValueError, match=r"not \[1, 2\]"):
+        PartitionIndex.build(embeddings)
+
+
+def test_a_larger_sample_lets_a_larger_corpus_probe_a_smaller_share(spark, caplog):
+    caplog.set_level("INFO", "cartweave")
+    for size in (800, 6400):
+        chance = np.random.default_rng(0)
+        centres = 3 * chance.normal(size=(size // 50, 24))
+        vectors = centres[np.arange(size) % len(centres)] + chance.normal(size=(size, 24))
+        embeddings = documents(spark, enumerate(vectors.tolist()), EMBEDDINGS)
+        found = nearest_neighbors(embeddings, F.col("vec_id") % 21 == 0, sample_rows=size // 2)
+        exact = {(query, n) for query, _, n, _ in brute_force(vectors, range(0, size, 21))}
+        assert len(exact & set(rows(found, "query_id", "vec_id"))) >= 0.9 * len(exact)
+    small, large = (record.args[0] / record.args[1] for record in caplog.records)
+    assert large <= small / 2
+
+
 @pytest.mark.parametrize("values", [[], [(0, [1.0])]])
 def test_without_candidates_nothing_is_found(spark, values):
     assert rows(nearest_neighbors(documents(spark, values, EMBEDDINGS), F.lit(True))) == []
