@@ -18,7 +18,8 @@ from cartweave.llm.columns import words_of
 
 _DIGITS = 8
 # The lowest a, times the total weight, is exponentially distributed. It exceeds this once in half
-# a billion samples, so a term that is sure to exceed it is spared the logarithms.
+# a billion samples, so a term that is sure to exceed it is spared the logarithms. One term of each
+# text is never spared, so that even then no sample is missing.
 _HOPELESS = 20.0
 
 
@@ -38,7 +39,7 @@ def weighted_fingerprints(
     lowest = (
         _weighted_terms(keyed, names)
         .select("*", sample)
-        .where(_lower_bound() * F.col("total") < _HOPELESS)
+        .where((F.col("number") == 0) | (_lower_bound() * F.col("total") < _HOPELESS))
         .groupBy(*names, "sample")
         .agg(F.min(_ioffe_value()).alias("a"))
     )
@@ -62,7 +63,7 @@ def likeness(first: str, second: str) -> Column:
 
 
 def _weighted_terms(keyed: DataFrame, keys: list[str]) -> DataFrame:
-    """Each distinct ``term`` with its ``weight``, counted within the row and without a shuffle."""
+    """Each distinct ``term`` with its ``number`` and ``weight``, counted within the row."""
     hashes = F.sort_array(F.transform("words", lambda word: F.xxhash64(word)))
     no_words = F.array(F.lit(0).cast("long"))
     terms, starts = F.col("terms"), F.col("starts")
@@ -72,7 +73,9 @@ def _weighted_terms(keyed: DataFrame, keys: list[str]) -> DataFrame:
     )
     runs = F.transform(
         F.slice(starts, 1, F.size(starts) - 1),
-        lambda at, n: F.struct(terms[at].alias("term"), (starts[n + 1] - at).alias("weight")),
+        lambda at, n: F.struct(
+            terms[at].alias("term"), n.alias("number"), (starts[n + 1] - at).alias("weight")
+        ),
     )
     return (
         keyed.select(*keys, F.when(F.size("words") > 0, hashes).otherwise(no_words).alias("terms"))

@@ -3,11 +3,15 @@
 import math
 import struct
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
+from cartweave.llm import fingerprints
 from cartweave.llm.fingerprints import likeness, weighted_fingerprints
+from cartweave.llm.succession import compare_with_next
 from tests.llm.corpus import documents, edited, odd_rows, prose, runs_python
 from tests.support.results import frame, rows
 
@@ -55,6 +59,33 @@ def test_odd_rows(spark):
     assert by_id[None] == by_id[906]
 
 
+def test_no_sample_is_missing_even_if_every_term_looks_hopeless(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "_HOPELESS", 0.0)
+    ((_, fingerprint),) = rows(weighted_fingerprints(documents(spark, [(1, prose(1, 50))])))
+    assert len(fingerprint) == 512
+
+
+def test_each_row_is_compared_with_the_next_and_with_its_variant(spark):
+    values = [*odd_rows(), (906, "an earlier text"), *((n, prose(n % 9, 20)) for n in range(60))]
+    ordered = sorted((-doc_id, text or "") for doc_id, text in values if doc_id is not None)
+    pairs = [(-own[0], own[1], after[1]) for own, after in zip(ordered, ordered[1:] + ordered[:1])]
+    texts = list({text for _, own, after in pairs for text in (own, own + after)})
+    numbered = documents(spark, enumerate(texts))
+    prints = {texts[n]: own for n, own in rows(weighted_fingerprints(numbered))}
+
+    def near(*both):
+        return sum(len({prints[text][n : n + 8] for text in both}) == 1 for n in range(0, 512, 8))
+
+    def expected(doc_id, own, after):
+        digest = sha256((own + after).encode()).hexdigest()
+        likenesses = near(own, own + after) / 64, near(own, after) / 64
+        return doc_id, len(own), digest, prints[own], prints[own + after], *likenesses
+
+    found = compare_with_next(documents(spark, values), F.concat)
+    assert rows(found) == sorted(expected(*pair) for pair in pairs) and not runs_python(found)
+    assert rows(compare_with_next(documents(spark, []), F.concat)) == []
+
+
 def test_no_rows_give_no_rows_and_no_python_runs(spark):
     assert rows(weighted_fingerprints(documents(spark, []))) == []
     assert not runs_python(weighted_fingerprints(documents(spark, [(1, "a")])))
