@@ -46,8 +46,9 @@ def bundles_from_itemsets(scored: DataFrame, bundle_type: int, ids: FreeIds) ->
 
 
 def itemset_members(created: DataFrame) -> DataFrame:
-    """The ``bundle_items`` rows of bundles that were created from a ``frequent_item_set``."""
-    return created.select("bundle_id", F.explode(listed_ids("frequent_item_set")).alias(PRODUCT))
+    """The members of bundles that were created from a ``frequent_item_set``, with their config."""
+    member = F.explode(listed_ids("frequent_item_set")).alias(PRODUCT)
+    return created.select("bundle_id", member, "config_id")
 
 
 def match_mined_sets(mined: DataFrame, bundles: DataFrame, bundle_items: DataFrame) -> DataFrame:
@@ -97,13 +98,13 @@ def cloned_bundles(bundles: DataFrame, targets: DataFrame, ids: FreeIds) -> Data
 
 
 def cloned_members(copies: DataFrame, bundle_items: DataFrame, products: DataFrame) -> DataFrame:
-    """The copies' members: the target feed's products with the originals' shop product ids."""
+    """The copies' members and config: the target feed's products with the originals' shop ids."""
     originals = bundle_items.withColumnRenamed("bundle_id", "source_bundle_id")
     copied = skew_join(originals, copies, "source_bundle_id")
     wanted = skew_join(copied, products.select(PRODUCT, "product_id"), PRODUCT)
     in_feed = ["feed_id", "product_id"]
-    translated = skew_join(wanted.select("bundle_id", *in_feed).distinct(), products, in_feed)
-    return translated.select("bundle_id", PRODUCT)
+    wanted = wanted.select("bundle_id", "config_id", *in_feed).distinct()
+    return skew_join(wanted, products, in_feed).select("bundle_id", PRODUCT, "config_id")
 
 
 def feed_catalog_diff(configs: DataFrame, products: DataFrame) -> DataFrame:

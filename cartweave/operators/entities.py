@@ -10,11 +10,18 @@ from cartweave.functions.money import line_total, total
 from cartweave.functions.ownership import of_client, of_config
 from cartweave.functions.shoppers import PRODUCT_PAGE, is_accepted, on_page, visitor_key
 from cartweave.functions.text import has_text
-from cartweave.operators.relational.joins import broadcast_if_small, join_towards, skew_join
-from cartweave.operators.relational.ordering import FreeIds, highest_id
+from cartweave.operators.relational.joins import (
+    broadcast_if_small,
+    in_partitions,
+    join_towards,
+    skew_join,
+)
+from cartweave.operators.relational.ordering import FreeIds
 from cartweave.settings import Scope
+from cartweave.sources.footers import highest_key
 from cartweave.sources.layouts import in_client_folders
-from cartweave.sources.schemas import LINKS, SHOP_ORDER, primary_key
+from cartweave.sources.schemas import LINKS, SHOP_ORDER
+from cartweave.sources.scratch import materialize
 from cartweave.sources.tables import Tables
 
 PRODUCT = "internal_product_id"
@@ -44,6 +51,13 @@ def in_scope(tables: Tables, scope: Scope) -> Tables:
     return tables
 
 
+def of_same_clients(rows: DataFrame, others: DataFrame, client_id: int | None = None) -> DataFrame:
+    """The rows of one client or else of those that ``others`` have. No other folder is opened."""
+    if client_id is not None:
+        return rows.where(of_client(client_id))
+    return in_partitions(rows, materialize(others.select("client_id").distinct()))
+
+
 def given_config(spark: SparkSession, **ids: int) -> DataFrame:
     """A stand-in for ``configs``, for a caller who names every id that a job needs."""
     return spark.range(1).select([F.lit(id_).cast("long").alias(name) for name, id_ in ids.items()])
@@ -52,14 +66,15 @@ def given_config(spark: SparkSession, **ids: int) -> DataFrame:
 def free_ids(tables: Tables, table: str) -> FreeIds:
     """The positive ids above all in a table, but for those that child rows still mention.
 
-    Stepping over them keeps new rows from adopting the children of deleted ones.
+    Stepping over them keeps new rows from adopting the children of deleted ones. Only footers are
+    read, and those row groups of the children that mention such an id.
     """
     mentions = [
         tables[link.child].select(link.column)
         for link in LINKS
         if link.parent == table and not link.optional and link.child in tables
     ]
-    last_id = max(highest_id(tables[table].select(primary_key(table))), 0)
+    last_id = max(highest_key(tables, table), 0)
     return FreeIds(last_id, reduce(DataFrame.union, mentions) if mentions else None)
 
 

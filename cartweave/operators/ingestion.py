@@ -59,14 +59,15 @@ def new_orders(
 def new_order_items(
     staged_items: DataFrame, sale_orders: DataFrame, ids: FreeIds, client_id: int | None = None
 ) -> DataFrame:
-    """Each distinct staged line under every order with its shop's order number, with its client.
+    """Each distinct staged line under every order with its shop's order number.
 
-    Line ids only have to be fresh, so each task numbers its own lines, order by order.
+    The lines keep their order's ``client_id`` and ``order_time``. Their ids only have to be fresh,
+    so each task numbers its own lines, order by order.
     """
     lines = staged_items.where(of_client(client_id)).distinct()
-    attached = skew_join(lines, sale_orders.select(ORDER, *SHOP_ORDER), SHOP_ORDER)
-    grouped = attached.select(ORDER, *LINE_COLUMNS, "client_id").sortWithinPartitions(ORDER)
-    return assign_keys(grouped, "id", ids)
+    attached = skew_join(lines, sale_orders.select(ORDER, *SHOP_ORDER, "order_time"), SHOP_ORDER)
+    attached = attached.select(ORDER, *LINE_COLUMNS, "client_id", "order_time")
+    return assign_keys(attached.sortWithinPartitions(ORDER), "id", ids)
 
 
 def orphan_lines(

@@ -10,7 +10,7 @@ from cartweave.functions.logic import holds
 from cartweave.functions.text import comma_list, id_list, listed_ids
 from cartweave.operators.entities import PRODUCT
 from cartweave.operators.relational.changes import delete_where, insert_rows
-from cartweave.operators.relational.joins import skew_join
+from cartweave.operators.relational.joins import matching, skew_join
 from cartweave.operators.relational.sets import array_fingerprint, fingerprint
 from cartweave.settings import Generation, ItemsetLimits
 from cartweave.sources.tables import Tables
@@ -27,10 +27,14 @@ def is_oversized(limits: ItemsetLimits) -> Column:
     return oversized
 
 
+def is_pruned(limits: ItemsetLimits) -> Column:
+    """Whether an itemset is too rare or too large. A null count triggers neither rule."""
+    return (F.col("purchase_count") < limits.min_support) | is_oversized(limits)
+
+
 def prune_itemsets(itemsets: DataFrame, limits: ItemsetLimits = ItemsetLimits()) -> DataFrame:
-    """Drop the itemsets that are too rare or too large. A null count triggers neither rule."""
-    is_rare = F.col("purchase_count") < limits.min_support
-    return delete_where(itemsets, is_rare | is_oversized(limits))
+    """Drop the itemsets that are too rare or too large."""
+    return delete_where(itemsets, is_pruned(limits))
 
 
 def bundle_signatures(bundle_items: DataFrame) -> DataFrame:
@@ -47,8 +51,11 @@ def match_existing_bundles(
     """Point each itemset at the oldest bundle of its config whose signature is exactly its text.
 
     Order matters, since the first id is the anchor. Itemsets without a match keep their value.
+    Only the members of those ``bundles`` whose config has an itemset are summed up.
     """
+    bundles = matching(bundles.select("bundle_id", "config_id"), itemsets, "config_id")
     listed = bundle_items.where(F.col(PRODUCT).isNotNull())
+    listed = skew_join(listed, bundles, "bundle_id", "left_semi")
     oldest = (
         listed.groupBy("bundle_id")
         .agg(fingerprint(PRODUCT).alias("content"))
@@ -107,9 +114,12 @@ def score_itemsets(
 
     Only bundles that pair the anchor with another catalogued product compete; without one the score
     is null. All itemsets are scored against the bundles as they stand, so increments do not
-    compound and the order of the itemsets plays no role.
+    compound and the order of the itemsets plays no role. A bundle without an anchor is not summed.
     """
-    catalogued = skew_join(tables.bundle_items, tables.products, PRODUCT, "left_semi")
+    anchored = itemsets.withColumn("anchor_id", F.get(listed_ids("frequent_item_set"), 0))
+    anchors = matching(tables.bundle_items, anchored.select("anchor_id").toDF(PRODUCT), PRODUCT)
+    beside_anchors = matching(tables.bundle_items, anchors, "bundle_id")
+    catalogued = skew_join(beside_anchors, tables.products, PRODUCT, "left_semi")
     rivals = tables.bundles.where(F.col("bundle_type_id") != generation.ignored_type)
     competitors = (
         catalogued.groupBy("bundle_id")
@@ -118,10 +128,9 @@ def score_itemsets(
     )
     has_company = (F.col("lowest") != F.col(PRODUCT)) | (F.col("highest") != F.col(PRODUCT))
     scores = (
-        skew_join(tables.bundle_items, competitors, "bundle_id")
+        skew_join(anchors, competitors, "bundle_id")
         .where(has_company)
         .groupBy(F.col(PRODUCT).alias("anchor_id"))
         .agg((F.max("purchase_count") + generation.increment).alias("score"))
     )
-    anchored = itemsets.withColumn("anchor_id", F.get(listed_ids("frequent_item_set"), 0))
     return skew_join(anchored, scores, "anchor_id", "left").select(*anchored.columns, "score")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartweave.sources.tables import stored_bytes
+from cartweave.sources.files import stored_bytes
 
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 # A group that is paired with itself is cut into tiles of about this many rows.
@@ -51,6 +51,17 @@ def not_matching(rows: DataFrame, other: DataFrame, on: Keys) -> DataFrame:
     return skew_join(rows, other.select(key_list(on)).distinct(), on, "left_anti")
 
 
+def in_partitions(rows: DataFrame, values: DataFrame) -> DataFrame:
+    """The rows that have one of some stored, distinct ``values`` in the column of the same name.
+
+    If that column comes from the names of folders, Spark prunes the others while the query runs.
+    """
+    (name,) = values.columns
+    # Spark prunes by a join only if it sees a comparison on the other side. This one drops nulls.
+    filtered = values.where(F.length(F.col(name).cast("string")) >= 0)
+    return rows.join(broadcast_if_small(filtered), name, "left_semi").select(rows.columns)
+
+
 def flag_matches(rows: DataFrame, other: DataFrame, on: Keys, flag: str) -> DataFrame:
     """All rows, with a column ``flag`` that says whether their key occurs in ``other``."""
     found = other.select(key_list(on)).distinct().withColumn(flag, F.lit(True))

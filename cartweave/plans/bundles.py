@@ -12,11 +12,12 @@ from cartweave.functions.times import audit_time
 from cartweave.operators import basket_mining, bundle_generation, bundle_upkeep, itemsets
 from cartweave.operators.entities import free_ids, given_config, in_scope
 from cartweave.operators.recommendations import recommendation_changes
-from cartweave.operators.relational.changes import delete_where, insert_rows, stack, update_rows
-from cartweave.operators.relational.joins import not_matching
+from cartweave.operators.relational.changes import stack
 from cartweave.operators.relational.ordering import assign_keys
 from cartweave.plans.reporting import publish_recommendations
 from cartweave.settings import CrossSell, Generation, ItemsetLimits, Scope
+from cartweave.sources import edits
+from cartweave.sources.layouts import with_folder_columns
 from cartweave.sources.scratch import materialize
 from cartweave.sources.tables import Tables
 from cartweave.sources.warehouse import Run, Warehouse
@@ -33,7 +34,7 @@ def mine_frequent_itemsets(
     ids = free_ids(tables, "itemsets") if has_staged else 0
     mined = basket_mining.mine_itemsets(tables, limits)
     if has_staged:
-        run.replace("itemsets", not_matching(tables.itemsets, tables.configs, "config_id"))
+        edits.delete_keys(run, "itemsets", tables.configs, "config_id")
     run.append("itemsets", assign_keys(mined, "fbp_id", ids, _MINED_SET))
 
 
@@ -47,16 +48,19 @@ def match_staged_itemsets(
 
     If a rule raises, the error is passed on and the staged itemsets stay as they were.
     """
-    tables = run.tables
-    matched = itemsets.match_existing_bundles(
-        itemsets.prune_itemsets(tables.itemsets, limits),
-        tables.bundles.where(of_config(config_id)),
-        tables.bundle_items,
-    )
+    own = in_scope(run.tables, Scope(config_id=config_id))
     due = {owner: rule for owner, rule in (rules or {}).items() if config_id in (None, owner)}
-    if due:
-        matched = itemsets.apply_config_rules(materialize(matched), due)
-    run.replace("itemsets", matched)
+
+    def matched(staged: DataFrame) -> DataFrame:
+        pruned = itemsets.prune_itemsets(staged.select(own.itemsets.columns), limits)
+        tagged = itemsets.match_existing_bundles(pruned, own.bundles, own.bundle_items)
+        return itemsets.apply_config_rules(materialize(tagged), due) if due else tagged
+
+    if config_id is None:
+        run.replace("itemsets", matched(own.itemsets))
+    else:
+        is_due = of_config(config_id) | itemsets.is_pruned(limits)
+        edits.replace_partitions(run, "itemsets", lambda staged: staged.where(is_due), by=matched)
 
 
 def generate_bundles(
@@ -67,10 +71,18 @@ def generate_bundles(
 ) -> None:
     """Refresh or create a bundle for each staged itemset, then consume the itemsets.
 
+    New bundles are appended, and only the clients with a refreshed bundle have theirs rewritten.
     ``generated_bundles`` records the ``action`` taken on each bundle, and its itemset if created.
     """
+    upsert_itemsets(run.tables.itemsets.where(of_config(config_id)), run, run_time, generation)
+    edits.delete(run, "itemsets", of_config(config_id), few_stay=config_id is None)
+
+
+def upsert_itemsets(
+    staged: DataFrame, run: Run, run_time: datetime | None, generation: Generation
+) -> None:
+    """The part of :func:`generate_bundles` that changes the bundles, for any choice of itemsets."""
     tables, bundle_type = run.tables, generation.bundle_type
-    staged = tables.itemsets.where(of_config(config_id))
     scored = materialize(itemsets.score_itemsets(staged, tables, generation))
     refreshes = bundle_generation.bundle_refreshes(scored, bundle_type, run_time)
     ids = free_ids(tables, "bundles")
@@ -81,7 +93,6 @@ def generate_bundles(
     actions = {"refreshed": refreshed, "created": created}
     changes = run.replace("generated_bundles", stack(actions, label="action"))
     _publish_bundles(run, changes, refreshed_columns=refreshes.columns)
-    run.replace("itemsets", delete_where(tables.itemsets, of_config(config_id)))
 
 
 def refresh_bundle_catalog(
@@ -104,7 +115,8 @@ def refresh_bundle_catalog(
     )
 
     def generate_matched(run: Run, **settings) -> None:
-        if run.tables.waiting_files("itemsets"):
+        landed = run.tables.stored("itemsets").waiting()
+        if landed and not landed.rows.where(of_config(config_id)).isEmpty():
             match_staged_itemsets(run, config_id, limits, rules)
         generate_bundles(run, **settings)
 
@@ -183,9 +195,8 @@ def clone_bundles(
     ids = free_ids(tables, "bundles")
     copies = bundle_generation.cloned_bundles(tables.bundles, targets, ids)
     copies = run.replace("cloned_bundles", copies)
-    run.append("bundles", copies)
     members = bundle_generation.cloned_members(copies, tables.bundle_items, tables.products)
-    run.append("bundle_items", members)
+    _append_bundles(run, copies, members)
 
 
 def merge_twin_bundles(run: Run) -> None:
@@ -211,12 +222,17 @@ def retire_unsellable_bundles(run: Run, run_time: datetime | None = None) -> Non
 
 
 def _update_bundles(run: Run, changes: DataFrame) -> None:
-    run.replace("bundles", update_rows(run.tables.bundles, changes, "bundle_id"))
+    edits.update(run, "bundles", changes, "bundle_id")
+
+
+def _append_bundles(run: Run, bundles: DataFrame, members: DataFrame) -> None:
+    """The members come with their config, so they are placed without reading any bundle."""
+    run.append("bundles", bundles)
+    run.append("bundle_items", with_folder_columns(run.tables, "bundles", members))
 
 
 def _publish_bundles(run: Run, changes: DataFrame, refreshed_columns: list[str]) -> None:
     refreshed = changes.where(F.col("action") == "refreshed").select(refreshed_columns)
     created = changes.where(F.col("action") == "created")
-    updated = update_rows(run.tables.bundles, refreshed, "bundle_id")
-    run.replace("bundles", insert_rows(updated, created))
-    run.append("bundle_items", bundle_generation.itemset_members(created))
+    _update_bundles(run, refreshed)
+    _append_bundles(run, created, bundle_generation.itemset_members(created))

@@ -3,21 +3,20 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartweave.functions.ownership import of_client
 from cartweave.operators import erasure, request_log
-from cartweave.operators.relational.changes import delete_where, stack, truncate
+from cartweave.operators.relational.changes import stack, truncate
 from cartweave.operators.relational.joins import matching, not_matching
-from cartweave.sources.layouts import LAYOUTS
-from cartweave.sources.schemas import STAGING_TABLES
+from cartweave.sources import edits
+from cartweave.sources.schemas import FACT_TABLES, STAGING_TABLES
 from cartweave.sources.scratch import materialize
 from cartweave.sources.warehouse import Run
 
 LIVE_LOG = "bundle_requests"
 ARCHIVE = "archived_requests"
-FACT_TABLES = [name for name in LAYOUTS if name != ARCHIVE]
 
 # The colour names that a new installation starts with.
 STANDARD_COLORS = (
@@ -58,7 +57,7 @@ def purge_anonymous_requests(run: Run, client_id: int | None = None, limit: int
 
 def purge_anonymous_backlog(run: Run, client_id: int | None = None) -> None:
     """Delete all the anonymous requests of one client or of every client."""
-    _delete(run, LIVE_LOG, request_log.is_anonymous() & of_client(client_id))
+    edits.delete(run, LIVE_LOG, request_log.is_anonymous() & of_client(client_id))
 
 
 def archive_request_log(run: Run, before: datetime, client_id: int | None = None) -> DataFrame:
@@ -69,8 +68,9 @@ def archive_request_log(run: Run, before: datetime, client_id: int | None = None
     is_due = request_log.is_older_than(before)
     if client_id is not None:
         is_due &= of_client(client_id)
-    archived = run.append(ARCHIVE, run.tables[LIVE_LOG].where(is_due), LAYOUTS[ARCHIVE])
-    _delete(run, LIVE_LOG, is_due)
+    archived = run.tables[LIVE_LOG].where(is_due)
+    run.append(ARCHIVE, archived)
+    edits.delete(run, LIVE_LOG, is_due)
     return archived
 
 
@@ -81,20 +81,21 @@ def maintain_request_log(
 
     Files are taken in whole, even in a run for one client. ``log_upkeep`` reports on the run.
     """
-    landed = run.tables.waiting_files(LIVE_LOG)
-    received = run.rewrite(LIVE_LOG, landed, lambda rows: rows)
+    landed = run.tables.stored(LIVE_LOG).waiting()
+    received = landed.rows if landed else truncate(run.tables[LIVE_LOG])
     archived = archive_request_log(run, before, client_id)
+    _take_in(run, LIVE_LOG)
     batch = _purge(run, ARCHIVE, client_id, limit)
     run.replace("log_upkeep", request_log.upkeep_summary(received, archived, batch))
 
 
 def store_facts_by_client(run: Run) -> None:
-    """Lay out orders, requests and bundles in folders by client and, if dated, by month.
+    """Take the waiting orders, requests and bundles into their folders by client and month.
 
-    From then on, jobs keep the layout, and those for one client read only its folders.
+    A job for one client then reads only its folders, while it has to read all waiting files.
     """
     for name in FACT_TABLES:
-        run.replace(name, run.tables[name], LAYOUTS[name])
+        _take_in(run, name)
 
 
 def erase_lapsed_customers(run: Run, before: datetime) -> None:
@@ -111,16 +112,18 @@ def erase_lapsed_customers(run: Run, before: datetime) -> None:
     run.append("erasure_record", erasure.erasure_record(lapsed, visitors, requests))
     erased = lapsed.withColumnRenamed("customer_id", "id")
     run.replace("shop_customers", not_matching(tables.shop_customers, erased, "id"))
-    run.revise(
+    edits.replace_partitions(
+        run,
         "sale_orders",
-        affected=lambda rows: matching(rows, lapsed, "customer_id"),
-        revised=lambda rows: erasure.anonymous_orders(rows, lapsed),
+        holding=lambda rows: matching(rows, lapsed, "customer_id"),
+        by=lambda rows: erasure.anonymous_orders(rows, lapsed),
     )
     for name in logs:
-        run.revise(
+        edits.replace_partitions(
+            run,
             name,
-            affected=lambda rows: erasure.flag_requests(rows, visitors).where("is_erased"),
-            revised=lambda rows: erasure.anonymous_requests(rows, visitors),
+            holding=lambda rows: erasure.flag_requests(rows, visitors).where("is_erased"),
+            by=lambda rows: erasure.anonymous_requests(rows, visitors),
         )
 
 
@@ -141,16 +144,18 @@ def clear_staging(run: Run) -> None:
         run.replace(staging, truncate(run.tables[staging]))
 
 
+def _take_in(run: Run, table: str) -> None:
+    if run.tables.stored(table).waiting():
+        run.append(table, run.claim_inputs(table))
+
+
 def _purge(run: Run, table: str, client_id: int | None, limit: int) -> DataFrame:
     newest = request_log.purge_batch(run.tables[table], limit, client_id)
     batch = run.replace("purged_batch", newest)
-    run.revise(
+    edits.replace_partitions(
+        run,
         table,
-        affected=lambda rows: request_log.purged_rows(rows, batch, client_id),
-        revised=lambda rows: request_log.after_purge(rows, batch),
+        holding=lambda rows: request_log.purged_rows(rows, batch, client_id),
+        by=lambda rows: request_log.after_purge(rows, batch),
     )
     return batch
-
-
-def _delete(run: Run, table: str, is_due: Column) -> None:
-    run.revise(table, lambda rows: rows.where(is_due), lambda rows: delete_where(rows, is_due))

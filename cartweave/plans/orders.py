@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from cartweave.functions.ownership import of_client
 from cartweave.operators import audits, ingestion
-from cartweave.operators.entities import ORDER, free_ids
-from cartweave.operators.relational.changes import delete_where, stack, update_rows
+from cartweave.operators.entities import ORDER, free_ids, of_same_clients
+from cartweave.operators.relational.changes import stack
 from cartweave.operators.relational.joins import not_matching, skew_join
-from cartweave.operators.relational.ordering import FreeIds, highest_id
-from cartweave.sources import uploads
+from cartweave.operators.relational.ordering import FreeIds
+from cartweave.sources import edits, uploads
+from cartweave.sources.footers import highest_key
+from cartweave.sources.layouts import with_folder_columns
 from cartweave.sources.schemas import ORDER_COLUMNS, SCHEMAS, STAGING_TABLES
 from cartweave.sources.scratch import materialize
 from cartweave.sources.warehouse import Run
@@ -37,7 +39,7 @@ def validate_staged_uploads(run: Run) -> None:
 def ingest_customers(run: Run, client_id: int | None = None) -> DataFrame:
     """Append a customer for each new staged email, and return them with their client."""
     staged, known = run.tables.staged_orders, run.tables.shop_customers
-    ids = FreeIds(after=highest_id(known.select("id")))
+    ids = FreeIds(after=highest_key(run.tables, "shop_customers"))
     customers = ingestion.new_customers(staged, known, ids, client_id)
     run.append("shop_customers", customers)
     return customers
@@ -48,16 +50,17 @@ def ingest_orders(run: Run, client_id: int | None = None) -> DataFrame:
     tables = run.tables
     ids = free_ids(tables, "sale_orders")
     orders = ingestion.new_orders(tables.staged_orders, tables.shop_customers, ids, client_id)
-    return run.append("sale_orders", orders)
+    run.append("sale_orders", orders)
+    return orders
 
 
 def ingest_order_items(run: Run, client_id: int | None = None) -> DataFrame:
-    """Append the staged lines to their loaded orders, and return them with their client."""
-    tables = run.tables
-    ids = free_ids(tables, "order_items")
-    lines = ingestion.new_order_items(tables.staged_items, tables.sale_orders, ids, client_id)
-    run.append("order_items", lines)
-    return lines
+    """Append the staged lines to their loaded orders, and return them with their client.
+
+    Only the orders of the clients that have staged lines are read.
+    """
+    orders = of_same_clients(run.tables.sale_orders, run.tables.staged_items, client_id)
+    return _append_lines(run, orders, client_id)
 
 
 def ingest_bulk_orders(run: Run, client_id: int | None = None) -> None:
@@ -65,22 +68,28 @@ def ingest_bulk_orders(run: Run, client_id: int | None = None) -> None:
 
     ``load_summary`` reports what was added for each client.
     """
+    staged_lines = run.tables.staged_items
+    earlier = of_same_clients(run.tables.sale_orders, staged_lines, client_id)
     customers = ingest_customers(run, client_id)
     orders = ingest_orders(run, client_id)
-    lines = ingest_order_items(run, client_id)
-    orphans = ingestion.orphan_lines(run.tables.staged_items, run.tables.sale_orders, client_id)
+    loaded = earlier.unionByName(orders)
+    lines = _append_lines(run, loaded, client_id)
+    orphans = ingestion.orphan_lines(staged_lines, loaded, client_id)
     run.replace("load_summary", ingestion.load_summary(customers, orders, lines, orphans))
     for staging in STAGING_TABLES:
-        run.replace(staging, delete_where(run.tables[staging], of_client(client_id)))
+        edits.delete(run, staging, of_client(client_id), few_stay=client_id is None)
 
 
 def merge_staged_orders(run: Run) -> None:
     """Upsert the uploads by shop order number, so that an order sent again is updated.
 
-    ``merged_orders`` records the ``action`` taken on each order, and its staged row if inserted.
+    Only the uploading clients' orders are read, and only the months with an updated order are
+    rewritten. ``merged_orders`` records the ``action`` taken on each order, and its staged row if
+    inserted.
     """
-    tables, loaded = run.tables, run.tables.sale_orders
+    tables = run.tables
     latest = materialize(ingestion.latest_uploads(tables.staged_orders))
+    loaded = of_same_clients(tables.sale_orders, latest)
     ids = free_ids(tables, "sale_orders")
     actions = {
         "updated": ingestion.changed_orders(latest, loaded),
@@ -89,25 +98,40 @@ def merge_staged_orders(run: Run) -> None:
     changes = run.replace("merged_orders", stack(actions, label="action"))
     is_update = F.col("action") == "updated"
     updates = changes.where(is_update).select(ORDER, *ORDER_COLUMNS)
-    run.replace("sale_orders", update_rows(loaded, updates, ORDER))
+    edits.update(run, "sale_orders", updates, ORDER)
     run.append("sale_orders", changes.where(~is_update))
+    if tables.stored("order_items").folders:
+        _move_lines(run, loaded, updates)
 
 
 def merge_duplicate_customers(run: Run) -> None:
     """Merge the customers of each email into the oldest, as recorded in ``merged_customers``."""
     customers = run.tables.shop_customers
     merged = run.replace("merged_customers", ingestion.duplicate_customers(customers))
-    orders = skew_join(run.tables.sale_orders, merged, "customer_id", "left")
-    owner = F.coalesce("survivor_id", "customer_id")
-    run.replace("sale_orders", orders.withColumn("customer_id", owner))
+    moved = skew_join(run.tables.sale_orders, merged, "customer_id").select(ORDER, "survivor_id")
+    edits.update(run, "sale_orders", materialize(moved.toDF(ORDER, "customer_id")), ORDER)
     duplicates = merged.withColumnRenamed("customer_id", "id")
     run.replace("shop_customers", not_matching(customers, duplicates, "id"))
 
 
 def remove_reloaded_orders(run: Run) -> None:
     """Delete the later copies of each order with their lines, as recorded in ``removed_orders``."""
-    tables = run.tables
-    copies = ingestion.reloaded_orders(tables.sale_orders, tables.order_items)
+    copies = ingestion.reloaded_orders(run.tables.sale_orders, run.tables.order_items)
     removed = run.replace("removed_orders", copies)
     for name in ("order_items", "sale_orders"):
-        run.replace(name, not_matching(tables[name], removed, ORDER))
+        edits.delete_keys(run, name, removed, ORDER)
+
+
+def _append_lines(run: Run, orders: DataFrame, client_id: int | None) -> DataFrame:
+    tables = run.tables
+    ids = free_ids(tables, "order_items")
+    lines = ingestion.new_order_items(tables.staged_items, orders, ids, client_id)
+    run.append("order_items", with_folder_columns(tables, "sale_orders", lines))
+    return lines
+
+
+def _move_lines(run: Run, before: DataFrame, after: DataFrame) -> None:
+    """Lines are stored under their order's month, so they follow an order that changes it."""
+    placed = (with_folder_columns(run.tables, "sale_orders", rows) for rows in (before, after))
+    old, new = (rows.select(ORDER, "client", "month") for rows in placed)
+    edits.update(run, "order_items", materialize(new.subtract(old)), ORDER)

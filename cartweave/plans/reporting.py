@@ -16,11 +16,11 @@ from cartweave.operators import (
     recommendation_reports,
     recommendations,
     sketches,
+    substitutes,
 )
 from cartweave.operators.entities import given_config, in_scope
-from cartweave.operators.relational.changes import delete_where
-from cartweave.operators.relational.joins import not_matching
 from cartweave.settings import CrossSell, Experiment, Scope
+from cartweave.sources import edits
 from cartweave.sources.warehouse import Run
 
 
@@ -67,6 +67,12 @@ def publish_new_products(
     _publish(run, scope, "new_unbundled_products", report)
 
 
+def publish_member_substitutes(run: Run, scope: Scope = Scope()) -> None:
+    """Write ``member_substitutes``, a replacement for each bundle member that cannot be sold."""
+    proposals = substitutes.member_substitutes(in_scope(run.tables, scope))
+    _publish(run, scope, "member_substitutes", proposals)
+
+
 def publish_treatment_report(run: Run, experiment: Experiment, scope: Scope = Scope()) -> None:
     """Write ``daily_treatment_report``, the sales credited to the visitors who see bundles."""
     report = attribution_reports.daily_treatment_report(in_scope(run.tables, scope), experiment)
@@ -130,8 +136,8 @@ def _publish(run: Run, scope: Scope, name: str, rows: DataFrame) -> DataFrame:
     if name not in run.tables or (scope.client_id is None and scope.config_id is None):
         return run.replace(name, rows)
     if scope.config_id is None:
-        others = not_matching(run.tables[name], in_scope(run.tables, scope).configs, "config_id")
+        edits.delete_keys(run, name, in_scope(run.tables, scope).configs, "config_id")
     else:
-        others = delete_where(run.tables[name], of_config(scope.config_id))
-    run.replace(name, others)
-    return run.append(name, rows)
+        edits.delete(run, name, of_config(scope.config_id))
+    run.append(name, rows)
+    return run.last_written(name).select(rows.columns)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartweave.operators import audits, bundle_generation, bundle_upkeep, itemsets
+from cartweave.operators import audits, bundle_generation, bundle_upkeep, itemsets, substitutes
 from cartweave.operators.entities import PRODUCT, free_ids
 from cartweave.operators.relational.changes import update_rows
 from cartweave.operators.relational.joins import flag_matches
@@ -138,6 +138,11 @@ def retire_unsellable_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     return rehearse(spark, data_dir, jobs.retire_unsellable_bundles, run_time=AS_OF).retired_bundles
 
 
+def substitute_bundle_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each member of an active bundle that cannot be sold, the nearest product that can."""
+    return substitutes.member_substitutes(Tables.from_folder(spark, data_dir))
+
+
 def subsumed_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active bundles that lie wholly inside a larger one."""
     tables = Tables.from_folder(spark, data_dir)

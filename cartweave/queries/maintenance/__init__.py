@@ -8,8 +8,7 @@ from cartweave.operators.relational.changes import stack
 from cartweave.operators.request_log import log_profile
 from cartweave.plans import maintenance as jobs
 from cartweave.queries.season import EXPERIMENT
-from cartweave.sources.layouts import LAYOUTS
-from cartweave.sources.schemas import primary_key
+from cartweave.sources.schemas import FACT_TABLES, LAYOUTS, primary_key
 from cartweave.sources.tables import Tables
 from cartweave.sources.warehouse import rehearse
 
@@ -48,11 +47,11 @@ def store_facts_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def placed(name: str) -> DataFrame:
         key = "bundle_id" if name == "bundle_orders" else primary_key(name)
-        return after.read_parts(name).select(*LAYOUTS[name], F.col(key).alias("id"))
+        return after.stored(name).written.select(*LAYOUTS[name], F.col(key).alias("id"))
 
-    facts = stack({name: placed(name) for name in jobs.FACT_TABLES}, "table_name")
-    client, month = F.col("client").cast("long"), F.col("month").cast("date")
-    return facts.groupBy("table_name", client.alias("client_id"), month.alias("month_start")).agg(
+    facts = stack({name: placed(name) for name in FACT_TABLES}, "table_name")
+    client, month = F.col("client").alias("client_id"), F.col("month").alias("month_start")
+    return facts.groupBy("table_name", client, month).agg(
         F.count("*").alias("row_count"), F.min("id").alias("min_id"), F.max("id").alias("max_id")
     )
 

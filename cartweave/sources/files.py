@@ -1,13 +1,38 @@
 """Small file operations on any file system that the Spark session can reach."""
 
-import re
+from collections.abc import Sequence
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-# Markers, checksums and files that are still being written.
-_HIDDEN = re.compile(r"/(\.[^/]*|_[^/=]*|[^/]*\._COPYING_)$")
+from cartweave.session import overriding
+
+# By default, Spark starts a task for every path that it lists.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+def scan(spark: SparkSession, paths: Sequence[str], kind: str = "parquet", **options) -> DataFrame:
+    """Read what lies under some paths now. Spark lists many folders in parallel."""
+    with overriding(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        return spark.read.load(list(paths), kind, **options)
+
+
+def origin() -> list[Column]:
+    """The ``file`` that a row was read from, and the millisecond in which it was ``modified``."""
+    modified = F.unix_millis("_metadata.file_modification_time")
+    return [F.col("_metadata.file_path").alias("file"), modified.alias("modified")]
+
+
+def listing(spark: SparkSession, paths: Sequence[str], **options) -> DataFrame:
+    """The :func:`origin` of each data file under some paths. No file is opened."""
+    return scan(spark, paths, "binaryFile", **options).select(origin())
+
+
+def stored_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of some rows, which for a stored table comes from its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -23,27 +48,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in entries]
 
 
-def list_data(spark: SparkSession, path: str) -> dict[str, int]:
-    """The files at or under a path that Spark would read, with their modification times."""
-    file_system, location = resolve(spark, path)
-    found, unlisted = {}, [location] if file_system.exists(location) else []
-    while unlisted:
-        for status in file_system.listStatus(unlisted.pop()):
-            entry = status.getPath()
-            if _HIDDEN.search(name := entry.toString()):
-                continue
-            if status.isDirectory():
-                unlisted.append(entry)
-            else:
-                found[name] = status.getModificationTime()
-    return found
-
-
-def data_folders(spark: SparkSession, path: str) -> list[str]:
-    """The folders at or under a path that hold data files."""
-    return sorted({file.rpartition("/")[0] for file in list_data(spark, path)})
-
-
 def absolute(spark: SparkSession, path: str) -> str:
     """The path with its scheme and from the root, so that it is valid in any process."""
     file_system, location = resolve(spark, path)
@@ -60,13 +64,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> bool:
-    """Create a small text file that appears whole or not at all. False if the path is taken."""
+def create(spark: SparkSession, path: str, content: bytes) -> bool:
+    """Create a small file that appears whole or not at all. False if the path is taken."""
     file_system, location = resolve(spark, path)
-    draft = location.suffix(f".{uuid4().hex}.draft")
+    draft = resolve(spark, f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}")[1]
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if not file_system.exists(location) and file_system.rename(draft, location):

@@ -1,4 +1,4 @@
-"""Facts in folders by client and month, so that a job for one shop reads only that shop's files."""
+"""Rows in folders by client and month, so that a job for one shop reads only that shop's files."""
 
 from datetime import datetime
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartweave.functions.times import within
 from cartweave.operators.relational.joins import matching, skew_join
-from cartweave.sources.schemas import primary_key
+from cartweave.sources.schemas import FOLDER_TYPES, LAYOUTS, primary_key
 from cartweave.sources.tables import Tables
 
 # The column that dates the rows of a table which has a client of its own.
@@ -16,46 +16,43 @@ _TIMES = {
     "bundle_requests": "search_date",
     "archived_requests": "search_date",
 }
-# Every other row is stored with its parent. Without one, its client and month are null.
+# These rows are stored with their parent. Without one, their client and month are null.
 _PARENTS = {
     "order_items": "sale_orders",
     "bundles": "configs",
     "bundle_items": "bundles",
     "bundle_orders": "bundles",
 }
-_BY_MONTH = ["client", "month"]
-
-LAYOUTS = {
-    **dict.fromkeys([*_TIMES, "order_items"], _BY_MONTH),
-    **dict.fromkeys(["bundles", "bundle_items", "bundle_orders"], ["client"]),
-}
 
 
 def with_folder_columns(tables: Tables, name: str, rows: DataFrame) -> DataFrame:
-    """Rows of a fact table with their ``client`` and, if they are dated, their ``month``."""
+    """Rows of a table with the columns of its layout. Children that have them keep theirs."""
+    layout = LAYOUTS.get(name, ["client"])
     if name not in _PARENTS:
         month = {"month": F.trunc(F.to_date(_TIMES[name]), "month")} if name in _TIMES else {}
-        return rows.withColumns({"client": F.col("client_id"), **month})
-    parent = _PARENTS[name]
+        return rows.withColumns({layout[0]: F.col(f"{layout[0]}_id"), **month})
+    if set(layout) <= set(rows.columns):
+        return rows
+    if (parent := _PARENTS[name]) not in tables:
+        return rows.withColumns({n: F.lit(None).cast(FOLDER_TYPES[n]) for n in layout})
     placed = with_folder_columns(tables, parent, tables[parent])
     key = primary_key(parent)
-    return skew_join(rows, placed.select(key, *LAYOUTS[name]), key, "left")
+    return skew_join(rows, placed.select(key, *layout), key, "left")
 
 
 def in_client_folders(tables: Tables, client_id: int) -> Tables:
-    """Skip the other clients' folders in all tables that are laid out. Unplaced rows stay."""
+    """Skip the other clients' folders of orders, requests and bundles. Unplaced rows stay."""
     own = F.isnull("client") | (F.col("client") == client_id)
-    return tables.filtering(**{name: own for name in LAYOUTS if tables.partition_columns(name)})
+    return tables.filtering(**dict.fromkeys(_written_facts(tables), own))
 
 
 def client_facts(tables: Tables, client_id: int, start: datetime, end: datetime) -> Tables:
     """A client's bundles, and its orders and requests from ``start`` up to ``end``.
 
-    The tables keep their schemas. Where they are laid out, no other client's or month's files are
-    opened.
+    The tables keep their schemas, and no other client's or month's written files are opened.
     """
     months = F.isnull("month") | F.col("month").between(start.date().replace(day=1), end.date())
-    dated = [name for name in LAYOUTS if "month" in tables.partition_columns(name)]
+    dated = [name for name in _written_facts(tables) if "month" in LAYOUTS[name]]
     tables = in_client_folders(tables, client_id).filtering(**dict.fromkeys(dated, months))
     own = F.col("client_id") == client_id
     facts = {"configs": tables.configs.where(own)}
@@ -65,3 +62,7 @@ def client_facts(tables: Tables, client_id: int, start: datetime, end: datetime)
         children = matching(tables[name], facts[parent], primary_key(parent))
         facts[name] = children.select(tables[name].columns)
     return Tables(tables.spark, facts)
+
+
+def _written_facts(tables: Tables) -> list[str]:
+    return [name for name in (*_TIMES, *_PARENTS) if tables.stored(name).folders]

@@ -1,5 +1,6 @@
 """The declared schemas of the base tables. No table is ever read by inference."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     DataType,
+    DateType,
     DecimalType,
     IntegerType,
     LongType,
@@ -59,6 +61,14 @@ LINE_COLUMNS = list(_LINE_FIELDS)
 SHOP_ORDER = ["client_id", "client_order_id"]
 SHOP_PRODUCT = ["client_id", "product_id"]
 STAGING_TABLES = ("staged_orders", "staged_items")
+FACT_TABLES = (
+    "sale_orders",
+    "order_items",
+    "bundle_requests",
+    "bundles",
+    "bundle_items",
+    "bundle_orders",
+)
 
 
 def _table(**fields: DataType) -> StructType:
@@ -129,6 +139,28 @@ SCHEMAS = {
     "bundle_orders": _table(client_order_id=_TEXT, bundle_id=_LONG, discount_amount=_MONEY),
 }
 
+# The columns that name the folders of a written table. The other tables are not partitioned.
+FOLDER_TYPES = {"client": _LONG, "config": _LONG, "month": DateType()}
+LAYOUTS = {
+    "sale_orders": ["client", "month"],
+    "order_items": ["client", "month"],
+    "bundle_requests": ["client", "month"],
+    "archived_requests": ["client", "month"],
+    "bundles": ["client"],
+    "bundle_items": ["client"],
+    "bundle_orders": ["client"],
+    "products": ["client"],
+    "staged_orders": ["client"],
+    "staged_items": ["client"],
+    "itemsets": ["config"],
+    "top_recommendations": ["config"],
+}
+
+
+def with_layout(schema: StructType, layout: Sequence[str]) -> StructType:
+    """A table's columns, followed by those that name its folders."""
+    return StructType([*schema, *(StructField(name, FOLDER_TYPES[name]) for name in layout)])
+
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The rows in a table's columns and types. Missing columns are null, extra ones dropped."""

@@ -3,45 +3,33 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Collection
 from dataclasses import dataclass, field, replace
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartweave.session import overriding
 from cartweave.sources import files
-from cartweave.sources.manifests import Manifest, StoredTable, latest_manifest
-from cartweave.sources.schemas import SCHEMAS
+from cartweave.sources.history import History, Write
+from cartweave.sources.intake import Delivery, ledger_of, waiting_delivery
+from cartweave.sources.schemas import LAYOUTS, SCHEMAS
+from cartweave.sources.stored import StoredTable
 
-# The written folder or the input file that holds a row.
-PART = "_part"
-# The folder of a warehouse in which each stream keeps its ``rows`` and their ``schema.json``.
+# The folder of a warehouse in which each stream keeps its rows and their ``schema.json``.
 STREAMS = "streams"
 
-# By default, Spark starts a task for every path that it lists.
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
-
-def stored_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of the size of some rows, which for a stored table comes from its files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
 
 @dataclass(frozen=True)
 class Tables:
     """A fixed set of tables, reached as ``tables.bundles`` or ``tables["bundles"]``.
 
-    A source is a DataFrame, a path, or a table of a warehouse. That holds the rows of its written
-    folders and of its files under ``inputs`` that no run has consumed.
+    A source is a DataFrame, a path, or a table of a warehouse.
     """
 
     spark: SparkSession
     sources: dict[str, DataFrame | str | StoredTable]
-    inputs: str | None = None
     filters: dict[str, Column] = field(default_factory=dict)
-    _listings: dict[str, dict[str, int]] = field(default_factory=dict)
     _opened: dict[str, DataFrame] = field(default_factory=dict, init=False)
 
     @classmethod
@@ -50,73 +38,50 @@ class Tables:
         folder = files.absolute(spark, folder)
         if not files.exists(spark, folder):
             raise FileNotFoundError(f"there is no folder {folder}")
-        manifest = latest_manifest(spark, folder)
-        if manifest.runs or files.exists(spark, f"{folder}/{STREAMS}"):
-            return cls.from_manifest(spark, folder, manifest)
-        return cls(spark, {name: f"{folder}/{name}.parquet" for name in _present(spark, folder)})
+        history = History(spark, folder)
+        if history.version or files.exists(spark, f"{folder}/{STREAMS}"):
+            return cls.published(history, history.inputs)
+        return cls(spark, _base_tables(spark, folder))
 
     @classmethod
-    def from_manifest(cls, spark: SparkSession, root: str, manifest: Manifest) -> Tables:
-        """The tables of the warehouse under ``root``, those of its streams included."""
-        given = _present(spark, manifest.inputs) if manifest.inputs else []
-        tables = {name: StoredTable(SCHEMAS[name].jsonValue()) for name in given} | manifest.tables
-        for name in files.list_names(spark, f"{root}/{STREAMS}"):
-            folder = f"{root}/{STREAMS}/{name}"
-            if files.exists(spark, f"{folder}/schema.json"):
-                schema = json.loads(files.read_text(spark, f"{folder}/schema.json"))
-                tables[name] = StoredTable(schema, [f"{folder}/rows"])
-        return cls(spark, tables, manifest.inputs)
+    def published(cls, history: History, inputs: str | None) -> Tables:
+        """What the runs and streams of a warehouse wrote, and what waits under ``inputs``."""
+        spark, tables = history.spark, cls(history.spark, {})
+        for write in history.current_writes():
+            tables = tables.after(write)
+        sources = dict(tables.sources)
+        for name, inbox in _base_tables(spark, inputs).items():
+            waiting = cache(partial(tables._waiting, name, inbox))
+            sources[name] = replace(tables.stored(name), inbox=inbox, waiting=waiting)
+        for name in files.list_names(spark, f"{history.root}/{STREAMS}"):
+            if table := stream_table(spark, f"{history.root}/{STREAMS}/{name}"):
+                sources[name] = table
+        return cls(spark, sources)
+
+    def after(self, write: Write) -> Tables:
+        """The same tables, one of them with a newly written folder."""
+        return self.replacing(**{write.table: self.stored(write.table).after(write)})
 
     def replacing(self, **sources: DataFrame | StoredTable) -> Tables:
         """The same tables, with some of them swapped or added."""
         return replace(self, sources=self.sources | sources)
 
     def filtering(self, **filters: Column) -> Tables:
-        """The same tables, narrowed further. A condition may use a table's partition columns."""
+        """The same tables, narrowed further. In a written table, the layout's columns may be used."""
         both = {name: self.filters.get(name, F.lit(True)) & new for name, new in filters.items()}
         return replace(self, filters=self.filters | both)
 
-    def partition_columns(self, name: str) -> list[str]:
-        """The columns that name the folders of a table."""
-        source = self.sources.get(name)
-        return list(source.partition_by) if isinstance(source, StoredTable) else []
-
-    def waiting_files(self, name: str) -> dict[str, int]:
-        """A stored table's unconsumed input files, as they were listed when it was first used."""
-        if name not in self._listings:
-            inbox = self.inputs and name in SCHEMAS and self._inbox(name)
-            self._listings[name] = files.list_data(self.spark, inbox) if inbox else {}
-        consumed = self.sources[name].consumed
-        for path, modified in self._listings[name].items():
-            if consumed.get(path, modified) != modified:
-                raise ValueError(f"{path} changed after it was taken in; deliver under a new name")
-        return {path: time for path, time in self._listings[name].items() if path not in consumed}
-
-    def read_parts(
-        self, name: str, only: Collection[str] | None = None, located: bool = False
-    ) -> DataFrame:
-        """Some or all parts of a stored table, with its partition columns and maybe ``PART``."""
-        table, inbox = self.sources[name], self._inbox(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        folders, waiting = table.folders, list(self.waiting_files(name))
-        if only is not None:
-            folders, waiting = (sorted(set(paths) & set(only)) for paths in (folders, waiting))
-
-        def scan(paths: list[str], base: str | None, part: Column) -> DataFrame:
-            reader = self.spark.read.schema(StructType.fromJson(table.schema))
-            with overriding(self.spark, {_LISTING_TASKS: str(cores)}):
-                rows = (reader.option("basePath", base) if base else reader).parquet(*paths)
-            missing = {key: F.lit(None) for key in table.partition_by if key not in rows.columns}
-            return rows.withColumns(missing | ({PART: part} if located else {}))
-
-        file = F.col("_metadata.file_path")
-        if waiting or not folders:
-            landed = scan(waiting, None if waiting in ([], [inbox]) else inbox, file)
-            if not folders:
-                return landed
-        base = folders[0].rsplit("/", len(table.partition_by) + 1)[0]
-        written = scan(folders, base, F.regexp_replace(file, "/[^/]*$", ""))
-        return written.unionByName(landed, allowMissingColumns=True) if waiting else written
+    def stored(self, name: str) -> StoredTable:
+        """A table as the warehouse holds it. Any other has no folders and nothing waiting."""
+        if isinstance(source := self.sources.get(name), StoredTable):
+            return source
+        return StoredTable(self.spark, SCHEMAS.get(name), LAYOUTS.get(name, ()))
+
+    def paths(self, name: str) -> list[str]:
+        """Where a table's files lie, those with rows that it no longer has included."""
+        if isinstance(source := self.sources[name], str):
+            return [source]
+        return [path for path in (*self.stored(name).folders, self.stored(name).inbox) if path]
 
     def __contains__(self, name: str) -> bool:
         return name in self.sources
@@ -136,17 +101,30 @@ class Tables:
         if isinstance(source, str):
             rows = self.spark.read.schema(SCHEMAS[name]).parquet(source)
         elif isinstance(source, StoredTable):
-            rows = self.read_parts(name)
+            rows = source.rows
         if name in self.filters:
             rows = rows.where(self.filters[name])
-        if isinstance(source, StoredTable):
-            rows = rows.select([column["name"] for column in source.schema["fields"]])
-        return rows
+        return rows.drop(*source.layout) if isinstance(source, StoredTable) else rows
+
+    def _waiting(self, name: str, inbox: str) -> Delivery | None:
+        ledger = self[ledger_of(name)] if ledger_of(name) in self else None
+        return waiting_delivery(self.spark, inbox, SCHEMAS[name], ledger)
+
+
+def stream_table(spark: SparkSession, folder: str) -> StoredTable | None:
+    """The table in a stream's folder, once the stream has declared it."""
+    if not files.exists(spark, f"{folder}/schema.json"):
+        return None
+    schema = StructType.fromJson(json.loads(files.read_text(spark, f"{folder}/schema.json")))
+    return StoredTable(spark, schema, whole=[stream_rows(spark, folder)])
+
 
-    def _inbox(self, name: str) -> str:
-        return f"{self.inputs}/{name}.parquet"
+def stream_rows(spark: SparkSession, folder: str) -> str:
+    """Where a stream adds its rows: ``rows``, or the ``rows-<batch>`` of its last compaction."""
+    names = (name for name in files.list_names(spark, folder) if name.startswith("rows"))
+    return f"{folder}/{max(names, default='rows')}"
 
 
-def _present(spark: SparkSession, folder: str) -> list[str]:
-    entries = set(files.list_names(spark, folder))
-    return [name for name in SCHEMAS if f"{name}.parquet" in entries]
+def _base_tables(spark: SparkSession, folder: str | None) -> dict[str, str]:
+    entries = set(files.list_names(spark, folder) if folder else ())
+    return {name: f"{folder}/{name}.parquet" for name in SCHEMAS if f"{name}.parquet" in entries}

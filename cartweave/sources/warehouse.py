@@ -1,11 +1,10 @@
 """Publishing the tables that a job writes, all together and exactly once.
 
 Parquet has no transactions, and the jobs change several tables that refer to each other. So a run
-writes only new folders, and then publishes one small manifest that lists the folders of every
-table. A run that stops early has changed nothing that readers can see, and a run that was
-published is not repeated. Nothing is ever overwritten or deleted.
+writes only new folders, and then commits once. A run that stops early has changed nothing that
+readers can see, and a run that was published is not repeated. Nothing is overwritten or deleted.
 
-An input file is part of its table from the moment it lands until a run rewrites its rows.
+An input file is part of its table from the moment it lands until a run takes it in.
 """
 
 from __future__ import annotations
@@ -13,22 +12,23 @@ from __future__ import annotations
 import inspect
 import json
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable
 from dataclasses import is_dataclass, replace
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartweave.session import overriding
 from cartweave.sources import files
-from cartweave.sources.layouts import LAYOUTS, with_folder_columns
-from cartweave.sources.manifests import Manifest, StoredTable, add_manifest, latest_manifest
-from cartweave.sources.schemas import SCHEMAS, conform
+from cartweave.sources.history import APPEND, KEEP, REPLACE, History, Write
+from cartweave.sources.intake import ledger_of
+from cartweave.sources.layouts import with_folder_columns
+from cartweave.sources.schemas import LAYOUTS, SCHEMAS, conform, with_layout
 from cartweave.sources.scratch import scratch_path, temporary_copies
-from cartweave.sources.tables import PART, Tables
-
-Transform = Callable[[DataFrame], DataFrame]
+from cartweave.sources.stored import places_under
+from cartweave.sources.tables import Tables
 
 # Creating a file takes long however small it is, so many small folders are worth several tasks.
 _ALL_CORES_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
@@ -42,67 +42,61 @@ class Run:
     ``version`` is higher than that of every run whose writes this one can see.
     """
 
-    def __init__(self, spark: SparkSession, root: str, start: Manifest):
-        self.tables = Tables.from_manifest(spark, root, start)
-        self.version = len(start.runs) + 1
-        self.written: dict[str, StoredTable] = {}
+    def __init__(self, root: str, tables: Tables, version: int):
+        self.tables, self.version = tables, version
+        self.writes: list[Write] = []
         self._root = root
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write the next state of a table, in its layout or the given one, and return it."""
-        if name in self.tables:
-            folders = self.tables.sources[name].folders
-            self._remove(name, {*folders, *self.tables.waiting_files(name)})
-        return self.append(name, rows, partition_by)
-
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add rows to a table without rewriting it, and return the added rows as written.
-
-        ``partition_by`` lays out a table that has no folders yet. Any other keeps its layout.
-        """
-        rows = conform(rows, SCHEMAS[name]) if name in SCHEMAS else rows
-        table = self.tables.sources.get(name, StoredTable({}))
-        if not table.folders:
-            layout = list(partition_by or table.partition_by)
-            table = replace(table, schema=rows.schema.toNullable().jsonValue(), partition_by=layout)
-        added = self._write(name, rows, table.partition_by)
-        self._set(name, replace(table, folders=[*table.folders, *added]))
-        return self.tables.read_parts(name, added).select(rows.columns)
-
-    def revise(self, name: str, affected: Transform, revised: Transform) -> None:
-        """Rewrite only the folders and input files that hold ``affected`` rows."""
-        found = affected(self.tables.read_parts(name, located=True)).select(PART).distinct()
-        if parts := {files.absolute(self.tables.spark, unquote(row[0])) for row in found.collect()}:
-            self.rewrite(name, parts, revised)
-
-    def rewrite(self, name: str, parts: Collection[str], revised: Transform) -> DataFrame:
-        """Replace some folders or input files by their ``revised`` rows, and return those."""
-        contents = self.tables.read_parts(name, parts).select(self.tables[name].columns)
-        self._remove(name, parts)
-        return self.append(name, revised(contents).select(contents.columns))
-
-    def _write(self, name: str, rows: DataFrame, layout: Sequence[str]) -> list[str]:
-        path = f"{self._root}/data/{name}/write={uuid4()}"
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table without reading or rewriting any that it has."""
+        self._write(name, APPEND, rows)
+
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write the whole next state of a table, and return it."""
+        self._write(name, REPLACE, rows)
+        if self.tables.stored(name).waiting():
+            self.claim_inputs(name)
+        return self.tables[name]
+
+    def drop_partitions(self, name: str, partitions: DataFrame) -> None:
+        """Let a table lose the rows that have been written to each ``partition`` so far."""
+        table = self.tables.stored(name)
+        is_dropped = F.regexp_replace("place", "^[^/]*/", "") == F.col("partition")
+        kept = table.places().join(partitions, is_dropped, "left_anti")
+        kept.write.parquet(self._new_folder(name, KEEP, table.schema))
+
+    def claim_inputs(self, name: str) -> DataFrame:
+        """Enter a table's waiting files in its ledger. Their rows are the caller's to write."""
+        table = self.tables.stored(name)
+        if not (delivery := table.waiting()):
+            return conform(self.tables.spark.range(0), table.schema)
+        self.append(ledger_of(name), delivery.files)
+        self.tables = self.tables.replacing(**{name: replace(table, waiting=lambda: None)})
+        return delivery.rows
+
+    def last_written(self, name: str) -> DataFrame:
+        """The rows that this run last wrote to a table, with the columns of its layout."""
+        *_, write = (write for write in self.writes if write.table == name)
+        return Tables(self.tables.spark, {}).after(write).stored(name).written
+
+    def _write(self, name: str, mode: str, rows: DataFrame) -> None:
+        layout = LAYOUTS.get(name, ())
+        schema = SCHEMAS[name] if name in SCHEMAS else rows.drop(*layout).schema.toNullable()
         if not layout:
-            rows.write.parquet(path)
-            return [path]
-        placed = with_folder_columns(self.tables, name, rows) if name in LAYOUTS else rows
+            typed = conform(rows, schema) if name in SCHEMAS else rows
+            typed.write.parquet(self._new_folder(name, mode, schema))
+            return
+        placed = conform(with_folder_columns(self.tables, name, rows), with_layout(schema, layout))
         # Rebalancing gives a small folder one file, and still shares a large one among tasks.
         with overriding(self.tables.spark, _ALL_CORES_WRITE):
-            placed.hint("rebalance", *layout).write.partitionBy(*layout).parquet(path)
-        return files.data_folders(self.tables.spark, path)
-
-    def _remove(self, name: str, parts: Collection[str]) -> None:
-        table, waiting = self.tables.sources[name], self.tables.waiting_files(name)
-        if unknown := set(parts) - {*table.folders, *waiting}:
-            raise ValueError(f"{min(unknown)} is not a part of {name}")
-        folders = [folder for folder in table.folders if folder not in parts]
-        consumed = {**table.consumed, **{path: waiting[path] for path in parts if path in waiting}}
-        self._set(name, replace(table, folders=folders, consumed=consumed))
+            writer = placed.hint("rebalance", *layout).write.partitionBy(*layout)
+            writer.parquet(self._new_folder(name, mode, schema))
 
-    def _set(self, name: str, table: StoredTable) -> None:
-        self.written[name] = table
-        self.tables = self.tables.replacing(**{name: table})
+    def _new_folder(self, name: str, mode: str, schema: StructType) -> str:
+        write = Write(name, mode, f"{self._root}/data/{name}/write={uuid4()}", schema.json())
+        self.writes.append(write)
+        self.tables = self.tables.after(write)
+        return write.folder
 
 
 class Warehouse:
@@ -126,19 +120,23 @@ class Warehouse:
         Given another warehouse as its inputs, it starts from the tables of that one.
         """
         root = scratch_path(spark, "warehouse")
-        if inputs and (other := latest_manifest(spark, inputs)).runs:
-            add_manifest(spark, root, other)
+        if inputs and (other := History(spark, inputs)).version:
+            other.runs.write.parquet(f"{root}/runs")
             return cls(spark, root)
         return cls(spark, root, inputs)
 
     def tables(self) -> Tables:
         """The tables as last published."""
-        return Tables.from_manifest(self.spark, self.root, self._latest())
+        return self._tables(History(self.spark, self.root))
 
-    def unused_folders(self) -> list[str]:
-        """The folders of replaced tables and failed runs, which can go once no job is running."""
-        in_use = {folder for table in self._latest().tables.values() for folder in table.folders}
-        return sorted(set(files.data_folders(self.spark, f"{self.root}/data")) - in_use)
+    def unused_folders(self) -> DataFrame:
+        """Each ``folder`` of replaced rows or of a failed run. It can go once no job is running."""
+        unused = places_under(self.spark, [f"{self.root}/data"])
+        for table in self.tables().sources.values():
+            unused = unused.join(table.places(), "place", "left_anti")
+            if table.kept:
+                unused = unused.where(~F.lit(table.kept).endswith(F.col("place")))
+        return unused.select("folder")
 
     def execute(self, job: Callable[..., object], run_id: str, **parameters) -> Tables:
         """Call ``job(run, **parameters)`` unless it has succeeded under this run id before.
@@ -147,26 +145,24 @@ class Warehouse:
         with other parameters is an error, since skipping that run would silently lose work.
         """
         name, request = f"{job.__name__} {run_id}", _describe_call(job, parameters)
-        start = self._latest()
-        if name in start.runs:
-            if start.runs[name] != request:
-                raise ValueError(f"{name} was run with {start.runs[name]}")
+        history = History(self.spark, self.root)
+        run = Run(self.root, self._tables(history), history.version + 1)
+        if (earlier := history.parameters_of(name)) == request:
             _log.info("%s is published already", name)
-            return self.tables()
-        run = Run(self.spark, self.root, start)
+            return run.tables
+        if earlier:
+            raise ValueError(f"{name} was run with {earlier}")
         with temporary_copies(self.spark):
             job(run, **parameters)
-        end = Manifest(start.inputs, start.tables | run.written, start.runs | {name: request})
-        if not add_manifest(self.spark, self.root, end):
+        if not history.add(name, request, history.inputs or self._inputs, run.writes):
             raise RuntimeError(f"another run was published while {name} ran; submit it again")
-        _log.info("%s published %s", name, ", ".join(run.written))
-        return self.tables()
-
-    def _latest(self) -> Manifest:
-        stored = latest_manifest(self.spark, self.root)
-        if stored.inputs and self._inputs not in (None, stored.inputs):
-            raise ValueError(f"this warehouse takes its inputs from {stored.inputs}")
-        return replace(stored, inputs=stored.inputs or self._inputs)
+        _log.info("%s published %s", name, ", ".join(sorted({w.table for w in run.writes})))
+        return run.tables
+
+    def _tables(self, history: History) -> Tables:
+        if history.inputs and self._inputs not in (None, history.inputs):
+            raise ValueError(f"this warehouse takes its inputs from {history.inputs}")
+        return Tables.published(history, history.inputs or self._inputs)
 
 
 def rehearse(spark: SparkSession, inputs: str, job: Callable[..., object], **parameters) -> Tables:

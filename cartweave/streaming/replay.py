@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cartweave.session import PARTITIONS_SETTING, overriding
+from cartweave.sources.files import stored_bytes
 from cartweave.sources.scratch import scratch_path
-from cartweave.sources.tables import Tables, stored_bytes
+from cartweave.sources.tables import Tables
 from cartweave.sources.warehouse import Warehouse
 from cartweave.streaming.sinks import await_all
 from cartweave.streaming.sources import read_landing_folder

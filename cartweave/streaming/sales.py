@@ -1,31 +1,30 @@
 """Live links from bundle offers to orders, and live sales per bundle."""
 
-from collections.abc import Iterable, Iterator
 from datetime import timedelta
-from decimal import Decimal
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from cartweave.functions.money import TOTAL
+from cartweave.functions.money import or_zero, total_or_zero
 from cartweave.functions.shoppers import bundles_shown
 from cartweave.functions.times import duration, seconds_between, time_slot
 from cartweave.operators.entities import ORDER, VISITOR, visitor_orders, visitor_requests
-from cartweave.operators.relational.joins import flag_matches
+from cartweave.operators.relational.joins import flag_matches, in_partitions, matching
+from cartweave.sources.scratch import materialize
 from cartweave.sources.warehouse import Warehouse
 from cartweave.streaming.sinks import ChangeLog, start_appending, start_upserting
 from cartweave.streaming.sources import with_event_time, without_repeats
 
 OFFER_MATCHES = "live_offer_matches"
 BUNDLE_TOTALS = ChangeLog("live_bundle_totals", ["bundle_id"])
+REVISED_SALES = ChangeLog("live_revised_sales", ["bundle_id", "client_order_id"], ["bundle_range"])
 # A visitor's offers of one lookback are spread over this many time slots, and keys in each.
 SLOTS, SALTS = 4, 2
 
-_SALE = ["bundle_id", "config_id", "client_order_id"]
-_UNIT = Decimal("0.0001")
+_BUNDLE = ["bundle_id", "config_id"]
+# A folder of revised sales has 2 to the power of this many consecutive bundle ids.
+_RANGE_BITS = 12
 
 
 def start_offer_attribution(
@@ -96,46 +95,61 @@ def start_bundle_sales(
 
     Repeated messages make one sale, at their highest discount. Messages without an order number or
     for a bundle that the warehouse lacks at the start go to ``rejected_checkouts``.
+
+    Spark's state counts and sums the distinct messages of each bundle and of each sale. Only a sale
+    that was sent with several discounts makes these differ from the totals. Such sales are kept in
+    ``live_revised_sales``, and a batch reads nothing stored but those of the bundles it touches.
     """
-    bundles = warehouse.tables().bundles.select("bundle_id", "config_id")
+    bundles = warehouse.tables().bundles.select(_BUNDLE)
     numbered = bundle_orders.dropna(subset="client_order_id")
     messages = without_repeats(numbered.withColumn("task", F.spark_partition_id()), "task")
-    totals = (
-        _sale_changes(messages.join(bundles, "bundle_id"))
-        .groupBy("bundle_id", "config_id")
+    sale = [*_BUNDLE, "client_order_id"]
+    tallies = (
+        messages.join(bundles, "bundle_id")
+        .groupingSets([sale, _BUNDLE], *sale)
         .agg(
-            F.sum("sales").alias("sale_count"),
-            (F.sum("units") * _UNIT).cast(TOTAL).alias("discount_total"),
+            F.count("*").alias("sale_count"),
+            total_or_zero("discount_amount").alias("discount_total"),
+            or_zero(F.max("discount_amount")).alias("highest"),
         )
+        .withColumn("bundle_range", F.shiftright("bundle_id", _RANGE_BITS))
     )
+
+    def touched_totals(batch: DataFrame, batch_id: int) -> DataFrame:
+        updated = materialize(batch)
+        REVISED_SALES.publish(warehouse, batch_id, lambda: _corrections(updated))
+        return _corrected(updated, REVISED_SALES.changes(warehouse))
+
     rejected = (
         flag_matches(bundle_orders, bundles, "bundle_id", "is_known")
         .where(F.isnull("client_order_id") | ~F.col("is_known"))
         .select(bundle_orders.columns)
     )
     return [
-        start_upserting(totals, warehouse, BUNDLE_TOTALS, every),
+        start_upserting(tallies, warehouse, BUNDLE_TOTALS, every, touched_totals),
         start_appending(rejected, warehouse, "rejected_checkouts", every),
     ]
 
 
-def _sale_changes(messages: DataFrame) -> DataFrame:
-    """What each batch adds to the ``sales`` and to the discounts, in ``units``.
+def _corrections(tallies: DataFrame) -> DataFrame:
+    """For each revised sale, what takes all but its highest discount out of the bundle's tally."""
+    revised = tallies.where(F.isnotnull("client_order_id") & (F.col("sale_count") > 1))
+    surplus = {
+        "sale_count": 1 - F.col("sale_count"),
+        "discount_total": F.col("highest") - F.col("discount_total"),
+    }
+    return revised.withColumns(surplus).drop("highest").hint("rebalance", "bundle_range")
 
-    A sale's highest discount so far is Spark's state, so a batch reads no stored table.
-    """
 
-    # Nested so that it travels with the task and executors need not import the package.
-    def change(key: tuple, rows: Iterable[pd.DataFrame], state: GroupState) -> Iterator:
-        is_new, before = not state.exists, state.get[0] if state.exists else None
-        offered = [before, *(part["units"].max() for part in rows)]
-        highest = max((int(units) for units in offered if pd.notna(units)), default=None)
-        state.update((highest,))
-        added = int(is_new), (highest or 0) - (before or 0)
-        yield pd.DataFrame([(*key, *added)], columns=[*_SALE, "sales", "units"])
-
-    units = (F.col("discount_amount") / _UNIT).cast("long").alias("units")
-    changes = "bundle_id long, config_id long, client_order_id string, sales long, units long"
-    sales = messages.select(*_SALE, units).groupBy(_SALE)
-    never = GroupStateTimeout.NoTimeout
-    return sales.applyInPandasWithState(change, changes, "units long", "append", never)
+def _corrected(tallies: DataFrame, revisions: DataFrame) -> DataFrame:
+    touched = tallies.where(F.isnull("client_order_id"))
+    near = in_partitions(revisions, materialize(touched.select("bundle_range").distinct()))
+    corrections = REVISED_SALES.resolve(matching(near, touched, "bundle_id"))
+    return (
+        touched.unionByName(corrections, allowMissingColumns=True)
+        .groupBy(_BUNDLE)
+        .agg(
+            F.sum("sale_count").alias("sale_count"),
+            total_or_zero("discount_total").alias("discount_total"),
+        )
+    )

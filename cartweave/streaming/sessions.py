@@ -30,12 +30,11 @@ def start_visitor_sessions(
 ) -> list[StreamingQuery]:
     """Keep each visit, with its requests and how many were served bundles, in ``live_sessions``."""
 
-    def merge_batch(batch: DataFrame) -> DataFrame:
-        tables = warehouse.tables()
+    def merge_batch(batch: DataFrame, _: int) -> DataFrame:
         spans = _activity_spans(batch, gap).withColumn("is_new", F.lit(True))
-        if SESSIONS.name in tables:
+        if (changes := SESSIONS.changes(warehouse)) is not None:
             spans = materialize(spans)
-            stored = _sessions_near(tables[SESSIONS.name], spans, gap)
+            stored = _sessions_near(changes, spans, gap)
             spans = stored.withColumn("is_new", F.lit(False)).unionByName(spans)
         changes = _session_changes(spans, gap).withColumn("end_date", F.to_date("session_end"))
         return changes.hint("rebalance", "end_date")

@@ -13,7 +13,7 @@ from cartweave.operators.relational.ordering import latest_per_key
 from cartweave.session import overriding
 from cartweave.sources import files
 from cartweave.sources.scratch import temporary_copies
-from cartweave.sources.tables import STREAMS, Tables
+from cartweave.sources.tables import STREAMS, Tables, stream_rows, stream_table
 from cartweave.sources.warehouse import Warehouse
 
 # A change with this column set removes its key.
@@ -31,11 +31,16 @@ _STATE_ON_DISK = {
 
 @dataclass(frozen=True)
 class ChangeLog:
-    """Plain Parquet with a folder per batch, which holds the rows that the batch changed."""
+    """Plain Parquet with a folder per batch, which holds the rows that the batch changed.
+
+    After ``compact_after`` batches, the next one writes all current rows to a new place and the log
+    goes on from there. So a reader never merges more batches than that.
+    """
 
     name: str
     keys: Sequence[str]
     partition_by: Sequence[str] = ()
+    compact_after: int = 100
 
     def read(self, tables: Tables) -> DataFrame:
         """The current rows."""
@@ -43,8 +48,34 @@ class ChangeLog:
 
     def resolve(self, changes: DataFrame) -> DataFrame:
         """The last of these changes for each key."""
-        last = latest_per_key(changes, self.keys, _BATCH).drop(_BATCH, *self.partition_by)
-        return last.where(~F.col(REMOVED)).drop(REMOVED) if REMOVED in last.columns else last
+        return self._latest(changes).drop(REMOVED, *self.partition_by)
+
+    def changes(self, warehouse: Warehouse) -> DataFrame | None:
+        """What is published so far, without opening the rest of the warehouse."""
+        table = stream_table(warehouse.spark, _folder(warehouse, self.name))
+        return table and table.rows
+
+    def publish(self, warehouse: Warehouse, batch_id: int, rows: Callable[[], DataFrame]) -> bool:
+        """Add a batch's changes all at once. False if it was published before a stop."""
+        spark, folder = warehouse.spark, _folder(warehouse, self.name)
+        current, batch = stream_rows(spark, folder), f"{_BATCH}={batch_id}"
+        if batch in (published := files.list_names(spark, current)):
+            return False
+        changes, draft = rows(), f"{folder}/drafts/{uuid4()}"
+        numbered = changes.withColumn(_BATCH, F.lit(batch_id).cast("long"))
+        move = f"{draft}/{batch}", f"{current}/{batch}"
+        if len(published) >= self.compact_after:
+            changes = self._latest(self.changes(warehouse).unionByName(numbered))
+            changes = changes.hint("rebalance", *self.partition_by)
+            move = draft, f"{folder}/rows-{batch_id:020d}"
+        changes.write.partitionBy(*self.partition_by).parquet(f"{draft}/{batch}")
+        _declare(folder, numbered)
+        files.rename(spark, *move)
+        return True
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        last = latest_per_key(changes, self.keys, _BATCH).drop(_BATCH)
+        return last.where(~F.col(REMOVED)) if REMOVED in last.columns else last
 
 
 def start_upserting(
@@ -52,25 +83,18 @@ def start_upserting(
     warehouse: Warehouse,
     log: ChangeLog,
     every: timedelta | None = None,
-    changes_of: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    changes_of: Callable[[DataFrame, int], DataFrame] = lambda batch, batch_id: batch,
 ) -> StreamingQuery:
     """Log the updates of a streaming aggregate, or the changes that are derived from each batch.
 
     The query polls ``every`` so often or, by default, stops when it has caught up.
     """
-    spark, folder = warehouse.spark, _folder(warehouse, log.name)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        draft, final = f"{folder}/drafts/{uuid4()}", f"{folder}/rows/{_BATCH}={batch_id}"
-        if files.exists(spark, final):
-            # The batch was published just before a stop. Spark still has to save its own state.
-            batch.write.format("noop").mode("append").save()
-            return
-        with temporary_copies(spark):
-            changes = changes_of(batch)
-            changes.write.partitionBy(*log.partition_by).parquet(draft)
-        _declare(folder, changes.withColumn(_BATCH, F.lit(batch_id).cast("long")))
-        files.rename(spark, draft, final)
+        with temporary_copies(warehouse.spark):
+            if not log.publish(warehouse, batch_id, lambda: changes_of(batch, batch_id)):
+                # Spark still has to run the batch to save its own state.
+                batch.write.format("noop").mode("append").save()
 
     writer = rows.writeStream.outputMode("update").foreachBatch(publish)
     return _start(writer, warehouse, log.name, every)
@@ -106,7 +130,7 @@ def _declare(folder: str, rows: DataFrame) -> None:
     spark = rows.sparkSession
     if not files.exists(spark, f"{folder}/schema.json"):
         files.make_folder(spark, f"{folder}/rows")
-        files.create_text(spark, f"{folder}/schema.json", rows.schema.json())
+        files.create(spark, f"{folder}/schema.json", rows.schema.json().encode())
 
 
 def _start(

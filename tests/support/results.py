@@ -1,7 +1,8 @@
 """Turning results into plain values, and comparing them with DuckDB's."""
 
+import os
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import duckdb
@@ -47,6 +48,36 @@ def contents(tables: Tables, names) -> dict[str, Counter]:
     return {name: Counter(map(repr, tables[name].collect())) for name in names if name in tables}
 
 
+def folders_of(tables: Tables, name: str) -> dict[str, set[str]]:
+    """For each current partition of a table, the writes whose files it consists of."""
+    found = defaultdict(set)
+    for (place,) in tables.stored(name).places().collect():
+        write, _, partition = place.partition("/")
+        found[partition].add(write)
+    return dict(found)
+
+
+def rows_out_of(collected: DataFrame, step: str) -> list[int]:
+    """How many rows each matching step produced, in a plan that ran without adaptive execution."""
+    counts, steps = [], [collected._jdf.queryExecution().executedPlan()]
+    while steps:
+        node = steps.pop()
+        steps += [node.children().apply(n) for n in range(node.children().size())]
+        if re.match(step, node.simpleString(100)):
+            counts.append(node.metrics().apply("numOutputRows").value())
+    return counts
+
+
+def corrupt(paths) -> None:
+    """Deliberately damage files, keeping their times, so that a job fails if it opens one."""
+    paths = list(paths)
+    assert paths
+    for path in paths:
+        modified = path.stat().st_mtime_ns
+        path.write_bytes(b"corrupted")
+        os.utime(path, ns=(modified, modified))
+
+
 def connect(folder: Path | str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view of each base table."""
     connection = duckdb.connect()

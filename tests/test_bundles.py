@@ -182,3 +182,18 @@ def test_a_second_run_finds_nothing_left_to_do(shop, job):
     first = contents(warehouse.execute(job, "first"), names)
     assert first != before
     assert contents(warehouse.execute(job, "second"), names) == first
+
+
+def test_a_substitute_is_the_nearest_in_price_that_the_bundle_lacks(shop):
+    shop.products(1, price=10, product_status=0, category_ids=[1, 1, 2, None])
+    shop.products(2, product_status=0, category_ids=[None])
+    for product, price in {3: 10, 4: 11, 5: 9, 7: 12, 8: 8}.items():
+        shop.products(product, price=price)
+    shop.products(6, price=99, special_price=8, category_ids=[2])
+    shop.products(9, excluded_config_ids=[CONFIG])
+    shop.products(10, feed_id=11)
+    shop.bundle(1, [1, 1, 2, 3, 4, 5])
+    shop.bundle(2, [1, 4])
+    shop.bundle(3, [1], status_code=0)
+    found = rows(shop.ask(bundles.substitute_bundle_members).drop("config_id"))
+    assert found == [(1, 1, 6, -2), (1, 2, None, None), (2, 1, 3, 0)]

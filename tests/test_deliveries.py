@@ -9,10 +9,10 @@ from cartweave import Warehouse
 from cartweave.plans import bundles, maintenance, orders, reporting
 from cartweave.queries.season import EXPERIMENT
 from cartweave.settings import Scope
+from cartweave.sources.history import RUNS_SCHEMA
 from cartweave.sources.layouts import client_facts
-from cartweave.sources.manifests import Manifest, add_manifest
-from cartweave.sources.schemas import SCHEMAS
-from tests.support.results import column, rows
+from cartweave.sources.schemas import FACT_TABLES, SCHEMAS
+from tests.support.results import column, corrupt, folders_of, frame, rows
 from tests.support.shop import CLIENT, CONFIG, CONTROLLED, NOON, at, line, write_table
 
 
@@ -44,6 +44,20 @@ def test_a_second_nights_upload_is_loaded_once_and_only_by_a_new_run(shop, night
     assert column(after.staged_orders, "client_order_id") == ["N0"]
 
 
+def test_the_ledger_spares_old_files_and_misses_no_backdated_one(shop, night, tmp_path):
+    shop.upload("N1", line(1))
+    night(orders.ingest_bulk_orders, "monday")
+    late = tmp_path / "in" / "staged_orders.parquet" / "copied late.parquet"
+    write_table(late, "staged_orders", [{"id": 9, "client_id": CLIENT, "client_order_id": "N9"}])
+    os.utime(late, (0, 0))
+    corrupt(tmp_path.glob("in/staged_items.parquet/*"))
+    shop.upload("N2", line(2))
+    after = night(orders.ingest_bulk_orders, "tuesday")
+    assert column(after.sale_orders, "client_order_id") == ["N1", "N2", "N9"]
+    assert (after.staged_orders_files.count(), after.staged_items_files.count()) == (3, 2)
+    assert not list(tmp_path.glob("warehouse/**/*.json"))
+
+
 def test_a_log_file_that_lands_after_a_purge_is_seen(shop, night):
     shop.view(1, "")
     shop.view(1)
@@ -60,8 +74,8 @@ def test_a_run_id_is_remembered_after_any_number_of_later_runs(shop):
     def job(run):
         applied.append(run.version)
 
-    history = Manifest(runs={f"job {number}": "{}" for number in range(20_000)})
-    add_manifest(shop.spark, warehouse.root, history)
+    history = [(number + 1, f"job {number}", "{}", None, []) for number in range(20_000)]
+    frame(shop.spark, history, RUNS_SCHEMA).write.parquet(f"{warehouse.root}/runs")
     for run_id in ("new", "0", "19999", "new"):
         warehouse.execute(job, run_id)
     assert applied == [20_001]
@@ -114,7 +128,7 @@ def test_a_laid_out_table_keeps_its_folders_and_a_client_reads_only_its_own(shop
     night(orders.ingest_bulk_orders, "append")
     assert list(tmp_path.glob("warehouse/data/order_items/*/client=1/month=2017-01-01/*.parquet"))
     after = night(orders.remove_reloaded_orders, "delete")
-    folders = [folder.split("/")[-2:] for folder in after.sources["order_items"].folders]
+    folders = [folder.split("/") for folder in sorted(folders_of(after, "order_items"))]
     assert folders == [["client=1", "month=2016-12-01"], ["client=2", "month=2016-12-01"]]
 
     # The other client's files are deliberately corrupted, so opening any of them fails.
@@ -124,7 +138,7 @@ def test_a_laid_out_table_keeps_its_folders_and_a_client_reads_only_its_own(shop
     after = night(job, "report", experiment=EXPERIMENT, scope=scope)
     assert column(after.daily_control_report, "total_order_amount") == [10]
     facts = client_facts(after, CLIENT, datetime(2016, 12, 5), datetime(2016, 12, 20))
-    counts = {name: facts[name].count() for name in maintenance.FACT_TABLES}
+    counts = {name: facts[name].count() for name in FACT_TABLES}
     assert counts == dict.fromkeys(counts, 1) | {"order_items": 2, "bundle_items": 2}
     assert all(facts[name].schema == SCHEMAS[name] for name in counts)
 

@@ -3,10 +3,9 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
-from cartweave import Warehouse
 from cartweave.plans import maintenance
-from tests.support.results import column, rows
-from tests.support.shop import CLIENT, NOON, at, write_table
+from tests.support.results import column, corrupt, folders_of, rows
+from tests.support.shop import CLIENT, NOON, at
 
 
 def test_a_purge_takes_the_newest_empty_visitors_of_one_client(shop):
@@ -18,17 +17,20 @@ def test_a_purge_takes_the_newest_empty_visitors_of_one_client(shop):
     assert rows(after.purged_batch) == [(CLIENT, 2, 2, 3)]
 
 
-def test_a_purge_rewrites_only_the_files_that_it_touches(spark, shop, tmp_path):
-    log = tmp_path / "the inputs" / "bundle_requests.parquet"
-    for day in range(4):
-        shop.view(1, "")
-        shop.view(1)
-        write_table(log / f"day {day}.parquet", log.stem, shop.rows[log.stem][-2:])
-    warehouse = Warehouse.scratch(spark, str(log.parent))
-    for run_id in ("first", "second"):
-        after = warehouse.execute(maintenance.purge_anonymous_requests, run_id, limit=1)
-    assert column(after.bundle_requests, "id") == [1, 2, 3, 4, 6, 8]
-    assert sum("inputs" in name for name in after.bundle_requests.inputFiles()) == 2
+def test_a_second_purge_reads_one_client_and_writes_only_the_month_it_touches(shop, tmp_path):
+    for client, days in [(1, -30), (1, 0), (2, 0), (None, 0)]:
+        for visitor in ("a0", "", ""):
+            shop.view(1, visitor, at(days=days), client_id=client)
+    warehouse, job = shop.warehouse(), maintenance.purge_anonymous_requests
+    before = folders_of(warehouse.execute(job, "first", limit=1), "bundle_requests")
+    corrupt(tmp_path.glob("*/data/bundle_requests/*/client=2/*/*.parquet"))
+    warehouse.execute(job, "second", limit=1, client_id=1)
+    after = folders_of(warehouse.tables(), "bundle_requests")
+    assert [name for name in before if after[name] != before[name]] == ["client=1/month=2016-12-01"]
+
+    (replaced,) = column(warehouse.unused_folders().where("folder LIKE '%month=%'"), "folder")
+    corrupt(Path(urlparse(replaced).path).glob("*.parquet"))
+    assert column(warehouse.tables().bundle_requests.where("client_id = 1"), "id") == [1, 2, 3, 4]
 
 
 def test_repeated_purges_end_where_the_backlog_purge_does(shop):

@@ -20,7 +20,8 @@ from cartweave.queries import (
 from cartweave.queries.season import EXPERIMENT
 from cartweave.settings import Scope
 from cartweave.sources.warehouse import Warehouse, rehearse
-from tests.support.results import frame
+from tests.support.results import frame, rows_out_of
+from tests.support.shop import CONFIG
 
 # A single task may only merge the partial results of a global aggregate, one row from each task.
 SINGLE_TASK = r"Exchange SinglePartition.*\n(?!.*Aggregate\(keys?=\[\])"
@@ -95,16 +96,17 @@ def test_the_new_product_report_reads_three_log_columns_and_trims_before_its_shu
     assert re.search(r"WindowGroupLimit .* 100, Partial", plans)
 
 
-def test_a_purge_rewrites_the_log_without_shuffling_it(plans_of, many_tasks):
+def test_a_purge_shuffles_the_log_only_to_fill_its_folders_evenly(plans_of, many_tasks):
     plans = plans_of(maintenance.purge_anonymous_requests).split("AdaptiveSparkPlan")
     (rewrite,) = [plan for plan in plans if "page_type" in plan]
-    assert "Exchange hashpartitioning" not in rewrite
+    (shuffle,) = re.findall("Exchange hashpartitioning.*", rewrite)
+    assert "REBALANCE_PARTITIONS_BY_COL" in shuffle
 
 
 def test_a_purge_looks_for_its_rows_with_filters_at_the_scan(spark, samples, configure):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
     tables = Warehouse.scratch(spark, samples / "sf0.001").tables()
-    log = tables.read_parts("bundle_requests", located=True)
+    log = tables.bundle_requests
     batch = frame(spark, [(5, 1)], "client_id long, lowest_removed_id long")
     plan = request_log.purged_rows(log, batch, client_id=5)._jdf.queryExecution().executedPlan()
     (scan,) = scans_of(plan.toString(), "bundle_requests")
@@ -115,3 +117,15 @@ def test_a_purge_looks_for_its_rows_with_filters_at_the_scan(spark, samples, con
 def test_lines_are_narrowed_to_the_wanted_orders_before_they_are_summed(plans_of, query):
     partial_sum = r"HashAggregate\(keys=\[unique_order_id#\d+L\], functions=\[partial_.*\n"
     assert re.search(partial_sum + r"(.*Project.*\n)?.*LeftSemi", plans_of(query))
+
+
+@pytest.mark.parametrize("query", [bundles.match_existing_bundles, bundles.score_itemsets])
+def test_only_the_bundles_that_the_itemsets_concern_are_summed_up(shop, configure, query):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    shop.products(*range(100))
+    shop.itemset(1, "0,1")
+    for bundle in range(50):
+        shop.bundle(bundle, [2 * bundle, 2 * bundle + 1], config_id=CONFIG + bundle)
+    result = shop.ask(query)
+    assert len(result.collect()) == 1
+    assert set(rows_out_of(result, r"HashAggregate\(keys=\[bundle_id#")) == {1}

@@ -1,6 +1,7 @@
 """Streaming jobs across batches, late rows, stops and restarts."""
 
 from datetime import datetime, timedelta
+from functools import partial
 from uuid import uuid4
 
 import pytest
@@ -9,15 +10,18 @@ from pyspark.errors import StreamingQueryException
 from cartweave.sources import files
 from cartweave.streaming import sales, sessions, traffic, uploads
 from cartweave.streaming.replay import replay_table
-from cartweave.streaming.sinks import await_all
+from cartweave.streaming.sinks import REMOVED, ChangeLog, await_all
 from cartweave.streaming.sources import read_landing_folder
-from tests.support.results import column, rows
+from tests.support.results import column, corrupt, frame, rows
 from tests.support.shop import CONTROLLED, NOON, at, line, write_table
 
+FAR_BUNDLE = 2**20
+
 
 @pytest.fixture
 def warehouse(shop):
     shop.bundle(1, [1, 2])
+    shop.bundle(FAR_BUNDLE, [1, 2])
     return shop.warehouse()
 
 
@@ -167,6 +171,41 @@ def test_a_repeated_checkout_is_one_sale_at_its_highest_discount(shop, deliver):
     assert column(after.rejected_checkouts, "bundle_id") == [1, 99]
 
 
+def test_a_batch_reads_the_revised_sales_of_its_own_bundles_only(shop, deliver, tmp_path):
+    def totals_after(*messages):
+        for message in messages:
+            shop.checkout(*message)
+        after = deliver(sales.start_bundle_sales, "bundle_orders")
+        return rows(sales.BUNDLE_TOTALS.read(after), "sale_count", "discount_total")
+
+    first = [(1, 1, None), (1, 1, -4), (2, 1, 5), (1, FAR_BUNDLE, 1), (1, FAR_BUNDLE, 2)]
+    assert totals_after(*first) == [(1, 2), (2, 1)]
+    corrupt(tmp_path.glob("*/streams/live_revised_sales/rows/*/bundle_range=256/*.parquet"))
+    assert totals_after((2, 1, 3), (2, 1, 5), (3, 1, 7)) == [(1, 2), (3, 8)]
+
+
+def test_bundle_sales_are_counted_without_python(spark, shop, warehouse, configure):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    shop.checkout(1, 1)
+    checkouts = replay_table(spark, shop.folder(), "bundle_orders")
+    queries = sales.start_bundle_sales(warehouse, checkouts)
+    await_all(queries)
+    plan = queries[0]._jsq.explainInternal(False)
+    assert "StateStoreSave" in plan and "Pandas" not in plan and "Python" not in plan
+
+
+def test_a_change_log_is_compacted_and_keeps_its_rows(spark, warehouse):
+    log = ChangeLog("live_numbers", ["key"], ["side"], compact_after=2)
+    batches = [[(1, 10), (2, 20), (3, 30)], [(1, 11), (2, None)], [(3, 32)], [(4, 43)]]
+    for batch_id, batch in enumerate(batches):
+        values = [(key, value, value is None, key % 2) for key, value in batch]
+        ddl = f"key int, value int, {REMOVED} boolean, side int"
+        publish = partial(log.publish, warehouse, batch_id, partial(frame, spark, values, ddl))
+        assert publish() and not publish()
+    assert rows(log.read(warehouse.tables())) == [(1, 11), (3, 32), (4, 43)]
+    assert column(warehouse.tables().live_numbers, "batch") == [2, 2, 3]
+
+
 def test_a_replay_delivers_every_row_in_several_batches(spark, shop):
     for product in range(9):
         shop.view(product)

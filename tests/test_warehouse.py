@@ -7,9 +7,10 @@ import pytest
 from cartweave import Tables, Warehouse
 from cartweave.plans import bundles, maintenance, orders
 from cartweave.sources import files
-from cartweave.sources import warehouse as publishing
+from cartweave.sources.history import History
 from cartweave.sources.schemas import SCHEMAS
 from cartweave.sources.scratch import materialize, scratch_path
+from cartweave.sources.warehouse import rehearse
 from tests.support.results import column, contents
 from tests.support.shop import CONFIG, NOON, at, line
 
@@ -22,14 +23,14 @@ class Stopped(Exception):
 
 def stop_before_publishing(patch, spared=0):
     """Let ``spared`` runs publish, and stop the next one after it has written all its files."""
-    add_manifest, allowed = publishing.add_manifest, iter(range(spared))
+    publish, allowed = History.add, iter(range(spared))
 
     def stop(*arguments):
         if next(allowed, None) is None:
             raise Stopped
-        return add_manifest(*arguments)
+        return publish(*arguments)
 
-    patch.setattr(publishing, "add_manifest", stop)
+    patch.setattr(History, "add", stop)
 
 
 @pytest.fixture
@@ -128,14 +129,21 @@ def test_a_warehouse_reads_like_a_folder_of_tables_at_every_version(spark, busy_
     assert Tables.from_folder(spark, warehouse.root).products.count() == 3
 
 
+def test_a_rehearsal_starts_from_a_warehouse_and_leaves_it_alone(spark, busy_shop):
+    warehouse, job = busy_shop.warehouse(), maintenance.purge_anonymous_requests
+    warehouse.execute(job, "tonight", limit=1)
+    assert rehearse(spark, warehouse.root, job, limit=1).bundle_requests.isEmpty()
+    assert column(warehouse.tables().bundle_requests, "id") == [1]
+
+
 def test_compacting_keeps_the_rows_and_frees_the_appended_folders(busy_shop):
     warehouse = busy_shop.warehouse()
     for name in ("Teal", "Umber"):
         warehouse.execute(maintenance.seed_colors, name, names=[name])
-    assert warehouse.unused_folders() == []
+    assert warehouse.unused_folders().isEmpty()
     colors = warehouse.execute(maintenance.compact_table, "test", table="colors").colors
     assert (column(colors, "option_text"), len(colors.inputFiles())) == (["Teal", "Umber"], 1)
-    assert len(warehouse.unused_folders()) == 2
+    assert warehouse.unused_folders().count() == 2
 
 
 def test_intermediate_results_go_to_the_configured_checkpoint_folder(spark):
