@@ -27,7 +27,8 @@ def waiting_delivery(
 ) -> Delivery | None:
     """What has landed in a folder and is not in the ledger. Older files are not even opened."""
     listed = files.listing(spark, [folder])
-    rows = spark.read.schema(schema).parquet(folder).select("*", *files.origin())
+    rows = files.scan(spark, [folder], schema=schema)
+    traced = rows.select("*", *files.origin())
     if ledger is not None:
         compared = listed.join(ledger.withColumnRenamed("modified", "taken"), "file", "left")
         unknown = compared.where(~F.col("taken").eqNullSafe(F.col("modified")))
@@ -36,8 +37,8 @@ def waiting_delivery(
         if oldest.taken is not None:
             raise ValueError(f"{oldest.file} changed after it was taken in; use a new name")
         is_recent = F.col("modified") >= oldest.modified
-        listed, rows, known = (found.where(is_recent) for found in (listed, rows, ledger))
-        listed, rows = (skew_join(found, known, "file", "left_anti") for found in (listed, rows))
+        listed, traced, known = (found.where(is_recent) for found in (listed, traced, ledger))
+        listed, traced = (skew_join(own, known, "file", "left_anti") for own in (listed, traced))
+        rows = traced.select(schema.names)
     # The listing has the files without rows, and the rows any file that landed just after it.
-    landed = listed.union(rows.select(listed.columns)).distinct()
-    return Delivery(rows.select(schema.names), landed)
+    return Delivery(rows, listed.union(traced.select(listed.columns)).distinct())

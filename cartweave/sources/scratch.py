@@ -15,6 +15,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Nothing reads the shuffles behind a written copy again, so their disk is given back at once.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 _own_copies: ContextVar[list[str]] = ContextVar("own_copies")
 
@@ -55,7 +56,7 @@ def _write_copy(rows: DataFrame, made: list[str]) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
     with overriding(spark, _RELEASE_SHUFFLES):
-        rows.write.parquet(path)
+        rows.write.option(_SUCCESS_MARKER, False).parquet(path)
     made.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 

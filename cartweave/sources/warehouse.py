@@ -14,6 +14,7 @@ import json
 import logging
 from collections.abc import Callable
 from dataclasses import is_dataclass, replace
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,8 +69,7 @@ class Run:
     def claim_inputs(self, name: str) -> DataFrame:
         """Enter a table's waiting files in its ledger. Their rows are the caller's to write."""
         table = self.tables.stored(name)
-        if not (delivery := table.waiting()):
-            return conform(self.tables.spark.range(0), table.schema)
+        delivery = table.waiting()
         self.append(ledger_of(name), delivery.files)
         self.tables = self.tables.replacing(**{name: replace(table, waiting=lambda: None)})
         return delivery.rows
@@ -131,12 +131,11 @@ class Warehouse:
 
     def unused_folders(self) -> DataFrame:
         """Each ``folder`` of replaced rows or of a failed run. It can go once no job is running."""
-        unused = places_under(self.spark, [f"{self.root}/data"])
-        for table in self.tables().sources.values():
-            unused = unused.join(table.places(), "place", "left_anti")
-            if table.kept:
-                unused = unused.where(~F.lit(table.kept).endswith(F.col("place")))
-        return unused.select("folder")
+        data, tables = f"{self.root}/data", self.tables().sources.values()
+        found = places_under(self.spark, [data] if files.exists(self.spark, data) else [])
+        lists = places_under(self.spark, [table.kept for table in tables if table.kept])
+        used = reduce(DataFrame.union, (table.places() for table in tables), lists.select("place"))
+        return found.join(used, "place", "left_anti").select("folder")
 
     def execute(self, job: Callable[..., object], run_id: str, **parameters) -> Tables:
         """Call ``job(run, **parameters)`` unless it has succeeded under this run id before.
