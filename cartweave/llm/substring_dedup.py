@@ -44,8 +44,8 @@ def remove_repeated_passages(
     Words are compared unchanged, and always with the input, not with what is left of it. Each row
     comes back with all its columns and the cut ``text``. A removed word takes the white space
     after it along, and everything else stays as it was. Added, or replaced if present, are
-    ``n_words``, ``n_removed`` and ``repeats``: the maximal runs of repeated windows that the same
-    ``source_id`` was the first to have, with their ``start`` and ``length`` in words.
+    ``n_words``, ``n_removed`` and ``repeats``: the maximal runs of repeated windows, with their
+    ``start`` and ``length`` in words, and the ``source_id`` by which all of them had occurred.
 
     Null, empty and short texts stay as they are, and a text of any length is searched whole. Rows
     with the same id do not cut each other, nor does a text cut itself. A null id counts as larger
@@ -124,11 +124,11 @@ def _cut(window: int, rows: pa.RecordBatch, hits: np.ndarray, sources: np.ndarra
     is_repeat = source < probes.ids[text]
     starts, text, source = starts[is_repeat], text[is_repeat], source[is_repeat]
 
-    runs = run_starts(starts - np.arange(len(starts)), text, source)
+    runs = run_starts(starts - np.arange(len(starts)), text)
     repeats = {
         "start": starts[runs] - words.bounds[text[runs]],
         "length": np.diff(runs, append=len(starts)) + window - 1,
-        "source_id": source[runs],
+        "source_id": np.maximum.reduceat(source, runs),
     }
     per_text = offsets_of(np.bincount(text[runs], minlength=len(rows)))
     first, stop = _merge(starts, starts + window)

@@ -55,5 +55,12 @@ def test_layout_and_columns_survive_and_repeats_name_their_source(spark):
     assert set(rows(cut, *kept)) == {("extra",) * len(kept)}
 
 
+def test_a_copy_is_one_repeat_even_if_a_third_document_had_its_middle_first(spark):
+    text = prose(0, 200)
+    values = [(1, " ".join(text.split()[70:130])), (2, text), (3, text)]
+    cut = remove_repeated_passages(documents(spark, values))
+    assert rows(cut, "doc_id", "repeats") == [(1, []), (2, [(70, 60, 1)]), (3, [(0, 200, 2)])]
+
+
 def test_no_rows_give_no_rows(spark):
     assert rows(remove_repeated_passages(documents(spark, []))) == []
