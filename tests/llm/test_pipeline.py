@@ -60,6 +60,20 @@ def test_one_row_of_each_group_stays(spark, folder):
     assert rows(kept) == rows(docs.where("doc_id <> 101").distinct()) and kept.dtypes == docs.dtypes
 
 
+def test_a_shared_id_keeps_its_last_text_and_a_null_id_goes(spark, folder):
+    docs = corpus(spark, [(1, "a text"), (1, "the last text"), (None, "a text of its own")])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, folder)
+    assert rows(kept, "doc_id", "text") == [(1, "the last text")]
+
+
+def test_texts_of_over_a_megabyte_are_compared_to_their_ends(spark, folder):
+    long, other = prose(1, 280_000), prose(2, 280_000)
+    docs = corpus(spark, [(1, f"{long} {PASSAGE}"), (2, long), (3, f"{other} {PASSAGE}")])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, folder)
+    cut = corpus_pipeline.cut_repeated_passages(spark, kept, folder)
+    assert rows(cut, "doc_id", "n_chars") == [(1, len(f"{long} {PASSAGE}")), (3, len(other) + 1)]
+
+
 def test_cut_texts_get_their_new_length_and_others_stay_as_they_are(spark, folder):
     docs = corpus(spark, [*odd_rows(), *PLANTED.items()])
     kept = corpus_pipeline.cut_repeated_passages(spark, docs, folder)

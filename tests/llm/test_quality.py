@@ -1,8 +1,10 @@
 """The quality classifier on held-out texts. The junk is made up for the tests."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from cartweave.llm import quality
 from cartweave.llm.quality import fit_quality_model
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support.results import frame, rows
@@ -43,6 +45,30 @@ def test_held_out_texts_are_told_apart(spark, model):
     assert [int(score >= 0.5) for _, score in found] == [label for *_, label in held_out]
 
 
+def test_scores_equal_those_of_a_plain_solver_of_the_same_problem(spark):
+    examples = [(n, text, label ^ (n % 13 == 5)) for n, text, label in map(example, range(90))]
+    features, bounds = quality._indicators(pa.array([text for _, text, _ in examples]))
+    columns = np.unique(features, return_inverse=True)[1]
+    has = np.zeros((90, columns.max() + 1))
+    has[np.repeat(np.arange(90), np.diff(bounds)), columns] = 1
+    sign = np.array([2 * label - 1 for *_, label in examples[:60]])
+    good, bad = has[:60][sign > 0], has[:60][sign < 0]
+    shares = [own.sum(axis=0) / (len(own) + 1) + 1 / (len(bad) + 1) for own in (good, bad)]
+    scaled = has * np.log(shares[0] / shares[1])
+    points = np.column_stack([scaled / np.linalg.norm(scaled, axis=1)[:, None], np.ones(90)])
+    signed, dual = points[:60] * sign[:, None], np.zeros(60)
+    gram = signed @ signed.T
+    step = 1 / np.linalg.norm(gram, 2)
+    for _ in range(20_000):
+        dual = np.clip(dual - step * (gram @ dual - 1), 0, 10)
+    expected = 1 / (1 + np.exp(-3 * points @ (dual @ signed)))
+
+    docs = [row[:2] for row in examples]
+    labels = frame(spark, [(n, label) for n, _, label in examples[:60]], LABELS)
+    found = scores(spark, fit_quality_model(documents(spark, docs), labels), docs)
+    assert [score for _, score in found] == pytest.approx(expected, abs=0.03)
+
+
 def test_descent_ends_with_the_nearest_examples_on_the_margin(spark, model):
     examples = [example(n) for n in range(300)]
     score = np.array(scores(spark, model, [row[:2] for row in examples]))[:, 1]

@@ -1,12 +1,18 @@
 """The ready-made corpus queries on the sample tables."""
 
+import os
 import re
+from collections import Counter
+from zlib import crc32
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from cartweave.llm import queries
+from cartweave.llm.licenses import NOTICES
+from tests.llm.test_language_model import KneserNey
 from tests.llm.test_neighbors import brute_force
 from tests.support.results import assert_matches_statement, rows
 
@@ -45,7 +51,7 @@ def test_clean_documents_are_spared_and_most_toxic_ones_found(called_toxic):
     assert called_toxic[0] < 0.02 and called_toxic[1] > 0.9
 
 
-@pytest.mark.xfail(reason="93% are found: the rarer languages have too few labelled insults")
+@pytest.mark.xfail(strict=True, reason="93%: the rarer languages have too few labelled insults")
 def test_nineteen_in_twenty_toxic_documents_are_found(called_toxic):
     assert called_toxic[1] > 0.95
 
@@ -70,5 +76,60 @@ def test_the_licence_report_locates_the_base_notices(spark, samples):
             if parts[n : n + len(phrase)] == phrase
         ]
         ends = min(places, default=None), max(places, default=None)
-        expected.append((doc_id, len(parts), len(places), *ends))
-    assert [row[:5] for row in rows(queries.license_report(spark, folder))] == expected
+        spaced = f" {b' '.join(parts).decode()} "
+        base, labels = (
+            ",".join(sorted({NOTICES[phrase] for phrase in phrases if f" {phrase} " in spaced}))
+            for phrases in (queries.BASE_NOTICES, NOTICES)
+        )
+        expected.append((doc_id, len(parts), len(places), *ends, base, labels))
+    found = rows(queries.license_report(spark, folder))
+    assert [row[:7] for row in found] == expected
+    assert all(0 <= score <= bool(labels) for *_, labels, score, _ in found)
+
+
+def texts_of(spark, folder):
+    return rows(queries.read_table(spark, folder, "documents"), "doc_id", "text")
+
+
+def fold(doc_id, folds):
+    return crc32(str(doc_id).encode()) % folds
+
+
+def test_the_language_model_learns_from_all_but_its_held_out_seventh(spark, samples):
+    texts = texts_of(spark, samples / "sf0.001")
+    model = KneserNey([text for doc_id, text in texts if fold(doc_id, 7) != 2], order=3)
+    expected = [(doc_id, fold(doc_id, 7) == 2, *model.row(text)) for doc_id, text in texts]
+    found = rows(queries.language_model_scores(spark, samples / "sf0.001").drop("perplexity"))
+    assert np.array(found) == pytest.approx(np.array(expected), rel=1e-9)
+
+
+@pytest.mark.parametrize(
+    ("query", "threshold"), [(queries.quality_scores, 0.3), (queries.toxicity_scores, 0.5)]
+)
+def test_flipping_the_held_out_labels_changes_no_score(spark, samples, tmp_path, query, threshold):
+    folder = samples / "sf0.001"
+    (tmp_path / "documents.parquet").symlink_to(folder / "documents.parquet")
+    labels = queries.read_table(spark, folder, "labels")
+    is_held_out = F.col("doc_id").isin([n for (n,) in rows(labels, "doc_id") if not fold(n, 5)])
+    flipped = {name: F.abs(F.col(name) - is_held_out.cast("int")) for name in ("quality", "toxic")}
+    labels.withColumns(flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    found = rows(query(spark, folder))
+    assert rows(query(spark, tmp_path)) == found
+    for doc_id, held_out, score, predicted, *_ in found:
+        assert (held_out, predicted) == (fold(doc_id, 5) == 0, score >= threshold)
+
+
+def test_the_packed_pieces_are_the_tokenizers_ids_without_gaps(spark, samples):
+    folder, expected, filled = samples / "sf0.01", [], Counter()
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{queries.TOKENIZER_NAME}")
+    for doc_id, text in texts_of(spark, folder):
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], "<u4")
+        for piece, start in enumerate(range(0, len(ids), 4096)):
+            own = ids[start : start + 4096]
+            expected.append((doc_id, piece, start, len(own), crc32(own.tobytes())))
+    columns = "sequence_id", "offset", "doc_id", "piece", "start", "length", "ids_crc32"
+    found = rows(queries.packing_layout(spark, folder), *columns)
+    assert sorted(row[2:] for row in found) == expected
+    for sequence, offset, *_, length, _ in found:
+        assert offset == filled[sequence] <= 4096 - length
+        filled[sequence] += length

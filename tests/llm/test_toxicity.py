@@ -1,7 +1,10 @@
 """Matching and learning a lexicon. The insults and their disguises are made up for the tests."""
 
+import random
+
 import pytest
 
+from cartweave.llm.kernels.folding import Folder
 from cartweave.llm.toxicity import Lexicon, learn_lexicon
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support.results import frame, rows
@@ -30,6 +33,30 @@ def test_disguises_are_seen_through_and_exceptions_excused(spark):
     assert dict(zip(matches, (count for _, count in found))) == matches
 
 
+def test_the_automaton_finds_what_trying_every_term_at_every_word_finds(spark):
+    weights = {**LEXICON.weights, "los*": 1.0, "shut": 0.4, "up trash": 0.1}
+    lexicon, fold = Lexicon(weights, ["trash can", "up idiot"], threshold=0.01), Folder().words
+
+    def naive(text):
+        own, excused, matches = fold(text), set(), []
+        for n in range(len(own)):
+            for phrase in map(fold, lexicon.exceptions):
+                if own[n : n + len(phrase)] == phrase:
+                    excused.update(range(n, n + len(phrase)))
+            stems = [t for t in weights if t[-1] == "*" and own[n][:-1].startswith(fold(t)[0])]
+            whole = [t for t in weights if t[-1] != "*" and own[n : n + len(fold(t))] == fold(t)]
+            if n not in excused and stems + whole:
+                matches.append(max((weights[term], term) for term in stems + whole))
+        density = sum(weight for weight, _ in matches) / (len(own) + 50)
+        scores = pytest.approx(density / (density + 0.01)), pytest.approx(density)
+        return *scores, len(matches), [term for _, term in sorted(set(matches), reverse=True)]
+
+    vocabulary = "L0SER losers los idiot idio 1diots! trash tr4sh, can shut up fine".split()
+    texts = [" ".join(random.Random(n).choices(vocabulary, k=n % 40)) for n in range(200)]
+    found = rows(documents(spark, enumerate(texts)).select("doc_id", lexicon.assess()))
+    assert [tuple(row) for _, row in found] == [naive(text) for text in texts]
+
+
 def test_weights_are_normalised_by_length(spark):
     texts = ["loser " + "fine " * 49, "loser trash " + "fine " * 548]
     found = assessed(spark, LEXICON, enumerate(texts), "score")
@@ -37,7 +64,7 @@ def test_weights_are_normalised_by_length(spark):
 
 
 def test_odd_rows_are_clean_and_a_long_text_is_read_to_its_end(spark):
-    found = assessed(spark, LEXICON, [*odd_rows(), (1000, prose(0, 50_000) + " loser")], "score")
+    found = assessed(spark, LEXICON, [*odd_rows(), (1000, prose(0, 300_000) + " loser")], "score")
     assert [score > 0 for _, score in found] == [False] * len(odd_rows()) + [True]
     assert assessed(spark, LEXICON, [], "score") == []
 
