@@ -5,12 +5,14 @@ from math import comb
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from cartweave import Tables
 from cartweave.learning import cold_start, neighbors
 from cartweave.queries import models
+from cartweave.sources.scratch import materialize
 from tests.support.results import column, connect, frame, rows
 from tests.support.shop import CONFIG, NOON, at, line
 
@@ -143,6 +145,35 @@ def test_recommendations_are_the_best_of_the_whole_catalog(spark, monkeypatch, t
     assert rows(advice) == sorted(expected)
 
 
+def test_a_large_shop_finds_nearly_all_its_best_in_few_of_all_pairs(spark, monkeypatch):
+    chance, size = np.random.default_rng(0), 20_000
+    vectors = chance.gamma(0.05, 1, (size, 64))
+    vectors *= chance.lognormal(0, 0.5, (size, 1)) / np.linalg.norm(vectors, axis=1)[:, None]
+    vectors = vectors.round(2).astype(np.float32)
+    columns = {"item": np.arange(size), "features": list(vectors), "shoppers": np.ones(size, int)}
+    products = materialize(spark.createDataFrame(pa.table(columns))).withColumns(
+        {"client_id": F.lit(1).cast("long"), "product_id": F.col("item")}
+    )
+    owners = products.withColumnsRenamed({"item": "owner", "product_id": "origin"})
+    score_tiles, visits, pairs = neighbors._score_tiles, [], []
+
+    def count_work(asking, tiled, *arguments):
+        asking = materialize(asking)
+        visits.append(asking.count())
+        pairs.append(asking.join(tiled, ["client_id", "taste", "tile"]).count())
+        return score_tiles(asking, tiled, *arguments)
+
+    monkeypatch.setattr(neighbors, "_score_tiles", count_work)
+    itself = products.select(F.col("item").alias("owner"), "item")
+    found = neighbors._best_unseen(owners, "origin", itself, products, 5).where("origin < 200")
+    scores = vectors[:200].astype(float) @ vectors.T
+    np.fill_diagonal(scores, -1)
+    exact = {(n, item) for n, own in enumerate(np.argsort(-scores)[:, :5]) for item in own}
+    found = rows(found, "origin", "product_id")
+    assert len(found) == 1000 and len(exact & set(found)) > 930
+    assert sum(visits) < 6 * size and sum(pairs) < 0.03 * size**2
+
+
 def test_browsing_neighbours_share_later_orders_far_more_often_than_chance(spark, samples):
     result = full_size(spark, samples, models.learn_product_neighbors)
     neighbours = grouped(result[["client_id", "product_id", "neighbor_id"]].itertuples(index=False))
