@@ -69,7 +69,7 @@ def benchmark_matches(
 
 
 def contamination(index: InvertedIndex, matches: DataFrame) -> DataFrame:
-    """Every indexed ``doc_id`` with its ``n_words``, the ``n_hit`` in matches, and the ``item_ids``.
+    """Every indexed ``doc_id`` with its ``n_words``, the ``n_hit`` in matches, and ``item_ids``.
 
     A word in several matches counts once. The ids are distinct and ascending; a null one is not
     listed, though its words are hit. A clean document has no hits and an empty list. Each row of

@@ -1,14 +1,14 @@
 -- uses: document_terms, item_terms
 WITH phrases AS (
     SELECT item_id, least(len(terms), 10) AS size,
-        unnest([array_to_string(terms[n:n + 9], ' ') FOR n IN range(1, greatest(len(terms) - 8, 2))])
-            AS phrase
+        unnest([array_to_string(terms[n:n + 9], ' ')
+            FOR n IN range(1, greatest(len(terms) - 8, 2))]) AS phrase
     FROM item_terms
     WHERE len(terms) > 0
 ), passages AS (
     SELECT doc_id, size, unnest(range(1, len(terms) - size + 2)) AS place,
-        unnest([array_to_string(terms[n:n + size - 1], ' ') FOR n IN range(1, len(terms) - size + 2)])
-            AS phrase
+        unnest([array_to_string(terms[n:n + size - 1], ' ')
+            FOR n IN range(1, len(terms) - size + 2)]) AS phrase
     FROM document_terms, (SELECT DISTINCT size FROM phrases)
 ), hit_words AS (
     SELECT doc_id, CAST(item_id AS VARCHAR) AS item, unnest(range(place, place + size)) AS word

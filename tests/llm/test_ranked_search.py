@@ -58,8 +58,8 @@ def test_the_ranking_is_exact_however_the_work_is_cut(spark, corpus, k, bm25, ow
 
 def test_odd_documents_and_items(spark):
     docs = [*odd_rows(), (1, "It's A-1_b; ÉMILE"), (2, "w1 " * 400_000)]
-    items = [(1, None), (2, "?!"), (3, "unknown"), (4, "émile Émile it S a 1 B"), (5, "y" * 100_000)]
-    items += [(6, prose(906, 60)), (6, "w1"), (None, prose(903, 3000))]
+    items = [(1, None), (2, "?!"), (3, "unknown"), (4, "émile Émile it S a 1 B")]
+    items += [(5, "y" * 100_000), (6, prose(906, 60)), (6, "w1"), (None, prose(903, 3000))]
     index = InvertedIndex.build(documents(spark, docs), segment_bytes=50_000)
     found = rank_documents(index, documents(spark, items, ITEMS), owners=2)
     assert rows(found) == in_order(brute_force(docs, items))
