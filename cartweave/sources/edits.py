@@ -5,7 +5,7 @@ still wait count as one more partition, so the first change to them also lays th
 """
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 
@@ -55,9 +55,8 @@ def delete(run: Run, name: str, condition: Column, few_stay: bool = False) -> No
     if few_stay:
         run.replace(name, delete_where(run.tables[name], condition))
     else:
-        replace_partitions(
-            run, name, lambda rows: rows.where(condition), lambda rows: delete_where(rows, condition)
-        )
+        without = partial(delete_where, condition=condition)
+        replace_partitions(run, name, lambda rows: rows.where(condition), by=without)
 
 
 def delete_keys(run: Run, name: str, doomed: DataFrame, key: str) -> None:

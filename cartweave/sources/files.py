@@ -27,7 +27,9 @@ def origin() -> list[Column]:
 
 def listing(spark: SparkSession, paths: Sequence[str], **options) -> DataFrame:
     """The :func:`origin` of each data file under some paths. No file is opened."""
-    return scan(spark, paths, "binaryFile", **options).select(origin())
+    found = scan(spark, paths, "binaryFile", **options).select(origin())
+    # Spark plans its tasks by the sizes of the files, although their contents are not wanted.
+    return found.coalesce(spark.sparkContext.defaultParallelism)
 
 
 def stored_bytes(rows: DataFrame) -> int:

@@ -1,6 +1,5 @@
 """The Parquet table ``runs``. A run is published by adding its row, which names what it wrote."""
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -53,7 +52,7 @@ class History:
         dated = writes.withColumn("age", F.count_if(F.col("write.mode") == REPLACE).over(later))
         return [Write(*row.write) for row in sorted(dated.where(F.col("age") == 0).collect())]
 
-    def add(self, run_id: str, parameters: str, inputs: str | None, writes: Sequence[Write]) -> bool:
+    def add(self, run_id: str, parameters: str, inputs: str | None, writes: list[Write]) -> bool:
         """Publish a run as the next version. False if another run has become that version."""
         version, sink = self.version + 1, pa.BufferOutputStream()
         write_type = pa.struct(dict.fromkeys(Write._fields, pa.string()))
@@ -62,7 +61,7 @@ class History:
             "run_id": [run_id],
             "parameters": [parameters],
             "inputs": pa.array([inputs], pa.string()),
-            "writes": pa.array([list(writes)], pa.list_(write_type)),
+            "writes": pa.array([writes], pa.list_(write_type)),
         }
         pq.write_table(pa.table(row), sink)
         path = f"{self.root}/runs/{version:010d}.parquet"

@@ -90,7 +90,7 @@ class StoredTable:
 
 
 def places_under(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """Each ``folder`` that has data files, and its ``place``: its write's id, then its partition."""
+    """Each ``folder`` that has data files, and its ``place``: its write's id and partition."""
     listed = files.listing(spark, folders, recursiveFileLookup=True)
     found = listed.select(F.regexp_replace("file", "/[^/]*$", "").alias("folder")).distinct()
     return found.withColumn("place", F.substring_index("folder", "/write=", -1))

@@ -67,7 +67,7 @@ class Tables:
         return replace(self, sources=self.sources | sources)
 
     def filtering(self, **filters: Column) -> Tables:
-        """The same tables, narrowed further. In a written table, the layout's columns may be used."""
+        """The same tables, narrowed further. A written table's layout columns may be used."""
         both = {name: self.filters.get(name, F.lit(True)) & new for name, new in filters.items()}
         return replace(self, filters=self.filters | both)
 
