@@ -2,9 +2,9 @@
 
 Exploding a corpus into n-grams, aggregating them and joining the totals back shuffles many times
 the corpus. Here the documents travel in compressed blocks instead. A block aggregates its own keys
-and sends one packed row to each shard of the key space; the shard combines the rows of all blocks
-and answers each in the order asked, so no key or position travels back. A key that fills a third
-of the corpus still costs one entry per block.
+and sends them in packed rows to the shards of the key space, which combine those of all blocks and
+answer each in the order asked, so no key or position travels back. A key that fills a third of the
+corpus still costs one entry per block.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,45 +19,29 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartweave.llm.kernels.arrays import (
-    binary_column,
-    bytes_of,
-    from_varints,
-    run_starts,
-    to_varints,
-)
+from cartweave.llm.exchange import REQUESTS, Exchange, Request, route_to, values_of
 from cartweave.llm.kernels.words import split_words, text_slices
-from cartweave.sources.scratch import materialize
-
-_REQUESTS = "block long, shard long, width long, keys binary, payload binary"
-_ANSWERS = "block long, shard long, width long, payload binary"
+from cartweave.sources.scratch import materialize, temporary_copies
 
 
 @dataclass(frozen=True)
 class BlockSizes:
-    """What one task holds at a time: the text of a block, or the keys of a shard."""
-
-    block_bytes: int = 4 * 1024 * 1024
-    shard_keys: int = 500_000
-
-
-class Request(NamedTuple):
-    """A block's distinct 64-bit ``hashes`` in ascending order, with integer ``columns`` for each.
+    """What one task holds at a time: the text of a block, or the keys of a shard.
 
-    A hash picks the shard. Within it, entries are told apart by ``keys``, or else by the hash.
+    A block sends at most ``fan_out`` rows. If there are more shards, it reaches them by relays.
     """
 
-    hashes: np.ndarray
-    columns: Sequence[np.ndarray]
-    keys: np.ndarray | None = None
+    block_bytes: int = 4 * 1024 * 1024
+    shard_keys: int = 500_000
+    fan_out: int = 16_384
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """Documents stored in numbered blocks, and enough shards for one key per word."""
+    """Documents stored in numbered blocks, and the route to enough shards for a key per word."""
 
     stored: DataFrame
-    shards: int
+    route: tuple[int, ...]
 
     @classmethod
     def of(cls, docs: DataFrame, sizes: BlockSizes = BlockSizes()) -> Blocks:
@@ -66,7 +49,8 @@ class Blocks:
         packed = docs.mapInArrow(partial(_pack, sizes.block_bytes), "words long, payload binary")
         stored = materialize(packed.withColumn("block", F.monotonically_increasing_id()))
         words = stored.agg(F.sum("words")).first()[0] or 0
-        return cls(stored.select("block", "payload"), words // sizes.shard_keys + 1)
+        route = route_to(words // sizes.shard_keys + 1, sizes.fan_out)
+        return cls(stored.select("block", "payload"), route)
 
     def combine(
         self,
@@ -80,19 +64,16 @@ class Blocks:
         A later pass gets its block's answers as a matrix with a row for each hash. It has the
         combined columns, and a last one that is 1 in exactly one of the blocks that sent the key.
 
-        Only the lowest ``key_bytes`` of a key are sent. A key is mistaken for another with a
+        Only the lowest ``key_bytes`` of a key reach its shard. A key is mistaken for another with a
         probability of about ``shard_keys / 256**key_bytes``, however large the corpus is.
         """
-        shards = self.shards
+        exchange = Exchange(self.route, how, key_bytes)
 
         def send(block: int, rows: pa.RecordBatch, answers: list[np.ndarray]) -> pa.Table:
-            return _deal(block, ask(rows, *answers), shards, key_bytes)
-
-        def answer(requests: pa.Table) -> pa.Table:
-            return _answer(requests, how, key_bytes)
+            return exchange.deal(block, ask(rows, *answers))
 
-        requests = self._visit(send, _REQUESTS, earlier)
-        return materialize(requests.groupBy("shard").applyInArrow(answer, _ANSWERS))
+        with temporary_copies(self.stored.sparkSession) as keep:
+            return keep(exchange.answer(self._visit(send, REQUESTS, earlier)))
 
     def map(
         self, function: Callable[..., pa.Table], schema: object, earlier: Sequence[DataFrame]
@@ -110,7 +91,7 @@ class Blocks:
 
         def with_answers(group: pa.Table) -> pa.Table:
             own, *parts = (group.filter(pc.equal(group["part"], n)) for n in range(count + 1))
-            answers = [_matrix(part.sort_by("shard")) for part in parts]
+            answers = [values_of(part.sort_by("shard")) for part in parts]
             return function(own["block"][0].as_py(), _unpack(own["payload"][0]), answers)
 
         if not earlier:
@@ -127,7 +108,7 @@ def sum_over_keys(answers: DataFrame, **measures: Callable[[np.ndarray], np.ndar
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch["payload"]):
-                values = _matrix(batch[part])
+                values = values_of(batch[part])
                 once = values[values[:, -1] == 1]
                 yield pa.record_batch({n: [int(f(once).sum())] for n, f in measures.items()})
 
@@ -149,55 +130,3 @@ def _pack(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 def _unpack(payload: pa.Scalar) -> pa.RecordBatch:
     options = pa.ipc.IpcReadOptions(use_threads=False)
     return pa.ipc.open_stream(payload.as_py(), options=options).read_next_batch()
-
-
-def _deal(block: int, request: Request, shards: int, key_bytes: int) -> pa.Table:
-    # Shards are ranges of the hash, so the answers of all shards line up with the sorted hashes.
-    shard = ((request.hashes >> 32) * shards >> 32).view(np.int64)
-    cuts = np.append(run_starts(shard), len(shard))
-    keys = request.hashes if request.keys is None else request.keys
-    short_keys = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :key_bytes]
-    return pa.table(
-        {
-            "block": np.full(len(cuts) - 1, block),
-            "shard": shard[cuts[:-1]],
-            "width": np.full(len(cuts) - 1, len(request.columns)),
-            "keys": binary_column(short_keys.ravel(), cuts * key_bytes),
-            "payload": _payloads(request.columns, cuts),
-        }
-    )
-
-
-def _answer(requests: pa.Table, how: np.ufunc, key_bytes: int) -> pa.Table:
-    requests = requests.sort_by("block")
-    short_keys, offsets = bytes_of(requests["keys"])
-    keys = np.zeros((len(short_keys) // key_bytes, 8), np.uint8)
-    keys[:, :key_bytes] = short_keys.reshape(-1, key_bytes)
-    # Codes are given out in the order in which the keys first appear.
-    codes = pa.array(keys.view("<u8").ravel()).dictionary_encode().indices.to_numpy()
-    is_first = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
-    later = np.flatnonzero(~is_first)
-    columns = []
-    for values in _matrix(requests).T:
-        combined = values[is_first]
-        how.at(combined, codes[later], values[later])
-        columns.append(combined[codes])
-    return pa.table(
-        {
-            "block": requests["block"],
-            "shard": requests["shard"],
-            "width": pc.add(requests["width"], 1),
-            "payload": _payloads([*columns, is_first], offsets // key_bytes),
-        }
-    )
-
-
-def _payloads(columns: Sequence[np.ndarray], cuts: np.ndarray) -> pa.Array:
-    data, offsets = to_varints(np.column_stack(columns))
-    return binary_column(data, offsets[cuts * len(columns)])
-
-
-def _matrix(packed: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """The values of packed rows. Without rows the width is unknown, so there is one column."""
-    width = packed["width"][0].as_py() if len(packed) else 1
-    return from_varints(bytes_of(packed["payload"])[0]).reshape(-1, width)

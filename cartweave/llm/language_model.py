@@ -14,8 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartweave.llm.blocks import Blocks, BlockSizes, Request, sum_over_keys
+from cartweave.llm.blocks import Blocks, BlockSizes, sum_over_keys
 from cartweave.llm.columns import id_and_text
+from cartweave.llm.exchange import Request
 from cartweave.llm.kernels.arrays import mix, offsets_of, ranges, run_sums
 from cartweave.llm.kernels.automaton import ROOT, Arcs, BackoffAutomaton
 from cartweave.llm.kernels.words import split_words

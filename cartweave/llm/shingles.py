@@ -9,8 +9,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartweave.llm.blocks import Blocks, BlockSizes, Request
+from cartweave.llm.blocks import Blocks, BlockSizes
 from cartweave.llm.columns import id_and_text
+from cartweave.llm.exchange import Request
 from cartweave.llm.kernels.arrays import (
     binary_column,
     distinct_pairs,

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartweave.llm.blocks import Blocks, BlockSizes, Request
+from cartweave.llm.blocks import Blocks, BlockSizes
 from cartweave.llm.columns import all_but_text, id_and_text
+from cartweave.llm.exchange import Request
 from cartweave.llm.kernels.arrays import (
     binary_column,
     list_column,
