@@ -1,10 +1,13 @@
 """The Jaccard join against a comparison of all pairs."""
 
 from fractions import Fraction
+from itertools import combinations_with_replacement
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from cartweave.llm import jaccard_join
+from cartweave.llm import jaccard_join, queries
 from cartweave.llm.blocks import BlockSizes
 from cartweave.llm.jaccard_join import RegionSizes, jaccard_components
 from tests.llm.corpus import documents, edited, odd_rows, prose, words
@@ -54,6 +57,38 @@ def test_a_large_family_is_split_over_tasks_without_losing_or_doubling_a_link(sp
     assert max(sizes) <= 45
 
 
+def test_pivots_split_a_family_without_rare_shingles_at_default_sizes(spark, tmp_path, monkeypatch):
+    # Filled-in forms of eight kinds. Half of all forms give each answer, so none is rare.
+    def form(kind, changed):
+        answers = ((kind & (n % 7 + 1)).bit_count() + (n in changed) for n in range(28))
+        return " ".join(f"q{n} is a{n}-{answer % 2} for q{n}" for n, answer in enumerate(answers))
+
+    def pairs(members):
+        sides = members.groupBy("region").agg(F.count_if("inner"), F.count_if("outer"))
+        return sum(inner * outer for _, inner, outer in rows(sides))
+
+    splits, around_pivots = [], jaccard_join._around_pivots
+
+    def split_and_measure(members, least):
+        split = around_pivots(members, least)
+        splits.append(pairs(split) / pairs(members))
+        return split
+
+    changes = list(combinations_with_replacement(range(28), 2))
+    texts = [form(kind, changed) for kind in range(8) for changed in changes]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(jaccard_join, "_around_pivots", split_and_measure)
+    _, sizes, components, links = zip(*rows(queries.near_duplicate_components(spark, tmp_path)))
+
+    sets = [set(zip(own, own[1:], own[2:])) for own in map(words, texts)]
+    has = np.array([[shingle in own for own in sets] for shingle in set().union(*sets)], float)
+    shared, size = has.T @ has, has.sum(axis=0)
+    is_link = 100 * shared >= 90 * (size[:, None] + size - shared)
+    assert (sizes, links) == (tuple(size), tuple(is_link.sum(axis=0) - 1))
+    assert components == tuple(n - n % len(changes) for n in range(len(texts)))
+    assert splits[0] < 0.8
+
+
 def test_pages_made_from_templates_are_joined_as_one_set_each(spark, monkeypatch):
     def page(template, number, own_words):
         return " ".join([prose(template, 84), *(f"own{number}-{n}" for n in range(own_words))])
