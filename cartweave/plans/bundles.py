@@ -34,7 +34,7 @@ def mine_frequent_itemsets(
     ids = free_ids(tables, "itemsets") if has_staged else 0
     mined = basket_mining.mine_itemsets(tables, limits)
     if has_staged:
-        edits.delete_keys(run, "itemsets", tables.configs, "config_id")
+        edits.delete_configs(run, "itemsets", tables.configs)
     run.append("itemsets", assign_keys(mined, "fbp_id", ids, _MINED_SET))
 
 
@@ -199,30 +199,33 @@ def clone_bundles(
     _append_bundles(run, copies, members)
 
 
-def merge_twin_bundles(run: Run) -> None:
+def merge_twin_bundles(run: Run, config_id: int | None = None) -> None:
     """Switch off all but the oldest of each group of twins, as recorded in ``merged_twins``."""
-    merges = bundle_upkeep.twin_merges(run.tables.bundles, run.tables.bundle_items)
-    merges = run.replace("merged_twins", merges)
-    _update_bundles(run, merges.select("bundle_id", "status_code", "purchase_count"))
+    own = in_scope(run.tables, Scope(config_id=config_id))
+    merges = run.replace("merged_twins", bundle_upkeep.twin_merges(own.bundles, own.bundle_items))
+    _update_bundles(run, merges.select("bundle_id", "status_code", "purchase_count"), own)
 
 
-def recount_bundle_purchases(run: Run) -> None:
+def recount_bundle_purchases(run: Run, config_id: int | None = None) -> None:
     """Weight each bought bundle by its real orders, as recorded in ``recounted_bundles``."""
-    recounts = run.replace("recounted_bundles", bundle_upkeep.purchase_recounts(run.tables))
-    _update_bundles(run, recounts)
+    own = in_scope(run.tables, Scope(config_id=config_id))
+    recounts = run.replace("recounted_bundles", bundle_upkeep.purchase_recounts(own))
+    _update_bundles(run, recounts, own)
 
 
-def retire_unsellable_bundles(run: Run, run_time: datetime | None = None) -> None:
+def retire_unsellable_bundles(
+    run: Run, run_time: datetime | None = None, config_id: int | None = None
+) -> None:
     """Switch off the bundles without two sellable products, as recorded in ``retired_bundles``."""
-    tables = run.tables
-    dead = bundle_upkeep.unsellable_bundles(tables.bundles, tables.bundle_items, tables.products)
+    own = in_scope(run.tables, Scope(config_id=config_id))
+    dead = bundle_upkeep.unsellable_bundles(own.bundles, own.bundle_items, own.products)
     retired = run.replace("retired_bundles", dead).select("bundle_id")
     values = {"status_code": F.lit(INACTIVE), "last_action_date": audit_time(run_time)}
-    _update_bundles(run, retired.withColumns(values))
+    _update_bundles(run, retired.withColumns(values), own)
 
 
-def _update_bundles(run: Run, changes: DataFrame) -> None:
-    edits.update(run, "bundles", changes, "bundle_id")
+def _update_bundles(run: Run, changes: DataFrame, within: Tables | None = None) -> None:
+    edits.update(run, "bundles", changes, "bundle_id", within)
 
 
 def _append_bundles(run: Run, bundles: DataFrame, members: DataFrame) -> None:

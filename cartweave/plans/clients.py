@@ -16,17 +16,32 @@ from cartweave.plans.orders import ingest_bulk_orders
 from cartweave.settings import Generation, ItemsetLimits
 from cartweave.sources import edits
 from cartweave.sources.layouts import in_client_folders, with_folder_columns
-from cartweave.sources.schemas import STAGING_TABLES, primary_key
+from cartweave.sources.schemas import LARGE_REPORTS, STAGING_TABLES, primary_key
 from cartweave.sources.scratch import materialize
 from cartweave.sources.tables import Tables
 from cartweave.sources.warehouse import Run
 
+_CONFIG_REPORTS = (
+    *LARGE_REPORTS,
+    "recommendation_changes",
+    "new_unbundled_products",
+    "daily_treatment_report",
+    "daily_control_report",
+)
 # A shop owns the rows that name it, and the children of rows that it owns. Parents come first.
-_NAMING_THE_CLIENT = ("configs", "products", "sale_orders", *STAGING_TABLES, LIVE_LOG, ARCHIVE)
+_NAMING_THE_CLIENT = (
+    "configs",
+    "products",
+    "sale_orders",
+    *STAGING_TABLES,
+    LIVE_LOG,
+    ARCHIVE,
+    "daily_revenue",
+)
 _OWNED_THROUGH = {
     "bundles": "configs",
     "itemsets": "configs",
-    "top_recommendations": "configs",
+    **dict.fromkeys(_CONFIG_REPORTS, "configs"),
     "bundle_items": "bundles",
     "bundle_orders": "bundles",
     "order_items": "sale_orders",
@@ -56,7 +71,7 @@ def run_client_jobs(
     staged = itemsets.prune_itemsets(in_partitions(before.itemsets, configs), limits)
     matched = itemsets.match_existing_bundles(staged, own.bundles, own.bundle_items)
     upsert_itemsets(materialize(matched), run, run_time, generation)
-    edits.delete_keys(run, "itemsets", configs, "config_id")
+    edits.delete_configs(run, "itemsets", configs)
 
     purge_anonymous_requests(run, client_id, purge_limit)
     run.replace("changed_partitions", _changes(run, before, client_id))
@@ -65,9 +80,10 @@ def run_client_jobs(
 def offboard_client(run: Run, client_id: int) -> None:
     """Export all that a leaving client owns to the tables ``exports/<client>/*``, and delete it.
 
-    Its customers are exported too, but stay if they have ordered at another client. Ownership is
-    judged before anything is deleted, and other clients' partitions are not rewritten. A later run
-    adds to the export only what has arrived since.
+    Its published reports go with it. Its customers are exported too, but stay if they have ordered
+    at another client. Ownership is judged before anything is deleted, and other clients' partitions
+    are not rewritten. A later run adds to the export only what has arrived since. The predictions
+    of models, the tables of streams and the records of earlier runs are left as they are.
     """
     before, exported = run.tables, {}
     own = in_client_folders(before, client_id)
@@ -87,7 +103,7 @@ def offboard_client(run: Run, client_id: int) -> None:
     for name in direct:
         edits.delete(run, name, of_client(client_id))
     for name, parent in children.items():
-        edits.delete_keys(run, name, exported[parent], primary_key(parent))
+        edits.delete_keys(run, name, exported[parent], primary_key(parent), within=own)
     staying = _buyers(before.sale_orders.where(F.col("client_id") != client_id))
     leaving = not_matching(exported["shop_customers"], staying, "id")
     edits.delete_keys(run, "shop_customers", leaving, "id")

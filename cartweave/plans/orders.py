@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from cartweave.functions.ownership import of_client
 from cartweave.operators import audits, ingestion
-from cartweave.operators.entities import ORDER, free_ids, of_same_clients
+from cartweave.operators.entities import ORDER, free_ids, in_scope, of_same_clients
 from cartweave.operators.relational.changes import stack
 from cartweave.operators.relational.joins import not_matching, skew_join
 from cartweave.operators.relational.ordering import FreeIds
+from cartweave.settings import Scope
 from cartweave.sources import edits, uploads
 from cartweave.sources.footers import highest_key
 from cartweave.sources.layouts import with_folder_columns
@@ -80,7 +81,7 @@ def ingest_bulk_orders(run: Run, client_id: int | None = None) -> None:
         edits.delete(run, staging, of_client(client_id), few_stay=client_id is None)
 
 
-def merge_staged_orders(run: Run) -> None:
+def merge_staged_orders(run: Run, client_id: int | None = None) -> None:
     """Upsert the uploads by shop order number, so that an order sent again is updated.
 
     Only the uploading clients' orders are read, and only the months with an updated order are
@@ -88,8 +89,8 @@ def merge_staged_orders(run: Run) -> None:
     inserted.
     """
     tables = run.tables
-    latest = materialize(ingestion.latest_uploads(tables.staged_orders))
-    loaded = of_same_clients(tables.sale_orders, latest)
+    latest = materialize(ingestion.latest_uploads(tables.staged_orders.where(of_client(client_id))))
+    loaded = of_same_clients(tables.sale_orders, latest, client_id)
     ids = free_ids(tables, "sale_orders")
     actions = {
         "updated": ingestion.changed_orders(latest, loaded),
@@ -114,12 +115,13 @@ def merge_duplicate_customers(run: Run) -> None:
     run.replace("shop_customers", not_matching(customers, duplicates, "id"))
 
 
-def remove_reloaded_orders(run: Run) -> None:
+def remove_reloaded_orders(run: Run, client_id: int | None = None) -> None:
     """Delete the later copies of each order with their lines, as recorded in ``removed_orders``."""
-    copies = ingestion.reloaded_orders(run.tables.sale_orders, run.tables.order_items)
+    own = in_scope(run.tables, Scope(client_id=client_id))
+    copies = ingestion.reloaded_orders(own.sale_orders, own.order_items)
     removed = run.replace("removed_orders", copies)
     for name in ("order_items", "sale_orders"):
-        edits.delete_keys(run, name, removed, ORDER)
+        edits.delete_keys(run, name, removed, ORDER, within=own)
 
 
 def _append_lines(run: Run, orders: DataFrame, client_id: int | None) -> DataFrame:

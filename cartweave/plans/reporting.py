@@ -1,6 +1,7 @@
 """Jobs that publish reports and serving tables, and change no base table.
 
-A run for some of the configs leaves the other configs' rows in a report as they are.
+A run for some of the configs leaves the other configs' rows in a report as they are. The large
+reports lie in a folder per config, so those rows are neither read nor written again.
 """
 
 from dataclasses import asdict
@@ -8,7 +9,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from cartweave.functions.ownership import of_config
+from cartweave.functions.ownership import of_client, of_config
 from cartweave.operators import (
     attribution_reports,
     daily_revenue,
@@ -18,7 +19,7 @@ from cartweave.operators import (
     sketches,
     substitutes,
 )
-from cartweave.operators.entities import given_config, in_scope
+from cartweave.operators.entities import given_config, in_scope, of_same_clients
 from cartweave.settings import CrossSell, Experiment, Scope
 from cartweave.sources import edits
 from cartweave.sources.warehouse import Run
@@ -96,12 +97,15 @@ def build_daily_revenue(run: Run) -> None:
     run.replace("daily_revenue", daily_revenue.daily_revenue(run.tables.sale_orders))
 
 
-def refresh_daily_revenue(run: Run) -> None:
-    """Update the stored ``daily_revenue`` for the days that the staged uploads touch."""
+def refresh_daily_revenue(run: Run, client_id: int | None = None) -> None:
+    """Update the stored ``daily_revenue`` for the days that the staged uploads touch.
+
+    Only the orders of the uploading clients are read, or of the given one.
+    """
     tables = run.tables
-    refreshed = daily_revenue.refreshed_daily_revenue(
-        tables.daily_revenue, tables.sale_orders, tables.staged_orders
-    )
+    staged = tables.staged_orders.where(of_client(client_id))
+    loaded = of_same_clients(tables.sale_orders, staged, client_id)
+    refreshed = daily_revenue.refreshed_daily_revenue(tables.daily_revenue, loaded, staged)
     run.replace("daily_revenue", refreshed)
 
 
@@ -136,7 +140,7 @@ def _publish(run: Run, scope: Scope, name: str, rows: DataFrame) -> DataFrame:
     if name not in run.tables or (scope.client_id is None and scope.config_id is None):
         return run.replace(name, rows)
     if scope.config_id is None:
-        edits.delete_keys(run, name, in_scope(run.tables, scope).configs, "config_id")
+        edits.delete_configs(run, name, in_scope(run.tables, scope).configs)
     else:
         edits.delete(run, name, of_config(scope.config_id))
     run.append(name, rows)

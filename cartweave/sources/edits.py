@@ -2,6 +2,8 @@
 
 Spark finds the partitions by their values, reads only those and writes them anew. Input files that
 still wait count as one more partition, so the first change to them also lays them out.
+
+A job that found its rows ``within`` narrowed tables passes those on, and no other folder is opened.
 """
 
 from collections.abc import Callable
@@ -13,12 +15,15 @@ from cartweave.operators.relational.changes import delete_where, update_rows
 from cartweave.operators.relational.joins import in_partitions, matching, not_matching
 from cartweave.sources.layouts import with_folder_columns
 from cartweave.sources.scratch import materialize
+from cartweave.sources.tables import Tables
 from cartweave.sources.warehouse import Run
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def replace_partitions(run: Run, name: str, holding: Transform, by: Transform) -> None:
+def replace_partitions(
+    run: Run, name: str, holding: Transform, by: Transform, within: Tables | None = None
+) -> None:
     """Put ``by(rows)`` in the place of the partitions in which ``holding`` finds a row."""
     table, parts = run.tables.stored(name), []
     if not table.layout:
@@ -26,7 +31,8 @@ def replace_partitions(run: Run, name: str, holding: Transform, by: Transform) -
         return
     if table.folders:
         placed = table.written.withColumn("partition", table.partition())
-        touched = materialize(holding(placed).select("partition").distinct())
+        searched = placed.where(within.filter_of(name)) if within else placed
+        touched = materialize(holding(searched).select("partition").distinct())
         if not touched.isEmpty():
             parts.append(in_partitions(placed, touched).drop("partition"))
             run.drop_partitions(name, touched)
@@ -36,7 +42,7 @@ def replace_partitions(run: Run, name: str, holding: Transform, by: Transform) -
         run.append(name, by(reduce(DataFrame.unionByName, parts)))
 
 
-def update(run: Run, name: str, changes: DataFrame, key: str) -> None:
+def update(run: Run, name: str, changes: DataFrame, key: str, within: Tables | None = None) -> None:
     """Overwrite the rows that have the keys of some stored ``changes``.
 
     Changes that carry a client must keep it. No other client's rows are then even searched.
@@ -47,7 +53,7 @@ def update(run: Run, name: str, changes: DataFrame, key: str) -> None:
             rows = in_partitions(rows, materialize(changes.select(owner).distinct()))
         return matching(rows, changes, key)
 
-    replace_partitions(run, name, holding, lambda rows: update_rows(rows, changes, key))
+    replace_partitions(run, name, holding, lambda rows: update_rows(rows, changes, key), within)
 
 
 def delete(run: Run, name: str, condition: Column, few_stay: bool = False) -> None:
@@ -59,11 +65,25 @@ def delete(run: Run, name: str, condition: Column, few_stay: bool = False) -> No
         replace_partitions(run, name, lambda rows: rows.where(condition), by=without)
 
 
-def delete_keys(run: Run, name: str, doomed: DataFrame, key: str) -> None:
+def delete_keys(
+    run: Run, name: str, doomed: DataFrame, key: str, within: Tables | None = None
+) -> None:
     """Delete the rows whose key occurs in some stored ones."""
     replace_partitions(
         run,
         name,
         holding=lambda rows: matching(rows, doomed, key),
         by=lambda rows: not_matching(rows, doomed, key),
+        within=within,
+    )
+
+
+def delete_configs(run: Run, name: str, configs: DataFrame) -> None:
+    """Delete the rows of some stored configs, without opening the folders of any other."""
+    ids = configs.select("config_id")
+    replace_partitions(
+        run,
+        name,
+        holding=lambda rows: in_partitions(rows, ids),
+        by=lambda rows: not_matching(rows, ids, "config_id"),
     )

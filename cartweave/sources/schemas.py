@@ -139,6 +139,16 @@ SCHEMAS = {
     "bundle_orders": _table(client_order_id=_TEXT, bundle_id=_LONG, discount_amount=_MONEY),
 }
 
+# Reports whose rows for one config grow with its catalog or its orders.
+LARGE_REPORTS = (
+    "top_recommendations",
+    "recommendation_url_report",
+    "recommendation_name_report",
+    "revenue_coverage_report",
+    "member_substitutes",
+    "attributed_baskets",
+)
+
 # The columns that name the folders of a written table. The other tables are not partitioned.
 FOLDER_TYPES = {"client": _LONG, "config": _LONG, "month": DateType()}
 LAYOUTS = {
@@ -153,7 +163,7 @@ LAYOUTS = {
     "staged_orders": ["client"],
     "staged_items": ["client"],
     "itemsets": ["config"],
-    "top_recommendations": ["config"],
+    **dict.fromkeys(LARGE_REPORTS, ["config"]),
 }
 
 

@@ -68,9 +68,13 @@ class Tables:
 
     def filtering(self, **filters: Column) -> Tables:
         """The same tables, narrowed further. A written table's layout columns may be used."""
-        both = {name: self.filters.get(name, F.lit(True)) & new for name, new in filters.items()}
+        both = {name: self.filter_of(name) & new for name, new in filters.items()}
         return replace(self, filters=self.filters | both)
 
+    def filter_of(self, name: str) -> Column:
+        """The condition that a table has been narrowed by."""
+        return self.filters.get(name, F.lit(True))
+
     def stored(self, name: str) -> StoredTable:
         """A table as the warehouse holds it. Any other has no folders and nothing waiting."""
         if isinstance(source := self.sources.get(name), StoredTable):
