@@ -10,10 +10,12 @@ from hypothesis import strategies as st
 
 from cartweave.llm.blocks import Blocks, BlockSizes
 from cartweave.llm.exchange import Exchange, Request, route_to
+from cartweave.llm.jaccard_join import jaccard_components
 from cartweave.llm.kernels.arrays import mix
 from cartweave.llm.substring_dedup import remove_repeated_passages
-from tests.llm.corpus import documents, odd_rows, prose
-from tests.support.results import column, rows
+from tests.llm.corpus import documents, edited, odd_rows, prose
+from tests.llm.test_jaccard_join import brute_force
+from tests.support.results import column, in_order, rows
 
 
 @given(st.integers(1, 10**8), st.integers(2, 20_000))
@@ -68,3 +70,9 @@ def test_relays_keep_separate_keys_and_the_lowest_values(spark):
     relayed = remove_repeated_passages(docs, sizes=BlockSizes(1000, 3000, fan_out=4))
     assert rows(relayed) == rows(remove_repeated_passages(docs))
     assert relayed.where("n_removed >= 70").count() == 36
+
+
+def test_a_similarity_join_loses_no_link_to_relays(spark):
+    values = [(n, edited(prose(n % 6, 120), n, n % 4)) for n in range(60)] + odd_rows()
+    found = jaccard_components(documents(spark, values), blocks=BlockSizes(2000, 3000, fan_out=4))
+    assert rows(found) == in_order(brute_force(values, 5, 0.8))
