@@ -50,7 +50,13 @@ class KneserNey:
 
 
 @pytest.mark.parametrize(
-    "order, sizes", [(2, BlockSizes()), (3, BlockSizes(1000, 5000)), (4, BlockSizes(5000, 20_000))]
+    "order, sizes",
+    [
+        (2, BlockSizes()),
+        (3, BlockSizes(1000, 5000)),
+        (3, BlockSizes(1000, 5000, fan_out=4)),
+        (4, BlockSizes(5000, 20_000)),
+    ],
 )
 def test_scores_match_the_definition(spark, order, sizes):
     values = [(n, prose(n % 35, 10 * n, 50).title()) for n in range(40)] + odd_rows()
