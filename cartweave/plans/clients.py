@@ -11,41 +11,19 @@ from cartweave.operators import itemsets, request_log
 from cartweave.operators.relational.changes import stack
 from cartweave.operators.relational.joins import in_partitions, matching, not_matching
 from cartweave.plans.bundles import upsert_itemsets
-from cartweave.plans.maintenance import ARCHIVE, LIVE_LOG, purge_anonymous_requests
+from cartweave.plans.maintenance import LIVE_LOG, purge_anonymous_requests
 from cartweave.plans.orders import ingest_bulk_orders
 from cartweave.settings import Generation, ItemsetLimits
 from cartweave.sources import edits
 from cartweave.sources.layouts import in_client_folders, with_folder_columns
-from cartweave.sources.schemas import LARGE_REPORTS, STAGING_TABLES, primary_key
+from cartweave.sources.schemas import primary_key
 from cartweave.sources.scratch import materialize
 from cartweave.sources.tables import Tables
 from cartweave.sources.warehouse import Run
 
-_CONFIG_REPORTS = (
-    *LARGE_REPORTS,
-    "recommendation_changes",
-    "new_unbundled_products",
-    "daily_treatment_report",
-    "daily_control_report",
-)
-# A shop owns the rows that name it, and the children of rows that it owns. Parents come first.
-_NAMING_THE_CLIENT = (
-    "configs",
-    "products",
-    "sale_orders",
-    *STAGING_TABLES,
-    LIVE_LOG,
-    ARCHIVE,
-    "daily_revenue",
-)
-_OWNED_THROUGH = {
-    "bundles": "configs",
-    "itemsets": "configs",
-    **dict.fromkeys(_CONFIG_REPORTS, "configs"),
-    "bundle_items": "bundles",
-    "bundle_orders": "bundles",
-    "order_items": "sale_orders",
-}
+# A row that names no client belongs to its parent in the first of these tables whose key it has.
+_OWNERS = ("configs", "bundles", "sale_orders", "products")
+_EXPORTS = "exports/"
 _GROWING = ("sale_orders", "order_items", "bundles", "bundle_items")
 
 
@@ -80,15 +58,17 @@ def run_client_jobs(
 def offboard_client(run: Run, client_id: int) -> None:
     """Export all that a leaving client owns to the tables ``exports/<client>/*``, and delete it.
 
-    Its published reports go with it. Its customers are exported too, but stay if they have ordered
-    at another client. Ownership is judged before anything is deleted, and other clients' partitions
-    are not rewritten. A later run adds to the export only what has arrived since. The predictions
-    of models, the tables of streams and the records of earlier runs are left as they are.
+    A client owns the rows that name it, and else those of its configs, bundles, orders or products.
+    That holds in every table that a job has published, so reports, predictions, quarantined uploads
+    and the records of jobs go with it. The tables of streams, which no job can change, stay.
+
+    Its customers are exported too, but stay if they have ordered at another client. Ownership is
+    judged before anything is deleted, and other clients' partitions are not rewritten. A later run
+    adds to the export only what has arrived since.
     """
     before, exported = run.tables, {}
     own = in_client_folders(before, client_id)
-    direct = [name for name in _NAMING_THE_CLIENT if name in before]
-    children = {name: parent for name, parent in _OWNED_THROUGH.items() if name in before}
+    direct, children = _owned_tables(before)
 
     def export(name: str, rows: DataFrame) -> None:
         run.append(export_of(client_id, name), rows.select(before[name].columns))
@@ -96,14 +76,21 @@ def offboard_client(run: Run, client_id: int) -> None:
 
     for name in direct:
         export(name, own[name].where(of_client(client_id)))
+    configs = exported["configs"].select("config_id")
     for name, parent in children.items():
-        export(name, matching(own[name], exported[parent], primary_key(parent)))
+        if parent == "configs":
+            export(name, in_partitions(own[name], configs))
+        else:
+            export(name, matching(own[name], exported[parent], primary_key(parent)))
     export("shop_customers", matching(own.shop_customers, _buyers(exported["sale_orders"]), "id"))
 
     for name in direct:
         edits.delete(run, name, of_client(client_id))
     for name, parent in children.items():
-        edits.delete_keys(run, name, exported[parent], primary_key(parent), within=own)
+        if parent == "configs":
+            edits.delete_configs(run, name, configs, within=own)
+        else:
+            edits.delete_keys(run, name, exported[parent], primary_key(parent), within=own)
     staying = _buyers(before.sale_orders.where(F.col("client_id") != client_id))
     leaving = not_matching(exported["shop_customers"], staying, "id")
     edits.delete_keys(run, "shop_customers", leaving, "id")
@@ -111,7 +98,22 @@ def offboard_client(run: Run, client_id: int) -> None:
 
 def export_of(client_id: int, table: str) -> str:
     """The table that holds a departed client's rows of another."""
-    return f"exports/{client_id}/{table}"
+    return f"{_EXPORTS}{client_id}/{table}"
+
+
+def _owned_tables(tables: Tables) -> tuple[list[str], dict[str, str]]:
+    """The tables whose rows name a client, and the others with their parent, parents first."""
+    direct, children = [], {}
+    owners = [name for name in _OWNERS if name in tables]
+    for name in dict.fromkeys([*owners, *tables.sources]):
+        if name.startswith(_EXPORTS) or tables.stored(name).is_streamed:
+            continue
+        columns = tables.stored(name).schema.names
+        if "client_id" in columns:
+            direct.append(name)
+        elif parents := [parent for parent in owners if primary_key(parent) in columns]:
+            children[name] = parents[0]
+    return direct, children
 
 
 def _buyers(sale_orders: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cartweave.functions.ownership import of_client
 from cartweave.operators import erasure, request_log
+from cartweave.operators.entities import ORDER, VISITOR
 from cartweave.operators.relational.changes import stack, truncate
 from cartweave.operators.relational.joins import matching, not_matching
 from cartweave.sources import edits
@@ -102,7 +103,9 @@ def erase_lapsed_customers(run: Run, before: datetime) -> None:
     """Delete the customers who last ordered before a time, and make their traces anonymous.
 
     Orders and requests, archived ones too, all stay. ``erasure_record`` gets a row per customer.
-    The old values remain in the input files and the unused folders until those are deleted.
+    What the models predicted for them and their visitors is deleted, and so are the copies of their
+    orders in ``merged_orders``. The old values remain in the input files, the unused folders and
+    the tables of streams until those are deleted.
     """
     tables, orders = run.tables, run.tables.sale_orders
     lapsed = materialize(erasure.lapsed_customers(tables.shop_customers, orders, before))
@@ -125,6 +128,15 @@ def erase_lapsed_customers(run: Run, before: datetime) -> None:
             holding=lambda rows: erasure.flag_requests(rows, visitors).where("is_erased"),
             by=lambda rows: erasure.anonymous_requests(rows, visitors),
         )
+    derived = {
+        "customer_recommendations": (lapsed, "customer_id"),
+        "customer_segments": (lapsed, "customer_id"),
+        "bundle_uptake": (visitors, VISITOR),
+        "merged_orders": (matching(orders, lapsed, "customer_id"), ORDER),
+    }
+    for name, (traces, key) in derived.items():
+        if name in tables:
+            edits.delete_keys(run, name, traces, key)
 
 
 def seed_colors(run: Run, names: Sequence[str] = STANDARD_COLORS) -> None:

@@ -1,27 +1,43 @@
-"""Jobs that train a model on the tables as they stand and publish its predictions."""
+"""Jobs that train a model on the tables as they stand and publish its predictions.
+
+Given a ``client_id``, a job learns from that shop alone and replaces only its folder of
+predictions. No other shop's orders, requests or predictions are read.
+"""
 
 from datetime import datetime
 
+from pyspark.sql import DataFrame
+
+from cartweave.functions.ownership import of_client
 from cartweave.learning import categories, cold_start, demand, neighbors, segments, uptake
+from cartweave.operators.entities import in_scope
+from cartweave.settings import Scope
+from cartweave.sources import edits
 from cartweave.sources.warehouse import Run
 
 
-def publish_customer_recommendations(run: Run, learn_before: datetime, count: int = 5) -> None:
+def publish_customer_recommendations(
+    run: Run, learn_before: datetime, count: int = 5, client_id: int | None = None
+) -> None:
     """Write ``customer_recommendations``, the products that each customer is likely to buy next."""
-    orders, lines = run.tables.sale_orders, run.tables.order_items
-    advice = neighbors.customer_recommendations(orders, lines, learn_before, count)
-    run.replace("customer_recommendations", advice)
+    own = in_scope(run.tables, Scope(client_id))
+    best = neighbors.customer_recommendations(own.sale_orders, own.order_items, learn_before, count)
+    _publish(run, client_id, "customer_recommendations", best)
 
 
-def publish_product_neighbors(run: Run, learn_before: datetime, count: int = 5) -> None:
+def publish_product_neighbors(
+    run: Run, learn_before: datetime, count: int = 5, client_id: int | None = None
+) -> None:
     """Write ``product_neighbors``, the products that are browsed most alongside each product."""
-    nearest = neighbors.product_neighbors(run.tables.bundle_requests, learn_before, count)
-    run.replace("product_neighbors", nearest)
+    own = in_scope(run.tables, Scope(client_id))
+    nearest = neighbors.product_neighbors(own.bundle_requests, learn_before, count)
+    _publish(run, client_id, "product_neighbors", nearest)
 
 
-def publish_bundle_uptake(run: Run, predict_from: datetime) -> None:
+def publish_bundle_uptake(run: Run, predict_from: datetime, client_id: int | None = None) -> None:
     """Write ``bundle_uptake``, the chance that each recent offer is bought."""
-    run.replace("bundle_uptake", uptake.bundle_uptake(run.tables, predict_from))
+    own = in_scope(run.tables, Scope(client_id))
+    _publish(run, client_id, "bundle_uptake", uptake.bundle_uptake(own, predict_from))
 
 
 def publish_predicted_categories(run: Run) -> None:
@@ -29,19 +45,34 @@ def publish_predicted_categories(run: Run) -> None:
     run.replace("predicted_categories", categories.predict_categories(run.tables.products))
 
 
-def publish_customer_segments(run: Run, as_of: datetime, count: int = 5) -> None:
-    """Write ``customer_segments``, the customers grouped by recency, frequency and spend."""
-    segmented = segments.customer_segments(run.tables.sale_orders, as_of, count)
-    run.replace("customer_segments", segmented)
+def publish_customer_segments(
+    run: Run, as_of: datetime, count: int = 5, client_id: int | None = None
+) -> None:
+    """Write ``customer_segments``, the customers grouped by recency, frequency and spend.
+
+    A segment's number means the same only in shops that were segmented in the same run.
+    """
+    own = in_scope(run.tables, Scope(client_id))
+    segmented = segments.customer_segments(own.sale_orders, as_of, count)
+    _publish(run, client_id, "customer_segments", segmented)
 
 
-def publish_demand_forecast(run: Run, week: datetime) -> None:
+def publish_demand_forecast(run: Run, week: datetime, client_id: int | None = None) -> None:
     """Write ``demand_forecast``, each product's expected orders in the week that starts then."""
-    forecast = demand.forecast_demand(run.tables.sale_orders, run.tables.order_items, week)
-    run.replace("demand_forecast", forecast)
+    own = in_scope(run.tables, Scope(client_id))
+    forecast = demand.forecast_demand(own.sale_orders, own.order_items, week)
+    _publish(run, client_id, "demand_forecast", forecast)
 
 
 def publish_cold_start_bundles(run: Run, created_since: datetime, count: int = 3) -> None:
     """Write ``cold_start_bundles``, proposed partners for the new products that are unbundled."""
     proposals = cold_start.cold_start_bundles(run.tables, created_since, count)
     run.replace("cold_start_bundles", proposals)
+
+
+def _publish(run: Run, client_id: int | None, name: str, rows: DataFrame) -> None:
+    if client_id is None or name not in run.tables:
+        run.replace(name, rows)
+    else:
+        edits.delete(run, name, of_client(client_id))
+        run.append(name, rows)

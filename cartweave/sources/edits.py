@@ -12,7 +12,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 
 from cartweave.operators.relational.changes import delete_where, update_rows
-from cartweave.operators.relational.joins import in_partitions, matching, not_matching
+from cartweave.operators.relational.joins import Keys, in_partitions, matching, not_matching
 from cartweave.sources.layouts import with_folder_columns
 from cartweave.sources.scratch import materialize
 from cartweave.sources.tables import Tables
@@ -27,7 +27,7 @@ def replace_partitions(
     """Put ``by(rows)`` in the place of the partitions in which ``holding`` finds a row."""
     table, parts = run.tables.stored(name), []
     if not table.layout:
-        run.replace(name, by(run.tables[name]))
+        run.replace(name, by(run.tables[name]).select(table.schema.names))
         return
     if table.folders:
         placed = table.written.withColumn("partition", table.partition())
@@ -66,7 +66,7 @@ def delete(run: Run, name: str, condition: Column, few_stay: bool = False) -> No
 
 
 def delete_keys(
-    run: Run, name: str, doomed: DataFrame, key: str, within: Tables | None = None
+    run: Run, name: str, doomed: DataFrame, key: Keys, within: Tables | None = None
 ) -> None:
     """Delete the rows whose key occurs in some stored ones."""
     replace_partitions(
@@ -78,7 +78,7 @@ def delete_keys(
     )
 
 
-def delete_configs(run: Run, name: str, configs: DataFrame) -> None:
+def delete_configs(run: Run, name: str, configs: DataFrame, within: Tables | None = None) -> None:
     """Delete the rows of some stored configs, without opening the folders of any other."""
     ids = configs.select("config_id")
     replace_partitions(
@@ -86,4 +86,5 @@ def delete_configs(run: Run, name: str, configs: DataFrame) -> None:
         name,
         holding=lambda rows: in_partitions(rows, ids),
         by=lambda rows: not_matching(rows, ids, "config_id"),
+        within=within,
     )

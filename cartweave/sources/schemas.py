@@ -147,6 +147,15 @@ LARGE_REPORTS = (
     "revenue_coverage_report",
     "member_substitutes",
     "attributed_baskets",
+    "cold_start_bundles",
+)
+# Predictions that have rows for each customer, visitor or product of a shop.
+SHOP_PREDICTIONS = (
+    "customer_recommendations",
+    "product_neighbors",
+    "bundle_uptake",
+    "customer_segments",
+    "demand_forecast",
 )
 
 # The columns that name the folders of a written table. The other tables are not partitioned.
@@ -164,6 +173,7 @@ LAYOUTS = {
     "staged_items": ["client"],
     "itemsets": ["config"],
     **dict.fromkeys(LARGE_REPORTS, ["config"]),
+    **dict.fromkeys(SHOP_PREDICTIONS, ["client"]),
 }
 
 

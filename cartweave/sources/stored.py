@@ -31,6 +31,7 @@ class StoredTable:
     kept: str | None = None
     inbox: str | None = None
     waiting: Callable[[], Delivery | None] = lambda: None
+    is_streamed: bool = False
 
     def after(self, write: Write) -> StoredTable:
         """The table with one more folder."""

@@ -120,7 +120,7 @@ def stream_table(spark: SparkSession, folder: str) -> StoredTable | None:
     if not files.exists(spark, f"{folder}/schema.json"):
         return None
     schema = StructType.fromJson(json.loads(files.read_text(spark, f"{folder}/schema.json")))
-    return StoredTable(spark, schema, whole=[stream_rows(spark, folder)])
+    return StoredTable(spark, schema, whole=[stream_rows(spark, folder)], is_streamed=True)
 
 
 def stream_rows(spark: SparkSession, folder: str) -> str:
