@@ -51,6 +51,27 @@ def test_a_model_for_one_shop_reads_and_replaces_only_its_folders(two_shops, tmp
     assert rows(after.bundle_uptake, "client_id", "visitor_id") == [(CLIENT, TREATED)]
 
 
+def test_the_recommenders_learn_from_one_shop_alone(shop, tmp_path):
+    for client in (CLIENT, OTHER_CLIENT):
+        shop.order(10 * client, line(1), line(2), client_id=client, customer_id=1)
+        shop.order(10 * client + 1, line(1), client_id=client, customer_id=2)
+        for view in range(10):
+            shop.view(1 + view % 2, f"a{view // 2}", client_id=client)
+    warehouse = shop.warehouse()
+    warehouse.execute(maintenance.store_facts_by_client, "once")
+    corrupt(tmp_path.glob(f"*/data/*/*/client={OTHER_CLIENT}/**/*.parquet"))
+
+    def train(run):
+        predictions.publish_customer_recommendations(run, at(days=1), client_id=CLIENT)
+        predictions.publish_product_neighbors(run, at(days=1), client_id=CLIENT)
+
+    after = warehouse.execute(train, "one")
+    advised = rows(after.customer_recommendations, "client_id", "customer_id", "product_id")
+    assert advised == [(CLIENT, 2, "P2")]
+    nearest = rows(after.product_neighbors, "client_id", "product_id", "neighbor_id")
+    assert nearest == [(CLIENT, "P1", "P2"), (CLIENT, "P2", "P1")]
+
+
 def test_a_leaving_shop_takes_its_rows_out_of_every_published_table(spark, two_shops, tmp_path):
     # The first row of each table is the leaving shop's.
     tables = {
