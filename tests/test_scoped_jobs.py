@@ -90,6 +90,19 @@ def test_reports_for_one_client_replace_only_its_folders(reported, tmp_path):
     assert column(own, "bundle_list") == ["/1", "/1", "/2"]
 
 
+def test_a_shop_picks_up_its_changes_without_opening_those_of_others(shop, tmp_path):
+    other = {"client_id": OTHER_CLIENT, "feed_id": 11}
+    shop.config(OTHER_CONFIG, **other)
+    shop.products(1, 2)
+    shop.products(3, 4, **other)
+    shop.itemset(1, "1,2")
+    shop.itemset(2, "3,4", config_id=OTHER_CONFIG)
+    after = shop.run(bundles.publish_recommendation_changes)
+    corrupt(tmp_path.glob(f"*/data/recommendation_changes/*/config={OTHER_CONFIG}/*.parquet"))
+    own = after.recommendation_changes.where(f"config_id = {CONFIG}")
+    assert rows(own, "anchor_id", "partner_id") == [(1, 2), (2, 1)]
+
+
 def test_a_leaving_shop_takes_its_reports_along(reported):
     before = reported.execute(reporting.build_daily_revenue, "once")
     after = reported.execute(clients.offboard_client, "once", client_id=CLIENT)
