@@ -174,6 +174,65 @@ def test_a_large_shop_finds_nearly_all_its_best_in_few_of_all_pairs(spark, monke
     assert sum(visits) < 6 * size and sum(pairs) < 0.03 * size**2
 
 
+def test_a_deep_list_costs_an_owner_one_visit(spark, monkeypatch):
+    size = 5000
+    vectors = np.random.default_rng(0).integers(0, 50, (size, 4)).astype(np.float32)
+    columns = {"item": np.arange(size), "features": list(vectors), "shoppers": np.ones(size, int)}
+    products = spark.createDataFrame(pa.table(columns)).withColumn("client_id", F.lit(1))
+    owners = products.where("item < 1000").withColumnRenamed("item", "owner")
+    lists = products.selectExpr("client_id", "item", "0 AS taste", "item + 1 AS place")
+    depths = frame(spark, [(1, size)], "client_id int, depth long")
+    itself = products.select(F.col("item").alias("owner"), "item")
+    score_tiles, visits = neighbors._score_tiles, []
+
+    def count_visits(asking, *arguments):
+        visits.append(asking.count())
+        return score_tiles(asking, *arguments)
+
+    monkeypatch.setattr(neighbors, "_score_tiles", count_visits)
+    asking = owners.select("client_id", "owner", "features", F.lit([0]).alias("tastes"))
+    found = neighbors._search(asking, lists, depths, itself, products, 5)
+    scores = vectors[:1000] @ vectors.T
+    np.fill_diagonal(scores, -1)
+    best = np.argsort(-scores, kind="stable")[:, :5]
+    expected = [(n, rank, item) for n, own in enumerate(best) for rank, item in enumerate(own, 1)]
+    assert rows(found, "owner", "rank", "item") == expected
+    assert visits == [1000]
+
+
+def test_a_large_fit_sends_a_vector_to_few_blocks(spark, monkeypatch):
+    chance = np.random.default_rng(0)
+    # Shoppers keep to the odd or to the even products of their shop.
+    viewed = {
+        (client, f"P{product}", f"V{visitor}")
+        for client, visitors in enumerate([2, 120, *[40] * 14, 1])
+        for visitor in range(visitors)
+        for product in chance.choice(10, 7, replace=False) * 2 + visitor % 2
+    }
+    fit, fitted = neighbors.ALS.fit, []
+
+    def watch(model, ratings):
+        ids = rows(ratings, model.getUserCol(), model.getItemCol())
+        fitted.append((ids, model.getNumUserBlocks()))
+        return fit(model, ratings)
+
+    monkeypatch.setattr(neighbors.ALS, "fit", watch)
+    monkeypatch.setattr(neighbors, "_INTERACTIONS_PER_BLOCK", len(viewed) // 28)
+    views = frame(spark, sorted(viewed), "client_id long, product_id string, visitor_id string")
+    shoppers, products, seen = neighbors._factorize(views, "visitor_id", neighbors.Factorization())
+    ((pairs, blocks),) = fitted
+    owners = {row.owner: row for row in shoppers.collect()}
+    items = {row.item: row for row in products.collect()}
+    assert [len(set(ids)) for ids in zip(*pairs)] == [len(owners), len(items)]
+    assert len({(owner, item % blocks) for owner, item in pairs}) < 2 * len(owners)
+    assert len({(item, owner % blocks) for owner, item in pairs}) < 2 * len(items)
+    assert max(Counter(owner % blocks for owner, _ in pairs).values()) < len(pairs) / 8
+
+    met = [(owners[owner], items[item]) for owner, item in rows(seen)]
+    assert {(own.client_id, item.product_id, own.visitor_id) for own, item in met} == viewed
+    assert all(np.dot(own.features, item.features) > 0.5 for own, item in met)
+
+
 def test_browsing_neighbours_share_later_orders_far_more_often_than_chance(spark, samples):
     result = full_size(spark, samples, models.learn_product_neighbors)
     neighbours = grouped(result[["client_id", "product_id", "neighbor_id"]].itertuples(index=False))
