@@ -205,7 +205,7 @@ def last_view_attribution(tables: Tables, lookback: timedelta = timedelta(days=7
         *VISITOR, "product_id", "search_date", "id", bundles_shown().alias("bundles_shown")
     )
     on = [*VISITOR, "product_id"]
-    return as_of_join(lines, views, on, "order_time", "search_date", lookback).select(
+    return as_of_join(materialize(lines), views, on, "order_time", "search_date", lookback).select(
         "line_id",
         ORDER,
         F.col("event.id").alias("request_id"),

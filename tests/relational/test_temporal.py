@@ -3,7 +3,7 @@ from datetime import timedelta
 
 import pytest
 
-from cartweave.operators.relational import temporal
+from cartweave.operators.relational import ordering, temporal
 from tests.support.results import frame, in_order, rows
 from tests.support.shop import at
 
@@ -38,6 +38,23 @@ def test_as_of_join_finds_the_last_recent_event(spark, rows_per_slice):
     assert rows(joined, "id", "event.id") == [(id_, last_event(k, t)) for id_, k, t in probes]
 
 
+def test_as_of_join_sorts_only_a_busy_key_into_slices(spark, monkeypatch):
+    keys = ["hot"] * 100 + [f"quiet{n}" for n in range(200)]
+    probes = [(id_, key, at(minutes=id_ + 0.5)) for id_, key in enumerate(keys)]
+    events = [(id_, key, at(minutes=id_)) for id_, key in enumerate(keys)]
+    sort_into_slices, sliced = ordering._sort_into_slices, []
+
+    def watch(timeline, *arguments):
+        sliced.extend(rows(timeline, "k"))
+        return sort_into_slices(timeline, *arguments)
+
+    monkeypatch.setattr(ordering, "_sort_into_slices", watch)
+    left, right = frame(spark, probes, DDL), frame(spark, events, DDL).toDF("id", "k", "seen")
+    joined = temporal.as_of_join(left, right, "k", "t", "seen", timedelta(hours=1), 50)
+    assert rows(joined, "id", "event.id") == [(id_, id_) for id_ in range(300)]
+    assert sliced == [("hot",)] * 200
+
+
 @pytest.mark.parametrize(("depth", "rows_per_slice"), [(1, 1000), (3, 1000), (3, 7), (3, 2)])
 def test_predecessors_are_found_across_slices(spark, depth, rows_per_slice):
     events, max_gap = random_events(3, 250), timedelta(minutes=30)
