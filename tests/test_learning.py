@@ -233,6 +233,26 @@ def test_a_large_fit_sends_a_vector_to_few_blocks(spark, monkeypatch):
     assert all(np.dot(own.features, item.features) > 0.5 for own, item in met)
 
 
+def test_small_shops_are_fitted_in_one_block_each_and_get_all_their_advice(shop, monkeypatch):
+    for order in range(32):
+        client, customer = order // 2, order % 2 + 1
+        shop.order(order, line(0), line(customer), client_id=client, customer_id=customer)
+    fit, blocks = neighbors.ALS.fit, []
+
+    def watch(model, ratings):
+        count = model.getNumUserBlocks()
+        ids = rows(ratings, model.getUserCol(), model.getItemCol())
+        blocks.extend((owner % count, item % count) for owner, item in ids)
+        return fit(model, ratings)
+
+    monkeypatch.setattr(neighbors.ALS, "fit", watch)
+    monkeypatch.setattr(neighbors, "_INTERACTIONS_PER_BLOCK", 5)
+    advice = shop.ask(models.learn_customer_recommendations)
+    expected = [(client, own, 1, f"P{3 - own}") for client in range(16) for own in (1, 2)]
+    assert rows(advice, "client_id", "customer_id", "rank", "product_id") == expected
+    assert Counter(blocks) == {(block, block): 4 for block in range(16)}
+
+
 def test_browsing_neighbours_share_later_orders_far_more_often_than_chance(spark, samples):
     result = full_size(spark, samples, models.learn_product_neighbors)
     neighbours = grouped(result[["client_id", "product_id", "neighbor_id"]].itertuples(index=False))
